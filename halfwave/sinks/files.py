@@ -1,0 +1,39 @@
+"""The few file system calls that Spark's own API lacks, on any store Hadoop can reach."""
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    file_system, location = _resolve(spark, path)
+    return file_system.exists(location)
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder, except those that Spark hides. A missing folder has none."""
+    file_system, location = _resolve(spark, folder)
+    if not file_system.exists(location):
+        return []
+    names = (entry.getPath().getName() for entry in file_system.listStatus(location))
+    return sorted(name for name in names if not name.startswith(("_", ".")))
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file, unless there is one."""
+    file_system, location = _resolve(spark, path)
+    file_system.createNewFile(location)
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder a name that is not yet taken."""
+    file_system, location = _resolve(spark, target)
+    if file_system.exists(location):
+        raise FileExistsError(f"{target} already exists")
+    if not file_system.rename(_resolve(spark, source)[1], location):
+        raise OSError(f"could not rename {source} to {target}")
+
+
+def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
