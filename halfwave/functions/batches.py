@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from halfwave.functions.elements import is_complete
 
+_VALUES_PER_BATCH = 1 << 18
 # A multiple of every register block height that BLAS kernels use.
 _TILE_ROWS = 48
 
 
-def row_slices(lengths: np.ndarray, n_values: int) -> Iterator[slice]:
+def row_slices(lengths: np.ndarray, n_values: int = _VALUES_PER_BATCH) -> Iterator[slice]:
     """Cut rows into runs of at most ``n_values`` values. A longer row is a run of its own."""
     ends = np.cumsum(lengths, dtype=np.int64)
     start = 0
@@ -24,6 +25,11 @@ def row_slices(lengths: np.ndarray, n_values: int) -> Iterator[slice]:
         start = stop
 
 
+def count_within(lengths: np.ndarray) -> np.ndarray:
+    """Count from 0 within consecutive runs: the lengths 2, 0, 3 give 0, 1, 0, 1, 2."""
+    return np.arange(lengths.sum()) - np.repeat(lengths.cumsum() - lengths, lengths)
+
+
 def to_ragged(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All elements, row after row with nulls as NaN, and the length of each row (0 if null)."""
     lengths = vectors.value_lengths().fill_null(0).to_numpy()

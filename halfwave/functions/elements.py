@@ -35,5 +35,5 @@ def all_finite(vector: Column | str) -> Column:
 
 
 def is_complete(vector: Column | str, dim: Column | int) -> Column:
-    """Whether a vector has exactly ``dim`` elements, all finite. Never null."""
+    """Whether a vector has exactly ``dim`` elements, all finite; false for a null vector."""
     return (F.array_size(vector) == dim) & all_finite(vector)

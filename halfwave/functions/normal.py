@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from halfwave.functions.batches import row_slices
+from halfwave.functions.batches import count_within, row_slices
 
 # The increment and the two multipliers of SplitMix64 (Steele, Lea and Flood, 2014).
 _GAMMA = np.uint64(0x9E3779B97F4A7C15)
@@ -26,7 +26,7 @@ _TAIL_SCALE = 0.2316419
 _TAIL_COEFFICIENTS = (0.319381530, -0.356563782, 1.781477937, -1.821255978, 1.330274429)
 
 # Few enough values that the intermediate arrays of a draw stay in the processor's cache.
-_VALUES_PER_STEP = 1 << 13
+_VALUES_PER_STEP = 1 << 15
 
 
 def resolve_seed(seed: int | None) -> int:
@@ -43,23 +43,19 @@ def row_key(seed: Column | int, *identity: Column | str) -> Column:
     return F.xxhash64(F.lit(seed).cast("long"), *identity)
 
 
-def box_muller(bits: np.ndarray) -> np.ndarray:
-    """Turn each unsigned 64-bit word into a standard normal float (Box and Muller, 1958)."""
-    u = ((bits >> 32) + 0.5) / 2**32
-    v = ((bits & 0xFFFFFFFF) + 0.5) / 2**32
-    return (np.sqrt(-2 * np.log(u)) * np.cos(2 * math.pi * v)).astype(np.float32)
+def uniform_halves(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The high and the low half of unsigned 64-bit words, as numbers strictly between 0 and 1."""
+    return ((words >> 32) + 0.5) * 2.0**-32, ((words & 0xFFFFFFFF) + 0.5) * 2.0**-32
 
 
 def standard_normals(keys: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Draw ``lengths[i]`` floats for each row key ``keys[i]``, laid out row after row."""
     pieces = [np.empty(0, np.float32)]
     for rows in row_slices(lengths, _VALUES_PER_STEP):
-        counts = lengths[rows]
-        counters = np.arange(1, counts.sum() + 1) - np.repeat(counts.cumsum() - counts, counts)
-        bits = np.repeat(keys[rows], counts).view(np.uint64) ^ (counters.view(np.uint64) * _GAMMA)
-        bits = (bits ^ (bits >> 30)) * _MIX_1
-        bits = (bits ^ (bits >> 27)) * _MIX_2
-        pieces.append(box_muller(bits ^ (bits >> 31)))
+        n_pairs = (lengths[rows] + 1) // 2
+        words = _random_words(np.repeat(keys[rows], n_pairs), count_within(n_pairs) + 1)
+        surplus = (2 * n_pairs.cumsum() - 1)[lengths[rows] % 2 == 1]
+        pieces.append(np.delete(_normal_pairs(words), surplus))
     return np.concatenate(pieces)
 
 
@@ -71,3 +67,22 @@ def normal_cdf(t: Column) -> Column:
         series = (series + coefficient) * k
     tail = F.exp(-t * t / 2) / math.sqrt(2 * math.pi) * series
     return 0.5 + F.signum(t) * (0.5 - tail)
+
+
+def _random_words(keys: np.ndarray, counters: np.ndarray) -> np.ndarray:
+    words = keys.view(np.uint64) ^ (counters.view(np.uint64) * _GAMMA)
+    words = (words ^ (words >> 30)) * _MIX_1
+    words = (words ^ (words >> 27)) * _MIX_2
+    return words ^ (words >> 31)
+
+
+def _normal_pairs(words: np.ndarray) -> np.ndarray:
+    """Two independent floats per word: a point at a random radius and angle (Box and Muller, 1958).
+
+    The tangent of half the angle gives both its cosine and its sine, for the price of one.
+    """
+    u, v = uniform_halves(words)
+    tangent = np.tan(math.pi * v)
+    square = tangent * tangent
+    scale = np.sqrt(-2 * np.log(u)) / (1 + square)
+    return np.stack([scale * (1 - square), scale * 2 * tangent], axis=1, dtype=np.float32)

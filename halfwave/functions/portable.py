@@ -14,17 +14,12 @@ import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from halfwave.functions.normal import box_muller
+from halfwave.functions.normal import uniform_halves
 
 
 def portable_normal(seed: int, row: Column | str, pos: Column | str) -> Column:
     """The float at one row and position, from built-in expressions alone."""
-    digest = F.md5(F.concat_ws(":", F.lit(str(seed)), row, pos))
-    u, v = (
-        (F.conv(F.substring(digest, first_digit, 8), 16, 10).cast("long") + 0.5) / 2**32
-        for first_digit in (1, 9)
-    )
-    return (F.sqrt(-2 * F.log(u)) * F.cos(2 * math.pi * v)).cast("float")
+    return _normal_from(_digest(seed, row, pos))
 
 
 def portable_vector(seed: int, row: Column | str, dim: int) -> Column:
@@ -32,7 +27,8 @@ def portable_vector(seed: int, row: Column | str, dim: int) -> Column:
     if dim < 1:
         raise ValueError(f"dim must be at least 1, got {dim}")
     positions = F.sequence(F.lit(0), F.lit(dim - 1))
-    return F.transform(positions, lambda pos: portable_normal(seed, row, pos))
+    # Spark shares no subexpression within a lambda, so a single pass would hash everything twice.
+    return F.transform(F.transform(positions, lambda pos: _digest(seed, row, pos)), _normal_from)
 
 
 def portable_weights(seed: int, inputs: range, n_outputs: int) -> np.ndarray:
@@ -45,8 +41,9 @@ def portable_weights(seed: int, inputs: range, n_outputs: int) -> np.ndarray:
         for pos in inputs
         for output in range(n_outputs)
     )
-    leading_words = np.frombuffer(digests, ">u8")[::2].astype(np.uint64)
-    return box_muller(leading_words).astype(np.float64).reshape(len(inputs), n_outputs)
+    u, v = uniform_halves(np.frombuffer(digests, ">u8")[::2])
+    weights = (np.sqrt(-2 * np.log(u)) * np.cos(2 * math.pi * v)).astype(np.float32)
+    return weights.astype(np.float64).reshape(len(inputs), n_outputs)
 
 
 def portable_normal_sql(seed: int, row: str, pos: str) -> str:
@@ -57,3 +54,15 @@ def portable_normal_sql(seed: int, row: str, pos: str) -> str:
         for first_digit in (1, 9)
     )
     return f"(sqrt(-2 * ln({u})) * cos(2 * pi() * {v}))::FLOAT"
+
+
+def _digest(seed: int, row: Column | str, pos: Column | str) -> Column:
+    return F.md5(F.concat_ws(":", F.lit(str(seed)), row, pos))
+
+
+def _normal_from(digest: Column) -> Column:
+    u, v = (
+        (F.conv(F.substring(digest, first_digit, 8), 16, 10).cast("long") + 0.5) / 2**32
+        for first_digit in (1, 9)
+    )
+    return (F.sqrt(-2 * F.log(u)) * F.cos(2 * math.pi * v)).cast("float")

@@ -19,7 +19,7 @@ def latest_vectors_table(spark: SparkSession, path: str) -> MergedTable:
     return MergedTable(spark, path, _SCHEMA, latest_revisions)
 
 
-def upsert_load(table: MergedTable, name: str, vectors: DataFrame) -> None:
+def upsert_load(table: MergedTable, name: str, vectors: DataFrame, compact: bool = False) -> None:
     """Insert the new ids of one load and replace lower revisions.
 
     The highest revision wins whenever it arrives, so loads may come in any order, or twice.
@@ -27,7 +27,7 @@ def upsert_load(table: MergedTable, name: str, vectors: DataFrame) -> None:
     rectified = vectors.select(
         "vec_id", "revision", "layer_id", "received_at", relu("embedding").alias("embedding")
     )
-    table.merge(name, rectified)
+    table.merge(name, rectified, compact)
 
 
 def loads_by_arrival(vectors: DataFrame, period: timedelta) -> list[tuple[str, DataFrame]]:
@@ -52,13 +52,15 @@ def loads_by_arrival(vectors: DataFrame, period: timedelta) -> list[tuple[str, D
 
 
 def upsert_by_arrival(
-    vectors: DataFrame, path: str, period: timedelta = timedelta(days=1)
+    vectors: DataFrame, path: str, period: timedelta = timedelta(days=1), compact: bool = False
 ) -> DataFrame:
     """Merge every period of deliveries that the table at ``path`` lacks, and return the table.
 
-    Each load is committed on its own, so a restart goes on with the first unfinished one.
+    Each load is committed on its own, so a restart goes on with the first unfinished one. With
+    ``compact``, the last load also rewrites the table as one folder, which is cheapest to read.
     """
     table = latest_vectors_table(vectors.sparkSession, path)
-    for name, load in loads_by_arrival(vectors, period):
-        upsert_load(table, name, load)
+    loads = loads_by_arrival(vectors, period)
+    for number, (name, load) in enumerate(loads, start=1):
+        upsert_load(table, name, load, compact and number == len(loads))
     return table.read()

@@ -153,7 +153,7 @@ def _average_group(copies: pa.Table) -> pa.Table:
 
 def _drawn_dictionary(rows: pa.Table, settings: Settings) -> pa.Table:
     """Normal atoms, the same in every shard of a layer, scaled to fit this shard's first rows."""
-    inputs, _ = _unit_vectors(_in_key_order(rows).slice(0, _ENCODE_BLOCK_ROWS))
+    inputs = _training_inputs(rows)[:_ENCODE_BLOCK_ROWS]
     width = inputs.shape[1]
     k = min(max(width // 4, 1), settings.max_active)
     rng = np.random.default_rng(settings.seed)
@@ -168,9 +168,7 @@ def _drawn_dictionary(rows: pa.Table, settings: Settings) -> pa.Table:
 def _train_shard(rows: pa.Table, dictionary: pa.Table, epoch: int) -> pa.Table:
     if not len(rows):
         return pa.table({})
-    rows = _in_key_order(rows)
-    inputs, lengths = _unit_vectors(rows)
-    inputs = inputs[(lengths > 0) & ~rows["held_out"].to_numpy()]
+    inputs = _training_inputs(rows)
     k = _max_active(dictionary)
     adam = Adam(_weights(dictionary), _FIRST_RATE * _RATE_DECAY**epoch / math.sqrt(inputs.shape[1]))
     for picked in minibatches(len(inputs), len(inputs), np.random.default_rng(epoch)):
@@ -221,9 +219,11 @@ def _gradient(weights: np.ndarray, inputs: np.ndarray, k: int) -> np.ndarray:
     return np.column_stack([strengths.T @ residuals + passed_back.T @ inputs, passed_back.sum(0)])
 
 
-def _in_key_order(rows: pa.Table) -> pa.Table:
-    """Rows leave a shuffle in any order; a retried task must take the same steps."""
-    return rows.sort_by([("vec_id", "ascending"), ("revision", "ascending")])
+def _training_inputs(rows: pa.Table) -> np.ndarray:
+    """The unit vectors to learn from, in key order, so that a retried task takes the same steps."""
+    rows = rows.sort_by([("vec_id", "ascending"), ("revision", "ascending")])
+    inputs, lengths = _unit_vectors(rows)
+    return inputs[(lengths > 0) & ~rows["held_out"].to_numpy()]
 
 
 def _unit_vectors(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:

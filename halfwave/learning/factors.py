@@ -156,7 +156,7 @@ def _solve_nonnegative(products: np.ndarray, targets: np.ndarray) -> np.ndarray:
         for i in used:
             step = (targets[i] - products[i] @ solution) / products[i, i]
             solution[i] = np.maximum(solution[i] + step, 0)
-        if (np.abs(solution - before) <= _SWEEP_TOLERANCE * solution.max(axis=0)).all():
+        if (np.abs(solution - before) <= _SWEEP_TOLERANCE * solution.max(0, initial=0)).all():
             break
     return solution
 

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfwave.functions.elements import is_complete
+from halfwave.functions.elements import all_finite
 from halfwave.operators.layers import with_layer_numbers
 from halfwave.operators.revisions import REVISION_KEY, distinct_revisions
 from halfwave.session import new_run_folder, task_count
@@ -36,11 +36,12 @@ class LayerShards(NamedTuple):
 
         Either table may be empty.
         """
-        # Models are spread out first, or one task would write all copies for a hot layer.
+        counted = models.join(self.sizes.select("layer_id", "n_shards"), "layer_id")
+        if self.most_per_layer > _MAX_SMALL_SHARDS:
+            # Otherwise the one task that holds a hot layer's model would write all its copies.
+            counted = counted.repartition(self.n_tasks)
         copies = (
-            models.join(self.sizes.select("layer_id", "n_shards"), "layer_id")
-            .repartition(self.n_tasks)
-            .withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1)))
+            counted.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1)))
             .drop("n_shards")
             .repartition(self.n_tasks, *SHARD_KEY)
         )
@@ -56,22 +57,24 @@ def shard_by_layer(vectors: DataFrame, layers: DataFrame) -> LayerShards:
         F.ceil(n_values / _MAX_VALUES_PER_SHARD),
         F.least(F.ceil(F.col("n_rows") / _SMALL_SHARD_ROWS), F.lit(_MAX_SMALL_SHARDS)),
     )
-    # An estimate from the key columns is close enough, and doesn't read the vectors themselves.
+    length = F.array_size("embedding")
+    usable = vectors.where((length > 0) & all_finite("embedding"))
+    # An estimate is close enough, and leaves copies out without shuffling any vector.
     estimates = (
-        vectors.groupBy("layer_id")
+        usable.groupBy("layer_id", length.alias("width"))
         .agg(F.approx_count_distinct(F.xxhash64(*REVISION_KEY)).alias("n_rows"))
-        .join(layers.where(F.col("width") >= 1), "layer_id")
+        .join(layers, ["layer_id", "width"], "left_semi")
         .select("layer_id", "width", n_values.alias("n_values"), n_shards.alias("n_shards"))
     )
     sizes = publish(estimates, new_run_folder(spark, "shard-sizes"))
     total_values, most_per_layer = sizes.agg(F.sum("n_values"), F.max("n_shards")).first()
     n_tasks = task_count(spark, total_values or 0)
 
-    revisions = distinct_revisions(vectors.select(*REVISION_KEY, "layer_id", "embedding"))
+    revisions = distinct_revisions(usable.select(*REVISION_KEY, "layer_id", "embedding"))
     shard = F.pmod(F.xxhash64(*REVISION_KEY), F.col("n_shards"))
     rows = (
         with_layer_numbers(revisions, sizes, "width", "n_shards")
-        .where(is_complete("embedding", F.col("width")))
+        .where(length == F.col("width"))
         .select("layer_id", shard.alias("shard"), *REVISION_KEY, "embedding")
         .repartition(n_tasks, *SHARD_KEY)
     )

@@ -24,7 +24,7 @@ def save_model(spark: SparkSession, model: NamedTuple, path: str) -> None:
             "values": [array.ravel().astype(np.float64) for array in arrays],
         }
     )
-    publish(spark.createDataFrame(table, _SCHEMA).coalesce(1), path)
+    publish(spark.createDataFrame(table, _SCHEMA), path)
 
 
 def load_model(spark: SparkSession, model_type: type[Model], path: str) -> Model:

@@ -24,10 +24,11 @@ def pass_gradients_back(gradients: DataFrame, vectors: DataFrame) -> DataFrame:
         .join(wanted, REVISION_KEY)
         .withColumn("matched", F.lit(True))
     )
+    # Spark's size estimates ignore the length of arrays, so they mustn't decide on a broadcast.
     pairs = (
         gradients.dropDuplicates(["grad_id"])
         .withColumn("salt", salt)
-        .join(inputs, [*REVISION_KEY, "salt"], "left")
+        .join(inputs.hint("merge"), [*REVISION_KEY, "salt"], "left")
     )
 
     same_shape = F.array_size("embedding") == F.array_size("gradient")

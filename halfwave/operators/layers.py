@@ -3,23 +3,24 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfwave.session import salt_count
-
 # At an id and a few numbers per layer, this keeps a broadcast below 20 MB.
 MAX_BROADCAST_LAYERS = 200_000
+# Any layer outside the busiest 10,000 holds at most a ten-thousandth of the vectors.
+_N_BUSY_LAYERS = 10_000
 
 
 def with_layer_numbers(vectors: DataFrame, layers: DataFrame, *columns: str) -> DataFrame:
     """Add numeric columns of ``layers`` to each vector; null if its layer is null or unknown.
 
     A table of at most ``MAX_BROADCAST_LAYERS`` rows is broadcast, and the vectors stay where
-    they are. Beyond that, the vectors are shuffled by layer and a salt.
+    they are. Of a larger table, only the busiest layers are broadcast; the vectors of the other
+    layers are shuffled, which is even because none of those is hot.
     """
     lookup = layers.select("layer_id", *columns)
     if lookup.offset(MAX_BROADCAST_LAYERS).isEmpty():
         joined = vectors.join(F.broadcast(lookup), "layer_id", "left")
     else:
-        joined = _salted_lookup(vectors, lookup)
+        joined = _join_busy_layers_apart(vectors, lookup)
     return joined.select(*vectors.columns, *columns)
 
 
@@ -29,9 +30,19 @@ def fitting_vectors(vectors: DataFrame, layers: DataFrame) -> DataFrame:
     return with_width.where(F.array_size("embedding") == F.col("width"))
 
 
-def _salted_lookup(vectors: DataFrame, lookup: DataFrame) -> DataFrame:
-    # A row's partition tells exact copies apart, as no hash can, and stays the same on a retry.
-    n_salts = salt_count(vectors.sparkSession)
-    salted = vectors.withColumn("salt", F.spark_partition_id() % n_salts)
-    repeated = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(n_salts - 1))))
-    return salted.join(repeated.hint("merge"), ["layer_id", "salt"], "left")
+def _join_busy_layers_apart(vectors: DataFrame, lookup: DataFrame) -> DataFrame:
+    busiest = (
+        vectors.groupBy("layer_id")
+        .agg(F.count("*").alias("_n_rows"))
+        .join(lookup.hint("merge"), "layer_id", "left")
+        .orderBy(F.desc("_n_rows"), "layer_id")
+        .limit(_N_BUSY_LAYERS)
+    )
+    marked = vectors.join(F.broadcast(busiest), "layer_id", "left")
+    settled = F.col("_n_rows").isNotNull() | F.col("layer_id").isNull()
+    others = marked.where(~settled).select(vectors.columns)
+    return (
+        marked.where(settled)
+        .drop("_n_rows")
+        .unionByName(others.join(lookup.hint("merge"), "layer_id", "left"))
+    )

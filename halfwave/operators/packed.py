@@ -1,44 +1,92 @@
-"""Rectify dense matrices that are stored as raw buffers of little-endian 32-bit floats."""
+"""Dense matrices stored as raw buffers of little-endian 32-bit floats, row after row.
+
+Spark has no function that reads floats from bytes, so tasks view each batch of buffers as one
+NumPy array. Nothing is shuffled.
+"""
+
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_FLOAT_BYTES = 4
+from halfwave.functions.batches import count_within, from_ragged, row_slices
 
+_FLOAT = np.dtype("<f4")
 
-def rectify_packed(matrices: DataFrame) -> DataFrame:
-    """Rectify each ``payload`` in its own layout: ``(matrix_id, status, payload, n_zero)``.
 
-    ``status`` is 'bad_shape' for a missing or impossible ``n_rows`` or ``dim``, 'bad_payload' if
-    the buffer doesn't hold exactly that many floats, and else 'ok'. Only 'ok' rows have a payload
-    and a count of its zeros. Floats that pass keep their exact bytes, NaN included.
+def packed_status() -> Column:
+    """Whether a matrix is 'ok', or what is wrong with it.
+
+    'bad_shape' means that ``n_rows`` or ``dim`` is missing or impossible, and 'bad_payload' that
+    ``payload`` doesn't hold exactly that many floats.
     """
     valid_shape = (F.col("n_rows") >= 0) & (F.col("dim") >= 1)
     # Floats are compared rather than bytes, because four times an absurd shape overflows.
-    n_floats = F.octet_length("payload") / _FLOAT_BYTES
+    n_floats = F.octet_length("payload") / _FLOAT.itemsize
     whole = n_floats == F.col("n_rows").cast("long") * F.col("dim")
-    status = F.when(valid_shape & whole, "ok").when(valid_shape, "bad_payload")
+    return F.when(valid_shape & whole, "ok").when(valid_shape, "bad_payload").otherwise("bad_shape")
+
 
+def rectify_packed(matrices: DataFrame) -> DataFrame:
+    """Rectify each ``payload`` in its own layout: ``(matrix_id, status, payload, n_zero)``.
+
+    Only rows whose ``packed_status`` is 'ok' have a payload and a count of its zeros. Floats that
+    pass keep their exact bytes, NaN included.
+    """
     rectify_buffers = F.arrow_udf(_rectify_buffers, "payload binary, n_zero bigint")
-    return matrices.select(
-        "matrix_id",
-        status.otherwise("bad_shape").alias("status"),
-        rectify_buffers(F.when(valid_shape & whole, F.col("payload"))).alias("rectified"),
-    ).select("matrix_id", "status", "rectified.*")
+    return (
+        matrices.withColumn("status", packed_status())
+        .withColumn("rectified", rectify_buffers(F.when(F.col("status") == "ok", F.col("payload"))))
+        .select("matrix_id", "status", "rectified.*")
+    )
 
 
-def _rectify_buffers(payloads: pa.Array) -> pa.Array:
-    """Rectify a batch at once: Arrow lays its payloads end to end, and each is whole floats."""
-    _, offset_buffer, data = payloads.fill_null(b"").cast(pa.large_binary()).buffers()
-    offsets = np.frombuffer(offset_buffer, np.int64, len(payloads) + 1)
-    words = np.frombuffer(data, "<u4", offsets[-1] // _FLOAT_BYTES)
-
-    cut = words.view("<f4") <= 0
-    n_zero = np.diff(np.concatenate([[0], cut.cumsum()])[offsets // _FLOAT_BYTES])
-    buffers = [None, offset_buffer, pa.py_buffer(np.where(cut, 0, words))]
-    rectified = pa.Array.from_buffers(pa.large_binary(), len(payloads), buffers)
-    return pa.StructArray.from_arrays(
-        [rectified.cast(payloads.type), n_zero], ["payload", "n_zero"], mask=payloads.is_null()
+def unpack_rows(matrices: DataFrame) -> DataFrame:
+    """The rows of the 'ok' matrices as vectors: ``(matrix_id, row_no, embedding)``."""
+    return (
+        matrices.where(packed_status() == "ok")
+        .select("matrix_id", "n_rows", "dim", "payload")
+        .mapInArrow(_unpack_buffers, "matrix_id bigint, row_no bigint, embedding array<float>")
     )
+
+
+def pack_floats(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Cut floats into consecutive payloads of ``sizes`` floats each."""
+    offsets = np.concatenate([[0], sizes.cumsum()]) * _FLOAT.itemsize
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values.astype(_FLOAT, copy=False))]
+    return pa.Array.from_buffers(pa.large_binary(), len(sizes), buffers).cast(pa.binary())
+
+
+def _floats_of(payloads: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The floats of all payloads, which Arrow lays end to end, and each payload's count of them."""
+    filled = payloads.fill_null(b"").cast(pa.large_binary())
+    _, offsets, data = filled.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[filled.offset :][: len(filled) + 1]
+    floats = np.frombuffer(data[bounds[0] : bounds[-1]], _FLOAT)
+    return floats, np.diff(bounds) // _FLOAT.itemsize
+
+
+def _rectify_buffers(payloads: pa.Array) -> pa.Array:
+    values, sizes = _floats_of(payloads)
+    cut = values <= 0
+    # Moving the floats as integers keeps every bit of a NaN.
+    rectified = np.where(cut, 0, values.view(np.uint32)).view(_FLOAT)
+    zeros_so_far = np.concatenate([[0], cut.cumsum()])[sizes.cumsum()]
+    columns = [pack_floats(rectified, sizes), np.diff(zeros_so_far, prepend=0)]
+    return pa.StructArray.from_arrays(columns, ["payload", "n_zero"], mask=payloads.is_null())
+
+
+def _unpack_buffers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ids, n_rows, dims = (batch[column].to_numpy() for column in ("matrix_id", "n_rows", "dim"))
+        for part in row_slices(n_rows * dims):
+            values, _ = _floats_of(batch["payload"][part])
+            yield pa.record_batch(
+                {
+                    "matrix_id": np.repeat(ids[part], n_rows[part]),
+                    "row_no": count_within(n_rows[part]),
+                    "embedding": from_ragged(values, np.repeat(dims[part], n_rows[part])),
+                }
+            )

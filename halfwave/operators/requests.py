@@ -1,13 +1,27 @@
-"""Turn requests for rectified normal matrices, of very unequal size, into evenly spread rows."""
+"""Turn requests for rectified normal matrices, of very unequal size, into evenly spread work.
 
+Requests are cut into slices of rows, and only the slices' bounds are shuffled. So a request for
+most of all values is drawn by all tasks, and no drawn value crosses the network.
+
+A request with a ``draw_key`` gets the matrix of ``rectified_gaussian_vectors`` for that seed. The
+others each get their own matrix, derived from the ``seed`` argument, which is fresh by default.
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfwave.functions.normal import resolve_seed, row_key
+from halfwave.functions.batches import row_slices, to_ragged
+from halfwave.functions.normal import resolve_seed, row_key, standard_normals
+from halfwave.operators.packed import pack_floats
 from halfwave.session import task_count
 from halfwave.sources.gaussian import with_drawn_embedding
 
 MATRIX_ROW_SCHEMA = "request_id bigint, row_no bigint, dim int, embedding array<float>"
+_BLOCK_SCHEMA = "request_id bigint, first_row bigint, n_rows int, dim int, payload binary"
 
 _VALUES_PER_SLICE = 1 << 15
 # A request's slices are listed in one array, so the very largest requests get longer slices.
@@ -34,14 +48,33 @@ def refused_requests(requests: DataFrame) -> DataFrame:
 
 
 def draw_requested_rows(requests: DataFrame, seed: int | None = None) -> DataFrame:
-    """Draw and rectify each valid request once: ``(request_id, row_no, dim, embedding)``.
+    """Draw and rectify each valid request once: ``(request_id, row_no, dim, embedding)``."""
+    rows = _slices(requests, seed).select(
+        "request_id", F.explode(F.sequence("first_row", "last_row")).alias("row_no"), "dim", "seed"
+    )
+    key = row_key(F.col("seed"), "row_no")
+    return with_drawn_embedding(rows, key, F.col("dim"), rectified=True).drop("seed")
 
-    A request with a ``draw_key`` gets the matrix of ``rectified_gaussian_vectors`` for that seed.
-    The others each get their own matrix, derived from ``seed``, which is fresh by default.
 
-    Requests are cut into slices of rows, and only the slices' bounds are shuffled. So a request
-    for most of all values is drawn by all tasks, and no drawn value crosses the network.
+def draw_requested_blocks(requests: DataFrame, seed: int | None = None) -> DataFrame:
+    """The matrices of ``draw_requested_rows`` as raw buffers, which tensor libraries map directly.
+
+    Returns ``(request_id, first_row, n_rows, dim, payload)``. A payload holds whole rows of
+    little-endian floats, about 128 KiB of them, so a small matrix is a single block.
     """
+    rows = F.sequence("first_row", "last_row")
+    slices = _slices(requests, seed).select(
+        "request_id",
+        "first_row",
+        (F.col("last_row") - F.col("first_row") + 1).cast("int").alias("n_rows"),
+        "dim",
+        F.transform(rows, lambda row: row_key(F.col("seed"), row)).alias("keys"),
+    )
+    return slices.mapInArrow(_draw_blocks, _BLOCK_SCHEMA)
+
+
+def _slices(requests: DataFrame, seed: int | None) -> DataFrame:
+    """``(request_id, dim, seed, first_row, last_row)``, spread evenly over enough tasks."""
     valid = (
         requests.where(refusal_reason().isNull() & (F.col("n_rows") > 0))
         .select("request_id", "n_rows", "dim", "draw_key")
@@ -54,19 +87,26 @@ def draw_requested_rows(requests: DataFrame, seed: int | None = None) -> DataFra
     slice_rows = F.greatest(
         F.ceil(_VALUES_PER_SLICE / F.col("dim")), F.ceil(F.col("n_rows") / _MAX_SLICES_PER_REQUEST)
     )
-    last_row = F.least(F.col("first_row") + slice_rows, F.col("n_rows")) - 1
-    matrix_seed = F.coalesce("draw_key", row_key(resolve_seed(seed), "request_id"))
-    rows = (
-        valid.withColumn(
-            "first_row", F.explode(F.sequence(F.lit(0), F.col("n_rows") - 1, slice_rows))
-        )
+    first_rows = F.sequence(F.lit(0), F.col("n_rows") - 1, slice_rows)
+    return (
+        valid.withColumn("first_row", F.explode(first_rows))
         .repartition(n_tasks, "request_id", "first_row")
         .select(
             "request_id",
-            F.explode(F.sequence("first_row", last_row)).alias("row_no"),
             "dim",
-            matrix_seed.alias("seed"),
+            F.coalesce("draw_key", row_key(resolve_seed(seed), "request_id")).alias("seed"),
+            "first_row",
+            (F.least(F.col("first_row") + slice_rows, "n_rows") - 1).alias("last_row"),
         )
     )
-    key = row_key(F.col("seed"), "row_no")
-    return with_drawn_embedding(rows, key, F.col("dim"), rectified=True).drop("seed")
+
+
+def _draw_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        dims = batch["dim"].to_numpy().astype(np.int64)
+        sizes = dims * batch["n_rows"].to_numpy()
+        for part in row_slices(sizes):
+            keys, n_rows = to_ragged(batch["keys"][part])
+            values = np.maximum(standard_normals(keys, np.repeat(dims[part], n_rows)), 0)
+            payloads = pack_floats(values, sizes[part])
+            yield batch[part].drop_columns("keys").append_column("payload", payloads)

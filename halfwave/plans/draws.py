@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from halfwave.functions.portable import portable_normal, portable_normal_sql
 from halfwave.jobs.draw import serve_requests, write_rectified_matrix
-from halfwave.operators.elements import explode_elements
+from halfwave.operators.elements import explode_elements, rectified_elements
 from halfwave.operators.noise import rectify_with_noise
+from halfwave.operators.requests import draw_requested_blocks
 from halfwave.plans.defaults import EMBEDDING_DIM, SEED
 from halfwave.reports.draw_audit import audit_draws
 from halfwave.session import new_run_folder
@@ -27,6 +28,20 @@ def rectified_gaussian_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     return explode_elements(write_rectified_matrix(spark, path, n_rows, EMBEDDING_DIM, SEED))
 
 
+def portable_rectified_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Draw and rectify a matrix as large as ``embeddings`` that other systems can recompute."""
+    n_rows = read_table(spark, sf_dir, "embeddings").count()
+    matrix = gaussian.gaussian_vectors(spark, n_rows, EMBEDDING_DIM, SEED, portable=True)
+    return rectified_elements(matrix)
+
+
+PORTABLE_RECTIFIED_VECTORS_SQL = f"""
+SELECT vec_id, pos, greatest({portable_normal_sql(SEED, "vec_id", "pos")}, 0)::DOUBLE AS value
+FROM (SELECT vec_id, unnest(range({EMBEDDING_DIM}))::INT AS pos
+      FROM (SELECT row_number() OVER () - 1 AS vec_id FROM embeddings))
+"""
+
+
 def keyed_gaussian_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Give each id of ``embeddings`` a normal vector that other systems can recompute from it."""
     positions = F.explode(F.sequence(F.lit(0), F.lit(EMBEDDING_DIM - 1)))
@@ -49,6 +64,11 @@ def rectified_draw_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
     return serve_requests(requests, new_run_folder(spark, "draw-requests")).matrices
 
 
+def packed_draw_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Draw and rectify the matrix of each valid request as blocks of raw row-major floats."""
+    return draw_requested_blocks(read_table(spark, sf_dir, "draw_requests"))
+
+
 def gaussian_draw_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Report the moments and neighbor correlations of ``gaussian_vectors`` under ten seeds."""
     n_rows = read_table(spark, sf_dir, "embeddings").count()

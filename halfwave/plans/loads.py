@@ -43,7 +43,8 @@ FROM checked
 def relu_upsert_latest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge ``layer_vectors`` week by week into a table of each id's highest revision."""
     vectors = read_table(spark, sf_dir, "layer_vectors")
-    return upsert_by_arrival(vectors, new_run_folder(spark, "latest-vectors"), timedelta(weeks=1))
+    path = new_run_folder(spark, "latest-vectors")
+    return upsert_by_arrival(vectors, path, timedelta(weeks=1), compact=True)
 
 
 RELU_UPSERT_LATEST_SQL = f"""

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from halfwave.functions import rectifier
 from halfwave.operators.backward import pass_gradients_back
 from halfwave.operators.elements import rectified_elements, split_signs
-from halfwave.operators.packed import rectify_packed
+from halfwave.operators.packed import rectify_packed, unpack_rows
 from halfwave.operators.sparse import encode_sparse, rectify_cells
 from halfwave.sources.tables import read_table
 
@@ -42,6 +43,12 @@ def relu_packed_matrices(spark: SparkSession, sf_dir: str) -> DataFrame:
     return rectify_packed(read_table(spark, sf_dir, "packed_matrices"))
 
 
+def relu_unpacked_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Turn the valid packed matrices into rectified vectors, one per matrix row."""
+    rows = unpack_rows(read_table(spark, sf_dir, "packed_matrices"))
+    return rows.withColumn("embedding", rectifier.relu("embedding"))
+
+
 def relu_sparse_cells(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Add up the entries of sparse matrices, and keep the cells that pass the rectifier."""
     return rectify_cells(read_table(spark, sf_dir, "sparse_cells"))
@@ -77,6 +84,7 @@ def relu_backward(spark: SparkSession, sf_dir: str) -> DataFrame:
     return pass_gradients_back(gradients, read_table(spark, sf_dir, "layer_vectors"))
 
 
+# DISTINCT ON would be shorter, but turns a gradient's -0.0 into +0.0.
 RELU_BACKWARD_SQL = """
 SELECT grad_id,
        CASE WHEN v.vec_id IS NULL THEN 'no_match'
@@ -86,7 +94,7 @@ SELECT grad_id,
            list_transform(embedding, lambda x, place:
                CASE WHEN x IS NULL THEN NULL WHEN x <= 0 THEN 0::FLOAT ELSE gradient[place] END)
        END AS input_gradient
-FROM (SELECT DISTINCT ON (grad_id) * FROM vector_gradients) g
-LEFT JOIN (SELECT DISTINCT ON (vec_id, revision) * FROM layer_vectors) v
+FROM (FROM vector_gradients QUALIFY row_number() OVER (PARTITION BY grad_id) = 1) g
+LEFT JOIN (FROM layer_vectors QUALIFY row_number() OVER (PARTITION BY vec_id, revision) = 1) v
        ON g.vec_id = v.vec_id AND g.revision = v.revision
 """

@@ -37,6 +37,7 @@ def class_similarity(
         .groupBy("feature", "label")
         .agg(F.sum("n").alias("n"), (F.sum("total") / F.sum("n")).alias("mean"))
     )
+    # What is paired here is one mean per label, so the join is as large as its result asks for.
     a, b = (means.toDF("feature", f"label_{side}", f"n_{side}", f"mean_{side}") for side in "ab")
     return (
         a.join(b, "feature")

@@ -1,14 +1,24 @@
 """A keyed Parquet table that takes in one named load after another, each exactly once."""
 
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from halfwave.sinks import files
+from halfwave import files
 from halfwave.sinks.publish import publish
 
-_PART_NAME = re.compile(r"(?P<version>\d+)-(?P<load>[\w.-]+)")
+_LOAD_NAME = r"[\w.-]+"
+_PART_NAME = rf"(\d+)-(\d+)-({_LOAD_NAME})"
+
+
+class _Part(NamedTuple):
+    """A folder with the loads numbered ``first`` to ``last``, the last of which is ``load``."""
+
+    first: int
+    last: int
+    load: str
 
 
 class MergedTable:
@@ -17,11 +27,10 @@ class MergedTable:
     ``combine`` reduces rows of ``schema`` to one per key, and must give the same result however
     its input is grouped and ordered, as sums and maxima do.
 
-    Each load publishes one immutable folder, ``<version>-<load>``, so a stop leaves the previous
-    version readable. Rewriting the whole table for each load would cost far more than the load,
-    so folders are folded together as a binary counter carries: version 6 consists of folder 4
-    (loads 1 to 4) and folder 6 (loads 5 and 6). After n loads, each row has been rewritten at most
-    log2(n) times, and a reader combines at most log2(n) + 1 folders.
+    Each load publishes one immutable folder, so a stop leaves the previous version readable.
+    Rewriting the whole table would cost far more than a load, so a new folder takes in only older
+    ones that hold no more loads than itself: after six loads, the table is the folders 1-4 and 5-6.
+    So after n loads, a row has been rewritten about log2(n) times, and as many folders are in use.
 
     One writer at a time is supported. An instance sees the table as it was when the instance was
     made, plus its own merges.
@@ -38,58 +47,62 @@ class MergedTable:
         self._path = path
         self._schema = schema
         self._combine = combine
-        self._loads: dict[int, str] = {}
+        self._parts: dict[int, _Part] = {}
         for name in files.list_names(spark, path):
-            part = _PART_NAME.fullmatch(name)
-            if not part or int(part["version"]) in self._loads:
+            match = re.fullmatch(_PART_NAME, name)
+            part = match and _Part(int(match[1]), int(match[2]), match[3])
+            if not part or part.last in self._parts:
                 raise RuntimeError(f"{path}/{name} was put there by another writer")
-            self._loads[int(part["version"])] = part["load"]
+            self._parts[part.last] = part
 
     @property
     def version(self) -> int:
         """The number of loads merged so far."""
-        return max(self._loads, default=0)
+        return max(self._parts, default=0)
 
     def has(self, load: str) -> bool:
-        """Whether a load of this name has been merged."""
-        return load in self._loads.values()
+        """Whether the folder of a load of this name is there."""
+        return any(part.load == load for part in self._parts.values())
 
-    def merge(self, load: str, rows: DataFrame) -> None:
-        """Merge ``rows`` into the table, unless a load of this name is already part of it."""
+    def merge(self, load: str, rows: DataFrame, compact: bool = False) -> None:
+        """Merge ``rows`` into the table, unless it already has a load of this name.
+
+        With ``compact``, the new folder holds the whole table.
+        """
+        if not re.fullmatch(_LOAD_NAME, load):
+            raise ValueError(f"a load's name may hold letters, digits, '_', '.' and '-': {load!r}")
         if self.has(load):
             return
-        version = self.version + 1
-        if not _PART_NAME.fullmatch(f"{version}-{load}"):
-            raise ValueError(f"a load's name may hold letters, digits, '_', '.' and '-': {load!r}")
-        folded = _parts_of(version - 1) - _parts_of(version)
-        if folded:
-            rows = rows.unionByName(self._scan(folded))
-        publish(self._combine(rows), self._folder(version, load))
-        self._loads[version] = load
+        new = _Part(self.version + 1, self.version + 1, load)
+        for older in self._current_parts():
+            if not compact and older.last - older.first > new.last - new.first:
+                break
+            new = new._replace(first=older.first)
+            rows = rows.unionByName(self._scan([older]))
+        publish(self._combine(rows), self._folder(new))
+        self._parts[new.last] = new
 
     def read(self) -> DataFrame:
-        """The current rows, one per key."""
-        parts = _parts_of(self.version)
+        """The current rows, one per key. Several folders are combined as they are read."""
+        parts = self._current_parts()
         rows = self._scan(parts)
         return self._combine(rows) if len(parts) > 1 else rows
 
     def superseded(self) -> list[str]:
         """The folders that only older versions need, which a retention job may remove."""
-        old = sorted(self._loads.keys() - _parts_of(self.version))
-        return [self._folder(version, self._loads[version]) for version in old]
-
-    def _folder(self, version: int, load: str) -> str:
-        return f"{self._path}/{version:08d}-{load}"
-
-    def _scan(self, versions: Iterable[int]) -> DataFrame:
-        folders = [self._folder(version, self._loads[version]) for version in sorted(versions)]
-        return self._spark.read.schema(self._schema).parquet(*folders)
-
-
-def _parts_of(version: int) -> set[int]:
-    """The folders of a version: what is left as its binary ones are cleared, lowest first."""
-    parts = set()
-    while version:
-        parts.add(version)
-        version &= version - 1
-    return parts
+        old = set(self._parts.values()).difference(self._current_parts())
+        return sorted(map(self._folder, old))
+
+    def _current_parts(self) -> list[_Part]:
+        """The folders that together hold each load once, newest first."""
+        parts, last = [], self.version
+        while last:
+            parts.append(self._parts[last])
+            last = parts[-1].first - 1
+        return parts
+
+    def _folder(self, part: _Part) -> str:
+        return f"{self._path}/{part.first:08d}-{part.last:08d}-{part.load}"
+
+    def _scan(self, parts: Sequence[_Part]) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(*map(self._folder, parts))

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from halfwave.sinks import files
+from halfwave import files
 
 _log = logging.getLogger(__name__)
 

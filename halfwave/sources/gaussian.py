@@ -14,8 +14,6 @@ from halfwave.functions.portable import portable_vector
 from halfwave.functions.rectifier import relu
 from halfwave.session import task_count
 
-_VALUES_PER_BATCH = 1 << 18
-
 
 def gaussian_vectors(
     spark: SparkSession,
@@ -61,7 +59,7 @@ def with_drawn_embedding(rows: DataFrame, key: Column, dim: Column, rectified: b
         for batch in batches:
             keys, lengths = batch["_key"].to_numpy(), batch["_dim"].to_numpy()
             passed_on = batch.drop_columns(["_key", "_dim"])
-            for part in row_slices(lengths, _VALUES_PER_BATCH):
+            for part in row_slices(lengths):
                 values = standard_normals(keys[part], lengths[part])
                 vectors = from_ragged(np.maximum(values, 0) if rectified else values, lengths[part])
                 yield passed_on[part].append_column("embedding", vectors)

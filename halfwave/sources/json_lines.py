@@ -1,6 +1,4 @@
-"""Vectors in text files with one JSON object per line, such as
-``{"vec_id": 5, "embedding": [0.5, -1.25]}``.
-"""
+"""Vectors in JSON text files, with lines such as ``{"vec_id": 5, "embedding": [0.5, -1.25]}``."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +27,7 @@ def parse_vector_lines(lines: DataFrame) -> DataFrame:
     in ``bad_line``. Blank lines give no row.
     """
     line, record = F.col("line"), F.col("record")
-    parsed = lines.where(F.btrim(line, F.lit(" \t")) != "").select(
+    parsed = lines.where(line.rlike(r"[^ \t]")).select(
         line, F.from_json(line, _LINE_SCHEMA, _PARSER_OPTIONS).alias("record")
     )
     readable = (

@@ -1,10 +1,10 @@
 """The input tables: their declared schemas, and readers for batches and streams."""
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from halfwave import files
+
 SCHEMAS = {
     "embeddings": "vec_id bigint, embedding array<float>",
     "layers": "layer_id bigint, layer_name string, width int, noise_std double",
@@ -45,14 +45,11 @@ def read_stream(
 
     A backlog is worked off in batches of about ``max_batch_bytes``, so that a stop loses little.
     """
-    # The file source takes a plain path for a folder. As a pattern it may also name one file.
-    parent, slash, name = path.rstrip("/").rpartition("/")
-    literal_name = re.sub(r"[\\,{}\[\]*?]", r"\\\g<0>", name)
-    return (
-        spark.readStream.schema(SCHEMAS[table])
-        .option("maxBytesPerTrigger", max_batch_bytes)
-        .parquet(f"{parent}{slash}{{{literal_name}}}")
-    )
+    if files.is_file(spark, path):
+        # The file source refuses a single file, but takes a pattern that matches only that file.
+        path = f"{path[:-1]}[{path[-1]}]"
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", max_batch_bytes)
+    return reader.parquet(path)
 
 
 def require_schema(rows: DataFrame, table: str) -> None:

@@ -25,7 +25,8 @@ def start_unit_tracking(
     table = _units_table(vectors.sparkSession, output)
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
-        table.merge(f"batch{batch_id}", _sightings(batch, layers))
+        # The table has one row per unit, however long the stream runs, so it is rewritten whole.
+        table.merge(f"batch{batch_id}", _sightings(batch, layers), compact=True)
 
     timed = vectors.where(F.col("produced_at").isNotNull())
     writer = timed.select("layer_id", "produced_at", "embedding").writeStream
