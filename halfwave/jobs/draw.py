@@ -1,15 +1,15 @@
 """Draw normal matrices, rectify them and store them."""
 
-import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from halfwave.operators.requests import MATRIX_ROW_SCHEMA, draw_requested_rows, refused_requests
-from halfwave.sinks.publish import is_published, publish
+from halfwave.sinks.publish import publish, publish_once
 from halfwave.sources.gaussian import rectified_gaussian_vectors
+from halfwave.sources.tables import SCHEMAS, require_schema
 
-_log = logging.getLogger(__name__)
+_QUARANTINE_SCHEMA = f"{SCHEMAS['draw_requests']}, reason string"
 
 
 class ServedRequests(NamedTuple):
@@ -32,16 +32,12 @@ def serve_requests(requests: DataFrame, output: str) -> ServedRequests:
     Invalid requests go to ``output/quarantine`` with a reason. Each table appears all at once, and
     a rerun keeps a finished one, so a matrix is never partial or mixed from two draws.
     """
+    require_schema(requests, "draw_requests")
     spark = requests.sparkSession
-    matrices, quarantine = f"{output}/matrices", f"{output}/quarantine"
-    refused = refused_requests(requests)
-    if not is_published(spark, quarantine):
-        publish(refused, quarantine)
-    if is_published(spark, matrices):
-        _log.warning("%s is already complete; nothing was drawn", matrices)
-    else:
-        publish(draw_requested_rows(requests), matrices)
-    return ServedRequests(
-        spark.read.schema(MATRIX_ROW_SCHEMA).parquet(matrices),
-        spark.read.schema(refused.schema).parquet(quarantine),
+    quarantine = publish_once(
+        spark, f"{output}/quarantine", _QUARANTINE_SCHEMA, lambda: refused_requests(requests)
     )
+    matrices = publish_once(
+        spark, f"{output}/matrices", MATRIX_ROW_SCHEMA, lambda: draw_requested_rows(requests)
+    )
+    return ServedRequests(matrices, quarantine)

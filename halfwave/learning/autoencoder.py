@@ -1,13 +1,9 @@
-"""For each layer, a wide dictionary of rectified features that rebuilds vectors from a few.
+"""Learn for each layer a wide dictionary of rectified features that rebuilds vectors from a few.
 
-The model is a k-sparse autoencoder with tied weights (Makhzani and Frey, 2014). A vector x is
-scaled to length 1, so that a diverging layer learns like any other. Feature i has the strength
-``max(0, atom[i] . x + bias[i])``, only the k strongest stay, and their weighted atoms add up to
-the rebuilt vector.
-
-All layers train at once. Every shard improves its layer's dictionary, and the results are averaged
-in a tree. Dictionaries stay in DataFrames throughout, so neither a hot layer nor a great number
-of layers has to fit in one place.
+All layers train at once. In each epoch, every shard improves its layer's dictionary, and the
+results are averaged in a tree. Dictionaries stay in DataFrames throughout, so neither a hot layer
+nor a great number of layers has to fit in one place. ``halfwave.learning.dictionary`` describes
+the model.
 """
 
 import math
@@ -20,18 +16,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfwave.functions.batches import from_matrix, from_ragged, to_matrix
-from halfwave.learning.descent import Adam, minibatches
+from halfwave.functions.batches import from_ragged, to_matrix
+from halfwave.learning.dictionary import FEATURE_SCHEMA, Dictionary
 from halfwave.learning.layer_shards import SHARD_KEY, LayerShards, shard_by_layer
 from halfwave.sinks.publish import publish
 
-_SHARD_DICTIONARY = (
-    "layer_id long, shard long, n_rows long, feature int, max_active int, atom array<float>,"
-    " bias float"
-)
+_SHARD_RESULT = f"layer_id long, shard long, n_rows long, {FEATURE_SCHEMA}"
 _CODES = (
     "layer_id long, vec_id long, revision int, features array<int>, strengths array<double>,"
-    " error double"
+    " error double, center_error double"
 )
 _FIRST_RATE = 0.1
 _RATE_DECAY = 0.5
@@ -41,15 +34,15 @@ _ENCODE_BLOCK_ROWS = 1024
 
 @dataclass(frozen=True)
 class Settings:
-    """A layer gets ``expansion`` features per unit, and k is a quarter of its width.
+    """A layer learns ``expansion`` features per unit, and a vector uses one per four units.
 
-    k is at least 1 and at most ``max_active``. A ``held_out_share`` of the ids is encoded without
-    being trained on, to show how well the dictionary does on new vectors.
+    It may always use one, and never more than ``max_active``. A ``held_out_share`` of the ids is
+    encoded without being trained on, to show how well a dictionary does on new vectors.
     """
 
     expansion: int = 4
     max_active: int = 32
-    n_epochs: int = 3
+    n_epochs: int = 2
     held_out_share: float = 0.1
     seed: int = 42
 
@@ -66,8 +59,8 @@ def learn_dictionaries(
 ) -> Learned:
     """Train on the complete vectors of every layer, and encode them all.
 
-    ``output/dictionaries`` gets ``(layer_id, feature, max_active, atom, bias)``. ``output/codes``
-    gets the columns of ``encode``, and ``held_out``.
+    ``output/dictionaries`` gets ``(layer_id, feature, max_active, atom, bias)``, where feature 0
+    is the layer's center. ``output/codes`` gets the columns of ``encode``, and ``held_out``.
     """
     shards = shard_by_layer(vectors, layers)
     shards = shards._replace(rows=shards.rows.withColumn("held_out", _held_out(settings)).persist())
@@ -83,33 +76,36 @@ def learn_dictionaries(
 def encode(vectors: DataFrame, layers: DataFrame, dictionaries: DataFrame) -> DataFrame:
     """Encode the complete vectors of the layers that have a dictionary.
 
-    Returns ``(layer_id, vec_id, revision, features, strengths, error)``. The atoms of ``features``
-    times ``strengths`` add up to the rebuilt vector, at its original scale. ``error`` is the
-    squared distance between the two, as a share of the vector's squared length.
+    Returns ``(layer_id, vec_id, revision, features, strengths, error, center_error)``. The atoms of
+    ``features`` times ``strengths`` add up to the rebuilt vector, at its original scale. ``error``
+    is the squared distance between the two, as a share of the vector's squared length, and
+    ``center_error`` is what it would be with the center alone.
     """
     return shard_by_layer(vectors, layers).apply(dictionaries, _encode_shard, _CODES)
 
 
 def summarize(learned: Learned) -> DataFrame:
-    """One row per layer: its dictionary's size and use, and its mean errors.
+    """One row per layer: how many features it has learned and uses, and its mean errors.
 
-    ``n_dead`` counts the features that no vector uses. An error of 0 is a perfect fit, and one of
-    1 is no better than an empty code.
+    ``n_dead`` counts the features that no vector uses. A dictionary is useful to the extent that
+    ``held_out_error`` is below ``center_error``.
     """
     sizes = learned.dictionaries.groupBy("layer_id").agg(
-        F.max(F.array_size("atom")).alias("width"), F.count("*").alias("n_features")
+        F.max(F.array_size("atom")).alias("width"), F.max("feature").alias("n_features")
     )
-    fits = learned.codes.groupBy("layer_id").agg(
+    codes = learned.codes.withColumn("features", F.array_remove("features", 0))
+    fits = codes.groupBy("layer_id").agg(
         F.count("*").alias("n_vectors"),
         F.count_if("held_out").alias("n_held_out"),
         F.avg(F.array_size("features")).alias("mean_active"),
+        F.avg("center_error").alias("center_error"),
         F.avg(F.when(~F.col("held_out"), F.col("error"))).alias("train_error"),
         F.avg(F.when(F.col("held_out"), F.col("error"))).alias("held_out_error"),
     )
     used = (
-        learned.codes.select("layer_id", F.explode_outer("features").alias("feature"))
+        codes.select("layer_id", F.explode_outer("features").alias("feature"))
         .groupBy("layer_id")
-        .agg(F.count_distinct("feature").alias("n_used"))
+        .agg(F.count_distinct("feature").cast("int").alias("n_used"))
     )
     joined = sizes.join(fits, "layer_id").join(used, "layer_id")
     return joined.withColumn("n_dead", F.col("n_features") - F.col("n_used")).drop("n_used")
@@ -123,12 +119,16 @@ def _held_out(settings: Settings) -> Column:
 
 def _train(shards: LayerShards, settings: Settings) -> DataFrame:
     def first_epoch(rows: pa.Table) -> pa.Table:
-        return _train_shard(rows, _drawn_dictionary(rows, settings), epoch=0)
+        vectors = _training_vectors(rows)
+        width = vectors.shape[1]
+        max_active = min(max(width // 4, 1), settings.max_active)
+        drawn = Dictionary.drawn(vectors, settings.expansion * width, max_active, settings.seed)
+        return _train_shard(rows, drawn.to_table(), epoch=0)
 
-    trained = shards.rows.groupBy(*SHARD_KEY).applyInArrow(first_epoch, _SHARD_DICTIONARY)
+    trained = shards.rows.groupBy(*SHARD_KEY).applyInArrow(first_epoch, _SHARD_RESULT)
     for epoch in range(1, settings.n_epochs):
         dictionaries = _average(trained, shards.most_per_layer)
-        trained = shards.apply(dictionaries, partial(_train_shard, epoch=epoch), _SHARD_DICTIONARY)
+        trained = shards.apply(dictionaries, partial(_train_shard, epoch=epoch), _SHARD_RESULT)
     return _average(trained, shards.most_per_layer)
 
 
@@ -136,7 +136,7 @@ def _average(trained: DataFrame, n_shards: int) -> DataFrame:
     """Reduce the shards' dictionaries to one per layer, a bounded number at a time."""
     while n_shards > 1:
         groups = trained.withColumn("shard", F.floor(F.col("shard") / _MERGE_FAN_IN))
-        trained = groups.groupBy(*SHARD_KEY).applyInArrow(_average_group, _SHARD_DICTIONARY)
+        trained = groups.groupBy(*SHARD_KEY).applyInArrow(_average_group, _SHARD_RESULT)
         n_shards = math.ceil(n_shards / _MERGE_FAN_IN)
     return trained.drop("shard", "n_rows")
 
@@ -144,116 +144,51 @@ def _average(trained: DataFrame, n_shards: int) -> DataFrame:
 def _average_group(copies: pa.Table) -> pa.Table:
     copies = copies.sort_by("feature")
     n_features = copies["feature"][-1].as_py() + 1
-    n_copies = len(copies) // n_features
-    n_rows = copies["n_rows"].to_numpy().reshape(n_features, n_copies, 1)
-    weights = _weights(copies).reshape(n_features, n_copies, -1)
-    average = (weights * n_rows).sum(axis=1) / n_rows[0].sum()
-    return _dictionary_table(copies, n_rows[0].sum(), average, _max_active(copies))
-
-
-def _drawn_dictionary(rows: pa.Table, settings: Settings) -> pa.Table:
-    """Normal atoms, the same in every shard of a layer, scaled to fit this shard's first rows."""
-    inputs = _training_inputs(rows)[:_ENCODE_BLOCK_ROWS]
-    width = inputs.shape[1]
-    k = min(max(width // 4, 1), settings.max_active)
-    rng = np.random.default_rng(settings.seed)
-    atoms = rng.standard_normal((settings.expansion * width, width), np.float32)
-    weights = np.pad(atoms / np.linalg.norm(atoms, axis=1, keepdims=True), ((0, 0), (0, 1)))
-    rebuilt = _strengths(weights, inputs, k) @ weights[:, :-1]
-    if rebuilt.any():
-        weights *= math.sqrt(np.vdot(rebuilt, inputs) / np.vdot(rebuilt, rebuilt))
-    return _dictionary_table(rows, len(rows), weights, k)
-
-
-def _train_shard(rows: pa.Table, dictionary: pa.Table, epoch: int) -> pa.Table:
+    stacked = Dictionary.from_table(copies)
+    n_rows = copies["n_rows"].to_numpy().reshape(n_features, -1, 1)
+    totals = (stacked.weights.reshape(*n_rows.shape[:2], -1) * n_rows).sum(axis=1)
+    average = stacked._replace(weights=(totals / n_rows[0].sum()).astype(np.float32))
+    return average.to_table(**_shard_key(copies), n_rows=n_rows[0].sum())
+
+
+def _train_shard(rows: pa.Table, features: pa.Table, epoch: int) -> pa.Table:
     if not len(rows):
         return pa.table({})
-    inputs = _training_inputs(rows)
-    k = _max_active(dictionary)
-    adam = Adam(_weights(dictionary), _FIRST_RATE * _RATE_DECAY**epoch / math.sqrt(inputs.shape[1]))
-    for picked in minibatches(len(inputs), len(inputs), np.random.default_rng(epoch)):
-        adam.step(_gradient(adam.weights, inputs[picked], k))
-    return _dictionary_table(rows, len(rows), adam.weights, k)
+    rate, rng = _FIRST_RATE * _RATE_DECAY**epoch, np.random.default_rng(epoch)
+    improved = Dictionary.from_table(features).improved(_training_vectors(rows), rate, rng)
+    return improved.to_table(**_shard_key(rows), n_rows=len(rows))
 
 
-def _encode_shard(rows: pa.Table, dictionary: pa.Table) -> pa.Table:
-    if not len(rows) or not len(dictionary):
+def _encode_shard(rows: pa.Table, features: pa.Table) -> pa.Table:
+    if not len(rows) or not len(features):
         return pa.table({})
-    weights, k = _weights(dictionary), _max_active(dictionary)
-    firsts = range(0, len(rows), _ENCODE_BLOCK_ROWS)
-    return pa.concat_tables(
-        _encode_block(rows.slice(first, _ENCODE_BLOCK_ROWS), weights, k) for first in firsts
-    )
+    dictionary = Dictionary.from_table(features)
+    blocks = rows.to_batches(max_chunksize=_ENCODE_BLOCK_ROWS)
+    return pa.Table.from_batches([_encode_block(block, dictionary) for block in blocks])
 
 
-def _encode_block(rows: pa.Table, weights: np.ndarray, k: int) -> pa.Table:
-    inputs, lengths = _unit_vectors(rows)
-    strengths = _strengths(weights, inputs, k) * (lengths > 0)[:, None]
-    residuals = strengths @ weights[:, :-1] - inputs
-    owners, features = np.nonzero(strengths)
+def _encode_block(rows: pa.RecordBatch, dictionary: Dictionary) -> pa.RecordBatch:
+    vectors = to_matrix(rows["embedding"], len(rows["embedding"][0]))
+    strengths, error, center_error = dictionary.encode(vectors)
+    owners, features = np.nonzero(strengths > 0)
     counts = np.bincount(owners, minlength=len(rows))
-    return pa.table(
+    return pa.record_batch(
         {
             **{column: rows[column] for column in ("layer_id", "vec_id", "revision")},
             "features": from_ragged(features.astype(np.int32), counts),
-            "strengths": from_ragged(strengths[owners, features] * lengths[owners], counts),
-            "error": np.square(residuals).sum(axis=1, dtype=np.float64),
+            "strengths": from_ragged(strengths[owners, features], counts),
+            "error": error,
+            "center_error": center_error,
         }
     )
 
 
-def _strengths(weights: np.ndarray, inputs: np.ndarray, k: int) -> np.ndarray:
-    """Each input's k strongest rectified features, with zeros for all others."""
-    scores = inputs @ weights[:, :-1].T + weights[:, -1]
-    strongest = np.arange(len(inputs))[:, None], np.argpartition(scores, -k, axis=1)[:, -k:]
-    strengths = np.zeros_like(scores)
-    strengths[strongest] = np.maximum(scores[strongest], 0)
-    return strengths
-
-
-def _gradient(weights: np.ndarray, inputs: np.ndarray, k: int) -> np.ndarray:
-    """The gradient of half the squared error. An atom counts twice: it encodes and decodes."""
-    strengths = _strengths(weights, inputs, k)
-    residuals = strengths @ weights[:, :-1] - inputs
-    passed_back = (residuals @ weights[:, :-1].T) * (strengths > 0)
-    return np.column_stack([strengths.T @ residuals + passed_back.T @ inputs, passed_back.sum(0)])
-
-
-def _training_inputs(rows: pa.Table) -> np.ndarray:
-    """The unit vectors to learn from, in key order, so that a retried task takes the same steps."""
+def _training_vectors(rows: pa.Table) -> np.ndarray:
+    """The non-zero vectors to learn from, in key order, so that a retry takes the same steps."""
     rows = rows.sort_by([("vec_id", "ascending"), ("revision", "ascending")])
-    inputs, lengths = _unit_vectors(rows)
-    return inputs[(lengths > 0) & ~rows["held_out"].to_numpy()]
-
-
-def _unit_vectors(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The vectors scaled to length 1, or left at zero, and their original lengths."""
     vectors = to_matrix(rows["embedding"].combine_chunks(), len(rows["embedding"][0]))
-    lengths = np.linalg.norm(vectors, axis=1)
-    return (vectors / np.where(lengths > 0, lengths, 1)[:, None]).astype(np.float32), lengths
-
-
-def _weights(dictionary: pa.Table) -> np.ndarray:
-    """One row per dictionary row, in order of feature: the atom, followed by the bias."""
-    ordered = dictionary.sort_by("feature")
-    atoms = to_matrix(ordered["atom"].combine_chunks(), len(ordered["atom"][0]), np.float32)
-    return np.column_stack([atoms, ordered["bias"].to_numpy()])
-
+    return vectors[vectors.any(axis=1) & ~rows["held_out"].to_numpy()]
 
-def _max_active(dictionary: pa.Table) -> int:
-    return dictionary["max_active"][0].as_py()
 
-
-def _dictionary_table(shard: pa.Table, n_rows: int, weights: np.ndarray, k: int) -> pa.Table:
-    n_features = len(weights)
-    weights = weights.astype(np.float32)
-    return pa.table(
-        {
-            **{column: pa.repeat(shard[column][0], n_features) for column in SHARD_KEY},
-            "n_rows": np.full(n_features, n_rows),
-            "feature": np.arange(n_features, dtype=np.int32),
-            "max_active": np.full(n_features, k, np.int32),
-            "atom": from_matrix(weights[:, :-1]),
-            "bias": weights[:, -1],
-        }
-    )
+def _shard_key(rows: pa.Table) -> dict[str, int]:
+    return {column: rows[column][0].as_py() for column in SHARD_KEY}

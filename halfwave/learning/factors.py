@@ -68,7 +68,7 @@ class _Scan(NamedTuple):
 
 
 def fit_factors(
-    vectors: DataFrame, dim: int, n_components: int = 8, slack: float = 0.02, max_scans: int = 300
+    vectors: DataFrame, dim: int, n_components: int = 8, slack: float = 0.03, max_scans: int = 300
 ) -> Factors:
     """Factorize the complete vectors, rectified. If none is above zero, there are no components.
 

@@ -8,7 +8,7 @@ streaming checkpoints, this needs a store that renames folders atomically.
 import logging
 import posixpath
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -35,6 +35,16 @@ def publish(rows: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def publish_once(
+    spark: SparkSession, path: str, schema: str, build: Callable[[], DataFrame]
+) -> DataFrame:
+    """Return the table at ``path``, publishing ``build()`` there unless an earlier run has."""
+    if is_published(spark, path):
+        _log.warning("%s is already complete and is kept", path)
+        return spark.read.schema(schema).parquet(path)
+    return publish(build(), path)
+
+
 def publish_routed(
     rows: DataFrame, route: Column, tables: Sequence[str], folder: str
 ) -> list[DataFrame]:
@@ -55,7 +65,7 @@ def publish_routed(
             else:
                 publish(rows.limit(0), target)
     else:
-        _log.warning("%s is already complete; nothing was written", folder)
+        _log.warning("%s is already complete and is kept", folder)
     return [spark.read.schema(rows.schema).parquet(f"{folder}/{table}") for table in tables]
 
 

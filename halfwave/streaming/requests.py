@@ -11,33 +11,36 @@ from pyspark.sql.streaming import StreamingQuery
 from halfwave.functions.elements import float_literal
 from halfwave.operators.requests import MATRIX_ROW_SCHEMA, draw_requested_rows, refusal_reason
 from halfwave.sinks.merged_table import MergedTable
-from halfwave.sinks.publish import is_published, publish
+from halfwave.sinks.publish import publish_once
+from halfwave.sources.tables import SCHEMAS
 from halfwave.streaming.runner import start
 
 _RECEIPT_SCHEMA = "request_id bigint, status string, n_values bigint, n_zero bigint"
 
 
 def start_serving(requests: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
-    """Append matrices to ``output/matrices`` and their receipts to ``output/receipts``.
+    """Append to the tables ``requests``, ``matrices`` and ``receipts`` in the folder ``output``.
 
-    A batch stores its matrices first and counts its receipts from what was stored. If it is
-    stopped in between, the restart keeps those matrices and adds only the receipts.
+    A batch stores its new requests, then their matrices, then receipts counted from those. Each
+    step reads what the last one stored, and a restart keeps the steps that had finished.
     """
     spark = requests.sparkSession
     receipts = _receipts_table(spark, output)
 
     def serve_batch(batch: DataFrame, batch_id: int) -> None:
-        load, path = f"batch{batch_id}", f"{output}/matrices/batch={batch_id}"
-        if receipts.has(load):
-            return
-        new_requests = _without_receipt(batch, receipts).persist()
-        try:
-            if not is_published(spark, path):
-                publish(draw_requested_rows(new_requests), path)
-            stored = spark.read.schema(MATRIX_ROW_SCHEMA).parquet(path)
-            receipts.merge(load, _count_receipts(new_requests, stored))
-        finally:
-            new_requests.unpersist()
+        new_requests = publish_once(
+            spark,
+            f"{output}/requests/batch={batch_id}",
+            SCHEMAS["draw_requests"],
+            lambda: _without_receipt(batch, receipts),
+        )
+        matrices = publish_once(
+            spark,
+            f"{output}/matrices/batch={batch_id}",
+            MATRIX_ROW_SCHEMA,
+            lambda: draw_requested_rows(new_requests),
+        )
+        receipts.merge(f"batch{batch_id}", _count_receipts(new_requests, matrices))
 
     return start(requests.writeStream.foreachBatch(serve_batch), output, interval)
 

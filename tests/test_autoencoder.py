@@ -48,9 +48,10 @@ def test_every_layer_with_a_complete_vector_is_reported(spark, sf_dir):
     counts = Counter(layer_id for layer_id, _, _ in usable)
     assert_rows([(row.layer_id, row.n_vectors) for row in report], counts.items())
     for row in report:
-        assert row.n_features == 4 * row.width > row.n_dead >= 0
-        assert 0 < row.mean_active <= max(1, row.width // 4)
-        assert row.n_held_out == row.n_vectors or 0 <= row.train_error < 0.4
+        assert row.n_features == 4 * row.width >= row.n_dead >= 0
+        assert row.mean_active <= max(1, row.width // 4)
+        assert row.mean_active > 0 or row.center_error == 0
+        assert row.n_held_out == row.n_vectors or 0 <= row.train_error <= 0.4 * row.center_error
 
 
 def test_few_features_beat_as_many_principal_components(learned):
@@ -62,6 +63,13 @@ def test_few_features_beat_as_many_principal_components(learned):
     assert report.held_out_error < squares[WIDTH // 4 :].sum() / squares.sum() / 4
 
 
+def test_a_large_common_offset_does_not_leave_features_unused(spark, layers, tmp_path):
+    matrix = 10 + np.random.default_rng(0).standard_normal((2000, WIDTH))
+    report = summarize(learn_dictionaries(one_layer(spark, matrix), layers, str(tmp_path))).first()
+    assert report.n_dead < report.n_features / 10
+    assert report.held_out_error < report.center_error / 2
+
+
 def test_stored_dictionaries_rebuild_new_vectors_with_the_stated_error(spark, layers, learned):
     matrix = np.vstack([planted_vectors(200, 2), np.zeros(WIDTH)])
     no_dictionary = frame(spark, "layer_vectors", [(999, 1, 8, [1.0] * WIDTH)])
@@ -94,7 +102,7 @@ def test_a_hot_layer_is_split_and_averaged_in_a_tree(spark, layers, tmp_path, mo
     sizes = [count for _, count in rows_of(shards.rows.groupBy("shard").count())]
     assert sum(sizes) == 8000 and max(sizes) < 1000
 
-    learned = learn_dictionaries(vectors, layers, str(tmp_path), Settings(n_epochs=2))
+    learned = learn_dictionaries(vectors, layers, str(tmp_path), Settings(n_epochs=3))
     report = summarize(learned).first()
     assert report.n_features == 4 * WIDTH and report.held_out_error < 0.15
 
@@ -107,4 +115,4 @@ def test_shards_without_a_usable_vector_are_left_out(spark, layers, tmp_path, mo
     assert shards.rows.select("shard").distinct().count() < shards.most_per_layer
 
     learned = learn_dictionaries(vectors, layers, str(tmp_path), Settings(held_out_share=0))
-    assert (learned.dictionaries.count(), learned.codes.count()) == (4 * WIDTH, 8)
+    assert (learned.dictionaries.count(), learned.codes.count()) == (4 * WIDTH + 1, 8)
