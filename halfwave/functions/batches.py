@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from halfwave.functions.elements import is_complete
 
 _VALUES_PER_BATCH = 1 << 18
+_BUFFER_BYTES = 1 << 25
 # A multiple of every register block height that BLAS kernels use.
 _TILE_ROWS = 48
 
@@ -55,10 +56,15 @@ def from_matrix(matrix: np.ndarray) -> pa.Array:
     return from_ragged(matrix.ravel(), np.full(*matrix.shape))
 
 
-def split_by(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[int, pa.RecordBatch]]:
-    """Split each batch by a non-null integer column. A key comes again with each batch."""
-    for batch in batches:
-        ordered = batch.sort_by(key)
+def split_by(
+    batches: Iterable[pa.RecordBatch], key: str, *order: str
+) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Group a task's rows by a non-null integer column, with each group sorted by ``order``.
+
+    Only a bounded buffer of rows is grouped at a time, so a key may come more than once.
+    """
+    for buffered in _gather(batches):
+        ordered = buffered.sort_by([(column, "ascending") for column in (key, *order)])
         groups = np.unique(ordered[key].to_numpy(), return_index=True, return_counts=True)
         for value, start, count in zip(*groups):
             yield int(value), ordered.slice(start, count)
@@ -95,3 +101,15 @@ def map_complete_vectors(
 
     column = F.col(vector) if isinstance(vector, str) else vector
     return apply(F.when(is_complete(column, dim), column))
+
+
+def _gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    pending, n_bytes = [], 0
+    for batch in batches:
+        pending.append(batch)
+        n_bytes += batch.nbytes
+        if n_bytes >= _BUFFER_BYTES:
+            yield pa.concat_batches(pending)
+            pending, n_bytes = [], 0
+    if pending:
+        yield pa.concat_batches(pending)

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from halfwave.functions.elements import all_finite
 from halfwave.operators.layers import with_layer_numbers
 from halfwave.operators.revisions import REVISION_KEY, distinct_revisions
-from halfwave.session import new_run_folder, task_count
-from halfwave.sinks.publish import publish
+from halfwave.session import task_count
+from halfwave.sinks.publish import materialize
 
 SHARD_KEY = ("layer_id", "shard")
 
@@ -51,7 +51,6 @@ class LayerShards(NamedTuple):
 
 def shard_by_layer(vectors: DataFrame, layers: DataFrame) -> LayerShards:
     """Shard each revision once, if it has its layer's width and only finite elements."""
-    spark = vectors.sparkSession
     n_values = F.col("n_rows") * F.col("width")
     n_shards = F.greatest(
         F.ceil(n_values / _MAX_VALUES_PER_SHARD),
@@ -66,9 +65,9 @@ def shard_by_layer(vectors: DataFrame, layers: DataFrame) -> LayerShards:
         .join(layers, ["layer_id", "width"], "left_semi")
         .select("layer_id", "width", n_values.alias("n_values"), n_shards.alias("n_shards"))
     )
-    sizes = publish(estimates, new_run_folder(spark, "shard-sizes"))
+    sizes = materialize(estimates, "shard-sizes")
     total_values, most_per_layer = sizes.agg(F.sum("n_values"), F.max("n_shards")).first()
-    n_tasks = task_count(spark, total_values or 0)
+    n_tasks = task_count(vectors.sparkSession, total_values or 0)
 
     revisions = distinct_revisions(usable.select(*REVISION_KEY, "layer_id", "embedding"))
     shard = F.pmod(F.xxhash64(*REVISION_KEY), F.col("n_shards"))

@@ -19,8 +19,11 @@ def pass_gradients_back(gradients: DataFrame, vectors: DataFrame) -> DataFrame:
     """
     salt = F.pmod(F.xxhash64("grad_id"), F.lit(salt_count(gradients.sparkSession)))
     wanted = gradients.select(*REVISION_KEY, salt.alias("salt")).distinct()
+    # The semi join changes no result. If Spark finds the gradients' keys small enough to
+    # broadcast, it moves that join down to the scan, and unused vectors are never shuffled.
     inputs = (
         distinct_revisions(vectors.select(*REVISION_KEY, "embedding"))
+        .join(wanted, REVISION_KEY, "left_semi")
         .join(wanted, REVISION_KEY)
         .withColumn("matched", F.lit(True))
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from halfwave.reports import layers, units
+from halfwave.reports.strongest import strongest_vectors
 from halfwave.sources.tables import read_table
 
 FITTING_FINITE_ELEMENTS_SQL = """
@@ -87,7 +88,7 @@ GROUP BY layer_id, pos
 
 def top_activations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Find for each unit the ten current vectors with the strongest rectified output."""
-    return units.strongest_vectors(*_vectors_and_layers(spark, sf_dir), k=10)
+    return strongest_vectors(*_vectors_and_layers(spark, sf_dir), k=10)
 
 
 TOP_ACTIVATIONS_SQL = """

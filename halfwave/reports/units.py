@@ -4,21 +4,19 @@ Only vectors of exactly their layer's width count, since positions in the others
 unit fires if its element is finite and above zero.
 """
 
-from collections import defaultdict
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfwave.functions.batches import split_by, to_matrix
 from halfwave.operators.elements import finite_activations
 from halfwave.operators.layers import fitting_vectors
-from halfwave.operators.revisions import latest_revisions
 
-_MAX_BUFFERED_FLAGS = 1 << 25
+UNIT_KEY = ["layer_id", "pos"]
+
 # Blocks bound a task's memory for any width, and keep counts exact in 32-bit floats.
 _BLOCK_UNITS = 256
 _BLOCK_ROWS = 4096
@@ -33,7 +31,7 @@ def activation_profile(vectors: DataFrame, layers: DataFrame) -> DataFrame:
     state = F.when(n_active == 0, "dead").when(n_active == F.col("n_values"), "always_on")
     return (
         finite_activations(fitting_vectors(vectors.select("layer_id", "embedding"), layers))
-        .groupBy("layer_id", "pos")
+        .groupBy(*UNIT_KEY)
         .agg(
             F.count("*").alias("n_values"),
             F.count_if(F.col("value") > 0).alias("n_active"),
@@ -44,24 +42,6 @@ def activation_profile(vectors: DataFrame, layers: DataFrame) -> DataFrame:
     )
 
 
-def strongest_vectors(vectors: DataFrame, layers: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` current vectors that fire each unit most: ``(layer_id, pos, place, vec_id, value)``.
-
-    Ties go to the lower id. Tasks pass on only the elements that can still place, and Spark cuts
-    those to ``k`` per unit and task before the shuffle, so the elements are never all sorted.
-    """
-    if k < 1:
-        raise ValueError(f"k must be at least 1, got {k}")
-    current = latest_revisions(vectors.select("vec_id", "revision", "layer_id", "embedding"))
-    ranking = Window.partitionBy("layer_id", "pos").orderBy(F.desc("value"), "vec_id")
-    return (
-        fitting_vectors(current.drop("revision"), layers)
-        .mapInArrow(partial(_contenders, k=k), "layer_id long, pos int, vec_id long, value double")
-        .select("layer_id", "pos", F.row_number().over(ranking).alias("place"), "vec_id", "value")
-        .where(F.col("place") <= k)
-    )
-
-
 def coactivation(vectors: DataFrame, layers: DataFrame) -> DataFrame:
     """How often two units fire together: ``(layer_id, pos_a, pos_b, n_both, n_either, overlap)``.
 
@@ -78,47 +58,16 @@ def coactivation(vectors: DataFrame, layers: DataFrame) -> DataFrame:
     )
 
 
-def _values_and_flags(layer_rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+def values_and_flags(layer_rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """One layer's rows of ``fitting_vectors`` as a matrix, and which of its elements fire."""
     values = to_matrix(layer_rows["embedding"], layer_rows["width"][0].as_py(), np.float32)
     return values, (values > 0) & (values < np.inf)
 
 
-def _contenders(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
-    """Yield the firing elements that reach their unit's k-th best value so far, ties included."""
-    best: dict[int, np.ndarray] = {}
-    for layer_id, layer_rows in split_by(batches, "layer_id"):
-        values, flags = _values_and_flags(layer_rows)
-        earlier = best.get(layer_id, np.zeros((k, values.shape[1]), np.float32))
-        pool = np.vstack([earlier, np.where(flags, values, 0)])
-        best[layer_id] = np.partition(pool, -k, axis=0)[-k:].copy()
-        rows, positions = np.nonzero(flags & (values >= best[layer_id][0]))
-        yield pa.record_batch(
-            {
-                "layer_id": np.full(len(rows), layer_id),
-                "pos": positions.astype(np.int32),
-                "vec_id": layer_rows["vec_id"].take(rows),
-                "value": values[rows, positions].astype(np.float64),
-            }
-        )
-
-
 def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for buffered in _buffer_flags(batches):
-        for layer_id, pieces in buffered.items():
-            yield from _pair_counts(layer_id, np.vstack(pieces))
-
-
-def _buffer_flags(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[int, list[np.ndarray]]]:
-    """Gather on-off flags by layer, handing them over whenever the buffer is full."""
-    buffered, n_flags = defaultdict(list), 0
     for layer_id, layer_rows in split_by(batches, "layer_id"):
-        _, flags = _values_and_flags(layer_rows)
-        buffered[layer_id].append(flags)
-        n_flags += flags.size
-        if n_flags >= _MAX_BUFFERED_FLAGS:
-            yield buffered
-            buffered, n_flags = defaultdict(list), 0
-    yield buffered
+        _, flags = values_and_flags(layer_rows)
+        yield from _pair_counts(layer_id, flags)
 
 
 def _pair_counts(layer_id: int, flags: np.ndarray) -> Iterator[pa.RecordBatch]:

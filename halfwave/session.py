@@ -1,5 +1,6 @@
-"""Session defaults, and the cluster settings that jobs size themselves by."""
+"""Session defaults, shared folders, and the measures by which jobs size their work."""
 
+import atexit
 import math
 import tempfile
 import uuid
@@ -38,15 +39,17 @@ def build_session(
 def new_run_folder(spark: SparkSession, job: str) -> str:
     """Name a fresh folder for one run of ``job`` under the shared ``spark.checkpoint.dir``.
 
-    Without that setting, a session on one machine falls back to a temporary folder. A cluster
-    is refused, because its executors would each see a different one.
+    Without that setting, a session on one machine makes a temporary folder, which lasts until
+    the program ends. A cluster is refused, because each executor would see a different one.
     """
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="halfwave-"))
+        scratch = tempfile.TemporaryDirectory(prefix="halfwave-", ignore_cleanup_errors=True)
+        atexit.register(scratch.cleanup)
+        context.setCheckpointDir(scratch.name)
         shared = context.getCheckpointDir()
     return f"{shared.rstrip('/')}/{job}-{uuid.uuid4().hex}"
 

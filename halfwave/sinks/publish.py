@@ -13,6 +13,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from halfwave import files
+from halfwave.session import new_run_folder
 
 _log = logging.getLogger(__name__)
 
@@ -35,6 +36,14 @@ def publish(rows: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize(rows: DataFrame, name: str) -> DataFrame:
+    """Store an intermediate result in the shared checkpoint folder and return it from there.
+
+    That cuts its lineage, survives the loss of executors, and shows Spark its true size.
+    """
+    return publish(rows, new_run_folder(rows.sparkSession, name))
+
+
 def publish_once(
     spark: SparkSession, path: str, schema: str, build: Callable[[], DataFrame]
 ) -> DataFrame:

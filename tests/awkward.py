@@ -60,8 +60,9 @@ def _layer_vectors(rng):
         (-(2**63), 2**31 - 1, 5, [NAN, None], at(1), at(1)),
     ]
     for vec_id in range(-40, 200):
+        layer_ids = [-5, 0, 0, 0, 1, 1, 1, 2, 3, 99, None] if vec_id % 40 else [2**40]
         for revision in rng.sample(range(1, 9), rng.choice([1, 1, 2, 3])):
-            layer_id = rng.choice([-5, 0, 0, 0, 1, 1, 1, 2, 3, 99, None] if vec_id % 40 else [2**40])
+            layer_id = rng.choice(layer_ids)
             vector = _any_vector(rng, _WIDTHS.get(layer_id, 5))
             produced_at = rng.choice([None, at(rng.randrange(60)), at(rng.uniform(0, 60))])
             row = (vec_id, revision, layer_id, vector, produced_at, at(rng.uniform(0, 300)))

@@ -37,7 +37,8 @@ def assert_similarities(result, classes):
 def test_projections_ignore_padding_and_follow_negation_exactly(spark):
     x = np.random.default_rng(0).standard_normal(45)
     vectors = [x.tolist(), x.tolist() + [0.0] * 9000, (-x).tolist(), [1.0], x.tolist()]
-    plain, padded, negated, _, again = apply_to(spark, vectors, random_projection("embedding", 16, 42))
+    column = random_projection("embedding", 16, 42)
+    plain, padded, negated, _, again = apply_to(spark, vectors, column)
     assert (plain == padded).all() and (plain == -negated).all() and (plain == again).all()
 
 

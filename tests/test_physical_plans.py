@@ -97,6 +97,11 @@ def test_the_gradients_of_one_vector_are_spread_over_the_tasks(spark, configure)
     assert largest_partition_share(pass_gradients_back(gradients, vector)) < 0.3
 
 
+def test_few_gradients_filter_the_vectors_at_the_scan(spark, sample_dir, plan_of):
+    plan = plan_of(rectify.relu_backward(spark, sample_dir))
+    assert re.search(r"LeftSemi.*\n.*Filter.*\n.*FileScan parquet \S*embedding", plan)
+
+
 def test_a_hot_layer_is_not_gathered_when_layers_are_too_many(spark, configure, monkeypatch):
     configure("spark.sql.adaptive.enabled", "false")
     monkeypatch.setattr(layer_lookup, "MAX_BROADCAST_LAYERS", 100)

@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from halfwave import gaussian_vectors
+from halfwave.functions import batches
 from halfwave.operators import layers as layer_lookup
 from halfwave.plans import activations
-from halfwave.reports import layers, units
+from halfwave.reports import layers, strongest, units
 from halfwave.sources.tables import read_table
 from tests.support import (
     HUGE,
@@ -110,16 +111,38 @@ def test_ties_go_to_the_lower_id_even_in_a_later_batch(spark, configure):
     rows = [(vec_id, 1, 7, [1.0, -1.0]) for vec_id in range(50, 0, -1)]
     replaced_by_a_misfit = [(0, 1, 7, [9.0, 9.0]), (0, 2, 7, [9.0])]
     vectors = frame(spark, "layer_vectors", rows + replaced_by_a_misfit)
-    found = units.strongest_vectors(vectors, frame(spark, "layers", [(7, "stem", 2)]), k=3)
+    found = strongest.strongest_vectors(vectors, frame(spark, "layers", [(7, "stem", 2)]), k=3)
     assert_rows(found, [(7, 0, place, place, 1.0) for place in (1, 2, 3)])
 
 
+@pytest.mark.parametrize("n_spare", [0, 40, 900])
+def test_a_shortlist_of_any_length_gives_the_exact_ranking(spark, monkeypatch, sf_dir, n_spare):
+    expected = rows_of(activations.top_activations(spark, sf_dir))
+    monkeypatch.setattr(strongest, "_MAX_ROWS_WITHOUT_SHORTLIST", 0)
+    monkeypatch.setattr(strongest, "_SPARE_PLACES", n_spare)
+    assert_rows(activations.top_activations(spark, sf_dir), expected)
+
+
+def test_ordinary_data_is_ranked_from_the_shortlist_alone(spark, monkeypatch, sample_dir):
+    monkeypatch.setattr(strongest, "_MAX_ROWS_WITHOUT_SHORTLIST", 0)
+    monkeypatch.setattr(strongest, "latest_revisions", lambda _: pytest.fail("shuffled vectors"))
+    assert activations.top_activations(spark, sample_dir).count() > 0
+
+
+def test_replaced_revisions_cannot_crowd_a_vector_off_the_shortlist(spark, monkeypatch):
+    monkeypatch.setattr(strongest, "_MAX_ROWS_WITHOUT_SHORTLIST", 0)
+    rows = [(1, revision, 7, [100.0 - revision]) for revision in range(1, 101)] + [(2, 1, 7, [0.5])]
+    tables = frame(spark, "layer_vectors", rows), frame(spark, "layers", [(7, "stem", 1)])
+    assert_rows(strongest.strongest_vectors(*tables), [(7, 0, 1, 2, 0.5)])
+
+
 @pytest.mark.parametrize("query", [activations.top_activations, activations.unit_coactivation])
 def test_batch_and_buffer_sizes_change_nothing(spark, configure, monkeypatch, awkward_dir, query):
     expected = rows_of(query(spark, awkward_dir))
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", "13")
-    for limit, size in [("_MAX_BUFFERED_FLAGS", 400), ("_BLOCK_UNITS", 32), ("_BLOCK_ROWS", 5)]:
-        monkeypatch.setattr(units, limit, size)
+    monkeypatch.setattr(batches, "_BUFFER_BYTES", 2000)
+    monkeypatch.setattr(units, "_BLOCK_UNITS", 32)
+    monkeypatch.setattr(units, "_BLOCK_ROWS", 5)
     assert_rows(query(spark, awkward_dir), expected)
 
 

@@ -53,7 +53,9 @@ def test_regression_matches_a_direct_least_squares_solution(spark, sf_dir):
     assert_rows(models.random_feature_regression(spark, sf_dir), expected, tolerance=1e-9)
 
 
-@pytest.mark.parametrize("query", [models.random_feature_classifier, models.relu_network_classifier])
+@pytest.mark.parametrize(
+    "query", [models.random_feature_classifier, models.relu_network_classifier]
+)
 def test_exactly_the_usable_examples_get_a_label_seen_in_training(spark, sf_dir, query):
     rows = records(sf_dir, "labeled_vectors")
     usable = [row for row in rows if complete(row["embedding"], 16)]
