@@ -41,8 +41,12 @@ _OPTIONAL_OUTPUT_HELP = "new Parquet table to write; without it, the first rows
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command that ``argv`` names."""
-    args = _parser().parse_args(argv)
-    args.run(build_session(f"halfwave {args.command}", dict(args.conf)), args)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    try:
+        args.run(build_session(f"halfwave {args.command}", dict(args.conf)), args)
+    except (ValueError, FileExistsError) as refusal:
+        parser.exit(1, f"halfwave {args.command}: {refusal}\n")
 
 
 def _draw(spark: SparkSession, args: Namespace) -> None:

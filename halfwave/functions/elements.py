@@ -34,6 +34,8 @@ def all_finite(vector: Column | str) -> Column:
     return (nan | high | low).eqNullSafe(False)
 
 
-def is_complete(vector: Column | str, dim: Column | int) -> Column:
-    """Whether a vector has exactly ``dim`` elements, all finite; false for a null vector."""
+def is_complete(vector: Column | str, dim: int) -> Column:
+    """Whether a vector has exactly ``dim`` elements, all finite. Never null."""
+    if dim < 1:
+        raise ValueError(f"dim must be at least 1, got {dim}")
     return (F.array_size(vector) == dim) & all_finite(vector)

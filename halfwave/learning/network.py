@@ -5,6 +5,7 @@ weights on its own rows and Spark averages the results (McDonald et al., 2010).
 handful of scans, where one exact gradient per scan would take hundreds.
 """
 
+import logging
 import math
 from collections.abc import Iterator
 from functools import partial
@@ -22,6 +23,8 @@ from halfwave.learning.descent import Adam, minibatches
 from halfwave.learning.examples import labeled_training_rows, outlier_damping, summarize_classes
 from halfwave.learning.totals import sum_over_tasks
 
+_log = logging.getLogger(__name__)
+
 # Shards depend on the data alone, so that every cluster trains the same model.
 _ROWS_PER_SHARD = 1 << 17
 _MIN_SHARDS = 8
@@ -69,6 +72,7 @@ def fit_network(
         input_scale=np.array(math.sqrt(dim) / typical_length),
     )
     if not n_rows:
+        _log.warning("there are no usable training rows; the model will predict null")
         return network
 
     n_shards = min(max(n_rows // _ROWS_PER_SHARD, _MIN_SHARDS), _MAX_SHARDS)

@@ -4,6 +4,7 @@ Such features make a nonlinear problem nearly linear (Rahimi and Recht, 2008). B
 a penalized squared error, so one scan that sums the features' products is all the training needs.
 """
 
+import logging
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -23,6 +24,8 @@ from halfwave.learning.examples import (
 )
 from halfwave.learning.totals import sum_over_batches
 
+_log = logging.getLogger(__name__)
+
 # Part of the regression's definition, which other systems follow to recompute its features.
 _REGRESSION_FEATURE_DIVISOR = 8
 
@@ -145,6 +148,7 @@ def _solve_ridge(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The coefficients and intercepts. Centering first keeps the intercepts out of the penalty."""
     if not products[0, 0]:
+        _log.warning("there are no usable training rows; the model will predict null")
         return np.zeros((n_features, 0)), np.zeros(0)
     moments = products / products[0, 0]
     means = moments[0, 1:]

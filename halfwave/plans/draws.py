@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from halfwave.functions.portable import portable_normal, portable_normal_sql
 from halfwave.jobs.draw import serve_requests, write_rectified_matrix
-from halfwave.operators.elements import explode_elements, rectified_elements
+from halfwave.operators.elements import explode_elements
 from halfwave.operators.noise import rectify_with_noise
 from halfwave.operators.requests import draw_requested_blocks
 from halfwave.plans.defaults import EMBEDDING_DIM, SEED
@@ -31,8 +31,8 @@ def rectified_gaussian_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
 def portable_rectified_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Draw and rectify a matrix as large as ``embeddings`` that other systems can recompute."""
     n_rows = read_table(spark, sf_dir, "embeddings").count()
-    matrix = gaussian.gaussian_vectors(spark, n_rows, EMBEDDING_DIM, SEED, portable=True)
-    return rectified_elements(matrix)
+    matrix = gaussian.rectified_gaussian_vectors(spark, n_rows, EMBEDDING_DIM, SEED, portable=True)
+    return explode_elements(matrix)
 
 
 PORTABLE_RECTIFIED_VECTORS_SQL = f"""

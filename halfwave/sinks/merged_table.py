@@ -79,7 +79,10 @@ class MergedTable:
                 break
             new = new._replace(first=older.first)
             rows = rows.unionByName(self._scan([older]))
-        publish(self._combine(rows), self._folder(new))
+        merged = self._combine(rows)
+        if merged.dtypes != self._scan([]).dtypes:
+            raise ValueError(f"load {load} has the columns {merged.dtypes}, not {self._schema}")
+        publish(merged, self._folder(new))
         self._parts[new.last] = new
 
     def read(self) -> DataFrame:

@@ -1,6 +1,7 @@
 """The input tables: their declared schemas, and readers for batches and streams."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from halfwave import files
@@ -44,12 +45,16 @@ def read_stream(
     """Follow the Parquet files that arrive at ``path``, with the declared schema of ``table``.
 
     A backlog is worked off in batches of about ``max_batch_bytes``, so that a stop loses little.
+    A row without an id fails the stream: a file of some other table would read as all nulls.
     """
     if files.is_file(spark, path):
         # The file source refuses a single file, but takes a pattern that matches only that file.
         path = f"{path[:-1]}[{path[-1]}]"
     reader = spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", max_batch_bytes)
-    return reader.parquet(path)
+    rows = reader.parquet(path)
+    id_column = rows.columns[0]
+    complaint = F.raise_error(f"{id_column} is missing; is this a file of {table}?")
+    return rows.where(F.when(F.col(id_column).isNull(), complaint).otherwise(True))
 
 
 def require_schema(rows: DataFrame, table: str) -> None:

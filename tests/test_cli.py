@@ -53,6 +53,13 @@ def test_jobs_write_their_tables(spark, run, awkward_dir, tmp_path, command, inp
     assert spark.read.parquet(f"{tmp_path}/{result}").count() > 0
 
 
+def test_refusals_end_with_a_plain_message(run, capsys, sample_dir, tmp_path):
+    examples = table_path(sample_dir, "labeled_vectors")
+    with pytest.raises(SystemExit, match="1"):
+        run("train", "network", vectors=examples, dim=0, model=tmp_path / "model")
+    assert capsys.readouterr().err == "halfwave train: dim must be at least 1, got 0\n"
+
+
 def test_load_json(spark, run, tmp_path):
     (tmp_path / "lines.jsonl").write_text('{"vec_id": 5, "embedding": [0.5, -1.25]}\n')
     run("load-json", lines=tmp_path / "lines.jsonl", output=tmp_path)

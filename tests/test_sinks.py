@@ -78,6 +78,12 @@ def test_a_load_name_cannot_leave_the_table(spark, tmp_path):
         open_totals(spark, tmp_path).merge("../elsewhere", frame(spark, SCHEMA, []))
 
 
+def test_a_load_of_other_types_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="columns"):
+        open_totals(spark, tmp_path).merge("a", frame(spark, "key int, amount double", [(0, 1.5)]))
+    assert not list(tmp_path.iterdir())
+
+
 def test_runs_get_fresh_folders_in_the_shared_one(spark):
     first, second = new_run_folder(spark, "job"), new_run_folder(spark, "job")
     assert first != second and first.startswith(spark.conf.get("spark.checkpoint.dir"))

@@ -76,6 +76,14 @@ def test_a_running_stream_keeps_unit_states_current(spark, inbox, output):
         query.stop()
 
 
+def test_a_file_of_another_table_fails_the_stream(spark, inbox, output):
+    deliver(inbox, "draw_requests", [(1, 2, 3)])
+    for start in (start_rectifying, start_hourly_sparsity):
+        query = start(file_by_file(spark, inbox, "layer_vectors"), str(output / start.__name__))
+        with pytest.raises(StreamingQueryException, match="vec_id is missing"):
+            query.awaitTermination()
+
+
 def test_every_request_gets_one_receipt(spark, sf_dir):
     expected = {}
     for row in records(sf_dir, "draw_requests"):
