@@ -4,7 +4,7 @@ The value at ``(seed, row, pos)`` comes from the MD5 of the text ``<seed>:<row>:
 digits 1-8 and 9-16, read as the integers a and b, give ``u = (a + 0.5) / 2^32`` and
 ``v = (b + 0.5) / 2^32``. The value is ``sqrt(-2 ln u) * cos(2 pi v)``, as the nearest float.
 
-The formula is given as a Spark column, as a NumPy matrix and as DuckDB SQL.
+The formula is given as Spark columns, and as a NumPy matrix of weights.
 """
 
 import hashlib
@@ -46,16 +46,6 @@ def portable_weights(seed: int, inputs: range, n_outputs: int) -> np.ndarray:
     return weights.astype(np.float64).reshape(len(inputs), n_outputs)
 
 
-def portable_normal_sql(seed: int, row: str, pos: str) -> str:
-    """The DuckDB expression for the float at the columns ``row`` and ``pos``."""
-    digest = f"md5('{seed}:' || {row} || ':' || {pos})"
-    u, v = (
-        f"((('0x' || substr({digest}, {first_digit}, 8))::BIGINT + 0.5::DOUBLE) / 4294967296)"
-        for first_digit in (1, 9)
-    )
-    return f"(sqrt(-2 * ln({u})) * cos(2 * pi() * {v}))::FLOAT"
-
-
 def _digest(seed: int, row: Column | str, pos: Column | str) -> Column:
     return F.md5(F.concat_ws(":", F.lit(str(seed)), row, pos))
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfwave.functions.rectifier import relu
-from halfwave.operators.revisions import latest_revisions
+from halfwave.operators.revisions import REVISION_KEY, latest_revisions
 from halfwave.sinks.merged_table import MergedTable
 
 _SCHEMA = (
@@ -33,21 +33,22 @@ def upsert_load(table: MergedTable, name: str, vectors: DataFrame, compact: bool
 def loads_by_arrival(vectors: DataFrame, period: timedelta) -> list[tuple[str, DataFrame]]:
     """Cut deliveries into one named load per ``period`` of ``received_at``, oldest first.
 
-    A name holds the period's bounds and its row count. So names are the same after a restart,
-    while a period that has received more rows since counts as a new load.
+    A name holds the period's start and a checksum of its keys. So names are the same after a
+    restart, while other or further rows in the same period count as a new load.
     """
     seconds = period // timedelta(seconds=1)
     if seconds < 1:
         raise ValueError(f"period must be at least one second, got {period}")
     received_at = F.col("received_at")
     arrival = F.unix_seconds(received_at)
-    periods = vectors.groupBy(arrival - F.pmod(arrival, F.lit(seconds))).count().collect()
+    key_sum = F.sum(F.xxhash64(*REVISION_KEY).cast("decimal(20)"))
+    periods = vectors.groupBy(arrival - F.pmod(arrival, F.lit(seconds))).agg(key_sum)
 
     loads = []
-    for start, n_rows in sorted(periods):
+    for start, checksum in sorted(periods.collect()):
         opens, closes = (F.timestamp_seconds(F.lit(bound)) for bound in (start, start + seconds))
         rows = vectors.where((received_at >= opens) & (received_at < closes))
-        loads.append((f"from{start}-for{seconds}-rows{n_rows}", rows))
+        loads.append((f"from{start}-{int(checksum) % 2**64:016x}", rows))
     return loads
 
 

@@ -28,6 +28,8 @@ _log = logging.getLogger(__name__)
 
 # Part of the regression's definition, which other systems follow to recompute its features.
 _REGRESSION_FEATURE_DIVISOR = 8
+# Beyond this ratio of squared features to the penalty, doubles leave fewer than four digits.
+_MAX_CONDITION = 1e12
 
 
 class FeatureRegression(NamedTuple):
@@ -154,7 +156,8 @@ def _solve_ridge(
     means = moments[0, 1:]
     covariance = moments[1:, 1:] - np.outer(means, means)
     features, targets = slice(n_features), slice(n_features, None)
-    coefficients = np.linalg.solve(
-        covariance[features, features] + penalty * np.eye(n_features), covariance[features, targets]
-    )
+    if np.trace(moments[1:, 1:][features, features]) > _MAX_CONDITION * penalty:
+        _log.warning("some training vectors are so large that the fit is imprecise")
+    penalized = covariance[features, features] + penalty * np.eye(n_features)
+    coefficients = np.linalg.lstsq(penalized, covariance[features, targets])[0]
     return coefficients, means[targets] - means[features] @ coefficients

@@ -2,19 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from halfwave.plans.sql_fragments import FITTING_FINITE_ELEMENTS_SQL
 from halfwave.reports import layers, units
 from halfwave.reports.strongest import strongest_vectors
 from halfwave.sources.tables import read_table
 
-FITTING_FINITE_ELEMENTS_SQL = """
-SELECT * FROM (
-    SELECT layer_id, produced_at, (generate_subscripts(embedding, 1) - 1)::INT AS pos,
-           unnest(embedding)::DOUBLE AS x
-    FROM layer_vectors JOIN layers USING (layer_id)
-    WHERE len(embedding) = width
-) WHERE isfinite(x)
-"""
-
 
 def layer_sparsity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Report for each layer how much the rectifier turns to zero and how much signal is left."""

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfwave.functions.portable import portable_normal, portable_normal_sql
+from halfwave.functions.portable import portable_normal
 from halfwave.jobs.draw import serve_requests, write_rectified_matrix
 from halfwave.operators.elements import explode_elements
 from halfwave.operators.noise import rectify_with_noise
 from halfwave.operators.requests import draw_requested_blocks
 from halfwave.plans.defaults import EMBEDDING_DIM, SEED
+from halfwave.plans.sql_fragments import portable_normal_sql
 from halfwave.reports.draw_audit import audit_draws
 from halfwave.session import new_run_folder
 from halfwave.sources import gaussian

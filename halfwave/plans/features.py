@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfwave.functions.elements import all_finite
-from halfwave.functions.portable import portable_normal_sql
 from halfwave.operators import projection
 from halfwave.operators.elements import explode_elements
 from halfwave.operators.revisions import REVISION_KEY, distinct_revisions
 from halfwave.plans.defaults import EMBEDDING_DIM, EXAMPLE_DIM, SEED
+from halfwave.plans.sql_fragments import portable_normal_sql
 from halfwave.reports.depth import signal_by_depth
 from halfwave.reports.kernel import class_similarity
 from halfwave.sources.tables import read_table

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from halfwave.jobs.load import load_checked
 from halfwave.jobs.upsert import upsert_by_arrival
-from halfwave.plans.rectify import RECTIFIED_EMBEDDING_SQL
+from halfwave.plans.sql_fragments import RECTIFIED_EMBEDDING_SQL
 from halfwave.session import new_run_folder
 from halfwave.sources.tables import read_table, table_path
 

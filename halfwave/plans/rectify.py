@@ -9,8 +9,6 @@ from halfwave.operators.packed import rectify_packed, unpack_rows
 from halfwave.operators.sparse import encode_sparse, rectify_cells
 from halfwave.sources.tables import read_table
 
-RECTIFIED_EMBEDDING_SQL = "list_transform(embedding, lambda x: if(x <= 0, 0::FLOAT, x))"
-
 
 def relu(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rectify every element of ``embeddings``, one row per element."""

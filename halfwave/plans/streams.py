@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from halfwave.plans.activations import FITTING_FINITE_ELEMENTS_SQL
-from halfwave.plans.rectify import RECTIFIED_EMBEDDING_SQL
+from halfwave.plans.sql_fragments import FITTING_FINITE_ELEMENTS_SQL, RECTIFIED_EMBEDDING_SQL
 from halfwave.session import new_run_folder
 from halfwave.sources.tables import read_stream, read_table, table_path
 from halfwave.streaming.rectify import read_rectified, start_rectifying

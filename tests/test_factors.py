@@ -75,3 +75,7 @@ def test_nothing_above_zero_gives_no_components(spark, rows):
     factors = fit_factors(vectors, 64)
     assert factors.loadings(spark).count() == 0
     assert [row.mix for row in factors.predict(vectors).collect()] == [[]] * len(rows[:1])
+
+
+def test_an_empty_table_gives_no_loadings(spark, empty_dir):
+    assert models.rectified_nonnegative_factors(spark, empty_dir).count() == 0

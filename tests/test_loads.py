@@ -155,3 +155,10 @@ def test_a_period_that_has_grown_is_merged_again(spark, tmp_path):
     upsert_by_arrival(frame(spark, "layer_vectors", LOADS["a"]), str(tmp_path), year)
     everything = frame(spark, "layer_vectors", itertools.chain(*LOADS.values()))
     assert_rows(upsert_by_arrival(everything, str(tmp_path), year), LATEST)
+
+
+def test_other_rows_of_the_same_period_and_number_are_a_new_load(spark, tmp_path):
+    for vec_id in (1, 2):
+        load = frame(spark, "layer_vectors", [(vec_id, 1, 7, [1.0], None, at(0))] * 2)
+        table = upsert_by_arrival(load, str(tmp_path))
+    assert_rows(table.select("vec_id"), [(1,), (2,)])

@@ -121,6 +121,14 @@ def test_one_zero_vector_is_enough_to_train_on(spark, fit):
     assert_rows(fit(table, 2).predict(table).select("predicted"), [(4,), (4,)])
 
 
+def test_regression_warns_when_an_enormous_vector_drowns_the_others(spark, examples, caplog):
+    fit_regression(examples, 16)
+    assert not caplog.text
+    enormous = frame(spark, "labeled_vectors", [(-1, [HUGE] * 16, None, 20.0, False)])
+    assert np.isfinite(fit_regression(examples.union(enormous), 16).coefficients).all()
+    assert "imprecise" in caplog.text
+
+
 @classifiers
 def test_too_many_labels_are_refused(examples, monkeypatch, fit):
     monkeypatch.setattr(example_rules, "MAX_CLASSES", 3)
