@@ -7,6 +7,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from halfwave import files
 from halfwave.jobs.draw import serve_requests
 from halfwave.jobs.load import load_checked, load_json
 from halfwave.jobs.upsert import upsert_by_arrival
@@ -105,6 +106,7 @@ def _stream_units(spark: SparkSession, args: Namespace) -> None:
 
 def _train(spark: SparkSession, args: Namespace) -> None:
     """Train a model and save it."""
+    files.require_free(spark, args.model)
     fit, _ = _MODELS[args.kind]
     save_model(spark, fit(spark.read.parquet(args.vectors), args.dim), args.model)
 

@@ -10,6 +10,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def require_free(spark: SparkSession, path: str) -> None:
+    """Refuse a path that is taken."""
+    if exists(spark, path):
+        raise FileExistsError(f"{path} already exists")
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` names a single file."""
     file_system, location = _resolve(spark, path)
@@ -33,9 +39,8 @@ def touch(spark: SparkSession, path: str) -> None:
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a folder a name that is not yet taken."""
+    require_free(spark, target)
     file_system, location = _resolve(spark, target)
-    if file_system.exists(location):
-        raise FileExistsError(f"{target} already exists")
     if not file_system.rename(_resolve(spark, source)[1], location):
         raise OSError(f"could not rename {source} to {target}")
 

@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from halfwave.functions.batches import from_ragged, to_matrix
 from halfwave.learning.dictionary import FEATURE_SCHEMA, Dictionary
 from halfwave.learning.layer_shards import SHARD_KEY, LayerShards, shard_by_layer
-from halfwave.sinks.publish import publish
+from halfwave.sinks.publish import publish_once
 
+_DICTIONARIES = f"layer_id long, {FEATURE_SCHEMA}"
 _SHARD_RESULT = f"layer_id long, shard long, n_rows long, {FEATURE_SCHEMA}"
 _CODES = (
     "layer_id long, vec_id long, revision int, features array<int>, strengths array<double>,"
@@ -60,15 +61,24 @@ def learn_dictionaries(
     """Train on the complete vectors of every layer, and encode them all.
 
     ``output/dictionaries`` gets ``(layer_id, feature, max_active, atom, bias)``, where feature 0
-    is the layer's center. ``output/codes`` gets the columns of ``encode``, and ``held_out``.
+    is the layer's center. ``output/codes`` gets the columns of ``encode``, and ``held_out``. A
+    rerun after a stop keeps the tables that are finished.
     """
+    spark = vectors.sparkSession
     shards = shard_by_layer(vectors, layers)
     shards = shards._replace(rows=shards.rows.withColumn("held_out", _held_out(settings)).persist())
     try:
-        dictionaries = publish(_train(shards, settings), f"{output}/dictionaries")
-        codes = shards.apply(dictionaries, _encode_shard, _CODES)
-        codes = codes.withColumn("held_out", _held_out(settings))
-        return Learned(dictionaries, publish(codes, f"{output}/codes"))
+        dictionaries = publish_once(
+            spark, f"{output}/dictionaries", _DICTIONARIES, lambda: _train(shards, settings)
+        )
+        encoded = shards.apply(dictionaries, _encode_shard, _CODES)
+        codes = publish_once(
+            spark,
+            f"{output}/codes",
+            f"{_CODES}, held_out boolean",
+            lambda: encoded.withColumn("held_out", _held_out(settings)),
+        )
+        return Learned(dictionaries, codes)
     finally:
         shards.rows.unpersist()
 

@@ -18,7 +18,7 @@ from halfwave.learning.descent import Adam, minibatches
 
 FEATURE_SCHEMA = "feature int, max_active int, atom array<float>, bias float"
 
-_CALIBRATION_ROWS = 1024
+_N_PROBES = 64
 
 
 class Dictionary(NamedTuple):
@@ -29,15 +29,15 @@ class Dictionary(NamedTuple):
 
     @classmethod
     def drawn(cls, vectors: np.ndarray, n_features: int, max_active: int, seed: int) -> Self:
-        """The center of ``vectors``, and normal atoms of a length that suits them."""
+        """The center of ``vectors``, and normal atoms whose length suits a random direction."""
         directions, _ = _normalized(vectors)
         center = directions.sum(axis=0) / max(len(directions), 1)
-        sample, _ = _normalized(directions[:_CALIBRATION_ROWS] - center)
-        draws = np.random.default_rng(seed).standard_normal((n_features, len(center)))
-        learned = np.column_stack([_normalized(draws)[0], np.zeros(n_features)])
-        rebuilt = _strengths(learned, sample, max_active) @ learned[:, :-1]
+        draws = np.random.default_rng(seed).standard_normal((n_features + _N_PROBES, len(center)))
+        atoms, probes = np.split(_normalized(draws)[0], [n_features])
+        learned = np.column_stack([atoms, np.zeros(n_features)])
+        rebuilt = _strengths(learned, probes, max_active) @ atoms
         if rebuilt.any():
-            learned *= math.sqrt(np.vdot(rebuilt, sample) / np.vdot(rebuilt, rebuilt))
+            learned *= math.sqrt(np.vdot(rebuilt, probes) / np.vdot(rebuilt, rebuilt))
         return cls(np.vstack([np.append(center, 0), learned], dtype=np.float32), max_active)
 
     @classmethod

@@ -28,8 +28,7 @@ def is_published(spark: SparkSession, path: str) -> bool:
 def publish(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as a new Parquet table and return that table."""
     spark = rows.sparkSession
-    if files.exists(spark, path):
-        raise FileExistsError(f"{path} already exists")
+    files.require_free(spark, path)
     staging = _staging_folder(posixpath.dirname(path.rstrip("/")))
     rows.write.parquet(staging)
     _reveal(spark, staging, path)

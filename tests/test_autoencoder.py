@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from halfwave.learning import autoencoder, layer_shards
 from halfwave.learning.autoencoder import Settings, encode, learn_dictionaries, summarize
 from halfwave.plans import models
-from tests.support import assert_rows, complete, frame, records, rows_of
+from tests.support import Stop, assert_rows, complete, frame, records, rows_of, stop_before_renaming
 
 WIDTH = 16
 
@@ -92,6 +92,15 @@ def test_held_out_vectors_and_the_split_influence_nothing(spark, layers, learned
     assert_rows(again.dictionaries, learned.dictionaries)
 
 
+def test_a_rerun_encodes_without_training_again(spark, layers, tmp_path, monkeypatch):
+    vectors = one_layer(spark, planted_vectors(100, 1))
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        stop_before_renaming(patch, "/codes")
+        learn_dictionaries(vectors, layers, str(tmp_path))
+    monkeypatch.setattr(autoencoder, "_train", lambda *_: pytest.fail("trained again"))
+    assert summarize(learn_dictionaries(vectors, layers, str(tmp_path))).first().n_vectors == 100
+
+
 def test_a_hot_layer_is_split_and_averaged_in_a_tree(spark, layers, tmp_path, monkeypatch):
     monkeypatch.setattr(layer_shards, "_MAX_VALUES_PER_SHARD", 800 * WIDTH)
     monkeypatch.setattr(autoencoder, "_MERGE_FAN_IN", 3)
