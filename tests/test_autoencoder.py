@@ -3,11 +3,13 @@
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from halfwave.learning import autoencoder, layer_shards
 from halfwave.learning.autoencoder import Settings, encode, learn_dictionaries, summarize
+from halfwave.learning.dictionary import Dictionary
 from halfwave.plans import models
 from tests.support import Stop, assert_rows, complete, frame, records, rows_of, stop_before_renaming
 
@@ -116,6 +118,19 @@ def test_a_hot_layer_is_split_and_averaged_in_a_tree(spark, layers, tmp_path, mo
     assert report.n_features == 4 * WIDTH and report.held_out_error < 0.15
 
 
+def test_the_tree_gives_the_mean_of_the_shards_weighted_by_their_rows(spark, monkeypatch):
+    monkeypatch.setattr(autoencoder, "_MERGE_FAN_IN", 2)
+    weights = np.random.default_rng(0).standard_normal((5, 6, 4), np.float32)
+    n_rows = [1, 20, 3, 400, 5]
+    results = pa.concat_tables(
+        Dictionary(weights[shard], 1).to_table(layer_id=7, shard=shard, n_rows=n_rows[shard])
+        for shard in range(5)
+    )
+    averaged = autoencoder._average(spark.createDataFrame(results), n_shards=5).toArrow()
+    expected = np.average(weights, axis=0, weights=n_rows)
+    np.testing.assert_allclose(Dictionary.from_table(averaged).weights, expected, atol=1e-6)
+
+
 def test_shards_without_a_usable_vector_are_left_out(spark, layers, tmp_path, monkeypatch):
     monkeypatch.setattr(layer_shards, "_SMALL_SHARD_ROWS", 1)
     rows = [(i, 1, 7, [1.0] * WIDTH if i < 8 else None) for i in range(40)]

@@ -1,16 +1,17 @@
 """The properties of Spark's plans on which the jobs' behavior at scale rests."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from halfwave import rectified_gaussian_vectors, relu
 from halfwave.operators import layers as layer_lookup
-from halfwave.operators.backward import pass_gradients_back
 from halfwave.plans import activations, draws, features, rectify
 from halfwave.sources.json_lines import read_vector_lines
 from halfwave.sources.tables import read_table
+from tests.awkward import write_tables
 
 PYTHON_STEP = r"ArrowEvalPython|MapInArrow|BatchEvalPython"
 SHUFFLE = r"\bExchange "
@@ -26,8 +27,9 @@ def plan_of(capsys):
 
 
 def largest_partition_share(rows):
-    sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
-    return max(sizes) / sum(sizes)
+    """All columns are fetched, or Spark would drop the very joins that are being measured."""
+    sizes = Counter(row.task for row in rows.withColumn("task", F.spark_partition_id()).collect())
+    return max(sizes.values()) / sizes.total()
 
 
 @pytest.mark.parametrize(
@@ -89,12 +91,12 @@ def test_a_json_line_is_parsed_once(spark, tmp_path, plan_of):
     assert plan_of(read_vector_lines(spark, str(tmp_path))).count("from_json(") == 1
 
 
-def test_the_gradients_of_one_vector_are_spread_over_the_tasks(spark, configure):
+def test_the_gradients_of_one_vector_are_spread_over_the_tasks(spark, configure, tmp_path):
     configure("spark.sql.adaptive.enabled", "false")
-    key = ["0L AS vec_id", "1 AS revision"]
-    vector = spark.range(1).selectExpr(*key, "array(1F) AS embedding")
-    gradients = spark.range(20_000).selectExpr("id AS grad_id", *key, "array(2F) AS gradient")
-    assert largest_partition_share(pass_gradients_back(gradients, vector)) < 0.3
+    gradients = [(grad_id, 5, 1, [2.0]) for grad_id in range(20_000)]
+    tables = {"layer_vectors": [(5, 1, 7, [1.0])], "vector_gradients": gradients}
+    result = rectify.relu_backward(spark, write_tables(tmp_path, tables))
+    assert largest_partition_share(result) < 0.3
 
 
 def test_few_gradients_filter_the_vectors_at_the_scan(spark, sample_dir, plan_of):

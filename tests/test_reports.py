@@ -16,6 +16,7 @@ from halfwave.sources.tables import read_table
 from tests.support import (
     HUGE,
     INF,
+    NAN,
     TINY,
     assert_rows,
     finite,
@@ -99,6 +100,12 @@ def test_firing_patterns(spark, sf_dir):
         assert n_patterns == pytest.approx(len(set(patterns[layer_id])), rel=0.05, abs=2)
 
 
+def test_elements_that_are_not_finite_are_off(spark):
+    rows = [(1, 1, 7, [1.0, x]) for x in (0.0, -1.0, None, NAN, INF, -INF)]
+    tables = frame(spark, "layer_vectors", rows), frame(spark, "layers", [(7, "stem", 2)])
+    assert_rows(layers.firing_patterns(*tables), [(7, 6, 1)])
+
+
 def test_firing_patterns_of_a_layer_far_larger_than_its_sketch(spark):
     vectors, matrix = one_large_layer(spark, 200_000, 18)
     found = layers.firing_patterns(vectors, frame(spark, "layers", [(1, "stem", 18)])).first()
