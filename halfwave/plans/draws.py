@@ -66,8 +66,8 @@ def rectified_draw_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def packed_draw_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Draw and rectify the matrix of each valid request as blocks of raw row-major floats."""
-    return draw_requested_blocks(read_table(spark, sf_dir, "draw_requests"))
+    """Draw and rectify each valid request, repeatably, as blocks of raw row-major floats."""
+    return draw_requested_blocks(read_table(spark, sf_dir, "draw_requests"), SEED)
 
 
 def gaussian_draw_audit(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -17,6 +17,9 @@ from halfwave.session import new_run_folder
 
 _log = logging.getLogger(__name__)
 
+# Floats rarely repeat, so Parquet would fill a dictionary of them only to give it up.
+PARQUET_OPTIONS = {"parquet.enable.dictionary#embedding.list.element": "false"}
+
 _MARKER = "_SUCCESS"
 
 
@@ -30,7 +33,7 @@ def publish(rows: DataFrame, path: str) -> DataFrame:
     spark = rows.sparkSession
     files.require_free(spark, path)
     staging = _staging_folder(posixpath.dirname(path.rstrip("/")))
-    rows.write.parquet(staging)
+    rows.write.options(**PARQUET_OPTIONS).parquet(staging)
     _reveal(spark, staging, path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -65,7 +68,8 @@ def publish_routed(
     missing = [table for table in tables if not is_published(spark, f"{folder}/{table}")]
     if missing:
         staging = _staging_folder(folder)
-        rows.withColumn("route", route).write.partitionBy("route").parquet(staging)
+        writer = rows.withColumn("route", route).write.options(**PARQUET_OPTIONS)
+        writer.partitionBy("route").parquet(staging)
         for table in missing:
             written, target = f"{staging}/route={table}", f"{folder}/{table}"
             if files.exists(spark, written):

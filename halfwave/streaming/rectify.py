@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from halfwave.functions.rectifier import relu
+from halfwave.sinks.publish import PARQUET_OPTIONS
 from halfwave.streaming.runner import start
 
 _SCHEMA = (
@@ -22,8 +23,8 @@ def start_rectifying(
     rectified = vectors.select(
         "vec_id", "revision", "layer_id", "produced_at", relu("embedding").alias("embedding")
     )
-    writer = rectified.writeStream.format("parquet").option("path", f"{output}/vectors")
-    return start(writer, output, interval)
+    writer = rectified.writeStream.format("parquet").options(**PARQUET_OPTIONS)
+    return start(writer.option("path", f"{output}/vectors"), output, interval)
 
 
 def read_rectified(spark: SparkSession, output: str) -> DataFrame:
