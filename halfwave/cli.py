@@ -15,7 +15,7 @@ from halfwave.learning import autoencoder, factors, network, random_features
 from halfwave.learning.store import load_model, save_model
 from halfwave.plans import activations, draws, features, loads, models, rectify, streams
 from halfwave.session import build_session
-from halfwave.sinks.publish import publish
+from halfwave.sinks.publish import is_published, publish
 from halfwave.sources.gaussian import rectified_gaussian_vectors
 from halfwave.sources.tables import read_stream
 from halfwave.streaming.rectify import start_rectifying
@@ -122,7 +122,9 @@ def _learn_dictionaries(spark: SparkSession, args: Namespace) -> None:
     """Store a sparse dictionary for each layer, each vector's code, and a summary."""
     vectors, layers = spark.read.parquet(args.vectors), spark.read.parquet(args.layers)
     learned = autoencoder.learn_dictionaries(vectors, layers, args.output)
-    publish(autoencoder.summarize(learned), f"{args.output}/summary")
+    summary = f"{args.output}/summary"
+    if not is_published(spark, summary):
+        publish(autoencoder.summarize(learned), summary)
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:

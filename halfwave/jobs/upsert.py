@@ -43,9 +43,12 @@ def loads_by_arrival(vectors: DataFrame, period: timedelta) -> list[tuple[str, D
     arrival = F.unix_seconds(received_at)
     key_sum = F.sum(F.xxhash64(*REVISION_KEY).cast("decimal(20)"))
     periods = vectors.groupBy(arrival - F.pmod(arrival, F.lit(seconds))).agg(key_sum)
+    checksums = dict(periods.collect())
+    if None in checksums:
+        raise ValueError("received_at must not be null")
 
     loads = []
-    for start, checksum in sorted(periods.collect()):
+    for start, checksum in sorted(checksums.items()):
         opens, closes = (F.timestamp_seconds(F.lit(bound)) for bound in (start, start + seconds))
         rows = vectors.where((received_at >= opens) & (received_at < closes))
         loads.append((f"from{start}-{int(checksum) % 2**64:016x}", rows))
@@ -58,10 +61,13 @@ def upsert_by_arrival(
     """Merge every period of deliveries that the table at ``path`` lacks, and return the table.
 
     Each load is committed on its own, so a restart goes on with the first unfinished one. With
-    ``compact``, the last load also rewrites the table as one folder, which is cheapest to read.
+    ``compact``, the table is left as one folder, which is cheapest to read. If the last period is
+    new, merging it does that rewrite as well.
     """
     table = latest_vectors_table(vectors.sparkSession, path)
     loads = loads_by_arrival(vectors, period)
     for number, (name, load) in enumerate(loads, start=1):
         upsert_load(table, name, load, compact and number == len(loads))
+    if compact:
+        table.compact()
     return table.read()

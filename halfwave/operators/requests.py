@@ -26,15 +26,21 @@ _BLOCK_SCHEMA = "request_id bigint, first_row bigint, n_rows int, dim int, paylo
 _VALUES_PER_SLICE = 1 << 15
 # A request's slices are listed in one array, so the very largest requests get longer slices.
 _MAX_SLICES_PER_REQUEST = 1 << 22
+# No cluster can serve these sizes: a vector that fills Spark's 2 GiB per row, and 4 PiB in all.
+# Trying would fail the job, or block a stream for good, because of one bad request.
+_IMPOSSIBLE_DIM = 1 << 29
+_IMPOSSIBLE_VALUES = 1 << 50
 
 
 def refusal_reason() -> Column:
     """Why a request can't be served, or null if it can."""
+    too_wide = (F.col("n_rows") > 0) & (F.col("dim") >= _IMPOSSIBLE_DIM)
     return (
         F.when(F.col("n_rows").isNull(), "missing_n_rows")
         .when(F.col("n_rows") < 0, "negative_n_rows")
         .when(F.col("dim").isNull(), "missing_dim")
         .when(F.col("dim") < 1, "dim_below_one")
+        .when(too_wide | (_n_values() >= _IMPOSSIBLE_VALUES), "impossible_size")
     )
 
 
@@ -73,6 +79,10 @@ def draw_requested_blocks(requests: DataFrame, seed: int | None = None) -> DataF
     return slices.mapInArrow(_draw_blocks, _BLOCK_SCHEMA)
 
 
+def _n_values() -> Column:
+    return F.col("n_rows").cast("double") * F.col("dim")
+
+
 def _slices(requests: DataFrame, seed: int | None) -> DataFrame:
     """``(request_id, dim, seed, first_row, last_row)``, spread evenly over enough tasks."""
     valid = (
@@ -81,7 +91,7 @@ def _slices(requests: DataFrame, seed: int | None) -> DataFrame:
         .dropDuplicates(["request_id"])
     )
     # Spark sizes a shuffle by its bytes, which say nothing here about the work that follows.
-    n_values = valid.agg(F.sum(F.col("n_rows").cast("double") * F.col("dim"))).first()[0]
+    n_values = valid.agg(F.sum(_n_values())).first()[0]
     n_tasks = task_count(requests.sparkSession, n_values or 0)
 
     slice_rows = F.greatest(

@@ -8,13 +8,15 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-_DEFAULTS = {
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Recording the Python call site of every column expression slows plan building severalfold.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+_UNLESS_CONFIGURED = {
     "spark.sql.session.timeZone": "UTC",
     # Tasks keep this many layers' sketches in memory before they fall back to sorting elements.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
-    # Recording the Python call site of every column expression slows plan building severalfold.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 # 32 million floats fill a Parquet file of about 128 MB.
@@ -29,11 +31,11 @@ def build_session(
 
     No result depends on the defaults: the library works on any session.
     """
-    return (
-        SparkSession.builder.appName(app_name)
-        .config(map={**_DEFAULTS, **(settings or {})})
-        .getOrCreate()
-    )
+    builder = SparkSession.builder.appName(app_name)
+    spark = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for key, value in _UNLESS_CONFIGURED.items():
+        spark.conf.set(key, spark.conf.get(key, value))
+    return spark
 
 
 def new_run_folder(spark: SparkSession, job: str) -> str:

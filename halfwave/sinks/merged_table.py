@@ -57,11 +57,11 @@ class MergedTable:
 
     @property
     def version(self) -> int:
-        """The number of loads merged so far."""
+        """The number of loads and compactions so far."""
         return max(self._parts, default=0)
 
     def has(self, load: str) -> bool:
-        """Whether the folder of a load of this name is there."""
+        """Whether a load of this name has been merged."""
         return any(part.load == load for part in self._parts.values())
 
     def merge(self, load: str, rows: DataFrame, compact: bool = False) -> None:
@@ -85,6 +85,11 @@ class MergedTable:
         publish(merged, self._folder(new))
         self._parts[new.last] = new
 
+    def compact(self) -> None:
+        """Rewrite the table as one folder, unless it is one already."""
+        if len(self._current_parts()) > 1:
+            self.merge(f"compaction{self.version}", self._scan([]), compact=True)
+
     def read(self) -> DataFrame:
         """The current rows, one per key. Several folders are combined as they are read."""
         parts = self._current_parts()
@@ -92,7 +97,11 @@ class MergedTable:
         return self._combine(rows) if len(parts) > 1 else rows
 
     def superseded(self) -> list[str]:
-        """The folders that only older versions need, which a retention job may remove."""
+        """The folders that only older versions need.
+
+        A retention job may empty them. It must leave the folders themselves, whose names are the
+        record of which loads have been merged.
+        """
         old = set(self._parts.values()).difference(self._current_parts())
         return sorted(map(self._folder, old))
 

@@ -17,12 +17,15 @@ from halfwave.session import new_run_folder
 
 _log = logging.getLogger(__name__)
 
-# Floats rarely repeat, so Parquet would fill a dictionary of them only to give it up.
-PARQUET_OPTIONS = {"parquet.enable.dictionary#embedding.list.element": "false"}
-
 _MARKER = "_SUCCESS"
 
 
+def parquet_options(rows: DataFrame) -> dict[str, str]:
+    """Floats rarely repeat, so Parquet would fill a dictionary of them only to give it up."""
+    vectors = (name for name, kind in rows.dtypes if kind in ("array<float>", "array<double>"))
+    return {f"parquet.enable.dictionary#{name}.list.element": "false" for name in vectors}
+
+
 def is_published(spark: SparkSession, path: str) -> bool:
     """Whether a finished table lies at ``path``."""
     return files.exists(spark, f"{path}/{_MARKER}")
@@ -33,7 +36,7 @@ def publish(rows: DataFrame, path: str) -> DataFrame:
     spark = rows.sparkSession
     files.require_free(spark, path)
     staging = _staging_folder(posixpath.dirname(path.rstrip("/")))
-    rows.write.options(**PARQUET_OPTIONS).parquet(staging)
+    rows.write.options(**parquet_options(rows)).parquet(staging)
     _reveal(spark, staging, path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -68,7 +71,7 @@ def publish_routed(
     missing = [table for table in tables if not is_published(spark, f"{folder}/{table}")]
     if missing:
         staging = _staging_folder(folder)
-        writer = rows.withColumn("route", route).write.options(**PARQUET_OPTIONS)
+        writer = rows.withColumn("route", route).write.options(**parquet_options(rows))
         writer.partitionBy("route").parquet(staging)
         for table in missing:
             written, target = f"{staging}/route={table}", f"{folder}/{table}"

@@ -3,7 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_LINE_SCHEMA = "vec_id bigint, embedding array<float>, _corrupt_record string"
+_LINE_SCHEMA = "struct<vec_id bigint, embedding array<float>>"
+# Spark ignores whatever follows the first JSON value, which would lose the second of two joined
+# lines. So each line is parsed inside an envelope, whose last member must be reached.
+_ENVELOPE_SCHEMA = f"record {_LINE_SCHEMA}, closed boolean, _corrupt_record string"
 _PARSER_OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "true",
@@ -26,12 +29,14 @@ def parse_vector_lines(lines: DataFrame) -> DataFrame:
     numbers and nulls; other members are ignored. Any other line is 'bad' and is kept unchanged
     in ``bad_line``. Blank lines give no row.
     """
-    line, record = F.col("line"), F.col("record")
+    line, record = F.col("line"), F.col("envelope.record")
+    envelope = F.concat(F.lit('{"record":'), line, F.lit(',"closed":true}'))
     parsed = lines.where(line.rlike(r"[^ \t]")).select(
-        line, F.from_json(line, _LINE_SCHEMA, _PARSER_OPTIONS).alias("record")
+        line, F.from_json(envelope, _ENVELOPE_SCHEMA, _PARSER_OPTIONS).alias("envelope")
     )
     readable = (
-        record["_corrupt_record"].isNull()
+        F.col("envelope._corrupt_record").isNull()
+        & F.col("envelope.closed").isNotNull()
         & record["vec_id"].isNotNull()
         & record["embedding"].isNotNull()
         & ~_has_foreign_infinity(line)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from halfwave.functions.rectifier import relu
-from halfwave.sinks.publish import PARQUET_OPTIONS
+from halfwave.sinks.publish import parquet_options
 from halfwave.streaming.runner import start
 
 _SCHEMA = (
@@ -23,7 +23,7 @@ def start_rectifying(
     rectified = vectors.select(
         "vec_id", "revision", "layer_id", "produced_at", relu("embedding").alias("embedding")
     )
-    writer = rectified.writeStream.format("parquet").options(**PARQUET_OPTIONS)
+    writer = rectified.writeStream.format("parquet").options(**parquet_options(rectified))
     return start(writer.option("path", f"{output}/vectors"), output, interval)
 
 

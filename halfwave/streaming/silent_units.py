@@ -21,7 +21,10 @@ _SCHEMA = "layer_id bigint, pos int, last_seen_at timestamp, last_fired_at times
 def start_unit_tracking(
     vectors: DataFrame, layers: DataFrame, output: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep ``output/units`` current, from the finite elements of vectors that fit their layer."""
+    """Keep ``output/units`` current, from the finite elements of vectors that fit their layer.
+
+    ``layers`` is fixed for the life of the stream. Restart it before a new layer starts sending.
+    """
     table = _units_table(vectors.sparkSession, output)
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:

@@ -39,6 +39,8 @@ BAD_LINES = [
     '  {"vec_id": 1, "embedding": [0.5, ',
     '{"vec_id": 1, "embedding": [0.5]',
     '[{"vec_id": 1, "embedding": [1]}]',
+    '{"vec_id": 1, "embedding": [1]}{"vec_id": 2, "embedding": [2]}',
+    '{"vec_id": 1, "embedding": [1]}}',
     "{'vec_id': 1, 'embedding': [1]}",
     '{"VEC_ID": 1, "Embedding": [1]}',
     '{"vec_id": 1}',
@@ -162,3 +164,16 @@ def test_other_rows_of_the_same_period_and_number_are_a_new_load(spark, tmp_path
         load = frame(spark, "layer_vectors", [(vec_id, 1, 7, [1.0], None, at(0))] * 2)
         table = upsert_by_arrival(load, str(tmp_path))
     assert_rows(table.select("vec_id"), [(1,), (2,)])
+
+
+def test_a_table_is_compacted_even_without_a_new_load(spark, tmp_path):
+    vectors = frame(spark, "layer_vectors", itertools.chain(*LOADS.values()))
+    for compact in (False, True, True):
+        upsert_by_arrival(vectors, str(tmp_path), compact=compact)
+    assert latest_vectors_table(spark, str(tmp_path)).version == 4
+    assert_rows(spark.read.parquet(f"{tmp_path}/00000001-00000004-compaction3"), LATEST)
+
+
+def test_a_delivery_without_an_arrival_time_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="received_at"):
+        upsert_by_arrival(frame(spark, "layer_vectors", [*LOADS["a"], (9, 1)]), str(tmp_path))

@@ -87,8 +87,9 @@ def test_one_giant_request_is_shared_by_all_tasks(spark):
 
 
 def test_invalid_requests_are_quarantined_once_with_a_reason(spark, tmp_path):
-    invalid = [(1, None, 3), (2, -1, 3), (3, 2, None), (4, 2, 0)]
+    invalid = [(1, None, 3), (2, -1, 3), (3, 2, None), (4, 2, 0), (6, 2**62, 3), (7, 1, 2**30)]
     reasons = ["missing_n_rows", "negative_n_rows", "missing_dim", "dim_below_one"]
+    reasons += ["impossible_size"] * 2
     served = serve_requests(frame(spark, "draw_requests", [*invalid * 2, (5, 0, 3)]), str(tmp_path))
     expected = [(*request, None, None, reason) for request, reason in zip(invalid, reasons)]
     assert_rows(served.quarantine, expected)

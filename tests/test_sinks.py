@@ -1,6 +1,6 @@
 """Published tables, merged tables and the folders that runs write to."""
 
-import shutil
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -53,14 +53,15 @@ def test_every_version_of_a_merged_table_counts_each_load_once(spark, tmp_path,
         assert_rows(open_totals(spark, tmp_path).read(), expected)
 
 
-def test_superseded_folders_are_not_needed(spark, tmp_path):
+def test_emptied_folders_lose_no_row_and_admit_no_load_twice(spark, tmp_path):
     load = frame(spark, SCHEMA, [(0, 1)])
-    for number in range(6):
+    for number in [*range(6), 0]:
         table = open_totals(spark, tmp_path)
         table.merge(f"load{number}", load)
         for folder in table.superseded():
-            shutil.rmtree(folder)
-    assert len(list(tmp_path.iterdir())) == 2
+            for file in Path(folder).iterdir():
+                file.unlink()
+    assert len({file.parent for file in tmp_path.glob("*/*")}) == 2
     assert_rows(open_totals(spark, tmp_path).read(), [(0, 6)])
 
 
