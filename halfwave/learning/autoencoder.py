@@ -22,7 +22,7 @@ from halfwave.learning.layer_shards import SHARD_KEY, LayerShards, shard_by_laye
 from halfwave.sinks.publish import publish_once
 
 _DICTIONARIES = f"layer_id long, {FEATURE_SCHEMA}"
-_SHARD_RESULT = f"layer_id long, shard long, n_rows long, {FEATURE_SCHEMA}"
+_SHARD_RESULT = f"layer_id long, shard long, say double, {FEATURE_SCHEMA}"
 _CODES = (
     "layer_id long, vec_id long, revision int, features array<int>, strengths array<double>,"
     " error double, center_error double"
@@ -30,6 +30,9 @@ _CODES = (
 _FIRST_RATE = 0.1
 _RATE_DECAY = 0.5
 _MERGE_FAN_IN = 32
+_MERGE_BLOCK_VALUES = 1 << 18
+# A shard with nothing to learn from counts only if all shards of its layer are like that.
+_SAY_WITHOUT_VECTORS = 1e-12
 _ENCODE_BLOCK_ROWS = 1024
 
 
@@ -143,30 +146,34 @@ def _train(shards: LayerShards, settings: Settings) -> DataFrame:
 
 
 def _average(trained: DataFrame, n_shards: int) -> DataFrame:
-    """Reduce the shards' dictionaries to one per layer, a bounded number at a time."""
+    """Reduce the shards' dictionaries to one per layer, a few shards and features at a time."""
+    block = F.floor(F.col("feature") / _MERGE_BLOCK_VALUES * F.array_size("atom"))
     while n_shards > 1:
         groups = trained.withColumn("shard", F.floor(F.col("shard") / _MERGE_FAN_IN))
-        trained = groups.groupBy(*SHARD_KEY).applyInArrow(_average_group, _SHARD_RESULT)
+        trained = groups.groupBy(*SHARD_KEY, block).applyInArrow(_average_group, _SHARD_RESULT)
         n_shards = math.ceil(n_shards / _MERGE_FAN_IN)
-    return trained.drop("shard", "n_rows")
+    return trained.drop("shard", "say")
 
 
 def _average_group(copies: pa.Table) -> pa.Table:
+    """One row per feature, to which each shard contributes in proportion to its ``say``."""
     copies = copies.sort_by("feature")
-    n_features = copies["feature"][-1].as_py() + 1
+    features = copies["feature"].unique()
     stacked = Dictionary.from_table(copies)
-    n_rows = copies["n_rows"].to_numpy().reshape(n_features, -1, 1)
-    totals = (stacked.weights.reshape(*n_rows.shape[:2], -1) * n_rows).sum(axis=1)
-    average = stacked._replace(weights=(totals / n_rows[0].sum()).astype(np.float32))
-    return average.to_table(**_shard_key(copies), n_rows=n_rows[0].sum())
+    says = copies["say"].to_numpy().reshape(len(features), -1, 1)
+    totals = (stacked.weights.reshape(*says.shape[:2], -1) * says).sum(axis=1)
+    average = stacked._replace(weights=(totals / says[0].sum()).astype(np.float32))
+    table = average.to_table(**_shard_key(copies), say=says[0].sum())
+    return table.set_column(table.column_names.index("feature"), "feature", features)
 
 
 def _train_shard(rows: pa.Table, features: pa.Table, epoch: int) -> pa.Table:
     if not len(rows):
         return pa.table({})
+    vectors = _training_vectors(rows)
     rate, rng = _FIRST_RATE * _RATE_DECAY**epoch, np.random.default_rng(epoch)
-    improved = Dictionary.from_table(features).improved(_training_vectors(rows), rate, rng)
-    return improved.to_table(**_shard_key(rows), n_rows=len(rows))
+    improved = Dictionary.from_table(features).improved(vectors, rate, rng)
+    return improved.to_table(**_shard_key(rows), say=float(len(vectors) or _SAY_WITHOUT_VECTORS))
 
 
 def _encode_shard(rows: pa.Table, features: pa.Table) -> pa.Table:

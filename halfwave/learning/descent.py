@@ -1,6 +1,7 @@
 """The gradient steps that one task takes on its own shard of the training rows."""
 
 from collections.abc import Iterator
+from typing import NamedTuple, Self
 
 import numpy as np
 
@@ -34,15 +35,27 @@ class Adam:
         self.weights -= rate * self._mean / (np.sqrt(self._square) + 1e-8)
 
 
-def minibatches(n_rows: int, shard_rows: int, rng: np.random.Generator) -> Iterator[np.ndarray]:
-    """The row numbers for each step over ``n_rows`` rows of a shard of ``shard_rows`` rows.
+class Pace(NamedTuple):
+    """How one epoch goes through a shard."""
 
-    A large shard is swept once in large batches. A small one is swept several times in small
-    batches, so that it still takes enough steps to be worth a Spark stage.
-    """
-    batch_rows = min(max(shard_rows // _TARGET_STEPS, _MIN_BATCH_ROWS), _MAX_BATCH_ROWS)
-    n_sweeps = min(max(_TARGET_STEPS * batch_rows // max(shard_rows, 1), 1), _MAX_SWEEPS)
-    for _ in range(n_sweeps):
-        order = rng.permutation(n_rows)
-        for first in range(0, n_rows, batch_rows):
-            yield order[first : first + batch_rows]
+    batch_rows: int
+    n_sweeps: int
+    rate_share: float
+
+    @classmethod
+    def for_shard(cls, n_rows: int) -> Self:
+        """Let shards of any size move the weights about equally far.
+
+        A small shard is swept several times, so that it is worth a Spark stage. A large one takes
+        shorter steps, or the shards would drift so far apart that their average is useless.
+        """
+        batch_rows = min(max(n_rows // _TARGET_STEPS, _MIN_BATCH_ROWS), _MAX_BATCH_ROWS)
+        wanted_sweeps = _TARGET_STEPS * batch_rows / max(n_rows, 1)
+        return cls(batch_rows, min(max(int(wanted_sweeps), 1), _MAX_SWEEPS), min(wanted_sweeps, 1))
+
+    def minibatches(self, n_rows: int, rng: np.random.Generator) -> Iterator[np.ndarray]:
+        """The row numbers for each step over ``n_rows`` of the shard's rows."""
+        for _ in range(self.n_sweeps):
+            order = rng.permutation(n_rows)
+            for first in range(0, n_rows, self.batch_rows):
+                yield order[first : first + self.batch_rows]

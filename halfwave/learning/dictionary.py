@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 from halfwave.functions.batches import from_matrix, to_matrix
-from halfwave.learning.descent import Adam, minibatches
+from halfwave.learning.descent import Adam, Pace
 
 FEATURE_SCHEMA = "feature int, max_active int, atom array<float>, bias float"
 
@@ -48,7 +48,7 @@ class Dictionary(NamedTuple):
         weights = np.column_stack([atoms, ordered["bias"].to_numpy()])
         return cls(weights, ordered["max_active"][0].as_py())
 
-    def to_table(self, **constants: int) -> pa.Table:
+    def to_table(self, **constants: float) -> pa.Table:
         """The rows of ``FEATURE_SCHEMA``, after a 64-bit column for each of ``constants``."""
         n_rows = len(self.weights)
         return pa.table(
@@ -64,8 +64,9 @@ class Dictionary(NamedTuple):
     def improved(self, vectors: np.ndarray, rate: float, rng: np.random.Generator) -> Self:
         """The dictionary after gradient steps on the squared error over ``vectors``."""
         inputs, _, _ = self._deviations(vectors)
-        adam = Adam(self.weights[1:], rate / math.sqrt(vectors.shape[1]))
-        for picked in minibatches(len(inputs), len(inputs), rng):
+        pace = Pace.for_shard(len(inputs))
+        adam = Adam(self.weights[1:], pace.rate_share * rate / math.sqrt(vectors.shape[1]))
+        for picked in pace.minibatches(len(inputs), rng):
             adam.step(_gradient(adam.weights, inputs[picked], self.max_active))
         return self._replace(weights=np.vstack([self.weights[0], adam.weights]))
 

@@ -1,6 +1,6 @@
 """Pick the examples that a model may learn from, and describe them."""
 
-import math
+from collections import Counter
 from typing import NamedTuple
 
 import numpy as np
@@ -13,6 +13,8 @@ from halfwave.functions.elements import is_complete
 MAX_CLASSES = 1000
 # Longer vectors, in multiples of the typical length, pull on a model only as hard as this.
 _MAX_RELATIVE_LENGTH = 10
+# Floats span under 300 doublings, which bounds the histogram of a class.
+_BINS_PER_DOUBLING = 2
 
 
 class ClassSummary(NamedTuple):
@@ -36,30 +38,28 @@ def labeled_training_rows(examples: DataFrame, dim: int) -> DataFrame:
 def summarize_classes(rows: DataFrame) -> ClassSummary:
     """Find the labels in ascending order, the row count and the typical length of a vector.
 
-    That length is a geometric mean, which a few enormous vectors barely move.
+    That length is the median of the non-zero ones, read from a histogram on a log scale. It stays
+    put even if a large minority of the vectors is enormous.
     """
     square_sum = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
+    length_bin = F.rint(F.log2(square_sum) / 2 * _BINS_PER_DOUBLING).alias("length_bin")
     classes = (
-        rows.select("label", (F.log(square_sum) / 2).alias("log_length"))
+        rows.groupBy("label", length_bin)
+        .count()
         .groupBy("label")
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.count("log_length").alias("n_nonzero"),
-            F.zeroifnull(F.sum("log_length")).alias("log_sum"),
-        )
+        .agg(F.collect_list(F.struct("length_bin", "count")).alias("histogram"))
         .orderBy("label")
         .take(MAX_CLASSES + 1)
     )
     if len(classes) > MAX_CLASSES:
         raise ValueError(f"a classifier takes at most {MAX_CLASSES} different labels")
-    n_nonzero = sum(row.n_nonzero for row in classes)
-    mean_log = sum(row.log_sum for row in classes) / max(1, n_nonzero)
-    return ClassSummary(
-        labels=np.array([row.label for row in classes], np.int32),
-        n_rows=sum(row.n_rows for row in classes),
-        # Single precision drops the last digits, which vary with the order of summation.
-        typical_length=math.exp(np.float32(mean_log)),
-    )
+    counts = sum((Counter(dict(row.histogram)) for row in classes), Counter())
+    n_rows = counts.total()
+    del counts[None]  # Zero vectors have no logarithm.
+    bins, weights = zip(*(counts.items() or [(0, 1)]))
+    median_bin = np.quantile(bins, 0.5, weights=weights, method="inverted_cdf")
+    labels = np.array([row.label for row in classes], np.int32)
+    return ClassSummary(labels, n_rows, 2 ** float(median_bin / _BINS_PER_DOUBLING))
 
 
 def outlier_damping(inputs: np.ndarray, typical_length: float) -> np.ndarray:

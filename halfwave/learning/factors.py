@@ -76,7 +76,7 @@ def fit_factors(
     gives. Scans stop once the error is within ``slack`` of that bound, or no longer falls.
     """
     rows = vectors.where(is_complete("embedding", dim)).select("embedding")
-    gram = sum_over_batches(rows, partial(_gram, dim=dim), dim * dim).reshape(dim, dim)
+    gram = sum_over_batches(rows, partial(_gram, dim=dim), (dim, dim))
     if not gram.any():
         return Factors(np.zeros((0, dim)), np.array(0.0))
     bound = np.linalg.eigvalsh(gram)[:-n_components].sum() / np.trace(gram)
@@ -126,8 +126,8 @@ def _scan(rows: DataFrame, components: np.ndarray, gram: np.ndarray) -> _Scan:
         mixes = _best_mixes(rectified, components)
         return np.hstack([mixes @ mixes.T, mixes @ rectified])
 
-    totals = sum_over_batches(rows, measure, n_components * (n_components + dim))
-    mix_products, data_products = np.hsplit(totals.reshape(n_components, -1), [n_components])
+    totals = sum_over_batches(rows, measure, (n_components, n_components + dim))
+    mix_products, data_products = np.hsplit(totals, [n_components])
     explained = (components * (2 * data_products - mix_products @ components)).sum(axis=0)
     error_by_position = (np.diag(gram) - explained) / np.trace(gram)
     return _Scan(components, mix_products, data_products, error_by_position)

@@ -39,7 +39,7 @@ class LayerShards(NamedTuple):
         counted = models.join(self.sizes.select("layer_id", "n_shards"), "layer_id")
         if self.most_per_layer > _MAX_SMALL_SHARDS:
             # Otherwise the one task that holds a hot layer's model would write all its copies.
-            counted = counted.repartition(self.n_tasks)
+            counted = counted.repartition(models.sparkSession.sparkContext.defaultParallelism)
         copies = (
             counted.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1)))
             .drop("n_shards")

@@ -19,13 +19,13 @@ from pyspark.sql import functions as F
 from halfwave.functions.batches import map_complete_vectors, multiply_rows, to_matrix
 from halfwave.functions.elements import is_complete
 from halfwave.functions.portable import portable_weights
-from halfwave.learning.descent import Adam, minibatches
+from halfwave.learning.descent import Adam, Pace
 from halfwave.learning.examples import labeled_training_rows, outlier_damping, summarize_classes
-from halfwave.learning.totals import sum_over_tasks
+from halfwave.learning.totals import reduce_over_tasks
 
 _log = logging.getLogger(__name__)
 
-# Shards depend on the data alone, so that every cluster trains the same model.
+# Shards depend on the data alone, and not on the cluster's size or the layout of the files.
 _ROWS_PER_SHARD = 1 << 17
 _MIN_SHARDS = 8
 _MAX_SHARDS = 1 << 15
@@ -83,10 +83,11 @@ def fit_network(
         .drop("turn")
         .persist()
     )
+    pace = Pace.for_shard(n_rows // n_shards)
     try:
         for epoch in range(n_epochs):
-            train = partial(_train_shard, start=network, shard_rows=n_rows // n_shards, epoch=epoch)
-            total = sum_over_tasks(shards, train, network.hidden.size + network.output.size)
+            train = partial(_train_shard, start=network, pace=pace, epoch=epoch)
+            total = reduce_over_tasks(shards, train, (network.hidden.size + network.output.size,))
             network = _with_weights(network, (total / n_rows).astype(np.float32))
     finally:
         shards.unpersist()
@@ -94,24 +95,30 @@ def fit_network(
 
 
 def _train_shard(
-    batches: Iterator[pa.RecordBatch], start: ReluNetwork, shard_rows: int, epoch: int
+    batches: Iterator[pa.RecordBatch], start: ReluNetwork, pace: Pace, epoch: int
 ) -> np.ndarray:
     """The weights after one epoch on a shard, times the shard's number of rows."""
     dim = len(start.hidden) - 1
-    adam = Adam(np.append(start.hidden, start.output), _FIRST_RATE * _RATE_DECAY**epoch)
+    rate = pace.rate_share * _FIRST_RATE * _RATE_DECAY**epoch
+    adam = Adam(np.append(start.hidden, start.output), rate)
     rng = np.random.default_rng(epoch)
     n_rows = 0
     for batch in batches:
         n_rows += len(batch)
-        inputs = to_matrix(batch["embedding"], dim) * start.input_scale
-        inputs = (inputs * outlier_damping(inputs, math.sqrt(dim))).astype(np.float32)
+        inputs = _scaled(start, to_matrix(batch["embedding"], dim)).astype(np.float32)
         classes = np.searchsorted(start.labels, batch["label"].to_numpy())
-        for picked in minibatches(len(batch), shard_rows, rng):
+        for picked in pace.minibatches(len(batch), rng):
             slope = _gradient(_with_weights(start, adam.weights), inputs[picked], classes[picked])
             adam.step(slope + _WEIGHT_DECAY * adam.weights)
     return n_rows * adam.weights.astype(np.float64)
 
 
+def _scaled(network: ReluNetwork, vectors: np.ndarray) -> np.ndarray:
+    """The network's inputs: elements of about unit size, with enormous vectors shortened."""
+    inputs = vectors * network.input_scale
+    return inputs * outlier_damping(inputs, math.sqrt(inputs.shape[1]))
+
+
 def _with_weights(network: ReluNetwork, weights: np.ndarray) -> ReluNetwork:
     hidden, output = weights[: network.hidden.size], weights[network.hidden.size :]
     return network._replace(
@@ -139,7 +146,7 @@ def _classify(network: ReluNetwork, inputs: np.ndarray) -> pa.Array:
     if not network.labels.size:
         return pa.nulls(len(inputs), _PREDICTION)
     hidden, output = network.hidden, network.output
-    active = np.maximum(multiply_rows(inputs * network.input_scale, hidden[:-1]) + hidden[-1], 0)
+    active = np.maximum(multiply_rows(_scaled(network, inputs), hidden[:-1]) + hidden[-1], 0)
     probabilities = _softmax(multiply_rows(active, output[:-1]) + output[-1])
     columns = [network.labels[probabilities.argmax(axis=1)], probabilities.max(axis=1)]
     return pa.StructArray.from_arrays(columns, fields=_PREDICTION)

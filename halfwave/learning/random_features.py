@@ -1,11 +1,13 @@
 """Linear models on rectified dot products with untrained normal vectors.
 
 Such features make a nonlinear problem nearly linear (Rahimi and Recht, 2008). Both models minimize
-a penalized squared error, so one scan that sums the features' products is all the training needs.
+a penalized squared error, so their solution follows from one small matrix that a scan builds up.
 """
 
 import logging
-from collections.abc import Callable
+import math
+from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -22,13 +24,13 @@ from halfwave.learning.examples import (
     summarize_classes,
     training_rows,
 )
-from halfwave.learning.totals import sum_over_batches
+from halfwave.learning.totals import reduce_over_tasks, sum_over_batches
 
 _log = logging.getLogger(__name__)
 
 # Part of the regression's definition, which other systems follow to recompute its features.
 _REGRESSION_FEATURE_DIVISOR = 8
-# Beyond this ratio of squared features to the penalty, doubles leave fewer than four digits.
+# Beyond this ratio of the features to the penalty's root, doubles leave fewer than four digits.
 _MAX_CONDITION = 1e12
 
 
@@ -86,16 +88,33 @@ def fit_regression(
 
     The model minimizes the mean squared error plus ``penalty`` times the sum of its squared
     coefficients. The features use the portable weights of ``seed``, divided by 8.
+
+    Tasks reduce their rows by QR decomposition (Demmel et al., 2012). Summing products of features
+    instead would square an outlier, and one value of 1e9 would erase all other rows.
     """
     weights = portable_weights(seed, range(dim), n_features) / _REGRESSION_FEATURE_DIVISOR
+    shape = (1 + n_features, 2 + n_features)
 
     def design(batch: pa.RecordBatch) -> np.ndarray:
         inputs = to_matrix(batch["embedding"], dim)
         return _design(inputs, weights, batch["response"].to_numpy()[:, None])
 
+    def triangle_of(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        return reduce(_stacked_triangle, map(design, batches), np.zeros(shape))
+
     rows = training_rows(examples, dim).where(is_finite(F.col("response")))
-    products = _sum_products(rows.select("embedding", "response"), design, n_features + 2)
-    return FeatureRegression(weights, *_solve_ridge(products, n_features, penalty))
+    rows = rows.select("embedding", "response")
+    triangle = reduce_over_tasks(rows, triangle_of, shape, _stacked_triangle)
+    if not triangle.any():
+        return FeatureRegression(weights, *_untrained(n_features))
+
+    # The first design column is all ones, so the triangle's corner is the root of the row count.
+    root_penalty = math.sqrt(penalty) * abs(triangle[0, 0])
+    if np.abs(triangle[:, :-1]).max() > _MAX_CONDITION * root_penalty:
+        _log.warning("some training vectors are so large that the fit is unreliable")
+    penalized = _stacked_triangle(triangle, root_penalty * np.eye(*shape)[1:])
+    solution = np.linalg.solve(penalized[:, :-1], penalized[:, -1:])
+    return FeatureRegression(weights, solution[1:], solution[0])
 
 
 def fit_classifier(
@@ -109,15 +128,21 @@ def fit_classifier(
     rows = labeled_training_rows(examples, dim).select("embedding", "label")
     labels, _, typical_length = summarize_classes(rows)
     weights = portable_weights(seed, range(dim), n_features) / typical_length
+    if not labels.size:
+        return FeatureClassifier(weights, *_untrained(n_features), labels)
+    n_terms = 1 + n_features
 
-    def design(batch: pa.RecordBatch) -> np.ndarray:
+    def products_of(batch: pa.RecordBatch) -> np.ndarray:
         inputs = to_matrix(batch["embedding"], dim)
         columns = _design(inputs, weights, batch["label"].to_numpy()[:, None] == labels)
         columns *= outlier_damping(inputs, typical_length)
-        return columns
+        return (columns.T @ columns)[:n_terms]
 
-    products = _sum_products(rows, design, 1 + n_features + len(labels))
-    return FeatureClassifier(weights, *_solve_ridge(products, n_features, penalty), labels)
+    totals = sum_over_batches(rows, products_of, (n_terms, n_terms + len(labels)))
+    products, targets = np.hsplit(totals, [n_terms])
+    penalties = penalty * products[0, 0] * np.diag([0] + [1] * n_features)
+    solution = np.linalg.solve(products + penalties, targets)
+    return FeatureClassifier(weights, solution[1:], solution[0], labels)
 
 
 def _outputs(model: FeatureRegression | FeatureClassifier, inputs: np.ndarray) -> np.ndarray:
@@ -130,34 +155,11 @@ def _design(inputs: np.ndarray, weights: np.ndarray, targets: np.ndarray) -> np.
     return np.hstack([np.ones((len(inputs), 1)), np.maximum(inputs @ weights, 0), targets])
 
 
-def _sum_products(
-    rows: DataFrame, design: Callable[[pa.RecordBatch], np.ndarray], n_columns: int
-) -> np.ndarray:
-    """Sum the product of every two design columns over all rows, shuffling one triangle."""
-
-    def measure(batch: pa.RecordBatch) -> np.ndarray:
-        columns = design(batch)
-        return (columns.T @ columns)[np.triu_indices(n_columns)]
-
-    upper = np.triu_indices(n_columns)
-    products = np.zeros((n_columns, n_columns))
-    products[upper] = products.T[upper] = sum_over_batches(rows, measure, len(upper[0]))
-    return products
-
-
-def _solve_ridge(
-    products: np.ndarray, n_features: int, penalty: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """The coefficients and intercepts. Centering first keeps the intercepts out of the penalty."""
-    if not products[0, 0]:
-        _log.warning("there are no usable training rows; the model will predict null")
-        return np.zeros((n_features, 0)), np.zeros(0)
-    moments = products / products[0, 0]
-    means = moments[0, 1:]
-    covariance = moments[1:, 1:] - np.outer(means, means)
-    features, targets = slice(n_features), slice(n_features, None)
-    if np.trace(moments[1:, 1:][features, features]) > _MAX_CONDITION * penalty:
-        _log.warning("some training vectors are so large that the fit is imprecise")
-    penalized = covariance[features, features] + penalty * np.eye(n_features)
-    coefficients = np.linalg.lstsq(penalized, covariance[features, targets])[0]
-    return coefficients, means[targets] - means[features] @ coefficients
+def _stacked_triangle(triangle: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Fold further rows into a triangle that has the same least squares solution as they all do."""
+    return np.linalg.qr(np.vstack([triangle, rows]), mode="r")[: len(triangle)]
+
+
+def _untrained(n_features: int) -> tuple[np.ndarray, np.ndarray]:
+    _log.warning("there are no usable training rows; the model will predict null")
+    return np.zeros((n_features, 0)), np.zeros(0)

@@ -1,6 +1,7 @@
-"""Add up one model-sized array over all tasks of a scan."""
+"""Reduce a table to one model-sized array."""
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 from itertools import chain
 
 import numpy as np
@@ -8,35 +9,48 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_N_LANES = 64
 
-def sum_over_tasks(
-    rows: DataFrame, measure: Callable[[Iterator[pa.RecordBatch]], np.ndarray], size: int
+
+def reduce_over_tasks(
+    rows: DataFrame,
+    measure: Callable[[Iterator[pa.RecordBatch]], np.ndarray],
+    shape: tuple[int, ...],
+    combine: Callable[[np.ndarray, np.ndarray], np.ndarray] = np.add,
 ) -> np.ndarray:
-    """Sum the ``size`` numbers that ``measure`` computes from the batches of each task.
+    """Combine the arrays that ``measure`` computes from each task's batches, starting from zeros.
 
-    Tasks without rows add nothing. The sum is a Spark aggregation keyed by index, so only the
-    total is collected, however many tasks there are.
+    Tasks without rows add nothing. The arrays are first combined on the executors in a fixed
+    number of lanes, so what is collected doesn't grow with the number of tasks.
     """
 
-    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack(array: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch({"array": [array.astype(np.float64).reshape(shape).tobytes()]})
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        packed = (item.as_py() for batch in batches for item in batch["array"])
+        arrays = (np.frombuffer(item).reshape(shape) for item in packed)
+        return reduce(combine, arrays, np.zeros(shape))
+
+    def measure_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = next(batches, None)
         if first is not None:
-            amounts = measure(chain([first], batches)).astype(np.float64).reshape(size)
-            yield pa.record_batch({"index": np.arange(size), "amount": amounts})
-
-    totals = (
-        rows.mapInArrow(emit, "index long, amount double")
-        .groupBy("index")
-        .agg(F.sum("amount").alias("amount"))
-        .toArrow()
+            yield pack(measure(chain([first], batches)))
+
+    def combine_lane(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pack(fold(batches))
+
+    lanes = (
+        rows.mapInArrow(measure_task, "array binary")
+        .withColumn("lane", F.spark_partition_id() % _N_LANES)
+        .groupBy("lane")
+        .applyInArrow(combine_lane, "array binary")
     )
-    result = np.zeros(size)
-    result[totals["index"].to_numpy()] = totals["amount"].to_numpy()
-    return result
+    return fold(lanes.toArrow().to_batches())
 
 
 def sum_over_batches(
-    rows: DataFrame, measure: Callable[[pa.RecordBatch], np.ndarray], size: int
+    rows: DataFrame, measure: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]
 ) -> np.ndarray:
-    """Sum the ``size`` numbers that ``measure`` computes from each batch of rows."""
-    return sum_over_tasks(rows, lambda batches: sum(map(measure, batches)), size)
+    """Sum the arrays that ``measure`` computes from each batch of rows."""
+    return reduce_over_tasks(rows, lambda batches: sum(map(measure, batches)), shape)

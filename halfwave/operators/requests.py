@@ -26,9 +26,9 @@ _BLOCK_SCHEMA = "request_id bigint, first_row bigint, n_rows int, dim int, paylo
 _VALUES_PER_SLICE = 1 << 15
 # A request's slices are listed in one array, so the very largest requests get longer slices.
 _MAX_SLICES_PER_REQUEST = 1 << 22
-# No cluster can serve these sizes: a vector that fills Spark's 2 GiB per row, and 4 PiB in all.
+# A single vector of 256 MiB doesn't fit in a task while it is drawn, nor 4 PiB in a cluster.
 # Trying would fail the job, or block a stream for good, because of one bad request.
-_IMPOSSIBLE_DIM = 1 << 29
+_IMPOSSIBLE_DIM = 1 << 26
 _IMPOSSIBLE_VALUES = 1 << 50
 
 
@@ -93,6 +93,10 @@ def _slices(requests: DataFrame, seed: int | None) -> DataFrame:
     # Spark sizes a shuffle by its bytes, which say nothing here about the work that follows.
     n_values = valid.agg(F.sum(_n_values())).first()[0]
     n_tasks = task_count(requests.sparkSession, n_values or 0)
+    n_cores = requests.sparkSession.sparkContext.defaultParallelism
+    if n_tasks > n_cores:
+        # A few enormous requests fit in one task, which would then list all their slices alone.
+        valid = valid.repartition(n_cores)
 
     slice_rows = F.greatest(
         F.ceil(_VALUES_PER_SLICE / F.col("dim")), F.ceil(F.col("n_rows") / _MAX_SLICES_PER_REQUEST)

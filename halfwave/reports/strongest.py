@@ -64,14 +64,17 @@ def _rank_elements(vectors: DataFrame, layers: DataFrame, k: int) -> DataFrame:
 
 
 def _first_places(elements: DataFrame, k: int) -> DataFrame:
-    """Spark cuts each task's elements to ``k`` per unit before it shuffles them."""
+    """Copies share a place. Spark cuts each task's elements to ``k`` places before the shuffle."""
     ranking = Window.partitionBy(*UNIT_KEY).orderBy(F.desc("value"), "vec_id")
-    return elements.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= k)
+    return elements.withColumn("place", F.dense_rank().over(ranking)).where(F.col("place") <= k)
 
 
 def _contenders(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
     """Yield the firing elements above their unit's k-th best value, and the first k equal to it."""
-    for layer_id, layer_rows in split_by(batches, "layer_id", "vec_id"):
+    for layer_id, deliveries in split_by(batches, "layer_id", *REVISION_KEY):
+        ids = deliveries["vec_id"].to_numpy()
+        # Only an id's last row here can be current, and its copies mustn't crowd other ids out.
+        layer_rows = deliveries.filter(np.append(ids[1:] != ids[:-1], True))
         values, flags = values_and_flags(layer_rows)
         kth = -min(k, len(values))
         bar = np.partition(np.where(flags, values, 0), kth, axis=0)[kth]

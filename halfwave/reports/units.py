@@ -17,7 +17,10 @@ from halfwave.operators.layers import fitting_vectors
 
 UNIT_KEY = ["layer_id", "pos"]
 
-# Blocks bound a task's memory for any width, and keep counts exact in 32-bit floats.
+_PAIR_COUNTS = "layer_id long, pos_a int, pos_b int, n_both long, n_either long"
+# At one bit for a float of 32, a group is no larger than the input of one task.
+_TASKS_PER_GROUP = 32
+# Blocks bound the size of an output batch, and keep counts exact in 32-bit floats.
 _BLOCK_UNITS = 256
 _BLOCK_ROWS = 4096
 
@@ -45,12 +48,16 @@ def activation_profile(vectors: DataFrame, layers: DataFrame) -> DataFrame:
 def coactivation(vectors: DataFrame, layers: DataFrame) -> DataFrame:
     """How often two units fire together: ``(layer_id, pos_a, pos_b, n_both, n_either, overlap)``.
 
-    Units that never do give no row. Each task counts by multiplying its matrix of on-off flags
-    with itself, so the shuffle grows with the layers' widths and not with their rows.
+    Units that never do give no row. The counts are a matrix of on-off flags times itself, so no
+    pair is ever listed per row. A table of counts is the square of the width however few rows it
+    covers. So the flags of a fixed number of tasks are gathered first, at one bit per element.
     """
     return (
         fitting_vectors(vectors.select("layer_id", "embedding"), layers)
-        .mapInArrow(_count_pairs, "layer_id long, pos_a int, pos_b int, n_both long, n_either long")
+        .mapInArrow(_pack_flags, "layer_id long, n_rows long, width long, bits binary")
+        .withColumn("group", F.floor(F.spark_partition_id() / _TASKS_PER_GROUP))
+        .groupBy("layer_id", "group")
+        .applyInArrow(_count_pairs, _PAIR_COUNTS)
         .groupBy("layer_id", "pos_a", "pos_b")
         .agg(F.sum("n_both").alias("n_both"), F.sum("n_either").alias("n_either"))
         .where(F.col("n_both") > 0)
@@ -64,28 +71,34 @@ def values_and_flags(layer_rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray
     return values, (values > 0) & (values < np.inf)
 
 
-def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pack_flags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for layer_id, layer_rows in split_by(batches, "layer_id"):
         _, flags = values_and_flags(layer_rows)
-        yield from _pair_counts(layer_id, flags)
-
-
-def _pair_counts(layer_id: int, flags: np.ndarray) -> Iterator[pa.RecordBatch]:
-    n_fired = flags.sum(axis=0)
-    for first in range(0, flags.shape[1], _BLOCK_UNITS):
-        n_both = 0
-        for row in range(0, len(flags), _BLOCK_ROWS):
-            block = flags[row : row + _BLOCK_ROWS, first:].astype(np.float32)
-            n_both += (block[:, :_BLOCK_UNITS].T @ block).astype(np.int64)
-        n_either = n_fired[first : first + _BLOCK_UNITS, None] + n_fired[first:] - n_both
-        # A pair that fires apart here may fire together in another task, and needs this count.
-        a, b = np.nonzero(np.triu(n_either, 1))
+        block = (layer_id, *flags.shape, np.packbits(flags).tobytes())
+        yield pa.record_batch([[part] for part in block], ["layer_id", "n_rows", "width", "bits"])
+
+
+def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count over the blocks of one layer. A unit paired with itself gives its own count."""
+    n_both = 0
+    for block in (block for batch in batches for block in batch.to_pylist()):
+        layer_id, n_rows, width = block["layer_id"], block["n_rows"], block["width"]
+        bits = np.unpackbits(np.frombuffer(block["bits"], np.uint8), count=n_rows * width)
+        for first in range(0, n_rows, _BLOCK_ROWS):
+            flags = bits.reshape(n_rows, width)[first : first + _BLOCK_ROWS].astype(np.float32)
+            n_both += (flags.T @ flags).astype(np.int64)
+
+    n_fired = np.diag(n_both)
+    for first in range(0, width, _BLOCK_UNITS):
+        # A pair that fires apart here may fire together in another group, so all are passed on.
+        a, b = np.triu_indices(min(_BLOCK_UNITS, width - first), first + 1, width)
+        a += first
         yield pa.record_batch(
             {
                 "layer_id": np.full(len(a), layer_id),
-                "pos_a": (first + a).astype(np.int32),
-                "pos_b": (first + b).astype(np.int32),
+                "pos_a": a.astype(np.int32),
+                "pos_b": b.astype(np.int32),
                 "n_both": n_both[a, b],
-                "n_either": n_either[a, b],
+                "n_either": n_fired[a] + n_fired[b] - n_both[a, b],
             }
         )

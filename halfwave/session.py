@@ -22,6 +22,8 @@ _UNLESS_CONFIGURED = {
 # 32 million floats fill a Parquet file of about 128 MB.
 _MAX_VALUES_PER_TASK = 1 << 25
 _MIN_VALUES_PER_TASK = 1 << 14
+# Beyond this many tasks in a stage, scheduling them is the bottleneck, so they grow instead.
+_MAX_TASKS = 200_000
 
 
 def build_session(
@@ -59,7 +61,7 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
 def task_count(spark: SparkSession, n_values: float) -> int:
     """Choose how many tasks share ``n_values`` floats: enough to fill the cores, none too large."""
     busy_cores = min(spark.sparkContext.defaultParallelism, n_values / _MIN_VALUES_PER_TASK)
-    return math.ceil(max(1, busy_cores, n_values / _MAX_VALUES_PER_TASK))
+    return min(math.ceil(max(1, busy_cores, n_values / _MAX_VALUES_PER_TASK)), _MAX_TASKS)
 
 
 def salt_count(spark: SparkSession) -> int:

@@ -120,10 +120,11 @@ def test_a_hot_layer_is_split_and_averaged_in_a_tree(spark, layers, tmp_path, mo
 
 def test_the_tree_gives_the_mean_of_the_shards_weighted_by_their_rows(spark, monkeypatch):
     monkeypatch.setattr(autoencoder, "_MERGE_FAN_IN", 2)
+    monkeypatch.setattr(autoencoder, "_MERGE_BLOCK_VALUES", 7)
     weights = np.random.default_rng(0).standard_normal((5, 6, 4), np.float32)
-    n_rows = [1, 20, 3, 400, 5]
+    n_rows = [1.0, 20.0, 3.0, 400.0, 5.0]
     results = pa.concat_tables(
-        Dictionary(weights[shard], 1).to_table(layer_id=7, shard=shard, n_rows=n_rows[shard])
+        Dictionary(weights[shard], 1).to_table(layer_id=7, shard=shard, say=n_rows[shard])
         for shard in range(5)
     )
     averaged = autoencoder._average(spark.createDataFrame(results), n_shards=5).toArrow()
@@ -131,6 +132,13 @@ def test_the_tree_gives_the_mean_of_the_shards_weighted_by_their_rows(spark, mon
     np.testing.assert_allclose(Dictionary.from_table(averaged).weights, expected, atol=1e-6)
 
 
+def test_shards_of_zero_vectors_do_not_dilute_the_dictionary(spark, layers, tmp_path):
+    matrix = np.zeros((16_000, WIDTH))
+    matrix[:3] = 10 + np.random.default_rng(0).standard_normal((3, WIDTH))
+    learned = learn_dictionaries(one_layer(spark, matrix), layers, str(tmp_path))
+    assert learned.codes.agg(F.max("center_error")).first()[0] < 0.05
+
+
 def test_shards_without_a_usable_vector_are_left_out(spark, layers, tmp_path, monkeypatch):
     monkeypatch.setattr(layer_shards, "_SMALL_SHARD_ROWS", 1)
     rows = [(i, 1, 7, [1.0] * WIDTH if i < 8 else None) for i in range(40)]

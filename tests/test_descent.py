@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from halfwave.learning import dictionary, network
-from halfwave.learning.descent import Adam, minibatches
+from halfwave.learning.descent import Adam, Pace
 
 
 def numerical_gradient(loss, weights):
@@ -54,5 +54,21 @@ def test_adam_finds_the_bottom_of_a_lopsided_bowl():
 
 @pytest.mark.parametrize(("n_rows", "n_sweeps"), [(1, 10), (3000, 4), (200_000, 1)])
 def test_minibatches_visit_every_row_equally_often(n_rows, n_sweeps):
-    picked = np.concatenate(list(minibatches(n_rows, n_rows, np.random.default_rng(0))))
+    steps = Pace.for_shard(n_rows).minibatches(n_rows, np.random.default_rng(0))
+    picked = np.concatenate(list(steps))
     assert np.bincount(picked).tolist() == [n_sweeps] * n_rows
+
+
+def test_the_average_of_very_large_shards_is_no_worse_than_that_of_small_ones():
+    rng = np.random.default_rng(0)
+
+    def draw(n_rows):
+        return rng.standard_normal((n_rows, 3))
+
+    start, unseen = dictionary.Dictionary.drawn(draw(1000), 12, 1, seed=0), draw(5000)
+
+    def error_after_epoch(shard_rows):
+        shards = [start.improved(draw(shard_rows), 0.1, rng).weights for _ in range(8)]
+        return start._replace(weights=np.mean(shards, axis=0)).encode(unseen)[1].mean()
+
+    assert error_after_epoch(1_000_000) < 1.1 * error_after_epoch(2000)

@@ -56,7 +56,6 @@ def largest_partition_share(rows):
         (activations.rectified_normal_fit, 2, 0),
         (activations.unit_activation_profile, 1, 0),
         (activations.top_activations, 2, 1),
-        (activations.unit_coactivation, 1, 1),
     ],
 )
 def test_only_reduced_rows_are_shuffled(
@@ -70,6 +69,12 @@ def test_only_reduced_rows_are_shuffled(
     assert not re.search("Cartesian|NestedLoop|SinglePartition|BatchEvalPython", plan)
 
 
+def test_coactivation_shuffles_only_packed_flags_and_partial_counts(spark, sample_dir, plan_of):
+    plan = plan_of(activations.unit_coactivation(spark, sample_dir))
+    counts, flags = re.findall(rf"{SHUFFLE}.*\n(.*)", plan)
+    assert "partial_sum" in counts and "bits" in flags and "embedding" not in flags
+
+
 def test_a_portable_rectified_draw_is_one_projection_over_a_range(spark, plan_of):
     plan = plan_of(rectified_gaussian_vectors(spark, 100, 8, portable=True))
     assert re.findall(r"^\W*\d*\W*([A-Z]\w+) [\[(]", plan, re.MULTILINE) == ["Project", "Range"]

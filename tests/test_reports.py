@@ -130,15 +130,17 @@ def test_a_shortlist_of_any_length_gives_the_exact_ranking(spark, monkeypatch, s
     assert_rows(activations.top_activations(spark, sf_dir), expected)
 
 
-def test_ordinary_data_is_ranked_from_the_shortlist_alone(spark, monkeypatch, sample_dir):
+@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
+def test_the_shortlist_suffices_even_with_hot_copies(spark, monkeypatch, request, folder):
     monkeypatch.setattr(strongest, "_MAX_ROWS_WITHOUT_SHORTLIST", 0)
     monkeypatch.setattr(strongest, "latest_revisions", lambda _: pytest.fail("shuffled vectors"))
-    assert activations.top_activations(spark, sample_dir).count() > 0
+    assert activations.top_activations(spark, request.getfixturevalue(folder)).count() > 0
 
 
 def test_replaced_revisions_cannot_crowd_a_vector_off_the_shortlist(spark, monkeypatch):
     monkeypatch.setattr(strongest, "_MAX_ROWS_WITHOUT_SHORTLIST", 0)
-    rows = [(1, revision, 7, [100.0 - revision]) for revision in range(1, 101)] + [(2, 1, 7, [0.5])]
+    replaced = [(vec_id, 1, 7, [9.0]) for vec_id in range(10, 110)]
+    rows = [(2, 1, 7, [0.5]), *replaced, *((vec_id, 2, 7, None) for vec_id, *_ in replaced)]
     tables = frame(spark, "layer_vectors", rows), frame(spark, "layers", [(7, "stem", 1)])
     assert_rows(strongest.strongest_vectors(*tables), [(7, 0, 1, 2, 0.5)])
 
@@ -148,6 +150,7 @@ def test_batch_and_buffer_sizes_change_nothing(spark, configure, monkeypatch, aw
     expected = rows_of(query(spark, awkward_dir))
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", "13")
     monkeypatch.setattr(batches, "_BUFFER_BYTES", 2000)
+    monkeypatch.setattr(units, "_TASKS_PER_GROUP", 1)
     monkeypatch.setattr(units, "_BLOCK_UNITS", 32)
     monkeypatch.setattr(units, "_BLOCK_ROWS", 5)
     assert_rows(query(spark, awkward_dir), expected)

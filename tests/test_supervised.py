@@ -86,6 +86,13 @@ def test_units_of_measurement_and_outliers_do_not_hurt(spark, fit, scale):
     assert held_out_accuracy(fit(table.orderBy("label"), 4).predict(table)) >= 0.9
 
 
+@classifiers
+def test_a_third_of_the_rows_may_be_one_enormous_vector(spark, examples, fit):
+    copies = [(-i, [1e6] * 16, 0, None, False) for i in range(1, 550)]
+    model = fit(examples.union(frame(spark, "labeled_vectors", copies)), 16)
+    assert held_out_accuracy(model.predict(examples)) >= 0.9
+
+
 @all_models
 def test_held_out_answers_and_the_split_influence_nothing(examples, fit):
     def misleading(column, value):
@@ -121,12 +128,21 @@ def test_one_zero_vector_is_enough_to_train_on(spark, fit):
     assert_rows(fit(table, 2).predict(table).select("predicted"), [(4,), (4,)])
 
 
+def test_regression_is_not_thrown_by_one_very_large_input(spark, examples):
+    def held_out_error(training):
+        scored = fit_regression(training, 16).predict(examples.where("held_out"))
+        return scored.dropna().agg(F.avg(F.abs(F.col("predicted") - F.col("response")))).first()[0]
+
+    outlier = frame(spark, "labeled_vectors", [(-1, [1e9] + [1.0] * 15, None, 20.0, False)])
+    assert held_out_error(examples.union(outlier)) < 1.1 * held_out_error(examples)
+
+
 def test_regression_warns_when_an_enormous_vector_drowns_the_others(spark, examples, caplog):
     fit_regression(examples, 16)
     assert not caplog.text
     enormous = frame(spark, "labeled_vectors", [(-1, [HUGE] * 16, None, 20.0, False)])
     assert np.isfinite(fit_regression(examples.union(enormous), 16).coefficients).all()
-    assert "imprecise" in caplog.text
+    assert "unreliable" in caplog.text
 
 
 @classifiers
