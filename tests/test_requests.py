@@ -86,6 +86,14 @@ def test_one_giant_request_is_shared_by_all_tasks(spark):
     assert max(counts) < 3 * sum(counts) / min(spark.sparkContext.defaultParallelism, 32)
 
 
+def test_more_tasks_than_cores_give_the_same_rows(spark, monkeypatch, awkward_dir):
+    requests = read_table(spark, awkward_dir, "draw_requests")
+    expected = rows_of(draw_requested_rows(requests, seed=1))
+    n_tasks = 3 * spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(request_operators, "task_count", lambda *_: n_tasks)
+    assert_rows(draw_requested_rows(requests, seed=1), expected)
+
+
 def test_invalid_requests_are_quarantined_once_with_a_reason(spark, tmp_path):
     invalid = [(1, None, 3), (2, -1, 3), (3, 2, None), (4, 2, 0), (6, 2**62, 3), (7, 1, 2**30)]
     reasons = ["missing_n_rows", "negative_n_rows", "missing_dim", "dim_below_one"]

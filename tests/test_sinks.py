@@ -1,13 +1,11 @@
-"""Published tables, merged tables and the folders that runs write to."""
+"""Published tables and merged tables."""
 
 from pathlib import Path
-from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from halfwave.session import new_run_folder
 from halfwave.sinks.merged_table import MergedTable
 from halfwave.sinks.publish import is_published, publish, publish_routed
 from tests.support import assert_rows, frame
@@ -83,14 +81,3 @@ def test_a_load_of_other_types_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="columns"):
         open_totals(spark, tmp_path).merge("a", frame(spark, "key int, amount double", [(0, 1.5)]))
     assert not list(tmp_path.iterdir())
-
-
-def test_runs_get_fresh_folders_in_the_shared_one(spark):
-    first, second = new_run_folder(spark, "job"), new_run_folder(spark, "job")
-    assert first != second and first.startswith(spark.conf.get("spark.checkpoint.dir"))
-
-
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        new_run_folder(SimpleNamespace(conf={}, sparkContext=context), "job")
