@@ -1,13 +1,17 @@
 """Session defaults, shared folders, and the measures by which jobs size their work."""
 
 import atexit
+import logging
 import math
 import tempfile
 import uuid
 from collections.abc import Mapping
+from functools import cache
 
 from pyspark.sql import SparkSession
 
+_log = logging.getLogger(__name__)
+
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column expression slows plan building severalfold.
@@ -43,18 +47,15 @@ def build_session(
 def new_run_folder(spark: SparkSession, job: str) -> str:
     """Name a fresh folder for one run of ``job`` under the shared ``spark.checkpoint.dir``.
 
-    Without that setting, a session on one machine makes a temporary folder, which lasts until
-    the program ends. A cluster is refused, because each executor would see a different one.
+    Without that setting, a session on one machine warns and uses a temporary folder, which lasts
+    until the program ends. A cluster is refused, because each executor would see a different one.
     """
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        scratch = tempfile.TemporaryDirectory(prefix="halfwave-", ignore_cleanup_errors=True)
-        atexit.register(scratch.cleanup)
-        context.setCheckpointDir(scratch.name)
-        shared = context.getCheckpointDir()
+        shared = _temporary_folder()
     return f"{shared.rstrip('/')}/{job}-{uuid.uuid4().hex}"
 
 
@@ -68,3 +69,13 @@ def salt_count(spark: SparkSession) -> int:
     """Choose how many pieces a hot key is cut into, so that it covers a shuffle evenly."""
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return 8 * max(partitions, spark.sparkContext.defaultParallelism)
+
+
+@cache
+def _temporary_folder() -> str:
+    scratch = tempfile.TemporaryDirectory(prefix="halfwave-", ignore_cleanup_errors=True)
+    atexit.register(scratch.cleanup)
+    _log.warning(
+        "spark.checkpoint.dir is not set: outputs go to %s and are removed at exit", scratch.name
+    )
+    return scratch.name

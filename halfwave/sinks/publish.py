@@ -8,7 +8,7 @@ streaming checkpoints, this needs a store that renames folders atomically.
 import logging
 import posixpath
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -31,12 +31,18 @@ def is_published(spark: SparkSession, path: str) -> bool:
     return files.exists(spark, f"{path}/{_MARKER}")
 
 
-def publish(rows: DataFrame, path: str) -> DataFrame:
-    """Write ``rows`` as a new Parquet table and return that table."""
+def publish(
+    rows: DataFrame,
+    path: str,
+    options: Mapping[str, str | int | bool] | None = None,
+    partition_by: Sequence[str] = (),
+) -> DataFrame:
+    """Write ``rows`` as a new Parquet table, with the writer's ``options``, and return that table."""
     spark = rows.sparkSession
     files.require_free(spark, path)
     staging = _staging_folder(posixpath.dirname(path.rstrip("/")))
-    rows.write.options(**parquet_options(rows)).parquet(staging)
+    writer = rows.write.options(**{**parquet_options(rows), **(options or {})})
+    writer.parquet(staging, partitionBy=list(partition_by) or None)
     _reveal(spark, staging, path)
     return spark.read.schema(rows.schema).parquet(path)
 
