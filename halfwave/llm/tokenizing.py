@@ -2,7 +2,7 @@
 
 import json
 from collections.abc import Callable
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +18,7 @@ def build_encoder(file_content: str) -> Callable[[pa.Array], pa.Array]:
     """A function from texts to lists of ids, for any tokenizer file.
 
     Byte-level tokenizers that work word by word are only asked for words that are new, which
-    gives the same ids about ten times as fast.
+    gives the same ids several times as fast.
     """
     tokenizer = Tokenizer.from_str(file_content)
     tokenizer.no_truncation()
@@ -29,16 +29,32 @@ def build_encoder(file_content: str) -> Callable[[pa.Array], pa.Array]:
         ids = (tokenizer.encode(text, add_special_tokens=False).ids for text in whole)
         return pa.array(ids, pa.list_(pa.int32()))
 
-    def encode_run(pieces: list[str]) -> tuple[list[int], np.ndarray]:
-        encoding = tokenizer.encode(pieces, is_pretokenized=True, add_special_tokens=False)
-        return encoding.ids, np.bincount(encoding.word_ids, minlength=len(pieces))
+    if _is_word_wise(json.loads(file_content)):
+        return PieceEncoder(_piece_function(tokenizer))
+    return encode_texts
+
+
+def _piece_function(tokenizer: Tokenizer) -> Callable[[list[str]], pa.Array]:
+    """Pieces that begin a word can share one call; the tokens' sizes tell their ids apart."""
+    sizes = {number: len(token) for token, number in tokenizer.get_vocab().items()}
+    for number, token in tokenizer.get_added_tokens_decoder().items():
+        sizes[number] = len(token.content.encode())
+    token_bytes = np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
 
     def encode_pieces(pieces: list[str]) -> pa.Array:
-        starts = range(0, len(pieces), _PIECES_PER_CALL)
-        ids, lengths = zip(*(encode_run(pieces[at : at + _PIECES_PER_CALL]) for at in starts))
-        return from_ragged(np.fromiter(chain(*ids), np.int32), np.concatenate(lengths))
+        starts = [
+            at
+            for at, piece in enumerate(pieces)
+            if not (at % _PIECES_PER_CALL and piece[0] == " " and piece[1:2].isalnum())
+        ]
+        runs = ("".join(pieces[start:stop]) for start, stop in pairwise([*starts, len(pieces)]))
+        encodings = (tokenizer.encode(run, add_special_tokens=False) for run in runs)
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.int32)
+        piece_ends = np.cumsum([len(piece.encode()) for piece in pieces])
+        id_ends = token_bytes[ids].cumsum().searchsorted(piece_ends, side="right")
+        return from_ragged(ids, np.diff(id_ends, prepend=0))
 
-    return PieceEncoder(encode_pieces) if _is_word_wise(json.loads(file_content)) else encode_texts
+    return encode_pieces
 
 
 def _is_word_wise(definition: dict) -> bool:
