@@ -60,14 +60,17 @@ class BoilerplateRules:
 
 
 def extract_main_text(
-    pages: DataFrame, rules: BoilerplateRules = BoilerplateRules(), batch_bytes: int = 1 << 21
+    pages: DataFrame,
+    rules: BoilerplateRules = BoilerplateRules(),
+    batch_pages: int = 256,
+    batch_bytes: int = 1 << 23,
 ) -> DataFrame:
     """Give each row of ``pages`` (``page_id``, ``url``, ``html``) its main ``text``.
 
     The text has a line per block. ``n_repeated_blocks`` counts the blocks removed as boilerplate
     and ``n_marked_blocks`` those that only their markup gave away. Pages are parsed before the one
-    shuffle, so no markup travels. A host with more than ``batch_bytes`` of HTML is dealt into random
-    batches of about that size, each with its own suffix array.
+    shuffle, so no markup travels. A host with more than ``batch_pages``, or ``batch_bytes`` of HTML,
+    is dealt into random batches of about that size, each with its own suffix array.
 
     Null, empty or broken HTML gives what text there is, if any, and no page is too long. Pages
     without a URL share one host. Repeated rows each get a row. Other columns are dropped.
@@ -87,7 +90,8 @@ def extract_main_text(
 
     host = F.xxhash64(host_of("url"))
     own = pages.select(F.col("page_id").cast("long"), "url", "html").toDF("page_id", "url", "html")
-    n_batches = F.ceil(F.sum(F.coalesce(F.octet_length("html"), F.lit(0)) + 64) / batch_bytes)
+    n_bytes = F.sum(F.octet_length("html"))
+    n_batches = F.ceil(F.greatest(F.count("*") / batch_pages, n_bytes / batch_bytes))
     large_hosts = own.groupBy(host.alias("key")).agg(n_batches.alias("value")).where("value > 1")
     draw = F.xxhash64("page_id", "url")
     batch = F.xxhash64(host, F.pmod(draw, F.coalesce("n_batches", F.lit(1))))
