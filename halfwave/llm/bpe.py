@@ -1,6 +1,6 @@
 """Byte-level BPE encoding and decoding, with the vocabulary of a ``tokenizer.json`` file.
 
-A task lays out the words of its partition that it hasn't met before, 8 MB of text at a time, and
+A task lays out the words of its partition that it hasn't met before, 4 MB of text at a time, and
 merges them together through a pair occurrence index. Only the file's rules for normalizing and
 splitting text are left to the ``tokenizers`` library, so that both use the same Unicode tables.
 """

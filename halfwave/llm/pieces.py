@@ -11,14 +11,15 @@ from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
 from halfwave.llm.words import to_bytes
 
-CHUNK_BYTES = 1 << 23
+CHUNK_BYTES = 1 << 22
 SENTENCE_MARKS = ".,:;!?"
 
-_MAX_KNOWN_BYTES = 1 << 26
+_MAX_KNOWN_BYTES = 24 << 20
 # In UTF-8, all white space beyond ASCII begins with one of these bytes.
 _WHITE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 
@@ -68,29 +69,40 @@ def once_per_worker(
 class PieceEncoder:
     """Encodes texts by calling ``encode_pieces`` on those pieces that it doesn't remember.
 
-    What it remembers is bounded: beyond 64 MB it keeps the half that came first, which holds the
+    What it remembers is bounded: beyond 24 MB it keeps the half that came first, which holds the
     frequent words.
     """
 
     def __init__(self, encode_pieces: Callable[[list[str]], pa.Array]):
         self._encode_pieces = encode_pieces
-        self._known = pa.array([], pa.large_binary())
+        self._known = pa.array([], pa.binary())
         self._ids = pa.array([], pa.list_(pa.int32()))
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         pieces, first_pieces = _cut(to_bytes(texts))
-        n_known = len(self._known)
-        coded = pa.concat_arrays([self._known, pieces]).dictionary_encode()
-        new = [piece.decode(errors="replace") for piece in coded.dictionary[n_known:].to_pylist()]
-        ids = pa.concat_arrays([self._ids, self._encode_pieces(new)]) if new else self._ids
-
-        n_bytes = coded.dictionary.nbytes + ids.nbytes
-        n_kept = len(ids) if n_bytes <= _MAX_KNOWN_BYTES else n_known // 2
-        self._known, self._ids = coded.dictionary[:n_kept], ids[:n_kept]
-
-        in_order = ids.take(coded.indices[n_known:])
+        coded = pieces.dictionary_encode()
+        rows = self._remember(coded.dictionary)
+        in_order = self._ids.take(rows[coded.indices.to_numpy()])
+        if self._known.nbytes + self._ids.nbytes > _MAX_KNOWN_BYTES:
+            n_kept = len(self._known) // 2
+            self._known, self._ids = self._known[:n_kept], self._ids[:n_kept]
+        pa.default_memory_pool().release_unused()
         return pa.ListArray.from_arrays(in_order.offsets.take(first_pieces), in_order.values)
 
+    def _remember(self, distinct: pa.Array) -> np.ndarray:
+        """Encode the new ones of some distinct pieces, and return the row of each in the memory."""
+        # Asking this way round builds a hash table of the few pieces at hand, not of all known.
+        matches = pc.index_in(self._known, distinct)
+        rows = np.full(len(distinct), -1, np.int32)
+        rows[matches.drop_null().to_numpy()] = pc.indices_nonzero(matches.is_valid())
+        is_new = rows < 0
+        if new := distinct.filter(is_new):
+            rows[is_new] = len(self._known) + np.arange(len(new))
+            ids = self._encode_pieces([piece.decode(errors="replace") for piece in new.to_pylist()])
+            self._known = pa.concat_arrays([self._known, new])
+            self._ids = pa.concat_arrays([self._ids, ids])
+        return rows
+
 
 def _cut(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
     """All pieces in order, and the number of each text's first piece followed by their count."""
@@ -102,7 +114,7 @@ def _cut(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
     is_cut[:-2] = agreed == _SPACE
     is_cut[1:-1] |= agreed == _LETTER
     is_cut[text_offsets] = True
-    cuts = np.flatnonzero(is_cut)
+    cuts = np.flatnonzero(is_cut).astype(np.int32)
     buffers = [None, pa.py_buffer(cuts), pa.py_buffer(joined)]
-    pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
+    pieces = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, buffers)
     return pieces, np.searchsorted(cuts, text_offsets)

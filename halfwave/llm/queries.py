@@ -6,6 +6,7 @@ the query, and the tests compare the two.
 """
 
 import zlib
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -40,9 +41,10 @@ MIN_QUALITY_SCORE = 0.3
 def stored_token_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write all documents to a token store, and report what its files hold for each."""
 
-    @F.arrow_udf("long")
-    def crc32_of_ids(ids: pa.Array) -> pa.Array:
-        return pa.array((zlib.crc32(own.values.to_numpy().astype("<u4")) for own in ids), "int64")
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sums = [zlib.crc32(ids.values.to_numpy().astype("<u4")) for ids in batch["ids"]]
+            yield batch.drop_columns("ids").append_column("ids_crc32", pa.array(sums, pa.int64()))
 
     store = write_token_store(
         read_corpus_table(spark, sf_dir, "documents"),
@@ -50,7 +52,8 @@ def stored_token_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
         tokenizer_path(BYTE_TOKENIZER),
         END_OF_DOCUMENT_ID,
     )
-    return store.documents().withColumn("ids_crc32", crc32_of_ids("ids")).drop("ids")
+    columns = "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint"
+    return store.documents().mapInArrow(digest, columns)
 
 
 def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -46,7 +46,7 @@ class Layout:
     """
 
     encoding: str = "dictionary"
-    row_group_bytes: int = 8 << 20
+    row_group_bytes: int = 2 << 20
     page_bytes: int = 128 << 10
     page_rows: int = 256
 

@@ -60,10 +60,10 @@ def test_pieces_are_encoded_once_until_memory_is_full(monkeypatch):
         return pa.array([[len(piece)] for piece in new], pa.list_(pa.int32()))
 
     encoder = PieceEncoder(lengths)
-    texts = ["a bb bb.", "a bb ccc", "d e f g", "a bb ccc"]
+    texts = ["a bb bb.", "a bb ccc", "d e f g", "a bb ccc g"]
     results = [encoder(pa.array([text]))[0].as_py() for text in texts]
-    assert results == [[1, 3, 3, 1], [1, 3, 4], [1, 2, 2, 2], [1, 3, 4]]
-    assert asked == [["a", " bb", "."], [" ccc"], ["d", " e", " f", " g"], [" ccc"]]
+    assert results == [[1, 3, 3, 1], [1, 3, 4], [1, 2, 2, 2], [1, 3, 4, 2]]
+    assert asked == [["a", " bb", "."], [" ccc"], ["d", " e", " f", " g"], [" g"]]
 
 
 def test_every_row_is_stored_in_order_without_gaps(store):
