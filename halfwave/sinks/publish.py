@@ -18,6 +18,7 @@ from halfwave.session import new_run_folder
 _log = logging.getLogger(__name__)
 
 _MARKER = "_SUCCESS"
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def parquet_options(rows: DataFrame) -> dict[str, str]:
@@ -50,9 +51,16 @@ def publish(
 def materialize(rows: DataFrame, name: str) -> DataFrame:
     """Store an intermediate result in the shared checkpoint folder and return it from there.
 
-    That cuts its lineage, survives the loss of executors, and shows Spark its true size.
+    That cuts its lineage, survives the loss of executors, and shows Spark its true size. The
+    shuffle files that led to it are needed no more, so Spark is told to release them at once.
     """
-    return publish(rows, new_run_folder(rows.sparkSession, name))
+    spark = rows.sparkSession
+    configured = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, True)
+    try:
+        return publish(rows, new_run_folder(spark, name))
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, configured)
 
 
 def publish_once(
