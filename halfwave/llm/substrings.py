@@ -13,6 +13,7 @@ from halfwave.llm.columns import free_name, row_key, whole_text, word_count
 from halfwave.llm.superkmers import SPANS, Routing, count_bucket, list_superkmers, scatter
 from halfwave.llm.words import covered, to_bytes
 from halfwave.session import salt_count
+from halfwave.sinks.publish import materialize
 
 # The routing is planned on one document in this many, and holds at most 2 MB of hot minimizers.
 # Any minimizer beyond those carries less than a 250,000th of the traffic.
@@ -42,10 +43,12 @@ def remove_repeated_passages(
     """
     key, ends, cut = (free_name(documents, name) for name in ("key", "ends", "cut"))
     starts, stops = F.collect_list("start"), F.collect_list(F.col("start") + F.col("length"))
-    spans = (
+    # Stored, so that the large shuffle of the search is gone before the texts are shuffled.
+    spans = materialize(
         repeated_spans(documents, width, bucket_bytes)
         .groupBy(F.struct("id", "digest").alias(key))
-        .agg(F.struct(starts.alias("starts"), stops.alias("stops")).alias(ends))
+        .agg(F.struct(starts.alias("starts"), stops.alias("stops")).alias(ends)),
+        "spans",
     )
 
     @F.arrow_udf(f"text string, removed {_RANGES}")
