@@ -9,12 +9,9 @@ from pyspark.sql import functions as F
 
 from halfwave.functions.elements import is_complete
 
-# A model holds weights for every class and is sent to every task.
-MAX_CLASSES = 1000
-# Longer vectors, in multiples of the typical length, pull on a model only as hard as this.
-_MAX_RELATIVE_LENGTH = 10
 # Floats span under 300 doublings, which bounds the histogram of a class.
 _BINS_PER_DOUBLING = 2
+_SCORES_PER_BLOCK = 1 << 20
 
 
 class ClassSummary(NamedTuple):
@@ -49,10 +46,8 @@ def summarize_classes(rows: DataFrame) -> ClassSummary:
         .groupBy("label")
         .agg(F.collect_list(F.struct("length_bin", "count")).alias("histogram"))
         .orderBy("label")
-        .take(MAX_CLASSES + 1)
+        .collect()
     )
-    if len(classes) > MAX_CLASSES:
-        raise ValueError(f"a classifier takes at most {MAX_CLASSES} different labels")
     counts = sum((Counter(dict(row.histogram)) for row in classes), Counter())
     n_rows = counts.total()
     del counts[None]  # Zero vectors have no logarithm.
@@ -62,7 +57,14 @@ def summarize_classes(rows: DataFrame) -> ClassSummary:
     return ClassSummary(labels, n_rows, 2 ** float(median_bin / _BINS_PER_DOUBLING))
 
 
-def outlier_damping(inputs: np.ndarray, typical_length: float) -> np.ndarray:
-    """A column of factors, 1 for ordinary rows, that shrink enormous rows to a harmless length."""
-    limit = _MAX_RELATIVE_LENGTH * typical_length
-    return limit / np.maximum(np.linalg.norm(inputs, axis=1, keepdims=True), limit)
+def row_weights(inputs: np.ndarray, reach: float) -> np.ndarray:
+    """A column of weights under which no row pulls on a model harder than one of length ``reach``.
+
+    Shorter rows weigh nearly 1. The rows themselves are not changed.
+    """
+    return 1 / np.hypot(1, np.linalg.norm(inputs, axis=1, keepdims=True) / reach)
+
+
+def score_blocks(inputs: np.ndarray, n_labels: int) -> list[np.ndarray]:
+    """Cut rows into blocks whose scores for all labels fit in a few megabytes."""
+    return np.array_split(inputs, 1 + len(inputs) * n_labels // _SCORES_PER_BLOCK)

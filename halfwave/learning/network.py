@@ -20,7 +20,12 @@ from halfwave.functions.batches import map_complete_vectors, multiply_rows, to_m
 from halfwave.functions.elements import is_complete
 from halfwave.functions.portable import portable_weights
 from halfwave.learning.descent import Adam, Pace
-from halfwave.learning.examples import labeled_training_rows, outlier_damping, summarize_classes
+from halfwave.learning.examples import (
+    labeled_training_rows,
+    row_weights,
+    score_blocks,
+    summarize_classes,
+)
 from halfwave.learning.totals import reduce_over_tasks
 
 _log = logging.getLogger(__name__)
@@ -59,9 +64,18 @@ class ReluNetwork(NamedTuple):
 
 
 def fit_network(
-    examples: DataFrame, dim: int, n_hidden: int = 64, n_epochs: int = 4, seed: int = 42
+    examples: DataFrame,
+    dim: int,
+    n_hidden: int = 64,
+    n_epochs: int = 4,
+    seed: int = 42,
+    max_pull: float = 10.0,
 ) -> ReluNetwork:
-    """Learn the ``label`` of the training rows, starting from normal hidden weights."""
+    """Learn the ``label`` of the training rows, starting from normal hidden weights.
+
+    Every vector enters the network whole. Only its gradient is bounded, to about ``max_pull``
+    times that of a vector of median length, so that enormous ones can't drown the others.
+    """
     rows = labeled_training_rows(examples, dim)
     labels, n_rows, typical_length = summarize_classes(rows)
     drawn = portable_weights(seed, range(dim), n_hidden) * math.sqrt(2 / dim)
@@ -86,7 +100,7 @@ def fit_network(
     pace = Pace.for_shard(n_rows // n_shards)
     try:
         for epoch in range(n_epochs):
-            train = partial(_train_shard, start=network, pace=pace, epoch=epoch)
+            train = partial(_train_shard, start=network, pace=pace, epoch=epoch, max_pull=max_pull)
             total = reduce_over_tasks(shards, train, (network.hidden.size + network.output.size,))
             network = _with_weights(network, (total / n_rows).astype(np.float32))
     finally:
@@ -95,7 +109,7 @@ def fit_network(
 
 
 def _train_shard(
-    batches: Iterator[pa.RecordBatch], start: ReluNetwork, pace: Pace, epoch: int
+    batches: Iterator[pa.RecordBatch], start: ReluNetwork, pace: Pace, epoch: int, max_pull: float
 ) -> np.ndarray:
     """The weights after one epoch on a shard, times the shard's number of rows."""
     dim = len(start.hidden) - 1
@@ -105,20 +119,16 @@ def _train_shard(
     n_rows = 0
     for batch in batches:
         n_rows += len(batch)
-        inputs = _scaled(start, to_matrix(batch["embedding"], dim)).astype(np.float32)
+        inputs = to_matrix(batch["embedding"], dim) * start.input_scale
+        weights = row_weights(inputs, max_pull * math.sqrt(dim))
         classes = np.searchsorted(start.labels, batch["label"].to_numpy())
         for picked in pace.minibatches(len(batch), rng):
-            slope = _gradient(_with_weights(start, adam.weights), inputs[picked], classes[picked])
+            current = _with_weights(start, adam.weights)
+            slope = _gradient(current, inputs[picked], classes[picked], weights[picked])
             adam.step(slope + _WEIGHT_DECAY * adam.weights)
     return n_rows * adam.weights.astype(np.float64)
 
 
-def _scaled(network: ReluNetwork, vectors: np.ndarray) -> np.ndarray:
-    """The network's inputs: elements of about unit size, with enormous vectors shortened."""
-    inputs = vectors * network.input_scale
-    return inputs * outlier_damping(inputs, math.sqrt(inputs.shape[1]))
-
-
 def _with_weights(network: ReluNetwork, weights: np.ndarray) -> ReluNetwork:
     hidden, output = weights[: network.hidden.size], weights[network.hidden.size :]
     return network._replace(
@@ -126,12 +136,14 @@ def _with_weights(network: ReluNetwork, weights: np.ndarray) -> ReluNetwork:
     )
 
 
-def _gradient(network: ReluNetwork, inputs: np.ndarray, classes: np.ndarray) -> np.ndarray:
-    """The gradient of the mean cross-entropy, in the order that ``_with_weights`` reads."""
+def _gradient(
+    network: ReluNetwork, inputs: np.ndarray, classes: np.ndarray, weights: np.ndarray | float = 1.0
+) -> np.ndarray:
+    """The gradient of the weighted mean cross-entropy, in the order of ``_with_weights``."""
     active = np.maximum(inputs @ network.hidden[:-1] + network.hidden[-1], 0)
     errors = _softmax(active @ network.output[:-1] + network.output[-1])
     errors[np.arange(len(inputs)), classes] -= 1
-    errors /= len(inputs)
+    errors *= weights / len(inputs)
     passed_back = (errors @ network.output[:-1].T) * (active > 0)
     parts = (inputs.T @ passed_back, passed_back.sum(axis=0), active.T @ errors, errors.sum(axis=0))
     return np.concatenate(parts, axis=None)
@@ -145,8 +157,13 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
 def _classify(network: ReluNetwork, inputs: np.ndarray) -> pa.Array:
     if not network.labels.size:
         return pa.nulls(len(inputs), _PREDICTION)
+    blocks = score_blocks(inputs, len(network.labels))
+    return pa.concat_arrays([_classify_block(network, block) for block in blocks])
+
+
+def _classify_block(network: ReluNetwork, inputs: np.ndarray) -> pa.Array:
     hidden, output = network.hidden, network.output
-    active = np.maximum(multiply_rows(_scaled(network, inputs), hidden[:-1]) + hidden[-1], 0)
+    active = np.maximum(multiply_rows(inputs * network.input_scale, hidden[:-1]) + hidden[-1], 0)
     probabilities = _softmax(multiply_rows(active, output[:-1]) + output[-1])
     columns = [network.labels[probabilities.argmax(axis=1)], probabilities.max(axis=1)]
     return pa.StructArray.from_arrays(columns, fields=_PREDICTION)

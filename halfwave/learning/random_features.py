@@ -20,18 +20,18 @@ from halfwave.functions.elements import is_complete, is_finite
 from halfwave.functions.portable import portable_weights
 from halfwave.learning.examples import (
     labeled_training_rows,
-    outlier_damping,
+    row_weights,
+    score_blocks,
     summarize_classes,
     training_rows,
 )
+from halfwave.learning.least_squares import condense, solve
 from halfwave.learning.totals import reduce_over_tasks, sum_over_batches
 
 _log = logging.getLogger(__name__)
 
 # Part of the regression's definition, which other systems follow to recompute its features.
 _REGRESSION_FEATURE_DIVISOR = 8
-# Beyond this ratio of the features to the penalty's root, doubles leave fewer than four digits.
-_MAX_CONDITION = 1e12
 
 
 class FeatureRegression(NamedTuple):
@@ -71,7 +71,9 @@ class FeatureClassifier(NamedTuple):
         def classify(inputs: np.ndarray) -> pa.Array:
             if not self.labels.size:
                 return pa.nulls(len(inputs), pa.int32())
-            return pa.array(self.labels[_outputs(self, inputs).argmax(axis=1)])
+            blocks = score_blocks(inputs, len(self.labels))
+            best = np.concatenate([_outputs(self, block).argmax(axis=1) for block in blocks])
+            return pa.array(self.labels[best])
 
         return vectors.withColumns(
             {
@@ -97,33 +99,35 @@ def fit_regression(
 
     def design(batch: pa.RecordBatch) -> np.ndarray:
         inputs = to_matrix(batch["embedding"], dim)
-        return _design(inputs, weights, batch["response"].to_numpy()[:, None])
+        return np.column_stack([_design(inputs, weights), batch["response"].to_numpy()])
 
-    def triangle_of(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        return reduce(_stacked_triangle, map(design, batches), np.zeros(shape))
+    def condense_task(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        return reduce(condense, map(design, batches), np.zeros(shape))
 
     rows = training_rows(examples, dim).where(is_finite(F.col("response")))
-    rows = rows.select("embedding", "response")
-    triangle = reduce_over_tasks(rows, triangle_of, shape, _stacked_triangle)
-    if not triangle.any():
+    system = reduce_over_tasks(rows.select("embedding", "response"), condense_task, shape, condense)
+    if not system.any():
         return FeatureRegression(weights, *_untrained(n_features))
 
-    # The first design column is all ones, so the triangle's corner is the root of the row count.
-    root_penalty = math.sqrt(penalty) * abs(triangle[0, 0])
-    if np.abs(triangle[:, :-1]).max() > _MAX_CONDITION * root_penalty:
-        _log.warning("some training vectors are so large that the fit is unreliable")
-    penalized = _stacked_triangle(triangle, root_penalty * np.eye(*shape)[1:])
-    solution = np.linalg.solve(penalized[:, :-1], penalized[:, -1:])
+    # The first design column is all ones, so its length is the root of the row count.
+    root_penalty = math.sqrt(penalty) * np.linalg.norm(system[:, 0])
+    solution = solve(np.vstack([system, root_penalty * np.eye(*shape)[1:]]))[:, None]
     return FeatureRegression(weights, solution[1:], solution[0])
 
 
 def fit_classifier(
-    examples: DataFrame, dim: int, n_features: int = 256, penalty: float = 0.02, seed: int = 42
+    examples: DataFrame,
+    dim: int,
+    n_features: int = 256,
+    penalty: float = 0.02,
+    seed: int = 42,
+    max_pull: float = 10.0,
 ) -> FeatureClassifier:
     """Fit a 0-or-1 indicator of each ``label`` of the training rows by penalized least squares.
 
     The weights are divided by the typical length of an input, so that ``penalty`` means the same
-    in any unit of measurement.
+    in any unit of measurement. Rows are weighted so that none pulls on the fit harder than one of
+    ``max_pull`` times that length.
     """
     rows = labeled_training_rows(examples, dim).select("embedding", "label")
     labels, _, typical_length = summarize_classes(rows)
@@ -134,9 +138,11 @@ def fit_classifier(
 
     def products_of(batch: pa.RecordBatch) -> np.ndarray:
         inputs = to_matrix(batch["embedding"], dim)
-        columns = _design(inputs, weights, batch["label"].to_numpy()[:, None] == labels)
-        columns *= outlier_damping(inputs, typical_length)
-        return (columns.T @ columns)[:n_terms]
+        say = row_weights(inputs, max_pull * typical_length)
+        terms = _design(inputs, weights) * say
+        sums_by_label = np.zeros((len(labels), n_terms))
+        np.add.at(sums_by_label, labels.searchsorted(batch["label"].to_numpy()), terms * say)
+        return np.hstack([terms.T @ terms, sums_by_label.T])
 
     totals = sum_over_batches(rows, products_of, (n_terms, n_terms + len(labels)))
     products, targets = np.hsplit(totals, [n_terms])
@@ -150,14 +156,9 @@ def _outputs(model: FeatureRegression | FeatureClassifier, inputs: np.ndarray) -
     return multiply_rows(features, model.coefficients) + model.intercept
 
 
-def _design(inputs: np.ndarray, weights: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """For each row: a one, its features and its targets."""
-    return np.hstack([np.ones((len(inputs), 1)), np.maximum(inputs @ weights, 0), targets])
-
-
-def _stacked_triangle(triangle: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Fold further rows into a triangle that has the same least squares solution as they all do."""
-    return np.linalg.qr(np.vstack([triangle, rows]), mode="r")[: len(triangle)]
+def _design(inputs: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """For each row: a one, and its features."""
+    return np.hstack([np.ones((len(inputs), 1)), np.maximum(inputs @ weights, 0)])
 
 
 def _untrained(n_features: int) -> tuple[np.ndarray, np.ndarray]:

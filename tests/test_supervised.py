@@ -6,7 +6,6 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from halfwave.learning import examples as example_rules
 from halfwave.learning.network import ReluNetwork, fit_network
 from halfwave.learning.random_features import fit_classifier, fit_regression
 from halfwave.learning.store import load_model, save_model
@@ -137,19 +136,42 @@ def test_regression_is_not_thrown_by_one_very_large_input(spark, examples):
     assert held_out_error(examples.union(outlier)) < 1.1 * held_out_error(examples)
 
 
-def test_regression_warns_when_an_enormous_vector_drowns_the_others(spark, examples, caplog):
-    fit_regression(examples, 16)
-    assert not caplog.text
-    enormous = frame(spark, "labeled_vectors", [(-1, [HUGE] * 16, None, 20.0, False)])
-    assert np.isfinite(fit_regression(examples.union(enormous), 16).coefficients).all()
-    assert "unreliable" in caplog.text
+@pytest.mark.parametrize(("size", "n_copies"), [(1e20, 1), (HUGE, 1), (HUGE, 40)])
+def test_regression_stays_exact_beside_an_enormous_vector(spark, examples, size, n_copies):
+    """In the limit, such a row only forbids the coefficients to respond to its direction."""
+    enormous = [(-1, [size] + [1.0] * 15, None, 20.0, False)] * n_copies
+    model = fit_regression(examples.union(frame(spark, "labeled_vectors", enormous)), 16)
+
+    rows = [row for row in examples.where("NOT held_out").collect() if finite([row.response])]
+    rows = [row for row in rows if complete(row.embedding, 16)]
+    features = np.maximum(np.array([row.embedding for row in rows]) @ model.weights, 0)
+    design = np.column_stack([features, np.ones(len(rows))])
+    allowed = np.linalg.svd([np.append(np.maximum(model.weights[0], 0), 0)]).Vh[1:].T
+    system = np.vstack([design, math.sqrt(0.001 * (len(rows) + n_copies)) * np.eye(128, 129)])
+    targets = [row.response for row in rows] + [0.0] * 128
+    expected = design @ allowed @ np.linalg.lstsq(system @ allowed, targets)[0]
+    found = features @ model.coefficients + model.intercept
+    np.testing.assert_allclose(found[:, 0], expected, rtol=1e-8)
+
+
+def test_the_network_tells_classes_apart_by_length_alone(spark):
+    rng = np.random.default_rng(0)
+    labels = rng.choice(3, 10_000, p=[0.54, 0.23, 0.23])
+    inputs = rng.standard_normal((10_000, 16))
+    inputs *= (np.array([1, 15, 60])[labels] / np.linalg.norm(inputs, axis=1))[:, None]
+    rows = [(i, x, int(labels[i]), None, i < 2000) for i, x in enumerate(inputs.tolist())]
+    table = frame(spark, "labeled_vectors", rows)
+    scored = fit_network(table, 16).predict(table)
+    accuracy = held_out_accuracy(scored)
+    assert accuracy >= 0.9 and abs(held_out_mean(scored, "confidence") - accuracy) <= 0.1
 
 
 @classifiers
-def test_too_many_labels_are_refused(examples, monkeypatch, fit):
-    monkeypatch.setattr(example_rules, "MAX_CLASSES", 3)
-    with pytest.raises(ValueError, match="at most 3"):
-        fit(examples, 16)
+def test_any_number_of_labels_is_learned(spark, fit):
+    inputs = np.random.default_rng(0).standard_normal((1500, 16)).tolist()
+    table = frame(spark, "labeled_vectors", [(i, x, i, None, False) for i, x in enumerate(inputs)])
+    predicted = [row.predicted for row in fit(table, 16).predict(table).collect()]
+    assert len(predicted) == 1500 and set(predicted) <= set(range(1500)) and max(predicted) > 1000
 
 
 def test_a_model_of_another_kind_is_refused(spark, examples, tmp_path):
