@@ -4,7 +4,13 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from halfwave.operators.requests import MATRIX_ROW_SCHEMA, draw_requested_rows, refused_requests
+from halfwave.operators.requests import (
+    BLOCK_SCHEMA,
+    MATRIX_ROW_SCHEMA,
+    draw_requested_blocks,
+    draw_requested_rows,
+    refused_requests,
+)
 from halfwave.sinks.publish import publish, publish_once
 from halfwave.sources.gaussian import rectified_gaussian_vectors
 from halfwave.sources.tables import SCHEMAS, require_schema
@@ -26,8 +32,8 @@ def write_rectified_matrix(
     return publish(rectified_gaussian_vectors(spark, n_rows, dim, seed), path)
 
 
-def serve_requests(requests: DataFrame, output: str) -> ServedRequests:
-    """Store the matrices of a table of requests in ``output/matrices``.
+def serve_requests(requests: DataFrame, output: str, packed: bool = False) -> ServedRequests:
+    """Store the matrices of a table of requests in ``output/matrices``, as rows or ``packed``.
 
     Invalid requests go to ``output/quarantine`` with a reason. Each table appears all at once, and
     a rerun keeps a finished one, so a matrix is never partial or mixed from two draws.
@@ -37,7 +43,7 @@ def serve_requests(requests: DataFrame, output: str) -> ServedRequests:
     quarantine = publish_once(
         spark, f"{output}/quarantine", _QUARANTINE_SCHEMA, lambda: refused_requests(requests)
     )
-    matrices = publish_once(
-        spark, f"{output}/matrices", MATRIX_ROW_SCHEMA, lambda: draw_requested_rows(requests)
-    )
+    schema = BLOCK_SCHEMA if packed else MATRIX_ROW_SCHEMA
+    draw = draw_requested_blocks if packed else draw_requested_rows
+    matrices = publish_once(spark, f"{output}/matrices", schema, lambda: draw(requests))
     return ServedRequests(matrices, quarantine)

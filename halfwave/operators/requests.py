@@ -21,26 +21,23 @@ from halfwave.session import task_count
 from halfwave.sources.gaussian import with_drawn_embedding
 
 MATRIX_ROW_SCHEMA = "request_id bigint, row_no bigint, dim int, embedding array<float>"
-_BLOCK_SCHEMA = "request_id bigint, first_row bigint, n_rows int, dim int, payload binary"
+BLOCK_SCHEMA = "request_id bigint, first_row bigint, n_rows int, dim int, payload binary"
 
 _VALUES_PER_SLICE = 1 << 15
 # A request's slices are listed in one array, so the very largest requests get longer slices.
 _MAX_SLICES_PER_REQUEST = 1 << 22
-# A single vector of 256 MiB doesn't fit in a task while it is drawn, nor 4 PiB in a cluster.
-# Trying would fail the job, or block a stream for good, because of one bad request.
-_IMPOSSIBLE_DIM = 1 << 26
-_IMPOSSIBLE_VALUES = 1 << 50
+# Spark holds no array of 2 GiB, at 33 bits an element, and counts rows and values in 64 bits.
+_MAX_ARRAY_LENGTH = (2**31 - 64) * 8 // 33
+_MAX_COUNT = 2**63 - 1
 
 
 def refusal_reason() -> Column:
-    """Why a request can't be served, or null if it can."""
-    too_wide = (F.col("n_rows") > 0) & (F.col("dim") >= _IMPOSSIBLE_DIM)
+    """Why a request is invalid, or null if it is valid."""
     return (
         F.when(F.col("n_rows").isNull(), "missing_n_rows")
         .when(F.col("n_rows") < 0, "negative_n_rows")
         .when(F.col("dim").isNull(), "missing_dim")
         .when(F.col("dim") < 1, "dim_below_one")
-        .when(too_wide | (_n_values() >= _IMPOSSIBLE_VALUES), "impossible_size")
     )
 
 
@@ -54,7 +51,10 @@ def refused_requests(requests: DataFrame) -> DataFrame:
 
 
 def draw_requested_rows(requests: DataFrame, seed: int | None = None) -> DataFrame:
-    """Draw and rectify each valid request once: ``(request_id, row_no, dim, embedding)``."""
+    """Draw and rectify each valid request once: ``(request_id, row_no, dim, embedding)``.
+
+    Raises ``ValueError`` with the id of a valid request that no Spark table can hold.
+    """
     rows = _slices(requests, seed).select(
         "request_id", F.explode(F.sequence("first_row", "last_row")).alias("row_no"), "dim", "seed"
     )
@@ -76,7 +76,7 @@ def draw_requested_blocks(requests: DataFrame, seed: int | None = None) -> DataF
         "dim",
         F.transform(rows, lambda row: row_key(F.col("seed"), row)).alias("keys"),
     )
-    return slices.mapInArrow(_draw_blocks, _BLOCK_SCHEMA)
+    return slices.mapInArrow(_draw_blocks, BLOCK_SCHEMA)
 
 
 def _n_values() -> Column:
@@ -90,8 +90,12 @@ def _slices(requests: DataFrame, seed: int | None) -> DataFrame:
         .select("request_id", "n_rows", "dim", "draw_key")
         .dropDuplicates(["request_id"])
     )
+    request_id = F.col("request_id")
+    unstorable = F.when((F.col("dim") > _MAX_ARRAY_LENGTH) | (_n_values() > _MAX_COUNT), request_id)
+    n_values, too_large = valid.agg(F.sum(_n_values()), F.min(unstorable)).first()
+    if too_large is not None:
+        raise ValueError(f"request {too_large} asks for more than a Spark table can hold")
     # Spark sizes a shuffle by its bytes, which say nothing here about the work that follows.
-    n_values = valid.agg(F.sum(_n_values())).first()[0]
     n_tasks = task_count(requests.sparkSession, n_values or 0)
     n_cores = requests.sparkSession.sparkContext.defaultParallelism
     if n_tasks > n_cores:

@@ -7,7 +7,6 @@ from halfwave.functions.portable import portable_normal
 from halfwave.jobs.draw import serve_requests, write_rectified_matrix
 from halfwave.operators.elements import explode_elements
 from halfwave.operators.noise import rectify_with_noise
-from halfwave.operators.requests import draw_requested_blocks
 from halfwave.plans.defaults import EMBEDDING_DIM, SEED
 from halfwave.plans.sql_fragments import portable_normal_sql
 from halfwave.reports.draw_audit import audit_draws
@@ -66,8 +65,9 @@ def rectified_draw_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def packed_draw_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Draw and rectify the matrix of each valid request as blocks of raw row-major floats."""
-    return draw_requested_blocks(read_table(spark, sf_dir, "draw_requests"))
+    """Store each valid request's rectified matrix as raw buffers; quarantine the other requests."""
+    requests = read_table(spark, sf_dir, "draw_requests")
+    return serve_requests(requests, new_run_folder(spark, "packed-requests"), packed=True).matrices
 
 
 def gaussian_draw_audit(spark: SparkSession, sf_dir: str) -> DataFrame:

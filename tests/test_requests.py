@@ -94,16 +94,29 @@ def test_more_tasks_than_cores_give_the_same_rows(spark, monkeypatch, awkward_di
     assert_rows(draw_requested_rows(requests, seed=1), expected)
 
 
-def test_invalid_requests_are_quarantined_once_with_a_reason(spark, tmp_path):
-    invalid = [(1, None, 3), (2, -1, 3), (3, 2, None), (4, 2, 0), (6, 2**62, 3), (7, 1, 2**30)]
+@pytest.mark.parametrize("packed", [False, True])
+def test_invalid_requests_are_quarantined_once_with_a_reason(spark, tmp_path, packed):
+    invalid = [(1, None, 3), (2, -1, 3), (3, 2, None), (4, 2, 0)]
     reasons = ["missing_n_rows", "negative_n_rows", "missing_dim", "dim_below_one"]
-    reasons += ["impossible_size"] * 2
-    served = serve_requests(frame(spark, "draw_requests", [*invalid * 2, (5, 0, 3)]), str(tmp_path))
+    requests = frame(spark, "draw_requests", [*invalid * 2, (5, 0, 3)])
+    served = serve_requests(requests, str(tmp_path), packed)
     expected = [(*request, None, None, reason) for request, reason in zip(invalid, reasons)]
     assert_rows(served.quarantine, expected)
     assert served.matrices.count() == 0
 
 
+def test_no_size_makes_a_request_invalid(spark):
+    requests = frame(spark, "draw_requests", [(1, 1, 2**26), (2, 2**50, 3), (3, 0, 2**31 - 1)])
+    assert request_operators.refused_requests(requests).isEmpty()
+    assert draw_requested_rows(requests).columns == ["request_id", "row_no", "dim", "embedding"]
+
+
+@pytest.mark.parametrize("size", [(2**62, 3), (1, 2**30)])
+def test_a_request_that_no_table_can_hold_fails_by_name(spark, size):
+    with pytest.raises(ValueError, match="request 77 "):
+        draw_requested_rows(frame(spark, "draw_requests", [(1, 2, 3), (77, *size)]))
+
+
 def test_a_rerun_finishes_a_stopped_job_and_keeps_a_finished_one(spark, tmp_path, monkeypatch):
     table = frame(spark, "draw_requests", [(1, 40, 5), (2, -1, 5)])
     with monkeypatch.context() as patch, pytest.raises(Stop):
