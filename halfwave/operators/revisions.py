@@ -1,10 +1,10 @@
 """Reduce deliveries of vectors, which come with copies and revisions, to one row each.
 
-Both reductions run inside each task before the shuffle, so a vector that was delivered a billion
+All reductions run inside each task before the shuffle, so a vector that was delivered a billion
 times reaches its reducer once per task.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 REVISION_KEY = ["vec_id", "revision"]
@@ -23,3 +23,15 @@ def latest_revisions(vectors: DataFrame) -> DataFrame:
         .agg(F.max_by(F.struct(*others), "revision").alias("latest"))
         .select("vec_id", "latest.*")
     )
+
+
+def replaced_keys(vectors: DataFrame, *tie_breaks: str) -> DataFrame:
+    """The ``vec_id``, ``revision`` and ``tie_breaks`` of rows that a higher such key replaces.
+
+    Only keys are read and shuffled. As revisions are rare, the result is far smaller than the
+    table, and an anti join with it leaves the current rows.
+    """
+    version = F.struct("revision", *tie_breaks)
+    keys = vectors.select(*REVISION_KEY, *tie_breaks).distinct()
+    marked = keys.withColumn("highest", F.max(version).over(Window.partitionBy("vec_id")))
+    return marked.where(version < F.col("highest")).drop("highest")

@@ -10,14 +10,10 @@ from pyspark.sql import functions as F
 
 from halfwave.functions.batches import split_by
 from halfwave.operators.layers import fitting_vectors
-from halfwave.operators.revisions import REVISION_KEY, latest_revisions
+from halfwave.operators.revisions import REVISION_KEY, replaced_keys
 from halfwave.reports.units import UNIT_KEY, values_and_flags
-from halfwave.sinks.publish import materialize
 
-_CONTENDERS = "layer_id long, pos int, vec_id long, revision int, value double"
-# Up to here, shuffling all vectors costs less than the extra jobs of a shortlist.
-_MAX_ROWS_WITHOUT_SHORTLIST = 10_000_000
-_SPARE_PLACES = 40
+_CONTENDERS = "layer_id long, pos int, vec_id long, value double"
 
 
 def strongest_vectors(vectors: DataFrame, layers: DataFrame, k: int = 10) -> DataFrame:
@@ -26,54 +22,29 @@ def strongest_vectors(vectors: DataFrame, layers: DataFrame, k: int = 10) -> Dat
     Only the highest revision of an id counts, and only if it has its layer's width. Ties go to the
     lower id.
 
-    Picking the highest revisions first shuffles every vector. So a large table is ranked as it
-    lies, and only a shortlist is checked for copies and newer revisions. If that leaves any unit
-    short, the revisions are picked first after all. The result is exact either way.
+    Replaced revisions are found from the keys alone. Tasks then pass on only the elements that can
+    still place, so that few have to be sorted.
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, got {k}")
     deliveries = vectors.select(*REVISION_KEY, "layer_id", "embedding")
-    ranked = None
-    if deliveries.count() > _MAX_ROWS_WITHOUT_SHORTLIST:
-        ranked = _rank_by_shortlist(deliveries, layers, k)
-    if ranked is None:
-        ranked = _rank_elements(latest_revisions(deliveries), layers, k)
-    return ranked.select(*UNIT_KEY, "place", "vec_id", "value")
-
-
-def _rank_by_shortlist(deliveries: DataFrame, layers: DataFrame, k: int) -> DataFrame | None:
-    """The first ``k`` places, or None if a row beyond some unit's shortlist might take one."""
-    length = k + _SPARE_PLACES
-    shortlist = materialize(_rank_elements(deliveries, layers, length), "shortlist")
-    newest = (
-        deliveries.groupBy("vec_id")
-        .agg(F.max("revision").alias("revision"))
-        .join(shortlist, "vec_id", "left_semi")
-    )
-    current = shortlist.join(newest, REVISION_KEY).dropDuplicates([*UNIT_KEY, "vec_id"])
-    ranked = materialize(_first_places(current, k), "strongest")
-
-    cut_off, filled = shortlist.where(F.col("place") == length), ranked.where(F.col("place") == k)
-    return ranked if cut_off.join(filled, UNIT_KEY, "left_anti").isEmpty() else None
-
-
-def _rank_elements(vectors: DataFrame, layers: DataFrame, k: int) -> DataFrame:
-    """Tasks pass on only the elements that can still place, so that few have to be sorted."""
-    contenders = fitting_vectors(vectors, layers).mapInArrow(partial(_contenders, k=k), _CONTENDERS)
-    return _first_places(contenders, k)
-
-
-def _first_places(elements: DataFrame, k: int) -> DataFrame:
-    """Copies share a place. Spark cuts each task's elements to ``k`` places before the shuffle."""
+    current = deliveries.join(replaced_keys(vectors), REVISION_KEY, "left_anti")
     ranking = Window.partitionBy(*UNIT_KEY).orderBy(F.desc("value"), "vec_id")
-    return elements.withColumn("place", F.dense_rank().over(ranking)).where(F.col("place") <= k)
+    return (
+        fitting_vectors(current, layers)
+        .mapInArrow(partial(_contenders, k=k), _CONTENDERS)
+        # Copies share a place. Spark cuts each task's elements to k places before the shuffle.
+        .select(*UNIT_KEY, F.dense_rank().over(ranking).alias("place"), "vec_id", "value")
+        .where(F.col("place") <= k)
+        .distinct()
+    )
 
 
 def _contenders(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
     """Yield the firing elements above their unit's k-th best value, and the first k equal to it."""
-    for layer_id, deliveries in split_by(batches, "layer_id", *REVISION_KEY):
+    for layer_id, deliveries in split_by(batches, "layer_id", "vec_id"):
         ids = deliveries["vec_id"].to_numpy()
-        # Only an id's last row here can be current, and its copies mustn't crowd other ids out.
+        # The copies of a vector mustn't crowd other ids out.
         layer_rows = deliveries.filter(np.append(ids[1:] != ids[:-1], True))
         values, flags = values_and_flags(layer_rows)
         kth = -min(k, len(values))
@@ -85,7 +56,7 @@ def _contenders(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.Record
             {
                 "layer_id": np.full(len(rows), layer_id),
                 "pos": positions.astype(np.int32),
-                **{column: layer_rows[column].to_numpy()[rows] for column in REVISION_KEY},
+                "vec_id": layer_rows["vec_id"].to_numpy()[rows],
                 "value": values[rows, positions].astype(np.float64),
             }
         )

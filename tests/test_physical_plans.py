@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from halfwave import rectified_gaussian_vectors, relu
 from halfwave.operators import layers as layer_lookup
+from halfwave.operators.packed import unpack_rows
 from halfwave.plans import activations, draws, features, rectify
 from halfwave.sources.json_lines import read_vector_lines
 from halfwave.sources.tables import read_table
@@ -44,7 +45,7 @@ def largest_partition_share(rows):
         (rectify.relu_sign_split, 0, 0),
         (rectify.relu_sparse_encoding, 0, 0),
         (rectify.relu_packed_matrices, 0, 1),
-        (rectify.relu_unpacked_rows, 0, 1),
+        (lambda *place: unpack_rows(read_table(*place, "packed_matrices")), 0, 1),
         (rectify.relu_sparse_cells, 1, 0),
         (features.gaussian_projection, 1, 1),
         (features.random_relu_features, 0, 1),
@@ -55,7 +56,6 @@ def largest_partition_share(rows):
         (activations.distinct_firing_patterns, 2, 0),
         (activations.rectified_normal_fit, 2, 0),
         (activations.unit_activation_profile, 1, 0),
-        (activations.top_activations, 2, 1),
     ],
 )
 def test_only_reduced_rows_are_shuffled(
@@ -75,6 +75,13 @@ def test_coactivation_shuffles_only_packed_flags_and_partial_counts(spark, sampl
     assert "partial_sum" in counts and "bits" in flags and "embedding" not in flags
 
 
+def test_top_activations_shuffles_only_keys_and_contenders(spark, sample_dir, plan_of):
+    plan = plan_of(activations.top_activations(spark, sample_dir))
+    contenders, *keys = re.findall(rf"{SHUFFLE}.*\n(?=(.*))", plan)
+    assert "WindowGroupLimit" in contenders and len(re.findall(PYTHON_STEP, plan)) == 1
+    assert keys and all("Aggregate" in step and "embedding" not in step for step in keys)
+
+
 def test_a_portable_rectified_draw_is_one_projection_over_a_range(spark, plan_of):
     plan = plan_of(rectified_gaussian_vectors(spark, 100, 8, portable=True))
     assert re.findall(r"^\W*\d*\W*([A-Z]\w+) [\[(]", plan, re.MULTILINE) == ["Project", "Range"]

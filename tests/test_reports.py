@@ -122,23 +122,7 @@ def test_ties_go_to_the_lower_id_even_in_a_later_batch(spark, configure):
     assert_rows(found, [(7, 0, place, place, 1.0) for place in (1, 2, 3)])
 
 
-@pytest.mark.parametrize("n_spare", [0, 40, 900])
-def test_a_shortlist_of_any_length_gives_the_exact_ranking(spark, monkeypatch, sf_dir, n_spare):
-    expected = rows_of(activations.top_activations(spark, sf_dir))
-    monkeypatch.setattr(strongest, "_MAX_ROWS_WITHOUT_SHORTLIST", 0)
-    monkeypatch.setattr(strongest, "_SPARE_PLACES", n_spare)
-    assert_rows(activations.top_activations(spark, sf_dir), expected)
-
-
-@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
-def test_the_shortlist_suffices_even_with_hot_copies(spark, monkeypatch, request, folder):
-    monkeypatch.setattr(strongest, "_MAX_ROWS_WITHOUT_SHORTLIST", 0)
-    monkeypatch.setattr(strongest, "latest_revisions", lambda _: pytest.fail("shuffled vectors"))
-    assert activations.top_activations(spark, request.getfixturevalue(folder)).count() > 0
-
-
-def test_replaced_revisions_cannot_crowd_a_vector_off_the_shortlist(spark, monkeypatch):
-    monkeypatch.setattr(strongest, "_MAX_ROWS_WITHOUT_SHORTLIST", 0)
+def test_replaced_revisions_cannot_crowd_a_vector_out(spark):
     replaced = [(vec_id, 1, 7, [9.0]) for vec_id in range(10, 110)]
     rows = [(2, 1, 7, [0.5]), *replaced, *((vec_id, 2, 7, None) for vec_id, *_ in replaced)]
     tables = frame(spark, "layer_vectors", rows), frame(spark, "layers", [(7, "stem", 1)])
