@@ -1,13 +1,15 @@
 """Keep a table of the highest revision of each vector, rectified, as loads arrive."""
 
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfwave.functions.rectifier import relu
-from halfwave.operators.revisions import REVISION_KEY, latest_revisions
+from halfwave.operators.revisions import REVISION_KEY, latest_revisions, replaced_keys
 from halfwave.sinks.merged_table import MergedTable
+from halfwave.sinks.publish import materialize
 
 _SCHEMA = (
     "vec_id bigint, revision int, layer_id bigint, received_at timestamp, embedding array<float>"
@@ -16,7 +18,7 @@ _SCHEMA = (
 
 def latest_vectors_table(spark: SparkSession, path: str) -> MergedTable:
     """Open the table at ``path``; it is empty until the first load is merged."""
-    return MergedTable(spark, path, _SCHEMA, latest_revisions)
+    return MergedTable(spark, path, _SCHEMA, latest_revisions, _current_rows)
 
 
 def upsert_load(table: MergedTable, name: str, vectors: DataFrame, compact: bool = False) -> None:
@@ -71,3 +73,14 @@ def upsert_by_arrival(
     if compact:
         table.compact()
     return table.read()
+
+
+def _current_rows(folders: list[DataFrame]) -> DataFrame:
+    """Drop replaced rows by their keys, so that after small loads no stored vector is shuffled.
+
+    The keys are stored first, because Spark broadcasts them only if it sees that they are few.
+    """
+    numbered = (rows.withColumn("folder", F.lit(number)) for number, rows in enumerate(folders))
+    stored = reduce(DataFrame.unionByName, numbered)
+    replaced = materialize(replaced_keys(stored, "folder"), "replaced-keys")
+    return stored.join(replaced, replaced.columns, "left_anti").drop("folder")

@@ -25,7 +25,8 @@ class MergedTable:
     """A table whose rows are ``combine`` of all the loads merged so far.
 
     ``combine`` reduces rows of ``schema`` to one per key, and must give the same result however
-    its input is grouped and ordered, as sums and maxima do.
+    its input is grouped and ordered, as sums and maxima do. ``resolve`` may offer readers a cheaper
+    way to the same rows; it gets the folders in use, newest first.
 
     Each load publishes one immutable folder, so a stop leaves the previous version readable.
     Rewriting the whole table would cost far more than a load, so a new folder takes in only older
@@ -42,11 +43,13 @@ class MergedTable:
         path: str,
         schema: str,
         combine: Callable[[DataFrame], DataFrame],
+        resolve: Callable[[list[DataFrame]], DataFrame] | None = None,
     ) -> None:
         self._spark = spark
         self._path = path
         self._schema = schema
         self._combine = combine
+        self._resolve = resolve
         self._parts: dict[int, _Part] = {}
         for name in files.list_names(spark, path):
             match = re.fullmatch(_PART_NAME, name)
@@ -93,6 +96,8 @@ class MergedTable:
     def read(self) -> DataFrame:
         """The current rows, one per key. Several folders are combined as they are read."""
         parts = self._current_parts()
+        if self._resolve and len(parts) > 1:
+            return self._resolve([self._scan([part]) for part in parts])
         rows = self._scan(parts)
         return self._combine(rows) if len(parts) > 1 else rows
 

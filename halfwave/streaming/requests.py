@@ -4,7 +4,11 @@ A copy of a request may come at any later time, so every id has to be remembered
 that memory, which keeps it on disk instead of in an ever-growing state store.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial, reduce
+from itertools import pairwise
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,6 +20,8 @@ from halfwave.sources.tables import SCHEMAS
 from halfwave.streaming.runner import start
 
 _RECEIPT_SCHEMA = "request_id bigint, status string, n_values bigint, n_zero bigint"
+_N_ID_CELLS = 4096
+_MAX_ID_RANGES = 32
 
 
 def start_serving(requests: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
@@ -56,20 +62,41 @@ def read_matrices(spark: SparkSession, output: str) -> DataFrame:
 
 
 def _receipts_table(spark: SparkSession, output: str) -> MergedTable:
-    # No two batches share an id, so there is nothing to combine; merging only folds small files.
-    return MergedTable(spark, f"{output}/receipts", _RECEIPT_SCHEMA, lambda receipts: receipts)
+    """No two batches share an id, so merging only sorts: each file holds one range of ids."""
+    return MergedTable(
+        spark,
+        f"{output}/receipts",
+        _RECEIPT_SCHEMA,
+        combine=lambda receipts: receipts.orderBy("request_id"),
+        resolve=partial(reduce, DataFrame.unionByName),
+    )
 
 
 def _without_receipt(batch: DataFrame, receipts: MergedTable) -> DataFrame:
     requests = batch.dropDuplicates(["request_id"])
     if not receipts.version:
         return requests
-    # Where ids grow over time, this range lets the scan skip most of the older receipts.
-    lowest, highest = batch.agg(F.min("request_id"), F.max("request_id")).first()
-    served = receipts.read().where(F.col("request_id").between(lowest, highest))
+    served = receipts.read().where(_near_ids_of(batch))
     return requests.join(served, "request_id", "left_anti")
 
 
+def _near_ids_of(batch: DataFrame) -> Column:
+    """A few ranges that hold all ids of a batch and leave out the widest gaps between them.
+
+    The scan skips the receipts outside, so a late copy costs its own file and not all since.
+    """
+    request_id = F.col("request_id")
+    ends = F.min(request_id), F.max(request_id)
+    lowest, highest = batch.agg(*ends).first()
+    if lowest is None:
+        return F.lit(False)
+    cell = F.shiftright(request_id, ((highest - lowest) // _N_ID_CELLS).bit_length())
+    _, firsts, lasts = zip(*sorted(batch.groupBy(cell).agg(*ends).collect()))
+    by_gap = sorted(range(1, len(firsts)), key=lambda at: lasts[at - 1] - firsts[at])
+    cuts = pairwise([0, *sorted(by_gap[: _MAX_ID_RANGES - 1]), len(firsts)])
+    return reduce(or_, (request_id.between(firsts[start], lasts[stop - 1]) for start, stop in cuts))
+
+
 def _count_receipts(requests: DataFrame, stored: DataFrame) -> DataFrame:
     length = F.array_size("embedding")
     n_nonzero = F.array_size(F.array_remove("embedding", float_literal(0)))

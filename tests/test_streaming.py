@@ -6,6 +6,7 @@ from pyspark.errors import StreamingQueryException
 from halfwave.operators.requests import draw_requested_rows
 from halfwave.plans import streams
 from halfwave.sources.tables import read_stream, read_table
+from halfwave.streaming import requests as serving
 from halfwave.streaming.rectify import read_rectified, start_rectifying
 from halfwave.streaming.requests import read_matrices, read_receipts, start_serving
 from halfwave.streaming.silent_units import read_unit_states, start_unit_tracking
@@ -125,3 +126,16 @@ def test_a_matrix_is_stored_once_across_stops(spark, inbox, output, monkeypatch,
         for key, size in [(1, 120), (3, 40), (5, 120)]
     ]
     assert_rows(read_receipts(spark, str(output)), [*drawn, (9, "refused", 0, 0)])
+
+
+def test_one_late_copy_touches_only_its_own_file_of_receipts(spark, configure, output):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    history = spark.range(80_000).selectExpr("id request_id", "'drawn' status", "0L n_values")
+    receipts = serving._receipts_table(spark, str(output))
+    receipts.merge("history", history.selectExpr("*", "0L n_zero").repartition(5))
+
+    ids = [3, *range(79_900, 80_100)]
+    nearby = serving._near_ids_of(frame(spark, "draw_requests", [(key,) for key in ids]))
+    touched = receipts.read().where(nearby).select("request_id", "_metadata.file_name").collect()
+    assert sorted(row.request_id for row in touched) == ids[:101]
+    assert len({row.file_name for row in touched}) == 2 < len(receipts.read().inputFiles())
