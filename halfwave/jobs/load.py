@@ -1,6 +1,6 @@
 """Load raw vectors into a table of rectified ones, and set bad input aside for repair.
 
-A load reads its input once and writes ``output/vectors`` and ``output/quarantine``. The output
+A load writes ``output/vectors`` and ``output/quarantine``. The output
 folder identifies the load: a rerun finishes what is missing there and repeats nothing.
 """
 
@@ -12,14 +12,15 @@ from pyspark.sql import functions as F
 from halfwave.functions.elements import all_finite
 from halfwave.functions.rectifier import relu
 from halfwave.operators.layers import with_layer_numbers
+from halfwave.operators.packed import ROW_SCHEMA, broken_matrices, unpack_rows
 from halfwave.operators.revisions import distinct_revisions
-from halfwave.sinks.publish import publish_routed
+from halfwave.sinks.publish import publish_once, publish_routed
 from halfwave.sources.json_lines import read_vector_lines
 from halfwave.sources.tables import require_schema
 
 
 class Load(NamedTuple):
-    """The tables that a load has stored. Both have the same columns."""
+    """The tables that a load has stored."""
 
     vectors: DataFrame
     quarantine: DataFrame
@@ -53,6 +54,17 @@ def load_json(spark: SparkSession, source: str, output: str) -> Load:
     return _store(read_vector_lines(spark, source), output)
 
 
+def load_packed(matrices: DataFrame, output: str) -> Load:
+    """Load each row of the packed matrices whose buffer fits their shape."""
+    require_schema(matrices, "packed_matrices")
+    spark, broken = matrices.sparkSession, broken_matrices(matrices)
+    rows = unpack_rows(matrices).withColumn("embedding", relu("embedding"))
+    return Load(
+        publish_once(spark, f"{output}/vectors", ROW_SCHEMA, lambda: rows),
+        publish_once(spark, f"{output}/quarantine", broken.schema.toDDL(), lambda: broken),
+    )
+
+
 def _store(checked: DataFrame, output: str) -> Load:
     ok = F.col("status") == "ok"
     embedding = F.when(ok, relu("embedding")).otherwise(F.col("embedding"))

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from halfwave.functions.batches import count_within, from_ragged, row_slices
 
+ROW_SCHEMA = "matrix_id bigint, row_no bigint, embedding array<float>"
+
 _FLOAT = np.dtype("<f4")
 
 
@@ -48,10 +50,15 @@ def unpack_rows(matrices: DataFrame) -> DataFrame:
     return (
         matrices.where(packed_status() == "ok")
         .select("matrix_id", "n_rows", "dim", "payload")
-        .mapInArrow(_unpack_buffers, "matrix_id bigint, row_no bigint, embedding array<float>")
+        .mapInArrow(_unpack_buffers, ROW_SCHEMA)
     )
 
 
+def broken_matrices(matrices: DataFrame) -> DataFrame:
+    """The matrices that ``unpack_rows`` leaves out, unchanged, with their ``reason``."""
+    return matrices.withColumn("reason", packed_status()).where(F.col("reason") != "ok")
+
+
 def pack_floats(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
     """Cut floats into consecutive payloads of ``sizes`` floats each."""
     offsets = np.concatenate([[0], sizes.cumsum()]) * _FLOAT.itemsize

@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from halfwave.functions import rectifier
+from halfwave.jobs.load import load_packed
 from halfwave.operators.backward import pass_gradients_back
 from halfwave.operators.elements import rectified_elements, split_signs
-from halfwave.operators.packed import rectify_packed, unpack_rows
+from halfwave.operators.packed import rectify_packed
 from halfwave.operators.sparse import encode_sparse, rectify_cells
+from halfwave.session import new_run_folder
 from halfwave.sources.tables import read_table
 
 
@@ -42,9 +43,9 @@ def relu_packed_matrices(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def relu_unpacked_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Turn the valid packed matrices into rectified vectors, one per matrix row."""
-    rows = unpack_rows(read_table(spark, sf_dir, "packed_matrices"))
-    return rows.withColumn("embedding", rectifier.relu("embedding"))
+    """Store packed matrices as rectified vectors, one per matrix row; quarantine broken ones."""
+    matrices = read_table(spark, sf_dir, "packed_matrices")
+    return load_packed(matrices, new_run_folder(spark, "unpacked-rows")).vectors
 
 
 def relu_sparse_cells(spark: SparkSession, sf_dir: str) -> DataFrame:

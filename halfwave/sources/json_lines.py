@@ -1,5 +1,12 @@
 """Vectors in JSON text files, with lines such as ``{"vec_id": 5, "embedding": [0.5, -1.25]}``."""
 
+import json
+import math
+import re
+from decimal import Decimal
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +22,9 @@ _PARSER_OPTIONS = {
 _QUOTED_TEXT = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 # Spark reads these as numbers too, but the format knows only NaN, Infinity and -Infinity.
 _FOREIGN_INFINITY = r"[+-]INF|\+Infinity"
+# Spark's parser refuses a number of more characters than this, and nesting of more levels.
+_PARSER_LIMIT = 1000
+_RECORD = pa.struct({"vec_id": pa.int64(), "embedding": pa.list_(pa.float32())})
 
 
 def read_vector_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -28,6 +38,9 @@ def parse_vector_lines(lines: DataFrame) -> DataFrame:
     A line is 'ok' if it is an object with an integer ``vec_id`` and an ``embedding`` array of
     numbers and nulls; other members are ignored. Any other line is 'bad' and is kept unchanged
     in ``bad_line``. Blank lines give no row.
+
+    Lines are parsed in the JVM. Only a rejected line that is long enough to have met a limit of
+    that parser is read again in Python.
     """
     line, record = F.col("line"), F.col("envelope.record")
     envelope = F.concat(F.lit('{"record":'), line, F.lit(',"closed":true}'))
@@ -35,21 +48,78 @@ def parse_vector_lines(lines: DataFrame) -> DataFrame:
         line, F.from_json(envelope, _ENVELOPE_SCHEMA, _PARSER_OPTIONS).alias("envelope")
     )
     readable = (
-        F.col("envelope._corrupt_record").isNull()
+        line.rlike(r"\A[ \t\r\n]*\{")
+        & F.col("envelope._corrupt_record").isNull()
         & F.col("envelope.closed").isNotNull()
         & record["vec_id"].isNotNull()
         & record["embedding"].isNotNull()
         & ~_has_foreign_infinity(line)
     )
-    ok = F.col("ok")
-    return parsed.withColumn("ok", readable).select(
-        F.when(ok, "ok").otherwise("bad").alias("status"),
-        F.when(ok, record["vec_id"]).alias("vec_id"),
-        F.when(ok, record["embedding"]).alias("embedding"),
-        F.when(~ok, line).alias("bad_line"),
+    first, found = F.col("first"), F.col("found")
+    read_again = F.arrow_udf(_parse_without_limits, _LINE_SCHEMA)
+    second = read_again(F.when(first.isNull() & (F.octet_length(line) > _PARSER_LIMIT), line))
+    return (
+        parsed.withColumn("first", F.when(readable, record))
+        .withColumn("found", F.coalesce(first, second))
+        .select(
+            F.when(found.isNull(), "bad").otherwise("ok").alias("status"),
+            "found.*",
+            F.when(found.isNull(), line).alias("bad_line"),
+        )
     )
 
 
 def _has_foreign_infinity(line: Column) -> Column:
     """The first test spares nearly all lines the two regular expressions."""
     return line.contains("I") & F.regexp_replace(line, _QUOTED_TEXT, "").rlike(_FOREIGN_INFINITY)
+
+
+class _Number(str):
+    """A JSON number as it was written."""
+
+
+def _parse_without_limits(lines: pa.Array) -> pa.Array:
+    return pa.array((line and _parse_record(line) for line in lines.to_pylist()), _RECORD)
+
+
+def _parse_record(line: str) -> tuple[int, list[float | None]] | None:
+    try:
+        members = _load(_without_deep_values(line))
+    except ValueError:
+        return None
+    match members:
+        case {"vec_id": _Number() as vec_id, "embedding": list(elements)}:
+            is_id = re.fullmatch(r"-?\d{1,19}", vec_id) and -(2**63) <= int(vec_id) < 2**63
+            if is_id and all(isinstance(element, _Number | None) for element in elements):
+                return int(vec_id), [element and _nearest_float(element) for element in elements]
+    return None
+
+
+def _load(text: str) -> object:
+    return json.loads(text, parse_int=_Number, parse_float=_Number, parse_constant=_Number)
+
+
+def _without_deep_values(line: str) -> str:
+    """Check the arrays and objects below the second level one by one, and put ``[]`` for each."""
+    levels = [[]]
+    for token in re.split(rf'({_QUOTED_TEXT}|".*|[][{{}}])', line):
+        if token in ("[", "{"):
+            levels.append([])
+        levels[-1].append(token)
+        if token in ("]", "}") and len(levels) > 1:
+            value = "".join(levels.pop())
+            if len(levels) > 2:
+                _load(value)
+                value = "[]"
+            levels[-1].append(value)
+    return "".join(token for level in levels for token in level)
+
+
+def _nearest_float(text: str) -> float:
+    """Rounding twice is harmless if an inexact double is first moved to its odd neighbor."""
+    double = float(text)
+    if double and math.isfinite(double) and not np.float64(double).view(np.int64) & 1:
+        if side := Decimal(text).compare(Decimal(double)):
+            double = math.nextafter(double, math.copysign(math.inf, side))
+    with np.errstate(over="ignore"):
+        return float(np.float32(double))

@@ -6,7 +6,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from halfwave.jobs.load import load_checked, load_json
+from halfwave.jobs.load import load_checked, load_json, load_packed
 from halfwave.jobs.upsert import latest_vectors_table, upsert_by_arrival, upsert_load
 from halfwave.sources.tables import SchemaMismatchError
 from tests.support import INF, NAN, Stop, assert_rows, at, frame, stop_before_renaming
@@ -30,11 +30,21 @@ GOOD_LINES = {
     '{"vec_id": 6, "embedding": [1], "_corrupt_record": "x"}': (6, [1.0]),
     '{"vec_id": 9223372036854775807, "embedding": [16777217]}': (2**63 - 1, [2.0**24]),
     '{"I": "' + '\\"' * 50_000 + '", "vec_id": 8, "embedding": [1]}': (8, [1.0]),
+    f'{{"vec_id": 9, "embedding": [{2**24 + 1}.{"0" * 1200}1, null, NaN]}}': (
+        9,
+        [2.0**24 + 2, None, NAN],
+    ),
+    f'{{"vec_id": 10, "embedding": [-1], "digits": {"7" * 5000}}}': (10, [0.0]),
+    f'{{"vec_id": 11, "embedding": [], "deep": {"[" * 30_000}"]"{"]" * 30_000}}}': (11, []),
 }
 # These lines are made up, and broken on purpose.
 BAD_LINES = [
     "not json at all",
     "null",
+    'null,"record":{"vec_id":1,"embedding":[1]}',
+    f'{{"vec_id": {"7" * 1200}, "embedding": [1]}}',
+    f'{{"vec_id": 1, "embedding": [{"7" * 1200}, true]}}',
+    f'{{"vec_id": 1, "embedding": [], "deep": {"[" * 2000}1 2{"]" * 2000}}}',
     "\x0c",
     '  {"vec_id": 1, "embedding": [0.5, ',
     '{"vec_id": 1, "embedding": [0.5]',
@@ -131,6 +141,23 @@ def test_json_lines_are_rectified_or_quarantined_unchanged(spark, tmp_path):
     assert_rows(load.quarantine, [("bad", None, None, line) for line in BAD_LINES] * 2)
 
 
+def test_broken_buffers_are_quarantined_with_a_reason(spark, tmp_path):
+    matrices = [(1, 1, 2, bytes(8)), (2, 1, 2, bytes(7)), (3, None, 2, b"")]
+    load = load_packed(frame(spark, "packed_matrices", matrices), str(tmp_path))
+    assert_rows(load.vectors, [(1, 0, [0.0, 0.0])])
+    assert_rows(load.quarantine, [(*matrices[1], "bad_payload"), (*matrices[2], "bad_shape")])
+
+
+def test_a_read_after_a_small_load_shuffles_no_stored_vector(spark, tmp_path, capsys):
+    table = latest_vectors_table(spark, str(tmp_path))
+    for name, load in LOADS.items():
+        upsert_load(table, name, frame(spark, "layer_vectors", [*load, LOADS["a"][0]]))
+    rows = table.read()
+    rows.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+    assert_rows(rows, LATEST)
+
+
 @pytest.mark.parametrize("order", ["abc", "cba", "bcab"])
 def test_the_highest_revision_wins_in_any_order_of_loads(spark, tmp_path, order):
     table = latest_vectors_table(spark, str(tmp_path))
