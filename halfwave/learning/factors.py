@@ -23,14 +23,22 @@ _START_UPDATES = 500
 _MAX_SWEEPS = 200
 _SWEEP_TOLERANCE = 1e-5
 _ABSOLUTE_SLACK = 0.0005
-_PATIENCE = 20
+# Each scan tries these multiples of the best update, and of the last step, at once.
+_STRIDES = ((1, 0), (2, 0), (1.5, 0.5), (2, 0.8), (3, 1), (2, 1.5))
+# The error has converged once this many scans close less than this share of its gap to the target.
+_PATIENCE = 3
+_MIN_PROGRESS = 0.01
 
 
 class Factors(NamedTuple):
-    """Components of length 1, one per row, and the share of the squared data they leave over."""
+    """Components of length 1, one per row, and the share of the squared data they leave over.
+
+    ``meets_bound`` tells whether that share came as near to the unconstrained one as was asked.
+    """
 
     components: np.ndarray
     relative_error: np.ndarray
+    meets_bound: np.ndarray
 
     def predict(self, vectors: DataFrame) -> DataFrame:
         """Keep the complete vectors and add ``mix``, the weights that best rebuild each."""
@@ -68,38 +76,38 @@ class _Scan(NamedTuple):
 
 
 def fit_factors(
-    vectors: DataFrame, dim: int, n_components: int = 8, slack: float = 0.03, max_scans: int = 300
+    vectors: DataFrame, dim: int, n_components: int = 8, slack: float = 0.03
 ) -> Factors:
     """Factorize the complete vectors, rectified. If none is above zero, there are no components.
 
     No factorization beats the truncated singular value decomposition, whose error the first scan
-    gives. Scans stop once the error is within ``slack`` of that bound, or no longer falls.
+    gives. Scans stop once the error is within ``slack`` of that bound, or has converged above it.
     """
     rows = vectors.where(is_complete("embedding", dim)).select("embedding")
     gram = sum_over_batches(rows, partial(_gram, dim=dim), (dim, dim))
     if not gram.any():
-        return Factors(np.zeros((0, dim)), np.array(0.0))
+        return Factors(np.zeros((0, dim)), np.array(0.0), np.array(True))
     bound = np.linalg.eigvalsh(gram)[:-n_components].sum() / np.trace(gram)
     target = (1 + slack) * bound + _ABSOLUTE_SLACK
 
-    best = _scan(rows, _starting_components(gram, n_components), gram)
-    errors, previous, momentum = [best.error], best.components, 0.0
-    while best.error > target and len(errors) < max_scans and not _has_stalled(errors):
+    best = _best_of(rows, [_starting_components(gram, n_components)], gram)
+    gaps, last_step = [best.error - target], 0.0
+    while gaps[-1] > 0 and not _has_converged(gaps):
         # Overshooting each update saves most scans on hard data (Ang and Gillis, 2019).
-        update = _improved_components(best)
-        trial = _scan(rows, _unit_rows(update + momentum * (update - previous)), gram)
-        if trial.error <= best.error:
-            best, previous, momentum = trial, update, 0.7 * momentum + 0.3
-        else:
-            momentum = 0.0
-        errors.append(best.error)
-    if best.error > target:
+        current = best.components
+        update = _improved_components(best) - current
+        trials = (current + own * update + carried * last_step for own, carried in _STRIDES)
+        usable = [_unit_rows(trial) for trial in trials if (trial > 0).any(axis=1).all()]
+        best = min(best, _best_of(rows, usable, gram), key=lambda scan: scan.error)
+        last_step = best.components - current
+        gaps.append(best.error - target)
+    if gaps[-1] > 0:
         _log.warning("error %.4f stayed above the unconstrained %.4f", best.error, bound)
-    return Factors(best.components, np.array(best.error))
+    return Factors(best.components, np.array(best.error), np.array(gaps[-1] <= 0))
 
 
-def _has_stalled(errors: list[float]) -> bool:
-    return len(errors) > _PATIENCE and errors[-1] > 0.999 * errors[-_PATIENCE]
+def _has_converged(gaps: list[float]) -> bool:
+    return len(gaps) > _PATIENCE and gaps[-1] > (1 - _MIN_PROGRESS) * gaps[-1 - _PATIENCE]
 
 
 def _gram(batch: pa.RecordBatch, dim: int) -> np.ndarray:
@@ -118,16 +126,21 @@ def _starting_components(gram: np.ndarray, n_components: int) -> np.ndarray:
     return _unit_rows(components)
 
 
-def _scan(rows: DataFrame, components: np.ndarray, gram: np.ndarray) -> _Scan:
-    n_components, dim = components.shape
+def _best_of(rows: DataFrame, candidates: list[np.ndarray], gram: np.ndarray) -> _Scan:
+    """Measure several sets of components in one scan, and return the one with the least error."""
+    n_components, dim = candidates[0].shape
 
     def measure(batch: pa.RecordBatch) -> np.ndarray:
         rectified = np.maximum(to_matrix(batch["embedding"], dim), 0)
-        mixes = _best_mixes(rectified, components)
-        return np.hstack([mixes @ mixes.T, mixes @ rectified])
+        all_mixes = (_best_mixes(rectified, components) for components in candidates)
+        return np.array([np.hstack([mixes @ mixes.T, mixes @ rectified]) for mixes in all_mixes])
+
+    totals = sum_over_batches(rows, measure, (len(candidates), n_components, n_components + dim))
+    return min(map(partial(_evaluate, gram), candidates, totals), key=lambda scan: scan.error)
+
 
-    totals = sum_over_batches(rows, measure, (n_components, n_components + dim))
-    mix_products, data_products = np.hsplit(totals, [n_components])
+def _evaluate(gram: np.ndarray, components: np.ndarray, totals: np.ndarray) -> _Scan:
+    mix_products, data_products = np.hsplit(totals, [len(components)])
     explained = (components * (2 * data_products - mix_products @ components)).sum(axis=0)
     error_by_position = (np.diag(gram) - explained) / np.trace(gram)
     return _Scan(components, mix_products, data_products, error_by_position)

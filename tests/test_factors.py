@@ -5,6 +5,7 @@ import itertools
 import numpy as np
 import pytest
 
+from halfwave.learning import factors as factorization
 from halfwave.learning.factors import fit_factors
 from halfwave.plans import models
 from tests.support import HUGE, complete, frame, records, rows_of
@@ -63,6 +64,7 @@ def test_factors_and_mixes_of_hard_matrices(spark, name):
     factors = fit_factors(vectors.coalesce(2), 64)
     data = np.maximum(matrix, 0)
     assert_good_factors(data, factors.components, factors.relative_error)
+    assert factors.meets_bound
 
     mixes = np.array([row[-1] for row in sorted(rows_of(factors.predict(vectors)))])
     left_over = np.square(data - mixes @ factors.components).sum() / np.square(data).sum()
@@ -79,3 +81,11 @@ def test_nothing_above_zero_gives_no_components(spark, rows):
 
 def test_an_empty_table_gives_no_loadings(spark, empty_dir):
     assert models.rectified_nonnegative_factors(spark, empty_dir).count() == 0
+
+
+def test_an_unreachable_bound_is_reported_after_few_scans(spark, monkeypatch):
+    scans, scan = [], factorization.sum_over_batches
+    monkeypatch.setattr(factorization, "sum_over_batches", lambda *a: scans.append(a) or scan(*a))
+    matrix = np.random.default_rng(0).standard_normal((20, 64))
+    factors = fit_factors(frame(spark, "embeddings", enumerate(matrix.tolist())).coalesce(1), 64)
+    assert not factors.meets_bound and len(scans) <= 25
