@@ -5,6 +5,9 @@ to length 1, so that a diverging layer learns like any other. Their mean, the ce
 or the same few features would win for every vector. For the direction d that is left, feature i has
 the strength ``max(0, atom[i] . d + bias[i])``. Only the k strongest stay, and their weighted atoms
 add up to an estimate of d.
+
+Atoms start at plus and minus each axis, which amounts to keeping a vector's k largest coordinates.
+Training leaves that start only as far as rows that it doesn't train on confirm.
 """
 
 import math
@@ -18,7 +21,8 @@ from halfwave.learning.descent import Adam, Pace
 
 FEATURE_SCHEMA = "feature int, max_active int, atom array<float>, bias float"
 
-_N_PROBES = 64
+_SPARE_ATOM_LENGTH = 0.5
+_VALIDATION_STRIDE = 10
 
 
 class Dictionary(NamedTuple):
@@ -29,15 +33,13 @@ class Dictionary(NamedTuple):
 
     @classmethod
     def drawn(cls, vectors: np.ndarray, n_features: int, max_active: int, seed: int) -> Self:
-        """The center of ``vectors``, and normal atoms whose length suits a random direction."""
+        """The center of ``vectors``, atoms both ways along each axis, and shorter normal ones."""
         directions, _ = _normalized(vectors)
         center = directions.sum(axis=0) / max(len(directions), 1)
-        draws = np.random.default_rng(seed).standard_normal((n_features + _N_PROBES, len(center)))
-        atoms, probes = np.split(_normalized(draws)[0], [n_features])
-        learned = np.column_stack([atoms, np.zeros(n_features)])
-        rebuilt = _strengths(learned, probes, max_active) @ atoms
-        if rebuilt.any():
-            learned *= math.sqrt(np.vdot(rebuilt, probes) / np.vdot(rebuilt, rebuilt))
+        draws = np.random.default_rng(seed).standard_normal((n_features, len(center)))
+        learned = _axes(n_features, len(center))
+        spare = ~learned.any(axis=1)
+        learned[spare, :-1] = _SPARE_ATOM_LENGTH * _normalized(draws[spare])[0]
         return cls(np.vstack([np.append(center, 0), learned], dtype=np.float32), max_active)
 
     @classmethod
@@ -62,13 +64,29 @@ class Dictionary(NamedTuple):
         )
 
     def improved(self, vectors: np.ndarray, rate: float, rng: np.random.Generator) -> Self:
-        """The dictionary after gradient steps on the squared error over ``vectors``."""
+        """The dictionary after gradient steps on the squared error over ``vectors``.
+
+        Every tenth vector only validates. If it shows that an earlier step, or the bare axes, did
+        clearly better than the last step, that is the result.
+        """
         inputs, _, _ = self._deviations(vectors)
-        pace = Pace.for_shard(len(inputs))
+        validates = np.arange(1, len(inputs) + 1) % _VALIDATION_STRIDE == 0
+        training, validation = inputs[~validates], inputs[validates]
+
+        def judged(learned: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            rebuilt = _strengths(learned, validation, self.max_active) @ learned[:, :-1]
+            return learned.copy(), np.square(rebuilt - validation).sum(axis=1)
+
+        best = judged(_axes(len(self.weights) - 1, vectors.shape[1]))
+        pace = Pace.for_shard(len(training))
         adam = Adam(self.weights[1:], pace.rate_share * rate / math.sqrt(vectors.shape[1]))
-        for picked in pace.minibatches(len(inputs), rng):
-            adam.step(_gradient(adam.weights, inputs[picked], self.max_active))
-        return self._replace(weights=np.vstack([self.weights[0], adam.weights]))
+        for step, picked in enumerate(pace.minibatches(len(training), rng)):
+            if step.bit_count() <= 1:  # At the start, and whenever the steps have doubled.
+                best = min(best, judged(adam.weights), key=lambda pair: pair[1].sum())
+            adam.step(_gradient(adam.weights, training[picked], self.max_active))
+        overfits = _is_clearly_positive(judged(adam.weights)[1] - best[1])
+        learned = best[0] if overfits else adam.weights
+        return self._replace(weights=np.vstack([self.weights[0], learned]))
 
     def encode(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each vector's strengths, and its relative squared error with them and with the center."""
@@ -85,6 +103,17 @@ class Dictionary(NamedTuple):
         return *_normalized(directions - self.weights[0, :-1]), lengths
 
 
+def _axes(n_features: int, width: int) -> np.ndarray:
+    """Features without bias along plus and minus each axis; any further ones are zero."""
+    atoms = np.eye(n_features, width) - np.eye(n_features, width, -width)
+    return np.column_stack([atoms, np.zeros(n_features)]).astype(np.float32)
+
+
+def _is_clearly_positive(differences: np.ndarray) -> bool:
+    """Whether a mean is two standard errors above zero, as that of under five values never is."""
+    return differences.sum() > 2 * np.linalg.norm(differences)
+
+
 def _normalized(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The rows scaled to length 1, or left at zero, and their original lengths."""
     lengths = np.linalg.norm(vectors, axis=1)

@@ -1,15 +1,16 @@
 """Deal each layer's vectors into shards of bounded size, for work that needs a model per layer."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfwave.functions.elements import all_finite
 from halfwave.operators.layers import with_layer_numbers
-from halfwave.operators.revisions import REVISION_KEY, distinct_revisions
+from halfwave.operators.revisions import REVISION_KEY
 from halfwave.session import task_count
 from halfwave.sinks.publish import materialize
 
@@ -50,7 +51,10 @@ class LayerShards(NamedTuple):
 
 
 def shard_by_layer(vectors: DataFrame, layers: DataFrame) -> LayerShards:
-    """Shard each revision once, if it has its layer's width and only finite elements."""
+    """Shard each revision once, if it has its layer's width and only finite elements.
+
+    Copies share a shard, so the one shuffle that forms the shards also brings them together.
+    """
     n_values = F.col("n_rows") * F.col("width")
     n_shards = F.greatest(
         F.ceil(n_values / _MAX_VALUES_PER_SHARD),
@@ -69,12 +73,24 @@ def shard_by_layer(vectors: DataFrame, layers: DataFrame) -> LayerShards:
     total_values, most_per_layer = sizes.agg(F.sum("n_values"), F.max("n_shards")).first()
     n_tasks = task_count(vectors.sparkSession, total_values or 0)
 
-    revisions = distinct_revisions(usable.select(*REVISION_KEY, "layer_id", "embedding"))
+    revisions = usable.select(*REVISION_KEY, "layer_id", "embedding")
     shard = F.pmod(F.xxhash64(*REVISION_KEY), F.col("n_shards"))
-    rows = (
+    addressed = (
         with_layer_numbers(revisions, sizes, "width", "n_shards")
         .where(length == F.col("width"))
         .select("layer_id", shard.alias("shard"), *REVISION_KEY, "embedding")
+    )
+    rows = (
+        addressed.mapInArrow(_without_nearby_copies, addressed.schema)
         .repartition(n_tasks, *SHARD_KEY)
+        .dropDuplicates([*SHARD_KEY, *REVISION_KEY])
     )
     return LayerShards(rows, sizes, n_tasks, most_per_layer or 0)
+
+
+def _without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Send a revision once per batch, so that a flood of copies can't swamp its shard."""
+    for batch in batches:
+        keys = pa.table(batch.select(REVISION_KEY)).append_column("row", [np.arange(len(batch))])
+        firsts = keys.group_by(REVISION_KEY, use_threads=False).aggregate([("row", "min")])
+        yield batch.take(firsts["row_min"].combine_chunks())

@@ -148,3 +148,19 @@ def test_shards_without_a_usable_vector_are_left_out(spark, layers, tmp_path, mo
 
     learned = learn_dictionaries(vectors, layers, str(tmp_path), Settings(held_out_share=0))
     assert (learned.dictionaries.count(), learned.codes.count()) == (4 * WIDTH + 1, 8)
+
+
+def test_vectors_are_shuffled_once(spark, layers, capsys):
+    layer_shards.shard_by_layer(one_layer(spark, planted_vectors(5000, 1)), layers).rows.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+
+
+def test_pure_noise_is_rebuilt_no_worse_than_by_its_largest_coordinates(spark, tmp_path):
+    matrix = np.random.default_rng(0).standard_normal((700, 64))
+    wide = frame(spark, "layers", [(7, "stem", 64)])
+    learned = learn_dictionaries(one_layer(spark, matrix), wide, str(tmp_path))
+    held_out = learned.codes.where("held_out").collect()
+    directions = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    centered = (directions - directions.mean(axis=0))[[row.vec_id for row in held_out]]
+    by_coordinates = np.sort(np.square(centered))[:, :-16].sum(axis=1).mean()
+    assert np.mean([row.error for row in held_out]) <= 1.02 * by_coordinates
