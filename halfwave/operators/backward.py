@@ -13,6 +13,18 @@ def pass_gradients_back(gradients: DataFrame, vectors: DataFrame) -> DataFrame:
 
     ``status`` is 'no_match' without an input of that id and revision, 'bad_shape' if either
     array is null or their lengths differ, and else 'ok'. Only 'ok' rows have a result.
+    """
+    same_shape = F.array_size("embedding") == F.array_size("gradient")
+    status = F.when(F.isnull("matched"), "no_match").when(same_shape, "ok").otherwise("bad_shape")
+    return pair_with_inputs(gradients, vectors).select(
+        "grad_id",
+        status.alias("status"),
+        F.when(same_shape, relu_gradient("embedding", "gradient")).alias("input_gradient"),
+    )
+
+
+def pair_with_inputs(gradients: DataFrame, vectors: DataFrame, *columns: str) -> DataFrame:
+    """Each gradient once, with its vector's ``embedding`` and ``columns`` if it is ``matched``.
 
     A few vectors may own most gradients, so gradients are salted by their own id. A vector is
     repeated only for the salts that its gradients have, which is at most once per gradient.
@@ -22,22 +34,14 @@ def pass_gradients_back(gradients: DataFrame, vectors: DataFrame) -> DataFrame:
     # The semi join changes no result. If Spark finds the gradients' keys small enough to
     # broadcast, it moves that join down to the scan, and unused vectors are never shuffled.
     inputs = (
-        distinct_revisions(vectors.select(*REVISION_KEY, "embedding"))
+        distinct_revisions(vectors.select(*REVISION_KEY, "embedding", *columns))
         .join(wanted, REVISION_KEY, "left_semi")
         .join(wanted, REVISION_KEY)
         .withColumn("matched", F.lit(True))
     )
     # Spark's size estimates ignore the length of arrays, so they mustn't decide on a broadcast.
-    pairs = (
+    return (
         gradients.dropDuplicates(["grad_id"])
         .withColumn("salt", salt)
         .join(inputs.hint("merge"), [*REVISION_KEY, "salt"], "left")
     )
-
-    same_shape = F.array_size("embedding") == F.array_size("gradient")
-    status = F.when(F.isnull("matched"), "no_match").when(same_shape, "ok").otherwise("bad_shape")
-    return pairs.select(
-        "grad_id",
-        status.alias("status"),
-        F.when(same_shape, relu_gradient("embedding", "gradient")).alias("input_gradient"),
-    )

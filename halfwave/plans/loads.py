@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfwave.jobs.load import load_checked
+from halfwave.jobs.prune import prune_units
+from halfwave.jobs.quantize import store_quantized
 from halfwave.jobs.upsert import upsert_by_arrival
-from halfwave.plans.sql_fragments import RECTIFIED_EMBEDDING_SQL
+from halfwave.plans.sql_fragments import COMPLETE_REVISIONS_SQL, RECTIFIED_EMBEDDING_SQL
 from halfwave.session import new_run_folder
 from halfwave.sources.tables import read_table, table_path
 
@@ -52,3 +54,60 @@ SELECT vec_id, revision, layer_id, received_at, {RECTIFIED_EMBEDDING_SQL} AS emb
 FROM layer_vectors
 QUALIFY row_number() OVER (PARTITION BY vec_id ORDER BY revision DESC) = 1
 """
+
+
+def relu_quantized_store(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Store ``layer_vectors`` rectified at one byte per value, with what each vector loses."""
+    tables = (read_table(spark, sf_dir, name) for name in ("layer_vectors", "layers"))
+    return store_quantized(*tables, new_run_folder(spark, "quantized")).vectors
+
+
+RELU_QUANTIZED_STORE_SQL = f"""
+WITH usable AS ({COMPLETE_REVISIONS_SQL}), ranges AS (
+    SELECT layer_id, min(x) AS top
+    FROM (SELECT layer_id, x FROM (SELECT layer_id, unnest(xs) AS x FROM usable) WHERE x > 0
+          QUALIFY 1000 * count(*) OVER (PARTITION BY layer_id ORDER BY x)
+                  >= 999 * count(*) OVER (PARTITION BY layer_id))
+    GROUP BY layer_id
+), coded AS (
+    SELECT *, coalesce(top, 0) AS range_max,
+           [if(x <= 0, 0, least(255, floor(255 * x / top + 0.5)))::INT FOR x IN xs] AS codes
+    FROM usable LEFT JOIN ranges USING (layer_id)
+)
+SELECT vec_id, revision, layer_id, range_max,
+       unhex(coalesce(array_to_string([printf('%02x', q) FOR q IN codes], ''), '')) AS payload,
+       len([x FOR x IN xs IF x > range_max])::INT AS n_clipped,
+       coalesce(list_sum([(greatest(p[1], 0) - p[2] * range_max / 255) ** 2
+                          FOR p IN list_zip(xs, codes)]), 0) AS squared_error
+FROM coded
+"""
+
+
+def relu_unit_pruning(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rank units by rectified output times gradient, and store the vectors without the least."""
+    names = "layer_vectors", "vector_gradients", "layers"
+    tables = (read_table(spark, sf_dir, name) for name in names)
+    return prune_units(*tables, new_run_folder(spark, "pruned")).ranking
+
+
+RELU_UNIT_PRUNING_SQL = f"""
+WITH usable AS ({COMPLETE_REVISIONS_SQL}), gradients AS (
+    SELECT DISTINCT ON (grad_id) * FROM vector_gradients
+    WHERE len(list_filter(gradient, lambda x: isfinite(x))) = len(gradient)
+), units AS (
+    SELECT layer_id, pos, count(g) AS n_gradients,
+           coalesce(sum(abs(g) * if(x > 0, x, 0)), 0) AS importance
+    FROM (SELECT layer_id, (generate_subscripts(xs, 1) - 1)::INT AS pos, unnest(xs) AS x,
+                 unnest(gradient) AS g
+          FROM usable v LEFT JOIN gradients d
+               ON v.vec_id = d.vec_id AND v.revision = d.revision AND len(xs) = len(gradient))
+    GROUP BY layer_id, pos
+)
+SELECT *, row_number() OVER earlier::INT AS place,
+       sum(importance) OVER layer = 0
+       OR coalesce(sum(importance) OVER earlier, 0) < 0.99 * sum(importance) OVER layer AS kept
+FROM units
+WINDOW layer AS (PARTITION BY layer_id),
+       earlier AS (PARTITION BY layer_id ORDER BY importance DESC, pos
+                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+"""

@@ -2,6 +2,12 @@
 
 RECTIFIED_EMBEDDING_SQL = "list_transform(embedding, lambda x: if(x <= 0, 0::FLOAT, x))"
 
+COMPLETE_REVISIONS_SQL = """
+SELECT DISTINCT ON (vec_id, revision) vec_id, revision, layer_id, embedding::DOUBLE[] AS xs
+FROM layer_vectors JOIN layers USING (layer_id)
+WHERE len(embedding) = width AND len(list_filter(embedding, lambda x: isfinite(x))) = width
+"""
+
 FITTING_FINITE_ELEMENTS_SQL = """
 SELECT * FROM (
     SELECT layer_id, produced_at, (generate_subscripts(embedding, 1) - 1)::INT AS pos,

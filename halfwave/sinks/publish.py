@@ -38,7 +38,7 @@ def publish(
     options: Mapping[str, str | int | bool] | None = None,
     partition_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Write ``rows`` as a new Parquet table, with the writer's ``options``, and return that table."""
+    """Write ``rows`` as a new Parquet table, with the writer's ``options``, and return it."""
     spark = rows.sparkSession
     files.require_free(spark, path)
     staging = _staging_folder(posixpath.dirname(path.rstrip("/")))

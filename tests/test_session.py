@@ -4,6 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from halfwave import session
 from halfwave.session import new_run_folder, task_count
 
 
@@ -27,3 +28,10 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         new_run_folder(SimpleNamespace(conf={}, sparkContext=context), "job")
+
+
+def test_one_machine_without_a_shared_folder_is_warned_and_left_unchanged(caplog):
+    session._temporary_folder.cache_clear()
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    folder = new_run_folder(SimpleNamespace(conf={}, sparkContext=context), "job")
+    assert folder.rpartition("/")[0] in caplog.text and "removed at exit" in caplog.text

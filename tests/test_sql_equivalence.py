@@ -30,6 +30,8 @@ EXACT = {
 }
 # These add up doubles, in an order that differs between the engines.
 SUMMED = {
+    loads.relu_quantized_store: loads.RELU_QUANTIZED_STORE_SQL,
+    loads.relu_unit_pruning: loads.RELU_UNIT_PRUNING_SQL,
     features.gaussian_projection: features.GAUSSIAN_PROJECTION_SQL,
     features.random_relu_features: features.RANDOM_RELU_FEATURES_SQL,
     activations.layer_sparsity: activations.LAYER_SPARSITY_SQL,
