@@ -1,7 +1,8 @@
 """Turn raw documents into a tokenized training mix, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``docs`` is all that the stage before has kept.
-All but the last return the columns of ``documents``.
+All but the last return the columns of ``documents``. Stages that hand texts to Python make the
+session's batches smaller, unless their size is configured.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,11 @@ from halfwave.llm.tables import read_corpus_table
 from halfwave.sinks.publish import materialize
 
 _DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+# Spark's defaults suit short rows. With whole texts, its buffers take over 100 MB a task.
+_SMALL_BATCHES = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4000000",
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
+}
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -24,6 +30,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     Null and empty texts stay unless few labeled documents are good. Repeated rows fare alike.
     """
+    _use_small_batches(spark)
     scored = score_documents(docs, queries.fit_quality_model(spark, sf_dir))
     return scored.where(F.col("score") >= queries.MIN_QUALITY_SCORE).select(*_DOCUMENT_COLUMNS)
 
@@ -33,6 +40,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Null and empty texts are one such group, and a repeated row stays once.
     """
+    _use_small_batches(spark)
     kept = drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
     return kept.select(*_DOCUMENT_COLUMNS)
 
@@ -42,6 +50,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Documents without such a passage, null and empty ones included, pass unchanged.
     """
+    _use_small_batches(spark)
     untouched = F.col("n_removed") == 0
     return (
         remove_repeated_passages(docs, queries.WINDOW_WORDS)
@@ -64,6 +73,7 @@ def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
     A null or empty text has no ids. Every copy of a document gets its row.
     """
+    _use_small_batches(spark)
     return bpe.round_trip(docs, tokenizer_path(queries.WORD_TOKENIZER)).select(
         "doc_id",
         "lang",
@@ -92,3 +102,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    for key, value in _SMALL_BATCHES.items():
+        spark.conf.set(key, spark.conf.get(key, value))
