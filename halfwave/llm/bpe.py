@@ -85,8 +85,8 @@ def round_trip(documents: DataFrame, tokenizer_file: str) -> DataFrame:
             yield pa.StructArray.from_arrays([ids, decoder(ids)], ["ids", "decoded"])
 
     both = free_name(documents, "both")
-    with_both = documents.withColumn(both, bpe_round_trip("text"))
-    return with_both.withColumns({name: F.col(both)[name] for name in ("ids", "decoded")}).drop(both)
+    fields = {name: F.col(both)[name] for name in ("ids", "decoded")}
+    return documents.withColumn(both, bpe_round_trip("text")).withColumns(fields).drop(both)
 
 
 def _id_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -69,8 +69,8 @@ def extract_main_text(
 
     The text has a line per block. ``n_repeated_blocks`` counts the blocks removed as boilerplate
     and ``n_marked_blocks`` those that only their markup gave away. Pages are parsed before the one
-    shuffle, so no markup travels. A host with more than ``batch_pages``, or ``batch_bytes`` of HTML,
-    is dealt into random batches of about that size, each with its own suffix array.
+    shuffle, so no markup travels. A host with more than ``batch_pages``, or ``batch_bytes`` of
+    HTML, is dealt into random batches of about that size, each with its own suffix array.
 
     Null, empty or broken HTML gives what text there is, if any, and no page is too long. Pages
     without a URL share one host. Repeated rows each get a row. Other columns are dropped.

@@ -149,14 +149,14 @@ def _cutoffs(tickets: DataFrame, quotas: DataFrame) -> DataFrame:
 
 
 def _still_wanted(ranked: DataFrame, step: str, wanted: Column) -> DataFrame:
-    """The ``size`` of each ``step`` of a source, and the words still ``wanted`` when it comes up."""
+    """The ``size`` of each ``step`` of a source, and the words still ``wanted`` before it."""
     steps = ranked.groupBy("key", step).agg(F.sum("size").alias("size"), F.max(wanted).alias("all"))
     earlier = F.sum("size").over(Window.partitionBy("key").orderBy(step)) - F.col("size")
     return steps.withColumn("wanted", F.col("all") - earlier)
 
 
 def _log_rank(draw: Column, chance: Column) -> Column:
-    """The logarithm of the Pareto rank. A certain document comes first; one without chance is null."""
+    """The logarithm of the Pareto rank. Certainty comes first, and no chance gives null."""
     odds_ratio = (draw / (1 - draw)) / (chance / (1 - chance))
     return F.when(chance >= 1, -math.inf).when(chance > 0, F.log(odds_ratio))
 

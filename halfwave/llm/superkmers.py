@@ -42,10 +42,14 @@ def expansion(width: int) -> float:
 
 
 def fit_dictionary(examples: list[bytes]) -> bytes:
-    """A compression dictionary for strings like ``examples``; none if they are too few."""
+    """A compression dictionary for strings like ``examples``; none if they don't suffice."""
     if sum(map(len, examples)) < _DICTIONARY_BYTES:
         return b""
-    return zstandard.train_dictionary(_DICTIONARY_BYTES, examples, k=50, d=6, level=1).as_bytes()
+    try:
+        trained = zstandard.train_dictionary(_DICTIONARY_BYTES, examples, k=50, d=6, level=1)
+    except zstandard.ZstdError:
+        return b""
+    return trained.as_bytes()
 
 
 def list_superkmers(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:

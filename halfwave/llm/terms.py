@@ -44,7 +44,7 @@ def count_terms(texts: pa.Array) -> np.ndarray:
 
 
 def _echoes(words: Words, owners: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each phrase, its text and the bit length of the gap to its last occurrence there, or 0."""
+    """For each phrase, its text and the bit length of the gap to its last occurrence, or 0."""
     starts = words.window_starts(width)
     by_phrase = np.sort(words.window_hashes(width, starts) << 31 | starts.astype(np.uint64))
     positions = (by_phrase & 0x7FFFFFFF).astype(np.int64)

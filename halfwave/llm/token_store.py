@@ -84,7 +84,7 @@ class TokenStore:
         return self._with_starts(self._tokens())
 
     def token_range(self, start: int, stop: int) -> DataFrame:
-        """The ids at the corpus positions from ``start`` up to ``stop``, as ``documents`` cut to fit.
+        """The ids at the positions from ``start`` up to ``stop``, as ``documents`` cut to fit.
 
         The range's ends are first found in the metadata, so only its own pages of ids are read.
         """

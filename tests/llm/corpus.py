@@ -18,9 +18,9 @@ ODD_TEXTS = [
     "one",
     "two words",
     "  padded,  and\tspaced .\n\n It's  we'll I'M 12 345.6!? ",
-    "ΟΔΟΣ İstanbul Straße ǅ é ́x a.́",
-    "no break   thin    wide 　 next\u0085 \u0085line  \x1c sep \x00",
-    "日本語のテキスト、空白なし。 😀👩‍👩‍👧 �",
+    "ΟΔΟΣ İstanbul Straße ǅ e\u0301 \u0301x a.\u0301",
+    "no\u00a0break \u00a0 thin\u2009 \u2003 wide \u3000 next\u0085 \u0085line\u2028 \x1c sep \x00",
+    "日本語のテキスト、空白なし。 😀👩\u200d👩\u200d👧 \ufffd",
     "a<|endoftext|>b <|startoftext|> <|ENDOFTEXT|> <|endoftext|>. <|endoftext",
     "aaaaaaaaaaaaaaaaaaaaa !!!!!!!!! ...... hahahahaha",
     "x" * 5000,
@@ -31,7 +31,7 @@ def prose(seed, n_words):
     """Random words, of which no three come twice in the same order."""
     chance = random.Random(seed)
     syllables = ("".join(chance.choices("abcdefghilmnoprstué", k=3)) for _ in range(2 * n_words))
-    return " ".join(first + second[: chance.randrange(4)] for first, second in zip(*[syllables] * 2))
+    return " ".join(head + tail[: chance.randrange(4)] for head, tail in zip(*[syllables] * 2))
 
 
 def words(text):

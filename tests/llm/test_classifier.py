@@ -74,6 +74,7 @@ def test_the_query_is_accurate_on_held_out_documents(spark, sample_dir):
     assert len(result) == len(records(sample_dir, "documents"))
     assert all(row.held_out == is_held_out(row.doc_id) for row in result.values())
     assert all(row.predicted == (0.3 <= row.score <= 1) for row in result.values())
+    labels = records(sample_dir, "labels")
     for quality in (0, 1):
-        marked = [row["doc_id"] for row in records(sample_dir, "labels") if row["quality"] == quality]
+        marked = [row["doc_id"] for row in labels if row["quality"] == quality]
         assert np.mean([result[at].predicted == quality for at in marked if is_held_out(at)]) >= 0.9

@@ -33,7 +33,9 @@ def extracted(spark, pages, **options):
 
 
 @settings(max_examples=200, deadline=None)
-@given(st.lists(st.lists(st.integers(0, 2), max_size=15), min_size=1, max_size=4), st.integers(1, 6))
+@given(
+    st.lists(st.lists(st.integers(0, 2), max_size=15), min_size=1, max_size=4), st.integers(1, 6)
+)
 def test_the_suffix_array_finds_what_comparing_all_substrings_finds(pages, length):
     tokens = [token for at, page in enumerate(pages) for token in [*page, 3 + at]]
     owners = [at for at, page in enumerate(pages) for _ in range(len(page) + 1)]
@@ -48,7 +50,7 @@ def test_the_suffix_array_finds_what_comparing_all_substrings_finds(pages, lengt
 @pytest.mark.parametrize(
     "page, blocks",
     [
-        ("<p>a &amp;\n b&nbsp;&#233;&#x41;&lt;p&gt; <b>bo</b>ld<br>next", ["a & b éA<p> bold", "next"]),
+        ("<p>a &amp;\n b&nbsp;&#233;&#x41;&lt;p&gt; <b>bo</b>ld<br>z", ["a & b éA<p> bold", "z"]),
         ("<title>t</title><script>s='</p>'</script><style>p{}</style><!-- <p>c -->x", ["x"]),
         ("<p hidden>h<p style='display: none'>n<p title='a>b'>1 < 2", ["1 < 2"]),
         ("<header>h</header><nav>n</nav>x<aside>a</aside><form>f</form><footer>f", ["x"]),
@@ -56,8 +58,8 @@ def test_the_suffix_array_finds_what_comparing_all_substrings_finds(pages, lengt
         ("u<article><header><h1>t</h1></header><p>x<div class=ad>a</div></article>u", ["t", "x"]),
         ("<h1>title</h1><p>u</p><article>the story</article>", ["title", "the story"]),
         ("<main><p>story<div class=comments><article>a long remark</article></div>", ["story"]),
-        ("<form><div class=with-sidebar><h1>t</h1><p>story<nav>n</nav></div></form>", ["t", "story"]),
-        ("<p>the story is <a>much</a> longer<article><a>next</a></article>", ["the story is much longer"]),
+        ("<form><div class=with-sidebar><h1>t</h1><p>tale<nav>n</nav></div></form>", ["t", "tale"]),
+        ("<p>a <a>much</a> longer tale<article><a>next</a></article>", ["a much longer tale"]),
         ("<table><tr><td class=menu>m<td>a<tr><td>b</table><![odd]>c &amp", ["a", "b", "c &"]),
         ("<div>" * 20_000 + "deep" + "</span>" * 20_000, ["deep"]),
     ],
@@ -69,7 +71,9 @@ def test_markup_is_read_as_a_browser_would(page, blocks):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.sampled_from([*"<>/!-[&#;= x9\"", "<p>", "<li>", "</b>", "<b>", "<nav>", "<h1>"])))
+@given(
+    st.lists(st.sampled_from([*"<>/!-[&#;= x9\"", "<p>", "<li>", "</b>", "<b>", "<nav>", "<h1>"]))
+)
 def test_no_string_breaks_the_parser(parts):
     assert all(text == " ".join(text.split()) != "" for text in split_blocks("".join(parts)).texts)
 
@@ -79,7 +83,7 @@ def test_repetition_alone_reveals_the_template(spark, batch_bytes):
     articles = [[prose(f"{at} {part}", 30) for part in range(3)] for at in range(400)]
     articles[1] = articles[0]
     articles[3][1] = articles[2][1]
-    pages = [(f"https://Big.example:80/{at}", unmarked_page(at, a)) for at, a in enumerate(articles)]
+    pages = [(f"https://a.example/{at}", unmarked_page(at, a)) for at, a in enumerate(articles)]
     assert extracted(spark, pages, batch_bytes=batch_bytes) == list(map("\n".join, articles))
 
 
@@ -87,7 +91,7 @@ def test_an_article_loses_only_what_most_pages_of_its_own_host_have(spark):
     plea, quote = prose("plea", 10), prose("quote", 40)
     articles = [[prose(at, 30), *[quote] * (at < 3)] for at in range(9)]
     pages = [
-        (f"http://{'ab'[at // 8]}.example/{at}", f"<article><p>{'<p>'.join([*own, plea])}</article>")
+        (f"//{'ab'[at // 8]}.example/{at}", f"<article><p>{'<p>'.join([*own, plea])}</article>")
         for at, own in enumerate(articles)
     ]
     articles[8].append(plea)
@@ -103,7 +107,7 @@ def test_odd_rows_each_get_a_row(spark):
 
 
 def test_hosts_are_found_in_any_form_of_url(spark):
-    urls = ["HTTPS://me@A.example:8/x@y?z", "//a.example#top", "a.example:80/x", "ftp://[::1]/", None]
+    urls = ["HTTPS://me@A.example:8/x@y?z", "//a.example#t", "a.example:8/x", "ftp://[::1]/", None]
     hosts = frame(spark, "url string", [(url,) for url in urls]).select(host_of("url"))
     assert [row[0] for row in hosts.collect()] == [*["a.example"] * 3, "[::1]", ""]
 

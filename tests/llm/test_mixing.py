@@ -47,8 +47,9 @@ def assert_targets_are_met(rows):
 
 
 def test_odd_rows_and_sources(spark):
-    names = ["Z", "a", "é", "￿", "😀", ""]
-    rows = odd_rows() + [(200 + at, "w " * (at % 97 * 20), None, names[at % 6]) for at in range(400)]
+    names = ["Z", "a", "é", "\uffff", "😀", ""]
+    rows = odd_rows()
+    rows += [(200 + at, "w " * (at % 97 * 20), None, names[at % 6]) for at in range(400)]
     rows.append((999, None, None, "wordless"))
     table = documents(spark, rows, "size TARGET terms key draw weight copy")
     planned = queries.plan_training_mix(table)

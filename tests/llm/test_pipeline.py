@@ -22,7 +22,9 @@ COLUMNS = {
     ),
     queries.page_texts: "page_id:bigint,url:string,text:string,n_chars:bigint",
     queries.nearest_embeddings: "query_id:bigint,rank:int,vec_id:bigint,score:bigint",
-    queries.deduplicated_passages: "doc_id:bigint,n_words:bigint,n_removed:bigint,kept_sha256:string",
+    queries.deduplicated_passages: (
+        "doc_id:bigint,n_words:bigint,n_removed:bigint,kept_sha256:string"
+    ),
     queries.near_duplicates: "doc_id:bigint,fingerprint:string,component_id:bigint",
     queries.quality_verdicts: (
         "doc_id:bigint,n_words:bigint,word_chars:bigint,n_symbols:bigint,n_dup_lines:bigint,"

@@ -49,7 +49,8 @@ def test_odd_vectors_have_defined_scores(spark):
 
 
 def test_components_are_floored_and_broken_vectors_dropped(spark):
-    rows = [(1, [0.5, -0.0001, HUGE]), (2, []), (3, None), (4, [NAN]), (5, [-INF]), (6, [1.0, None])]
+    rows = [(1, [0.5, -0.0001, HUGE]), (2, []), (3, None)]
+    rows += [(4, [NAN]), (5, [-INF]), (6, [1.0, None])]
     expected = [(1, [512, -1, 2**63 - 1]), (2, [])]
     assert_rows(quantize(frame(spark, "embeddings", rows), 1024), expected)
 

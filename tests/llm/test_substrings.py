@@ -23,7 +23,7 @@ def covered_words(texts, width):
     windows = [list(zip(*(own[shift:] for shift in range(width)))) for own in split]
     counts = Counter(window for own in windows for window in own)
     return [
-        {at + shift for at, window in enumerate(own) if counts[window] > 1 for shift in range(width)}
+        {at + k for at, window in enumerate(own) if counts[window] > 1 for k in range(width)}
         for own in windows
     ]
 
@@ -56,7 +56,8 @@ def test_buckets_count_exactly_however_windows_are_routed(monkeypatch, width, n_
     texts = few_letters(width, 20)
     listed = pa.Table.from_batches(list(list_superkmers(batches(texts, 20), width)))
     hot = listed["minimizer"].unique()[:n_hot].to_numpy().view(np.uint64)
-    assert covered_through_buckets(texts, width, Routing(5, hot, b"")) == covered_words(texts, width)
+    found = covered_through_buckets(texts, width, Routing(5, hot, b""))
+    assert found == covered_words(texts, width)
 
 
 def test_colliding_hashes_change_nothing(monkeypatch):
@@ -101,12 +102,14 @@ def test_odd_rows_and_planted_passages(spark):
         kept = [word for at, word in enumerate(words(row[1])) if at not in gone]
         expected.append((row[0], kept, len(kept) + len(gone), len(gone), sorted(gone), "extra"))
     found = [
-        (r.doc_id, words(r.text), r.n_words, r.n_removed, positions(r.removed), r.key) for r in result
+        (r.doc_id, words(r.text), r.n_words, r.n_removed, positions(r.removed), r.key)
+        for r in result
     ]
     assert_rows(found, expected)
 
     texts = {row.doc_id: row.text for row in result}
-    assert [texts[at] for at in (200, 201, 202, 205)] == ["before\nafter\tall", "tail", "head foot", ""]
+    cut = [texts[at] for at in (200, 201, 202, 205)]
+    assert cut == ["before\nafter\tall", "tail", "head foot", ""]
     assert {row.text for row in result if not row.n_removed} <= {row[1] for row in rows}
     assert texts[0] is None
 

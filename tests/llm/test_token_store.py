@@ -39,7 +39,7 @@ def store(spark, tmp_path_factory):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.text(" \n\t  　\x1c'sa.,!1é€<|>") | st.text(), max_size=4))
+@given(st.lists(st.text(" \n\t\u00a0\u2003\u3000\x1c'sa.,!1é€<|>") | st.text(), max_size=4))
 def test_encoding_by_pieces_equals_encoding_whole_texts(texts):
     assert ENCODER(pa.array(texts, pa.string())).to_pylist() == list(map(library_ids, texts))
 
