@@ -8,7 +8,6 @@ import pytest
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from halfwave.plans import activations, draws, features, loads, rectify, streams
-from halfwave.sources.tables import SCHEMAS, table_path
 from tests.support import assert_rows
 
 EXACT = {
@@ -41,10 +40,9 @@ SUMMED = {
 
 def run_sql(sql, sf_dir):
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
-            path = Path(table_path(sf_dir, table))
+        for path in Path(sf_dir).glob("*.parquet"):
             pattern = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{pattern}'")
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{pattern}'")
         return pa.table(connection.sql(sql))
 
 
