@@ -72,12 +72,13 @@ def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = 3, max_distance: int = 2, tree_size: int = 1024
 ) -> DataFrame:
     """Keep exactly one row, with the least id, of each class of ``near_duplicate_classes``."""
-    key = free_name(documents, "key")
+    key = {free_name(documents, part): row_key()[part] for part in ("id", "digest")}
     is_root = F.struct(F.col("key.id"), "fingerprint") == F.col("root")
     classes = _classify(documents, shingle_words, max_distance, tree_size)
-    keepers = classes.where(is_root).groupBy("root").agg(F.min("key").alias(key))
-    kept = documents.withColumn(key, row_key()).join(keepers.select(key), key, "left_semi")
-    return kept.dropDuplicates([key]).drop(key)
+    keepers = classes.where(is_root).groupBy("root").agg(F.min("key").alias("key")).select("key.*")
+    # With the key as plain columns, repeated rows can be dropped where the join has put them.
+    kept = documents.withColumns(key).join(keepers.toDF(*key), list(key))
+    return kept.dropDuplicates(list(key)).drop(*key)
 
 
 def link_fingerprints(nodes: DataFrame, max_distance: int, tree_size: int) -> DataFrame:

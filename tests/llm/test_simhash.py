@@ -9,7 +9,7 @@ import xxhash
 from halfwave.llm import lookups, queries, simhash
 from halfwave.llm.bk_tree import build_tree, search_tree
 from halfwave.llm.components import connected_components
-from tests.llm.corpus import documents, odd_rows, prose, words
+from tests.llm.corpus import documents, odd_rows, plan_of, prose, words
 from tests.support import assert_rows, frame, records
 
 
@@ -80,11 +80,13 @@ def test_odd_rows_each_get_a_class(spark):
     assert_rows([(at, bits % 2**64, root) for at, bits, root in classes.collect()], expected)
 
 
-def test_one_row_of_each_class_stays(spark):
+def test_one_row_of_each_class_stays(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     text, other = prose("original", 5000), prose("other", 50)
     kept = [(2, f"{text} more"), (2, other), (7, None), (9, "again"), (None, "no id")]
     rows = [*kept, (3, text), (None, text), (8, ""), (9, "again"), (None, "no id")]
-    result = simhash.drop_near_duplicates(documents(spark, rows, "key root"))
+    result = simhash.drop_near_duplicates(documents(spark, rows, "key root id"))
+    assert "Exchange" not in plan_of(result).partition("SortMergeJoin")[0]
     assert_rows(result.select("doc_id", "text", "key"), [(*row, "extra") for row in kept])
 
 
