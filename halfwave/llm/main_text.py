@@ -1,40 +1,42 @@
 """Extract the main text of web pages by what the pages of a host have in common.
 
-The pages of a host are joined into one stream of words and block boundaries. A suffix array finds
+The pages of a host are joined into a stream of words and block boundaries. A suffix array finds
 the long substrings that distinct pages share, and the blocks that those cover are boilerplate.
-Repetition can't reveal reader comments, or anything on a host with a single page, so what the
-markup itself places outside the article is removed afterwards.
+A large host's array is built in batches, whose intervals are then merged by their common prefix, so
+that pages are counted over the whole host. Repetition can't reveal reader comments, or anything on
+a host with a single page, so what the markup itself places outside the article is removed as well.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfwave.functions.batches import count_within, from_ragged, to_ragged
-from halfwave.llm.html_blocks import ARTICLE, SURROUNDING, split_blocks
+from halfwave.functions.batches import count_within
+from halfwave.llm.html_blocks import ARTICLE, SURROUNDING
 from halfwave.llm.lookups import lookup
+from halfwave.llm.page_stream import PageStream, parse_and_pack
 from halfwave.llm.suffix_array import count_sharing_owners
-from halfwave.llm.words import text_slices
+from halfwave.llm.words import sliding, text_slices, to_bytes
+from halfwave.sinks.publish import materialize
 
 _HOST = r"^\s*(?:[a-zA-Z][\w+.-]*:(?=//))?(?://)?(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:]*)"
-_BLOCK_TYPES = {
-    "texts": pa.list_(pa.string()),
-    "places": pa.list_(pa.int32()),
-    "zones": pa.list_(pa.int8()),
-}
-_PARSED = (
-    "page_id bigint, url string, batch bigint,"
-    " texts array<string>, places array<int>, zones array<tinyint>"
+_SUFFIXES = (
+    "host bigint, page bigint, content bigint, position int, prefix bigint, zones tinyint,"
+    " place int, is_inner boolean"
 )
 _EXTRACTED = (
     "page_id bigint, url string, text string, n_repeated_blocks bigint, n_marked_blocks bigint"
 )
-_CHUNK_BYTES = 1 << 22
+_PACKED_CHUNK_BYTES = 1 << 20
+# By Hoeffding's bound, the share of n random pages that have a substring falls short of its share
+# in the host by this over the root of n in fewer than one in 10**13 batches.
+_SHARE_MARGIN = 4.0
 
 
 @dataclass(frozen=True)
@@ -43,7 +45,8 @@ class BoilerplateRules:
 
     A block is *repeated* on some pages if substrings of ``min_tokens`` that they share cover
     ``min_covered`` of its words. Pages with the same content count as one, so a mirrored article
-    stays. How many pages it takes depends on where the block stands:
+    stays, and what sidebars quote of an article doesn't count against it. How many pages it takes
+    depends on where the block stands:
 
     - two, in a place of the template where most text is repeated, such as a slot for adverts;
     - ``common_pages`` and ``common_share`` of the pages, anywhere else outside a declared article;
@@ -68,39 +71,42 @@ def extract_main_text(
     """Give each row of ``pages`` (``page_id``, ``url``, ``html``) its main ``text``.
 
     The text has a line per block. ``n_repeated_blocks`` counts the blocks removed as boilerplate
-    and ``n_marked_blocks`` those that only their markup gave away. Pages are parsed before the one
-    shuffle, so no markup travels. A host with more than ``batch_pages``, or ``batch_bytes`` of
-    HTML, is dealt into random batches of about that size, each with its own suffix array.
+    and ``n_marked_blocks`` those that only their markup gave away. One pass finds the repeats and a
+    second removes them; both parse before they shuffle, so no markup travels. A task sorts the
+    suffixes of about ``batch_pages`` pages, or ``batch_bytes`` of HTML, at a time.
 
     Null, empty or broken HTML gives what text there is, if any, and no page is too long. Pages
     without a URL share one host. Repeated rows each get a row. Other columns are dropped.
     """
 
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sort_suffixes(batch: pa.Table) -> pa.Table:
+        return _list_suffixes(batch, rules)
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in text_slices(batch["html"], _CHUNK_BYTES):
-                parsed = batch[rows].drop_columns("html")
-                blocks = map(split_blocks, batch["html"][rows].fill_null("").to_pylist())
-                for (name, kind), values in zip(_BLOCK_TYPES.items(), zip(*blocks)):
-                    parsed = parsed.append_column(name, pa.array(values, kind))
-                yield parsed
-
-    def clean(batch: pa.Table) -> pa.Table:
-        return _remove_boilerplate(batch, rules)
-
-    host = F.xxhash64(host_of("url"))
-    own = pages.select(F.col("page_id").cast("long"), "url", "html").toDF("page_id", "url", "html")
+            for rows in text_slices(batch["blocks"], _PACKED_CHUNK_BYTES):
+                yield _remove_boilerplate(batch[rows], rules)
+
+    own = pages.select(F.col("page_id").cast("long"), "url", F.coalesce("html", F.lit("")))
+    own = own.toDF("page_id", "url", "html").withColumn("host", F.xxhash64(host_of("url")))
+    own = own.withColumn("page", F.xxhash64("page_id", "host", "html"))
+    blocks = parse_and_pack("html").alias("blocks")
+
     n_bytes = F.sum(F.octet_length("html"))
     n_batches = F.ceil(F.greatest(F.count("*") / batch_pages, n_bytes / batch_bytes))
-    large_hosts = own.groupBy(host.alias("key")).agg(n_batches.alias("value")).where("value > 1")
-    draw = F.xxhash64("page_id", "url")
-    batch = F.xxhash64(host, F.pmod(draw, F.coalesce("n_batches", F.lit(1))))
+    large_hosts = own.groupBy(F.col("host").alias("key")).agg(n_batches.alias("value"))
+    suffixes = (
+        lookup(own, "n_batches", F.col("host"), large_hosts.where("value > 1"), F.col("page"))
+        .select("host", "page", F.pmod("page", "n_batches").alias("batch"), blocks)
+        .groupBy("host", "batch")
+        .applyInArrow(sort_suffixes, _SUFFIXES)
+    )
+    repeats = materialize(_find_repeats(materialize(suffixes, "suffixes"), rules), "repeats")
+    # These lists take far more memory than their files suggest, so they mustn't be broadcast.
     return (
-        lookup(own, "n_batches", host, large_hosts, spread=draw)
-        .select("page_id", "url", batch.alias("batch"), "html")
-        .mapInArrow(parse, _PARSED)
-        .groupBy("batch")
-        .applyInArrow(clean, _EXTRACTED)
+        own.select("page", "page_id", "url", blocks)
+        .join(repeats.hint("merge"), "page", "left")
+        .mapInArrow(clean, _EXTRACTED)
     )
 
 
@@ -109,87 +115,108 @@ def host_of(url: Column | str) -> Column:
     return F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), _HOST, 1))
 
 
-def _remove_boilerplate(pages: pa.Table, rules: BoilerplateRules) -> pa.Table:
-    texts = pages["texts"].combine_chunks().flatten()
-    places, n_blocks = to_ragged(pages["places"].combine_chunks())
-    zones, _ = to_ragged(pages["zones"].combine_chunks())
-    page = np.repeat(np.arange(len(pages)), n_blocks)
+def _list_suffixes(batch: pa.Table, rules: BoilerplateRules) -> pa.Table:
+    """The part of a batch's suffix array that may be boilerplate, with a hash of each prefix.
 
-    def per_page(chosen: np.ndarray) -> np.ndarray:
-        return np.bincount(page[chosen], minlength=len(pages))
-
-    def joined(chosen: np.ndarray) -> pa.Array:
-        return pc.binary_join(from_ragged(texts.filter(chosen), per_page(chosen)), "\n")
-
-    marked = zones == SURROUNDING
-    content = joined(~marked).dictionary_encode().indices.to_numpy()
-    repeated = _find_boilerplate(texts, places, zones == ARTICLE, page, content[page], rules)
+    That is all of it outside declared articles. Inside them, it is the intervals with enough pages
+    to be sitewide. A page's first suffix is always listed, so that the page counts for its host.
+    """
+    stream, width = PageStream(batch["blocks"].combine_chunks()), rules.min_tokens
+    n_suffixes = np.maximum(np.diff(stream.page_starts) - width + 1, 0)
+    if not n_suffixes.any():
+        return pa.table({})
+    unmarked = to_bytes(stream.joined(stream.zones != SURROUNDING))
+    contents = np.fromiter(map(xxhash.xxh64_intdigest, unmarked), np.uint64).view(np.int64)
+    pages, positions = stream.pages[stream.blocks], count_within(np.diff(stream.page_starts))
+    tokens = stream.tokens()
+    suffixes, n_owners = count_sharing_owners(
+        pa.array(tokens.hashes).dictionary_encode().indices.to_numpy(),
+        np.unique(contents, return_inverse=True)[1][pages],
+        width,
+    )
+    fits = (positions < n_suffixes[pages])[suffixes]
+    suffixes, n_owners = suffixes[fits], n_owners[fits]
+
+    n_distinct = len(np.unique(contents[n_suffixes > 0]))
+    enough = rules.sitewide_share * n_distinct - _SHARE_MARGIN * math.sqrt(n_distinct)
+    if not batch["batch"][0].is_valid:  # The batch is the whole host.
+        enough = max(rules.sitewide_share * n_distinct, rules.sitewide_pages)
+    zones = sliding(np.bitwise_or, 1 << stream.zones[stream.blocks], width)
+    is_outside = zones[suffixes] != 1 << ARTICLE
+    starts = suffixes[is_outside | (n_owners >= enough) | (positions[suffixes] == 0)]
+    first, middle, last = (
+        stream.places[stream.blocks[starts + offset]] for offset in (0, width // 2, width - 1)
+    )
     return pa.table(
         {
-            "page_id": pages["page_id"],
-            "url": pages["url"],
-            "text": joined(~repeated & ~marked),
-            "n_repeated_blocks": per_page(repeated),
-            "n_marked_blocks": per_page(marked & ~repeated),
+            "host": batch["host"].take(pages[starts]),
+            "page": batch["page"].take(pages[starts]),
+            "content": contents[pages[starts]],
+            "position": positions[starts].astype(np.int32),
+            "prefix": tokens.window_hashes(width, starts).view(np.int64),
+            "zones": zones[starts],
+            "place": middle,
+            "is_inner": (first == middle) & (middle == last),
         }
     )
 
 
-def _find_boilerplate(
-    texts: pa.Array,
-    places: np.ndarray,
-    in_article: np.ndarray,
-    page: np.ndarray,
-    content: np.ndarray,
-    rules: BoilerplateRules,
-) -> np.ndarray:
-    """Apply the rules. All arguments have an element per block; equal pages share a ``content``."""
-    if not len(texts):
-        return np.zeros(0, bool)
-    words = pc.split_pattern(texts, " ")
-    n_words = words.value_lengths().to_numpy()
-    place = np.unique(places, return_inverse=True)[1]
-    tokens, word_positions = _token_stream(words, place, page)
-    owners = np.repeat(content, n_words + 2)
-    n_pages = count_sharing_owners(tokens, owners, rules.min_tokens)[word_positions]
-    n_distinct = len(np.unique(content))
-
-    def repeated_on(least: int, share: float = 0.0) -> np.ndarray:
-        enough = n_pages >= max(least, share * n_distinct)
-        n_covered = np.add.reduceat(enough, n_words.cumsum() - n_words, dtype=np.int64)
-        return n_covered >= rules.min_covered * n_words
-
-    def is_most_of(group: np.ndarray, chosen: np.ndarray, among: np.ndarray) -> np.ndarray:
-        n_chosen = np.bincount(group, n_words * (chosen & among))
-        return (2 * n_chosen >= np.bincount(group, n_words * among))[group]
-
-    twice = repeated_on(2)
-    in_template = twice & is_most_of(place, twice, ~in_article)
-    common = repeated_on(rules.common_pages, rules.common_share)
-    sitewide = repeated_on(rules.sitewide_pages, rules.sitewide_share)
-    return np.where(
-        in_article, sitewide & ~is_most_of(page, sitewide, in_article), in_template | common
+def _find_repeats(suffixes: DataFrame, rules: BoilerplateRules) -> DataFrame:
+    """Count over whole hosts, and list each page's ``repeats`` with the rules that they meet."""
+    host, page, n_pages = F.col("host"), F.col("page"), F.col("n_pages")
+    interval, place = F.xxhash64(host, "prefix", "zones"), F.xxhash64(host, "place")
+
+    def pages_by(key: Column) -> DataFrame:
+        counts = suffixes.groupBy(key.alias("key")).agg(F.count_distinct("content").alias("value"))
+        return counts.where("value > 1")
+
+    def reaches(least: int, share: float) -> Column:
+        return (n_pages >= least) & (n_pages >= share * F.col("host_pages"))
+
+    counted = lookup(suffixes, "n_pages", interval, pages_by(interval), spread=page)
+    # A place is judged by the substrings that lie within it, unless it is too short for any.
+    is_shared = n_pages.isNotNull().cast("int")
+    shared_part = F.coalesce(F.avg(F.when(F.col("is_inner"), is_shared)), F.avg(is_shared))
+    places = counted.groupBy(place.alias("key")).agg(shared_part.alias("value"))
+
+    shared = lookup(counted.where(n_pages.isNotNull()), "host_pages", host, pages_by(host), page)
+    repeat = F.struct(
+        "position",
+        F.col("slot").isNotNull().alias("in_slot"),
+        reaches(rules.common_pages, rules.common_share).alias("common"),
+        reaches(rules.sitewide_pages, rules.sitewide_share).alias("sitewide"),
+    )
+    return (
+        lookup(shared, "slot", place, places.where("value >= 0.5"), spread=page)
+        .groupBy(page)
+        .agg(F.collect_set(repeat).alias("repeats"))
     )
 
 
-def _token_stream(
-    words: pa.Array, place: np.ndarray, page: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The words of all blocks as numbers, and where they stand among the other tokens.
+def _remove_boilerplate(pages: pa.RecordBatch, rules: BoilerplateRules) -> pa.RecordBatch:
+    stream, repeats = PageStream(pages["blocks"]), pages["repeats"].flatten()
+    n_repeats = pages["repeats"].value_lengths().fill_null(0).to_numpy()
+    starts = np.repeat(stream.page_starts[:-1], n_repeats) + repeats.field("position").to_numpy()
 
-    A block opens with a token for its place, and closes with one for the place of the next block,
-    or with one of its page's own if it is the last.
-    """
-    n_words = words.value_lengths().to_numpy()
-    coded = words.flatten().dictionary_encode()
-    place_tokens = len(coded.dictionary) + place
-    page_tokens = place_tokens.max() + 1 + page
-    opens = (n_words + 2).cumsum() - n_words - 2
-    word_positions = np.repeat(opens + 1, n_words) + count_within(n_words)
-
-    tokens = np.empty(len(word_positions) + 2 * len(opens), np.int64)
-    tokens[opens] = place_tokens
-    tokens[word_positions] = coded.indices.to_numpy()
-    is_last = np.diff(page, append=-1) != 0
-    tokens[opens + n_words + 1] = np.where(is_last, page_tokens, np.roll(place_tokens, -1))
-    return tokens, word_positions
+    def starts_of(rule: str) -> np.ndarray:
+        return starts[repeats.field(rule).to_numpy(zero_copy_only=False)]
+
+    def covered_from(chosen: np.ndarray) -> np.ndarray:
+        return stream.covered_share(chosen, rules.min_tokens) >= rules.min_covered
+
+    in_article, marked = stream.zones == ARTICLE, stream.zones == SURROUNDING
+    in_slot = np.zeros_like(marked)
+    in_slot[stream.blocks[starts_of("in_slot") + rules.min_tokens // 2]] = True
+    in_template = (in_slot & covered_from(starts)) | covered_from(starts_of("common"))
+    sitewide = in_article & covered_from(starts_of("sitewide"))
+    n_sitewide, n_all = (stream.per_page(stream.n_words * part) for part in (sitewide, in_article))
+    repeated = np.where(in_article, sitewide & (2 * n_sitewide < n_all)[stream.pages], in_template)
+    return pa.record_batch(
+        {
+            "page_id": pages["page_id"],
+            "url": pages["url"],
+            "text": stream.joined(~repeated & ~marked),
+            "n_repeated_blocks": stream.per_page(repeated),
+            "n_marked_blocks": stream.per_page(marked & ~repeated),
+        }
+    )

@@ -2,8 +2,6 @@
 
 import numpy as np
 
-from halfwave.llm.words import sliding
-
 
 def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """Sort the suffixes of ``tokens`` by their first ``depth`` tokens, through prefix doubling.
@@ -26,15 +24,15 @@ def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray
         ranks[suffixes] = intervals
 
 
-def count_sharing_owners(tokens: np.ndarray, owners: np.ndarray, min_length: int) -> np.ndarray:
-    """For each token, the most owners that share a substring of ``min_length`` or more around it.
+def count_sharing_owners(
+    tokens: np.ndarray, owners: np.ndarray, min_length: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The suffixes in order, and for each how many owners share its first ``min_length`` tokens.
 
     A longer repeat consists of overlapping repeats of ``min_length``, so the suffixes need no
-    deeper order than that. Each owner's text must end in a token of its own.
+    deeper order than that. A suffix belongs to the owner of its first token.
     """
     suffixes, intervals = suffix_array(tokens, min_length)
     pairs = np.sort(intervals << 32 | owners[suffixes])
     owners_per_interval = np.bincount(pairs[np.diff(pairs, prepend=-1) != 0] >> 32)
-    from_position = np.zeros(min_length - 1 + len(tokens), np.int64)
-    from_position[min_length - 1 + suffixes] = owners_per_interval[intervals]
-    return sliding(np.maximum, from_position, min_length)
+    return suffixes, owners_per_interval[intervals]

@@ -43,8 +43,8 @@ def test_the_suffix_array_finds_what_comparing_all_substrings_finds(pages, lengt
     assert [prefixes[at] for at in suffix_array(np.array(tokens), length)[0]] == sorted(prefixes)
 
     counts = [len({o for o, other in zip(owners, prefixes) if other == own}) for own in prefixes]
-    expected = [max(counts[max(0, at - length + 1) : at + 1]) for at in range(len(tokens))]
-    assert count_sharing_owners(np.array(tokens), np.array(owners), length).tolist() == expected
+    suffixes, n_owners = count_sharing_owners(np.array(tokens), np.array(owners), length)
+    assert dict(zip(suffixes, n_owners)) == dict(enumerate(counts))
 
 
 @pytest.mark.parametrize(
@@ -87,6 +87,26 @@ def test_repetition_alone_reveals_the_template(spark, batch_bytes):
     assert extracted(spark, pages, batch_bytes=batch_bytes) == list(map("\n".join, articles))
 
 
+@pytest.mark.parametrize("batch_pages", [1, 256])
+def test_repeats_are_counted_over_the_whole_host_however_it_is_split(spark, batch_pages):
+    articles = [prose(at, 40) for at in range(20)]
+    with_advert = [
+        ("//a.example", f"<div class=x>{prose(f'advert {at // 2}', 12)}</div><p>{article}")
+        for at, article in enumerate(articles)
+    ]
+    with_plea = [("//b.example", f"<article>{text}<p>{prose('plea', 10)}") for text in articles]
+    assert extracted(spark, with_advert + with_plea, batch_pages=batch_pages) == 2 * articles
+
+
+def test_a_headline_that_every_sidebar_quotes_stays_in_its_article(spark):
+    articles = [[prose(f"headline {at}", 10), prose(at, 40)] for at in range(8)]
+    pages = [
+        ("//a.example", f"<article><h1>{title}</h1><p>{body}</article><aside>{articles[0][0]}")
+        for title, body in articles
+    ]
+    assert extracted(spark, pages) == list(map("\n".join, articles))
+
+
 def test_an_article_loses_only_what_most_pages_of_its_own_host_have(spark):
     plea, quote = prose("plea", 10), prose("quote", 40)
     articles = [[prose(at, 30), *[quote] * (at < 3)] for at in range(9)]
