@@ -19,15 +19,17 @@ from halfwave.functions.batches import split_by, to_matrix
 from halfwave.functions.elements import is_complete
 
 _BLOCK_ROWS = 128
+_SIMILARITIES = "label_a int, label_b int, n_a long, n_b long, similarity double"
 
 
 def class_similarity(
-    examples: DataFrame, dim: int, n_directions: int = 1024, seed: int = 0
+    examples: DataFrame, dim: int, n_directions: int = 1024, seed: int = 0, n_blocks: int = 16
 ) -> DataFrame:
     """Estimate the mean kernel between every two labels, in one scan of the complete vectors.
 
     Returns ``(label_a, label_b, n_a, n_b, similarity)`` with ``label_a <= label_b``. By default,
     the standard error is below 1% of the geometric mean of the two labels' own similarities.
+    The labels are dealt into ``n_blocks``, and a task multiplies the mean features of two blocks.
     """
     sum_features = partial(_feature_sums, directions=_directions(dim, n_directions, seed))
     means = (
@@ -36,17 +38,36 @@ def class_similarity(
         .mapInArrow(sum_features, "label int, feature long, n long, total double")
         .groupBy("feature", "label")
         .agg(F.sum("n").alias("n"), (F.sum("total") / F.sum("n")).alias("mean"))
+        .groupBy("label", "n")
+        .agg(F.sort_array(F.collect_list(F.struct("feature", "mean")))["mean"].alias("means"))
     )
-    # What is paired here is one mean per label, so the join is as large as its result asks for.
-    a, b = (means.toDF("feature", f"label_{side}", f"n_{side}", f"mean_{side}") for side in "ab")
     return (
-        a.join(b, "feature")
-        .where(F.col("label_a") <= F.col("label_b"))
-        .groupBy("label_a", "label_b", "n_a", "n_b")
-        .agg(F.sum(F.col("mean_a") * F.col("mean_b")).alias("similarity"))
+        means.withColumn("block", F.pmod(F.hash("label"), F.lit(n_blocks)))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+        .groupBy(F.least("block", "partner"), F.greatest("block", "partner"))
+        .applyInArrow(_pair_labels, _SIMILARITIES)
     )
 
 
+def _pair_labels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pair each label of a tile with the labels from its own on in its partner block."""
+    tile = pa.concat_batches(list(batches))
+    means = to_matrix(tile["means"], len(tile["means"][0]))
+    labels, counts, blocks = (tile[name].to_numpy() for name in ("label", "n", "block"))
+    for row, partner in enumerate(tile["partner"].to_numpy()):
+        others = np.flatnonzero((blocks == partner) & (labels >= labels[row]))
+        own = np.full(len(others), row)
+        yield pa.record_batch(
+            {
+                "label_a": labels[own],
+                "label_b": labels[others],
+                "n_a": counts[own],
+                "n_b": counts[others],
+                "similarity": means[others] @ means[row],
+            }
+        )
+
+
 def _directions(dim: int, n_directions: int, seed: int) -> np.ndarray:
     """Columns that form random orthogonal frames, which vary far less than independent draws."""
     n_frames = math.ceil(n_directions / dim)
