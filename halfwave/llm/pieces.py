@@ -98,7 +98,7 @@ class PieceEncoder:
         is_new = rows < 0
         if new := distinct.filter(is_new):
             rows[is_new] = len(self._known) + np.arange(len(new))
-            ids = self._encode_pieces([piece.decode(errors="replace") for piece in new.to_pylist()])
+            ids = self._encode_pieces([piece.decode(errors="replace") for piece in to_bytes(new)])
             self._known = pa.concat_arrays([self._known, new])
             self._ids = pa.concat_arrays([self._ids, ids])
         return rows

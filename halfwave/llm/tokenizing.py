@@ -1,17 +1,22 @@
 """Turn texts into token ids with the ``tokenizers`` library."""
 
 import json
+import re
 from collections.abc import Callable
-from itertools import chain, pairwise
+from itertools import chain, compress, pairwise
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, decoders, pre_tokenizers
 
 from halfwave.functions.batches import from_ragged
 from halfwave.llm.pieces import PieceEncoder, added_tokens_survive_cuts
 
-_PIECES_PER_CALL = 256
+_PIECES_PER_CALL = 32
+# A space and Latin, Greek or Cyrillic letters, which the byte-level pattern never splits.
+_PLAIN_WORD = re.compile(" [A-Za-zÀ-ÖØ-öø-ɏά-ώЀ-ҁ]+")
+# The options of a BPE model under which its tokens are more than merged bytes.
+_SPECIAL_OPTIONS = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
 
 
 def build_encoder(file_content: str) -> Callable[[pa.Array], pa.Array]:
@@ -26,8 +31,7 @@ def build_encoder(file_content: str) -> Callable[[pa.Array], pa.Array]:
 
     def encode_texts(texts: pa.Array) -> pa.Array:
         whole = texts.fill_null("").to_pylist()
-        ids = (tokenizer.encode(text, add_special_tokens=False).ids for text in whole)
-        return pa.array(ids, pa.list_(pa.int32()))
+        return pa.array((_ids(tokenizer, text) for text in whole), pa.list_(pa.int32()))
 
     if _is_word_wise(json.loads(file_content)):
         return PieceEncoder(_piece_function(tokenizer))
@@ -35,34 +39,59 @@ def build_encoder(file_content: str) -> Callable[[pa.Array], pa.Array]:
 
 
 def _piece_function(tokenizer: Tokenizer) -> Callable[[list[str]], pa.Array]:
-    """Pieces that begin a word can share one call; the tokens' sizes tell their ids apart."""
+    """Pieces that begin a word can share one call; the tokens' sizes tell their ids apart.
+
+    Plain words also skip the splitting pattern, which costs about as much as the merges.
+    """
     sizes = {number: len(token) for token, number in tokenizer.get_vocab().items()}
     for number, token in tokenizer.get_added_tokens_decoder().items():
         sizes[number] = len(token.content.encode())
     token_bytes = np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
+    merges_only = Tokenizer(tokenizer.model)
+    merges_only.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+
+    def encode_runs(encoder: Tokenizer, pieces: list[str], starts: list[int]) -> pa.Array:
+        runs = ("".join(pieces[start:stop]) for start, stop in pairwise([*starts, len(pieces)]))
+        ids = np.fromiter(chain.from_iterable(_ids(encoder, run) for run in runs), np.int32)
+        piece_ends = np.fromiter(map(len, map(str.encode, pieces)), np.int64).cumsum()
+        id_ends = token_bytes[ids].cumsum().searchsorted(piece_ends, side="right")
+        return from_ragged(ids, np.diff(id_ends, prepend=0))
 
     def encode_pieces(pieces: list[str]) -> pa.Array:
+        is_plain = np.fromiter(map(bool, map(_PLAIN_WORD.fullmatch, pieces)), bool)
+        plain, others = list(compress(pieces, is_plain)), list(compress(pieces, ~is_plain))
         starts = [
             at
-            for at, piece in enumerate(pieces)
+            for at, piece in enumerate(others)
             if not (at % _PIECES_PER_CALL and piece[0] == " " and piece[1:2].isalnum())
         ]
-        runs = ("".join(pieces[start:stop]) for start, stop in pairwise([*starts, len(pieces)]))
-        encodings = (tokenizer.encode(run, add_special_tokens=False) for run in runs)
-        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.int32)
-        piece_ends = np.cumsum([len(piece.encode()) for piece in pieces])
-        id_ends = token_bytes[ids].cumsum().searchsorted(piece_ends, side="right")
-        return from_ragged(ids, np.diff(id_ends, prepend=0))
+        both = [
+            encode_runs(tokenizer, others, starts),
+            encode_runs(merges_only, plain, list(range(0, len(plain), _PIECES_PER_CALL))),
+        ]
+        rows = np.where(is_plain, len(others) + is_plain.cumsum(), (~is_plain).cumsum()) - 1
+        return pa.concat_arrays(both).take(rows)
 
     return encode_pieces
 
 
+def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
+    """Of the library's calls, only the one for batches does without tracking offsets."""
+    return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+
 def _is_word_wise(definition: dict) -> bool:
-    splitter = definition["pre_tokenizer"] or {}
+    """Whether this is plain byte-level BPE in which no token reaches from one word to the next."""
+    model, splitter = definition["model"], definition["pre_tokenizer"] or {}
+    spell = decoders.ByteLevel().decode
     return (
         definition["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
+        and "merges" in model
+        and not any(model.get(option) for option in _SPECIAL_OPTIONS)
+        and all(spell([token]).isspace() for token in model["vocab"] if "Ġ" in token[1:])
         and added_tokens_survive_cuts(definition)
+        and not any(token["content"].isalpha() for token in definition["added_tokens"])
     )

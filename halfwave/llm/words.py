@@ -27,7 +27,7 @@ def text_chunks(batches: Iterable[pa.Array], n_bytes: int) -> Iterator[pa.Array]
 
 def to_bytes(texts: pa.Array) -> list[bytes]:
     """Each text in UTF-8; a null gives no bytes."""
-    return texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
+    return texts.cast(pa.large_binary()).fill_null(b"").to_numpy(zero_copy_only=False).tolist()
 
 
 def spaced(text: bytes) -> bytes:

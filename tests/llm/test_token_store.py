@@ -1,5 +1,6 @@
 """The token store holds the library's ids, in order, in files that can be read selectively."""
 
+import json
 import zlib
 from itertools import accumulate, chain
 from pathlib import Path
@@ -44,6 +45,20 @@ def test_encoding_by_pieces_equals_encoding_whole_texts(texts):
     assert ENCODER(pa.array(texts, pa.string())).to_pylist() == list(map(library_ids, texts))
 
 
+def test_words_of_any_letters_are_encoded_by_pieces_as_in_whole_texts():
+    assert isinstance(ENCODER, PieceEncoder)
+    texts = [f"a {letter} the{letter}re {letter * 3} b" for letter in map(chr, range(0x600))]
+    assert ENCODER(pa.array(texts)).to_pylist() == list(map(library_ids, texts))
+
+
+def test_a_merge_across_words_is_not_applied():
+    definition = json.loads(Path(FILE).read_text()) | {"added_tokens": []}
+    definition["model"] |= {"vocab": {"a": 0, "Ġ": 1, "aĠ": 2}, "merges": ["a Ġ"]}
+    assert build_encoder(json.dumps(definition))(pa.array([" a aa"])).to_pylist() == [
+        [1, 0, 1, 0, 0]
+    ]
+
+
 def test_a_tokenizer_that_normalizes_gets_whole_texts():
     content = Path(tokenizer_path(queries.WORD_TOKENIZER)).read_text()
     tokenizer = Tokenizer.from_str(content)
