@@ -8,7 +8,7 @@ the model.
 
 import math
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 from halfwave.functions.batches import from_ragged, to_matrix
 from halfwave.learning.dictionary import FEATURE_SCHEMA, Dictionary
 from halfwave.learning.layer_shards import SHARD_KEY, LayerShards, shard_by_layer
-from halfwave.sinks.publish import publish_once
+from halfwave.sinks.publish import materialize, publish_once
 
 _DICTIONARIES = f"layer_id long, {FEATURE_SCHEMA}"
-_SHARD_RESULT = f"layer_id long, shard long, say double, {FEATURE_SCHEMA}"
+_SHARD_RESULT = f"layer_id long, shard long, say double, gain double, {FEATURE_SCHEMA}"
 _CODES = (
     "layer_id long, vec_id long, revision int, features array<int>, strengths array<double>,"
     " error double, center_error double"
@@ -41,12 +41,13 @@ class Settings:
     """A layer learns ``expansion`` features per unit, and a vector uses one per four units.
 
     It may always use one, and never more than ``max_active``. A ``held_out_share`` of the ids is
-    encoded without being trained on, to show how well a dictionary does on new vectors.
+    encoded without being trained on, to show how well a dictionary does on new vectors. A layer
+    trains until an epoch lowers its validation error by less than ``min_gain`` of the center's.
     """
 
     expansion: int = 4
     max_active: int = 32
-    n_epochs: int = 2
+    min_gain: float = 0.02
     held_out_share: float = 0.1
     seed: int = 42
 
@@ -67,6 +68,8 @@ def learn_dictionaries(
     is the layer's center. ``output/codes`` gets the columns of ``encode``, and ``held_out``. A
     rerun after a stop keeps the tables that are finished.
     """
+    if settings.min_gain <= 0:
+        raise ValueError("min_gain must be positive, or training might never end")
     spark = vectors.sparkSession
     shards = shard_by_layer(vectors, layers)
     shards = shards._replace(rows=shards.rows.withColumn("held_out", _held_out(settings)).persist())
@@ -139,10 +142,14 @@ def _train(shards: LayerShards, settings: Settings) -> DataFrame:
         return _train_shard(rows, drawn.to_table(), epoch=0)
 
     trained = shards.rows.groupBy(*SHARD_KEY).applyInArrow(first_epoch, _SHARD_RESULT)
-    for epoch in range(1, settings.n_epochs):
-        dictionaries = _average(trained, shards.most_per_layer)
-        trained = shards.apply(dictionaries, partial(_train_shard, epoch=epoch), _SHARD_RESULT)
-    return _average(trained, shards.most_per_layer)
+    goes_on, finished = F.col("gain") > settings.min_gain, []
+    while True:
+        latest = materialize(_average(trained, shards.most_per_layer), "dictionaries")
+        finished.append(latest.where(~goes_on).drop("gain"))
+        if latest.where(goes_on).isEmpty():
+            return reduce(DataFrame.union, finished)
+        next_epoch = partial(_train_shard, epoch=len(finished))
+        trained = shards.apply(latest.where(goes_on), next_epoch, _SHARD_RESULT)
 
 
 def _average(trained: DataFrame, n_shards: int) -> DataFrame:
@@ -157,23 +164,28 @@ def _average(trained: DataFrame, n_shards: int) -> DataFrame:
 
 def _average_group(copies: pa.Table) -> pa.Table:
     """One row per feature, to which each shard contributes in proportion to its ``say``."""
-    copies = copies.sort_by("feature")
+    copies = copies.sort_by([("feature", "ascending"), ("shard", "ascending")])
     features = copies["feature"].unique()
     stacked = Dictionary.from_table(copies)
     says = copies["say"].to_numpy().reshape(len(features), -1, 1)
     totals = (stacked.weights.reshape(*says.shape[:2], -1) * says).sum(axis=1)
     average = stacked._replace(weights=(totals / says[0].sum()).astype(np.float32))
-    table = average.to_table(**_shard_key(copies), say=says[0].sum())
+    gain = np.average(copies["gain"].to_numpy()[: says.shape[1]], weights=says[0].ravel())
+    table = average.to_table(**_shard_key(copies), say=says[0].sum(), gain=gain)
     return table.set_column(table.column_names.index("feature"), "feature", features)
 
 
 def _train_shard(rows: pa.Table, features: pa.Table, epoch: int) -> pa.Table:
-    if not len(rows):
+    if not len(rows) or not len(features):
         return pa.table({})
-    vectors = _training_vectors(rows)
+    vectors, start = _training_vectors(rows), Dictionary.from_table(features)
     rate, rng = _FIRST_RATE * _RATE_DECAY**epoch, np.random.default_rng(epoch)
-    improved = Dictionary.from_table(features).improved(vectors, rate, rng)
-    return improved.to_table(**_shard_key(rows), say=float(len(vectors) or _SAY_WITHOUT_VECTORS))
+    improved = start.improved(vectors, rate, rng)
+    return improved.to_table(
+        **_shard_key(rows),
+        say=float(len(vectors) or _SAY_WITHOUT_VECTORS),
+        gain=start.validation_error(vectors) - improved.validation_error(vectors),
+    )
 
 
 def _encode_shard(rows: pa.Table, features: pa.Table) -> pa.Table:

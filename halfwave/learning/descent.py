@@ -9,6 +9,12 @@ _MIN_BATCH_ROWS = 64
 _MAX_BATCH_ROWS = 512
 _TARGET_STEPS = 200
 _MAX_SWEEPS = 10
+_VALIDATION_STRIDE = 10
+
+
+def validation_rows(n_rows: int) -> np.ndarray:
+    """Mark every tenth row, to measure progress on rows that no step has seen."""
+    return np.arange(1, n_rows + 1) % _VALIDATION_STRIDE == 0
 
 
 class Adam:

@@ -17,12 +17,11 @@ import numpy as np
 import pyarrow as pa
 
 from halfwave.functions.batches import from_matrix, to_matrix
-from halfwave.learning.descent import Adam, Pace
+from halfwave.learning.descent import Adam, Pace, validation_rows
 
 FEATURE_SCHEMA = "feature int, max_active int, atom array<float>, bias float"
 
 _SPARE_ATOM_LENGTH = 0.5
-_VALIDATION_STRIDE = 10
 
 
 class Dictionary(NamedTuple):
@@ -70,12 +69,11 @@ class Dictionary(NamedTuple):
         clearly better than the last step, that is the result.
         """
         inputs, _, _ = self._deviations(vectors)
-        validates = np.arange(1, len(inputs) + 1) % _VALIDATION_STRIDE == 0
+        validates = validation_rows(len(inputs))
         training, validation = inputs[~validates], inputs[validates]
 
         def judged(learned: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            rebuilt = _strengths(learned, validation, self.max_active) @ learned[:, :-1]
-            return learned.copy(), np.square(rebuilt - validation).sum(axis=1)
+            return learned.copy(), _errors(learned, validation, self.max_active)
 
         best = judged(_axes(len(self.weights) - 1, vectors.shape[1]))
         pace = Pace.for_shard(len(training))
@@ -88,6 +86,11 @@ class Dictionary(NamedTuple):
         learned = best[0] if overfits else adam.weights
         return self._replace(weights=np.vstack([self.weights[0], learned]))
 
+    def validation_error(self, vectors: np.ndarray) -> float:
+        """The mean error on the vectors that ``improved`` takes no step on; 0 if there are none."""
+        inputs, _, _ = self._deviations(vectors[validation_rows(len(vectors))])
+        return float(_errors(self.weights[1:], inputs, self.max_active).sum()) / max(len(inputs), 1)
+
     def encode(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each vector's strengths, and its relative squared error with them and with the center."""
         inputs, distances, lengths = self._deviations(vectors)
@@ -129,6 +132,10 @@ def _strengths(learned: np.ndarray, inputs: np.ndarray, k: int) -> np.ndarray:
     return strengths
 
 
+def _errors(learned: np.ndarray, inputs: np.ndarray, k: int) -> np.ndarray:
+    return np.square(_strengths(learned, inputs, k) @ learned[:, :-1] - inputs).sum(axis=1)
+
+
 def _gradient(learned: np.ndarray, inputs: np.ndarray, k: int) -> np.ndarray:
     """The gradient of half the squared error. An atom counts twice: it encodes and decodes."""
     strengths = _strengths(learned, inputs, k)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from halfwave.functions.batches import map_complete_vectors, multiply_rows, to_matrix
 from halfwave.functions.elements import is_complete
 from halfwave.functions.portable import portable_weights
-from halfwave.learning.descent import Adam, Pace
+from halfwave.learning.descent import Adam, Pace, validation_rows
 from halfwave.learning.examples import (
     labeled_training_rows,
     row_weights,
@@ -67,7 +67,7 @@ def fit_network(
     examples: DataFrame,
     dim: int,
     n_hidden: int = 64,
-    n_epochs: int = 4,
+    min_gain: float = 0.005,
     seed: int = 42,
     max_pull: float = 10.0,
 ) -> ReluNetwork:
@@ -75,7 +75,12 @@ def fit_network(
 
     Every vector enters the network whole. Only its gradient is bounded, to about ``max_pull``
     times that of a vector of median length, so that enormous ones can't drown the others.
+
+    Every tenth training row first only validates. Once an epoch has raised the mean probability of
+    those rows' labels by no more than ``min_gain``, a last epoch learns from all rows.
     """
+    if min_gain <= 0:
+        raise ValueError("min_gain must be positive, or training might never end")
     rows = labeled_training_rows(examples, dim)
     labels, n_rows, typical_length = summarize_classes(rows)
     drawn = portable_weights(seed, range(dim), n_hidden) * math.sqrt(2 / dim)
@@ -98,35 +103,58 @@ def fit_network(
         .persist()
     )
     pace = Pace.for_shard(n_rows // n_shards)
+    train = partial(_train_shard, pace=pace, max_pull=max_pull)
+
+    def run_epoch(start: ReluNetwork, epoch: int, validate: bool) -> tuple[ReluNetwork, float]:
+        work = partial(train, start=start, epoch=epoch, validate=validate)
+        total = reduce_over_tasks(shards, work, (start.hidden.size + start.output.size + 2,))
+        trained = _with_weights(start, (total[:-2] / n_rows).astype(np.float32))
+        return trained, total[-2] / max(total[-1], 1)
+
     try:
-        for epoch in range(n_epochs):
-            train = partial(_train_shard, start=network, pace=pace, epoch=epoch, max_pull=max_pull)
-            total = reduce_over_tasks(shards, train, (network.hidden.size + network.output.size,))
-            network = _with_weights(network, (total / n_rows).astype(np.float32))
+        scores = []
+        while len(scores) < 2 or scores[-1] - scores[-2] > min_gain:
+            network, score = run_epoch(network, len(scores), validate=True)
+            scores.append(score)
+        _log.info("validation scores before each epoch: %s", np.round(scores, 4))
+        return run_epoch(network, len(scores), validate=False)[0]
     finally:
         shards.unpersist()
-    return network
 
 
 def _train_shard(
-    batches: Iterator[pa.RecordBatch], start: ReluNetwork, pace: Pace, epoch: int, max_pull: float
+    batches: Iterator[pa.RecordBatch],
+    start: ReluNetwork,
+    pace: Pace,
+    epoch: int,
+    max_pull: float,
+    validate: bool,
 ) -> np.ndarray:
-    """The weights after one epoch on a shard, times the shard's number of rows."""
+    """The weights after one epoch on a shard, times the shard's number of rows.
+
+    Two numbers follow: the probabilities that ``start`` gives the labels of the validation rows,
+    summed, and the count of those rows.
+    """
     dim = len(start.hidden) - 1
     rate = pace.rate_share * _FIRST_RATE * _RATE_DECAY**epoch
     adam = Adam(np.append(start.hidden, start.output), rate)
     rng = np.random.default_rng(epoch)
-    n_rows = 0
+    n_rows, validated = 0, np.zeros(2)
     for batch in batches:
         n_rows += len(batch)
         inputs = to_matrix(batch["embedding"], dim) * start.input_scale
         weights = row_weights(inputs, max_pull * math.sqrt(dim))
         classes = np.searchsorted(start.labels, batch["label"].to_numpy())
-        for picked in pace.minibatches(len(batch), rng):
+        validates = validation_rows(len(batch)) & validate
+        for block in score_blocks(np.flatnonzero(validates), len(start.labels)):
+            _, probabilities = _forward(start, inputs[block])
+            validated += probabilities[np.arange(len(block)), classes[block]].sum(), len(block)
+        training = np.flatnonzero(~validates)
+        for picked in map(training.take, pace.minibatches(len(training), rng)):
             current = _with_weights(start, adam.weights)
             slope = _gradient(current, inputs[picked], classes[picked], weights[picked])
             adam.step(slope + _WEIGHT_DECAY * adam.weights)
-    return n_rows * adam.weights.astype(np.float64)
+    return np.append(n_rows * adam.weights.astype(np.float64), validated)
 
 
 def _with_weights(network: ReluNetwork, weights: np.ndarray) -> ReluNetwork:
@@ -140,8 +168,7 @@ def _gradient(
     network: ReluNetwork, inputs: np.ndarray, classes: np.ndarray, weights: np.ndarray | float = 1.0
 ) -> np.ndarray:
     """The gradient of the weighted mean cross-entropy, in the order of ``_with_weights``."""
-    active = np.maximum(inputs @ network.hidden[:-1] + network.hidden[-1], 0)
-    errors = _softmax(active @ network.output[:-1] + network.output[-1])
+    active, errors = _forward(network, inputs)
     errors[np.arange(len(inputs)), classes] -= 1
     errors *= weights / len(inputs)
     passed_back = (errors @ network.output[:-1].T) * (active > 0)
@@ -149,6 +176,12 @@ def _gradient(
     return np.concatenate(parts, axis=None)
 
 
+def _forward(network: ReluNetwork, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hidden units' outputs, and the probability of each label."""
+    active = np.maximum(inputs @ network.hidden[:-1] + network.hidden[-1], 0)
+    return active, _softmax(active @ network.output[:-1] + network.output[-1])
+
+
 def _softmax(scores: np.ndarray) -> np.ndarray:
     odds = np.exp(scores - scores.max(axis=1, keepdims=True))
     return odds / odds.sum(axis=1, keepdims=True)

@@ -65,6 +65,18 @@ def test_few_features_beat_as_many_principal_components(learned):
     assert report.held_out_error < squares[WIDTH // 4 :].sum() / squares.sum() / 4
 
 
+def test_each_layer_trains_until_its_validation_error_stops_falling(spark, layers, tmp_path):
+    settled = frame(spark, "layer_vectors", [(-i, 1, 8, [1.0] * WIDTH) for i in range(1, 50)])
+    vectors = one_layer(spark, planted_vectors(2000, 1)).union(settled)
+    once, longer = (
+        learn_dictionaries(vectors, layers, str(tmp_path / str(gain)), Settings(min_gain=gain))
+        for gain in (10.0, 0.01)
+    )
+    errors = [summarize(run).where("layer_id = 7").first().held_out_error for run in (once, longer)]
+    assert errors[1] < 0.95 * errors[0]
+    assert_rows(*(run.dictionaries.where("layer_id = 8") for run in (once, longer)))
+
+
 def test_a_large_common_offset_does_not_leave_features_unused(spark, layers, tmp_path):
     matrix = 10 + np.random.default_rng(0).standard_normal((2000, WIDTH))
     report = summarize(learn_dictionaries(one_layer(spark, matrix), layers, str(tmp_path))).first()
@@ -113,7 +125,7 @@ def test_a_hot_layer_is_split_and_averaged_in_a_tree(spark, layers, tmp_path, mo
     sizes = [count for _, count in rows_of(shards.rows.groupBy("shard").count())]
     assert sum(sizes) == 8000 and max(sizes) < 1000
 
-    learned = learn_dictionaries(vectors, layers, str(tmp_path), Settings(n_epochs=3))
+    learned = learn_dictionaries(vectors, layers, str(tmp_path))
     report = summarize(learned).first()
     assert report.n_features == 4 * WIDTH and report.held_out_error < 0.15
 
@@ -124,7 +136,7 @@ def test_the_tree_gives_the_mean_of_the_shards_weighted_by_their_rows(spark, mon
     weights = np.random.default_rng(0).standard_normal((5, 6, 4), np.float32)
     n_rows = [1.0, 20.0, 3.0, 400.0, 5.0]
     results = pa.concat_tables(
-        Dictionary(weights[shard], 1).to_table(layer_id=7, shard=shard, say=n_rows[shard])
+        Dictionary(weights[shard], 1).to_table(layer_id=7, shard=shard, say=n_rows[shard], gain=0.0)
         for shard in range(5)
     )
     averaged = autoencoder._average(spark.createDataFrame(results), n_shards=5).toArrow()
