@@ -2,9 +2,9 @@
 
 import re
 import zlib
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -32,6 +32,7 @@ _SURROUNDING_WORDS = frozenset(
     " masthead menu modal nav navbar navigation newsletter notice pagination popup promo related"
     " replies reply share sidebar social sponsor sponsored subscribe toolbar topbar widget".split()
 )
+_DECLARING_TAGS = _SURROUNDING_TAGS | {"article", "main"}
 # Words of a class or id that make a header the article's own.
 _ARTICLE_WORDS = frozenset("article entry post story".split())
 # The open elements that a start tag ends, besides a paragraph.
@@ -43,6 +44,20 @@ _ENDED_BY = {
     "th": ("td", "th"),
     "tr": ("td", "th", "tr"),
 }
+# Elements in which nothing is markup until their end tag.
+_RAW_TEXT_ENDS = {
+    tag: re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE)
+    for tag in "iframe noembed noframes script style textarea title".split()
+}
+_MARKUP = re.compile(
+    r"""<(?: (/?) ([a-zA-Z][^\s/>]*+) ((?: [^>=]++ | =\s*+(?:"[^"]*+"|'[^']*+')? )*+) >?  # a tag
+           | !--(?: -?> | .*?(?:--!?>|\Z) )  # a comment
+           | [!?/][^>]*+>?  # a declaration, or something broken
+         )""",
+    re.VERBOSE | re.DOTALL,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+_SELF_CLOSING = re.compile(r"""(?:^|[\s"'])/\Z""")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -58,8 +73,7 @@ class Blocks(NamedTuple):
 def split_blocks(html: str) -> Blocks:
     """Parse any string as HTML. References are decoded and white space becomes single spaces."""
     page = _Page()
-    page.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
-    page.close()
+    page.read(html.removeprefix("\N{BYTE ORDER MARK}"))
     return Blocks(page.texts, page.places, _zones(page))
 
 
@@ -75,22 +89,40 @@ class _Element:
     stop: int = 0
 
 
-class _Page(HTMLParser):
+class _Page:
     """Collects the blocks, and the range of blocks of each element that declares a zone."""
 
     def __init__(self):
-        super().__init__()
         self.texts: list[str] = []
         self.places: list[int] = []
         self.is_title: list[bool] = []
         self.is_link: list[bool] = []
         self.declarations: list[_Element] = []
         self._open = [_Element("")]
-        self._n_open: Counter[str] = Counter()
+        self._n_open: dict[str, int] = defaultdict(int)
         self._pending: list[str] = []
         self._n_link_chars = 0
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def read(self, html: str) -> None:
+        at = 0
+        while markup := _MARKUP.search(html, at):
+            if at < markup.start():
+                self._add_text(html[at : markup.start()])
+            (slash, name, rest), at = markup.groups(), markup.end()
+            if not name:
+                continue
+            tag = name.lower()
+            if not slash:
+                self._start(tag, _attributes(rest) if rest else {})
+            if slash or (rest.endswith("/") and _SELF_CLOSING.search(rest)):
+                self._end(tag)
+            elif tag in _RAW_TEXT_ENDS:
+                at = _RAW_TEXT_ENDS[tag].search(html, at).start()
+        self._add_text(html[at:])
+        self._end_block()
+        self._close_from(1)
+
+    def _start(self, tag: str, attributes: dict[str, str]) -> None:
         if tag in _BLOCK_TAGS:
             self._end_block()
         if tag in _VOID_TAGS:
@@ -100,7 +132,7 @@ class _Page(HTMLParser):
             while self._open[depth := self._open[-1].block_depth].tag in ended:
                 self._close_from(depth)
 
-        parent, attributes = self._open[-1], {name: value or "" for name, value in attrs}
+        parent = self._open[-1]
         silent = parent.silent or tag in _SILENT_TAGS or (tag != "body" and _hides(attributes))
         element = _Element(tag, parent.place, UNMARKED, silent, parent.block_depth, len(self.texts))
         if tag in _BLOCK_TAGS:
@@ -111,7 +143,7 @@ class _Page(HTMLParser):
         self._open.append(element)
         self._n_open[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end(self, tag: str) -> None:
         if tag in _BLOCK_TAGS:
             self._end_block()
         if self._n_open[tag]:
@@ -120,22 +152,15 @@ class _Page(HTMLParser):
                 depth -= 1
             self._close_from(depth)
 
-    def handle_data(self, data: str) -> None:
+    def _add_text(self, raw: str) -> None:
         if not self._open[-1].silent:
-            self._pending.append(data)
+            self._pending.append(text := unescape(raw))
             if self._n_open["a"]:
-                self._n_link_chars += len(data.strip())
-
-    def parse_marked_section(self, i: int, report: int = 1) -> int:
-        """Skip ``<![...]>`` as browsers do; older versions of the base class raise on some."""
-        return self.parse_bogus_comment(i, report)
-
-    def close(self) -> None:
-        super().close()
-        self._end_block()
-        self._close_from(1)
+                self._n_link_chars += len(text.strip())
 
     def _declared_zone(self, tag: str, attributes: dict[str, str], names: list[str]) -> int:
+        if not attributes and tag not in _DECLARING_TAGS:
+            return UNMARKED
         signs = _SURROUNDING_WORDS.intersection(names) | (_SURROUNDING_TAGS & {tag})
         if self._n_open["article"] or self._n_open["main"] or _ARTICLE_WORDS.intersection(names):
             signs -= {"header"}
@@ -159,7 +184,7 @@ class _Page(HTMLParser):
     def _end_block(self) -> None:
         if not self._pending:
             return
-        if text := " ".join("".join(self._pending).split()):
+        if text := _single_spaced("".join(self._pending)):
             self.texts.append(text)
             self.places.append(self._open[-1].place)
             self.is_title.append(self._n_open["h1"] > 0)
@@ -167,6 +192,15 @@ class _Page(HTMLParser):
         self._pending, self._n_link_chars = [], 0
 
 
+def _attributes(spelled: str) -> dict[str, str]:
+    return {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(spelled)}
+
+
+def _single_spaced(text: str) -> str:
+    """No white space but the space is printable, so most texts needn't be split."""
+    return text.strip() if text.isprintable() and "  " not in text else " ".join(text.split())
+
+
 def _hides(attributes: dict[str, str]) -> bool:
     return "hidden" in attributes or bool(
         "style" in attributes and _HIDING_STYLE.search(attributes["style"])

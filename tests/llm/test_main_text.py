@@ -61,6 +61,8 @@ def test_the_suffix_array_finds_what_comparing_all_substrings_finds(pages, lengt
         ("<form><div class=with-sidebar><h1>t</h1><p>tale<nav>n</nav></div></form>", ["t", "tale"]),
         ("<p>a <a>much</a> longer tale<article><a>next</a></article>", ["a much longer tale"]),
         ("<table><tr><td class=menu>m<td>a<tr><td>b</table><![odd]>c &amp", ["a", "b", "c &"]),
+        ("<!DOCTYPE x><?y?><SCRIPT>a<b</Script >1<svg/>2<!--->3<br/>4<!-- <p>c", ["123", "4"]),
+        ("<div CLASS = menu data-to=/a/>m</div><p a=b'c>x</p><p title='cut off", ["x"]),
         ("<div>" * 20_000 + "deep" + "</span>" * 20_000, ["deep"]),
     ],
     ids=lambda value: str(value)[:30],
