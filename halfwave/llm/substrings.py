@@ -22,6 +22,8 @@ _MAX_HOT_MINIMIZERS = 250_000
 _N_DICTIONARY_EXAMPLES = 4096
 _MAX_EXAMPLE_BYTES = 2048
 
+# No text has this many words, so a span's start and length fit into one number.
+_WORD_LIMIT = 1 << 31
 _IS_WORD_BYTE = bytes(not bytes([byte]).isspace() for byte in range(256))
 _RANGES = "array<struct<start: bigint, stop: bigint>>"
 _CUT = pa.struct(
@@ -41,27 +43,28 @@ def remove_repeated_passages(
     Null, empty and untouched texts stay exactly as they are. A text of any length is searched
     whole. Repeated rows are copies of each other, and ids may be null or shared.
     """
-    key, ends, cut = (free_name(documents, name) for name in ("key", "ends", "cut"))
-    starts, stops = F.collect_list("start"), F.collect_list(F.col("start") + F.col("length"))
+    key, found, cut = (free_name(documents, name) for name in ("key", "spans", "cut"))
+    # A set, because the copies of a repeated row share a key and report the same spans.
+    distinct_spans = F.collect_set(F.col("start") * _WORD_LIMIT + F.col("length"))
     # Stored, so that the large shuffle of the search is gone before the texts are shuffled.
     spans = materialize(
         repeated_spans(documents, width, bucket_bytes)
         .groupBy(F.struct("id", "digest").alias(key))
-        .agg(F.struct(starts.alias("starts"), stops.alias("stops")).alias(ends)),
+        .agg(distinct_spans.alias(found)),
         "spans",
     )
 
     @F.arrow_udf(f"text string, removed {_RANGES}")
     def cut_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
         pairs = zip(to_bytes(texts), spans.to_pylist())
-        return pa.array((own and _cut(text, **own) for text, own in pairs), _CUT)
+        return pa.array((own and _cut(text, own) for text, own in pairs), _CUT)
 
     removed = F.coalesce(F.col(cut)["removed"], F.array().cast(_RANGES))
     n_removed = F.aggregate(removed, F.lit(0).cast("long"), lambda n, r: n + r["stop"] - r["start"])
     return (
         documents.withColumn(key, row_key())
         .join(spans, key, "left")
-        .withColumn(cut, cut_spans(F.when(F.col(ends).isNotNull(), F.col("text")), ends))
+        .withColumn(cut, cut_spans(F.when(F.col(found).isNotNull(), F.col("text")), found))
         .withColumns(
             {
                 "text": F.coalesce(F.col(cut)["text"], "text"),
@@ -70,7 +73,7 @@ def remove_repeated_passages(
                 "removed": removed,
             }
         )
-        .drop(key, ends, cut)
+        .drop(key, found, cut)
     )
 
 
@@ -94,7 +97,10 @@ def repeated_spans(documents: DataFrame, width: int, bucket_bytes: int = 1 << 22
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return count_bucket(batches, width, dictionary)
 
-    sent = whole.mapInArrow(send, f"{SPANS}, packed binary, bucket bigint")
+    # What a task sends to each bucket depends on which documents lie side by side. In a fixed
+    # order, a task that runs again agrees with the buckets that have read its lost attempt.
+    ordered = whole.sortWithinPartitions("id", "digest")
+    sent = ordered.mapInArrow(send, f"{SPANS}, packed binary, bucket bigint")
     return sent.groupBy("bucket").applyInArrow(count, SPANS)
 
 
@@ -122,9 +128,10 @@ def _plan_routing(whole: DataFrame, width: int, bucket_bytes: int) -> Routing:
     )
 
 
-def _cut(text: bytes, starts: list[int], stops: list[int]) -> dict:
+def _cut(text: bytes, spans: list[int]) -> dict:
+    starts, lengths = np.divmod(spans, _WORD_LIMIT)
     begins, ends = _true_runs(np.frombuffer(text.translate(_IS_WORD_BYTE), bool))
-    is_removed = covered(len(begins), starts, stops)
+    is_removed = covered(len(begins), starts, starts + lengths)
     firsts, afters = _true_runs(~is_removed)
     kept, gap_begin = [], 0
     for begin, end in zip(begins[firsts], ends[afters - 1]):

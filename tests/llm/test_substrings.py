@@ -8,8 +8,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
 
-from halfwave.llm import queries, superkmers
-from halfwave.llm.substrings import remove_repeated_passages
+from halfwave.llm import queries, substrings, superkmers
+from halfwave.llm.substrings import remove_repeated_passages, repeated_spans
 from halfwave.llm.superkmers import Routing, count_bucket, list_superkmers, scatter
 from halfwave.llm.words import Words
 from tests.llm.corpus import documents, odd_rows, prose, run_sql, words
@@ -94,7 +94,7 @@ def test_odd_rows_and_planted_passages(spark):
         (205, "ha " * 36),
         *((300 + at, f"{prose(at, 50)} {passage}") for at in range(200)),
     ]
-    table = documents(spark, rows, "key ends cut n_words REMOVED start")
+    table = documents(spark, rows, "key ends spans cut n_words REMOVED start")
     result = remove_repeated_passages(table).collect()
 
     expected = []
@@ -118,6 +118,25 @@ def positions(ranges):
     return [at for start, stop in ranges for at in range(start, stop)]
 
 
+def test_a_task_finds_the_same_spans_in_whatever_order_its_rows_arrive(spark, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    rows = [(at, prose(at // 2, 200)) for at in range(6)]
+    side_by_side, apart = (
+        repeated_spans(spark.createDataFrame(order, "doc_id long, text string").coalesce(1), 35)
+        for order in (rows, rows[::2] + rows[1::2])
+    )
+    assert_rows(side_by_side, apart)
+
+
+def test_a_flood_of_one_row_gathers_each_of_its_spans_once(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(substrings, "materialize", lambda rows, _: stored.append(rows) or rows)
+    result = remove_repeated_passages(documents(spark, [(1, prose("flood", 40))] * 3000))
+    assert_rows(result.groupBy("text", "n_removed").count(), [("", 40, 3000)])
+    [(_, spans)] = stored[0].collect()
+    assert len(spans) < 10
+
+
 def test_the_query_agrees_with_its_sql(spark, sample_dir):
     expected = run_sql(queries.DEDUPLICATED_PASSAGES_SQL, sample_dir, "documents")
     assert_rows(queries.deduplicated_passages(spark, sample_dir), expected)
