@@ -62,23 +62,28 @@ def near_duplicate_classes(
     Null and empty texts have the fingerprint 0, which links like any other. Repeated rows each get
     a row. A component that has only null ids is named null. Other columns are dropped.
     """
-    classes = _classify(documents, shingle_words, max_distance, tree_size)
-    component_id = F.nullif(F.col("root.id"), F.lit(MISSING_ID))
-    named = F.coalesce(component_id, "doc_id").alias("component_id")
-    return classes.select("doc_id", "fingerprint", named)
+    rows = materialize(_fingerprints(documents, shingle_words), "simhash")
+    least_ids = _classify(rows, max_distance, tree_size).select(
+        F.col("fingerprint").alias("key"), F.coalesce("root_id", "id").alias("value")
+    )
+    classes = salted_lookup(rows, "least_id", F.col("fingerprint"), least_ids, spread=F.col("key"))
+    named = F.coalesce(F.nullif("least_id", F.lit(MISSING_ID)), "doc_id")
+    return classes.select("doc_id", "fingerprint", named.alias("component_id"))
 
 
 def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = 3, max_distance: int = 2, tree_size: int = 1024
 ) -> DataFrame:
-    """Keep exactly one row, with the least id, of each class of ``near_duplicate_classes``."""
+    """Keep exactly one row, with the least id, of each class of ``near_duplicate_classes``.
+
+    The texts are shuffled once. Each task sends a repeated row only once, however often it has it.
+    """
     key = {free_name(documents, part): row_key()[part] for part in ("id", "digest")}
-    is_root = F.struct(F.col("key.id"), "fingerprint") == F.col("root")
-    classes = _classify(documents, shingle_words, max_distance, tree_size)
-    keepers = classes.where(is_root).groupBy("root").agg(F.min("key").alias("key")).select("key.*")
-    # With the key as plain columns, repeated rows can be dropped where the join has put them.
-    kept = documents.withColumns(key).join(keepers.toDF(*key), list(key))
-    return kept.dropDuplicates(list(key)).drop(*key)
+    nodes = _classify(_fingerprints(documents, shingle_words), max_distance, tree_size)
+    keepers = nodes.where(F.col("root_id").isNull()).select("id", "digest").toDF(*key)
+    # With the key as plain columns, the join finds the rows where dropping repeats has put them.
+    distinct = documents.withColumns(key).dropDuplicates(list(key))
+    return distinct.join(keepers, list(key), "left_semi").drop(*key)
 
 
 def link_fingerprints(nodes: DataFrame, max_distance: int, tree_size: int) -> DataFrame:
@@ -108,20 +113,21 @@ def link_fingerprints(nodes: DataFrame, max_distance: int, tree_size: int) -> Da
     return met.mapInArrow(search, f"high {_NODE}, low {_NODE}")
 
 
-def _classify(
-    documents: DataFrame, shingle_words: int, max_distance: int, tree_size: int
-) -> DataFrame:
-    """Each row's ``doc_id``, ``key`` and ``fingerprint``, and the least node of its component."""
+def _fingerprints(documents: DataFrame, shingle_words: int) -> DataFrame:
     fingerprint = simhash("text", shingle_words).alias("fingerprint")
-    rows = materialize(documents.select("doc_id", row_key().alias("key"), fingerprint), "simhash")
-    nodes = materialize(rows.groupBy("fingerprint").agg(F.min("key.id").alias("id")), "nodes")
+    return documents.select("doc_id", row_key().alias("key"), fingerprint)
+
+
+def _classify(rows: DataFrame, max_distance: int, tree_size: int) -> DataFrame:
+    """Each distinct ``fingerprint``, with the ``id`` and ``digest`` of the least row that has it.
+
+    ``root_id`` is the id of its component's least node, and null for that node itself.
+    """
+    least = rows.groupBy("fingerprint").agg(F.min("key").alias("key"))
+    nodes = materialize(least.select("key.*", "fingerprint"), "nodes")
     roots = connected_components(link_fingerprints(nodes, max_distance, tree_size))
-    by_fingerprint = (
-        nodes.withColumn("node", F.struct("id", "fingerprint"))
-        .join(roots, "node", "left")
-        .select(F.col("fingerprint").alias("key"), F.coalesce("root", "node").alias("value"))
-    )
-    return salted_lookup(rows, "root", F.col("fingerprint"), by_fingerprint, spread=F.col("key"))
+    root_ids = roots.select("node.fingerprint", F.col("root.id").alias("root_id"))
+    return nodes.join(root_ids, "fingerprint", "left")
 
 
 def _block_masks(max_distance: int) -> list[int]:

@@ -90,6 +90,14 @@ def test_one_row_of_each_class_stays(spark, configure):
     assert_rows(result.select("doc_id", "text", "key"), [(*row, "extra") for row in kept])
 
 
+def test_a_flood_of_one_row_is_reduced_before_its_text_is_shuffled(spark):
+    rows = [(1, prose("flood", 30))] * 3000 + [(2, prose("other", 30))]
+    result = simhash.drop_near_duplicates(documents(spark, rows))
+    above_the_reduction, reduction, _ = plan_of(result).partition("partial_first(text")
+    assert reduction and above_the_reduction.count("Exchange") == 1
+    assert_rows(result.select("doc_id", "text"), rows[-2:])
+
+
 def test_the_query_equals_comparing_all_pairs(spark, small_dir):
     prints = {row["doc_id"]: fingerprint(row["text"]) for row in records(small_dir, "documents")}
     least = classes_of_all_pairs(prints)
