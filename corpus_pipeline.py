@@ -2,7 +2,7 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``docs`` is all that the stage before has kept.
 All but the last return the columns of ``documents``. Stages that hand texts to Python make the
-session's batches smaller, unless their size is configured.
+session's batches smaller, unless their size is configured; ``run`` undoes that when it ends.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -99,9 +99,14 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     Each stage's result is written to the shared checkpoint folder and read from there by the next.
     """
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+    unconfigured = [key for key in _SMALL_BATCHES if spark.conf.get(key, None) is None]
+    try:
+        for name, stage in STAGES:
+            docs = materialize(stage(spark, docs, sf_dir), name)
+        return docs
+    finally:
+        for key in unconfigured:
+            spark.conf.unset(key)
 
 
 def _use_small_batches(spark: SparkSession) -> None:

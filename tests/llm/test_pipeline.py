@@ -43,6 +43,14 @@ def test_empty_tables_give_no_rows_and_the_usual_columns(spark, empty_corpus_dir
     assert result.collect() == []
 
 
+def test_a_run_leaves_the_batch_sizes_as_it_found_them(spark, empty_corpus_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.parquet.columnarReaderBatchSize", "77")
+    corpus_pipeline.run(session, empty_corpus_dir)
+    assert session.conf.get("spark.sql.parquet.columnarReaderBatchSize") == "77"
+    assert session.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None
+
+
 def test_each_stage_acts_on_what_is_planted_for_it(spark, sample_dir):
     good = {row["doc_id"] for row in records(sample_dir, "labels") if row["quality"]}
     texts = {row["text"] for row in records(sample_dir, "documents") if row["doc_id"] in good}
