@@ -56,6 +56,10 @@ class Layout:
             raise ValueError(f"encoding must be 'dictionary' or 'delta', not {self.encoding!r}")
         return {
             "compression": "zstd",
+            "parquet.compression.codec.zstd.level": 1,
+            # No read is narrowed by the least and greatest id of a page, or by its size.
+            "parquet.column.statistics.enabled#ids.list.element": False,
+            "parquet.size.statistics.enabled": False,
             "parquet.writer.version": "PARQUET_2_0",
             "parquet.enable.dictionary": False,
             "parquet.enable.dictionary#ids.list.element": self.encoding == "dictionary",

@@ -13,8 +13,8 @@ from halfwave.functions.batches import from_ragged
 from halfwave.llm.pieces import PieceEncoder, added_tokens_survive_cuts
 
 _PIECES_PER_CALL = 32
-# A space and Latin, Greek or Cyrillic letters, which the byte-level pattern never splits.
-_PLAIN_WORD = re.compile(" [A-Za-zÀ-ÖØ-öø-ɏά-ώЀ-ҁ]+")
+# Latin, Greek and Cyrillic letters, which the byte-level pattern never splits.
+_LETTERS = "[A-Za-zÀ-ÖØ-öø-ɏά-ώЀ-ҁ]+"
 # The options of a BPE model under which its tokens are more than merged bytes.
 _SPECIAL_OPTIONS = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
 
@@ -49,6 +49,7 @@ def _piece_function(tokenizer: Tokenizer) -> Callable[[list[str]], pa.Array]:
     token_bytes = np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
     merges_only = Tokenizer(tokenizer.model)
     merges_only.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+    plain_word = _plain_word_pattern(tokenizer)
 
     def encode_runs(encoder: Tokenizer, pieces: list[str], starts: list[int]) -> pa.Array:
         runs = ("".join(pieces[start:stop]) for start, stop in pairwise([*starts, len(pieces)]))
@@ -58,7 +59,7 @@ def _piece_function(tokenizer: Tokenizer) -> Callable[[list[str]], pa.Array]:
         return from_ragged(ids, np.diff(id_ends, prepend=0))
 
     def encode_pieces(pieces: list[str]) -> pa.Array:
-        is_plain = np.fromiter(map(bool, map(_PLAIN_WORD.fullmatch, pieces)), bool)
+        is_plain = np.fromiter(map(bool, map(plain_word.fullmatch, pieces)), bool)
         plain, others = list(compress(pieces, is_plain)), list(compress(pieces, ~is_plain))
         starts = [
             at
@@ -75,6 +76,15 @@ def _piece_function(tokenizer: Tokenizer) -> Callable[[list[str]], pa.Array]:
     return encode_pieces
 
 
+def _plain_word_pattern(tokenizer: Tokenizer) -> re.Pattern[str]:
+    """Letters after a space; also after a full stop and line break, if no token joins these."""
+    spell = decoders.ByteLevel().decode
+    tokens = (spell([token]) for token in tokenizer.get_vocab() if "." in token or "Ċ" in token)
+    # Part of a letter's bytes is spelled as U+FFFD.
+    joins = re.compile(rf"(?:{_LETTERS}|\ufffd)\.|\S\n|\n\S")
+    return re.compile((" " if any(map(joins.search, tokens)) else r"(?: |\.\n)") + _LETTERS)
+
+
 def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
     """Of the library's calls, only the one for batches does without tracking offsets."""
     return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids

@@ -59,6 +59,20 @@ def test_a_merge_across_words_is_not_applied():
     ]
 
 
+def test_words_that_begin_a_line_are_encoded_as_in_whole_texts():
+    texts = [f"a.\n{letter} b.\nThe{letter} c.\n\n{letter}" for letter in map(chr, range(0x600))]
+    assert ENCODER(pa.array(texts)).to_pylist() == list(map(library_ids, texts))
+
+
+@pytest.mark.parametrize("merge", ["a .", ". Ċ", "Ċ a"])
+def test_a_merge_across_the_end_of_a_line_is_not_applied(merge):
+    definition = json.loads(Path(FILE).read_text()) | {"added_tokens": []}
+    vocabulary = {"a": 0, "Ġ": 1, ".": 2, "Ċ": 3, merge.replace(" ", ""): 4}
+    definition["model"] |= {"vocab": vocabulary, "merges": [merge]}
+    ids = build_encoder(json.dumps(definition))(pa.array([" a.\na"]))
+    assert ids.to_pylist() == [[1, 0, 2, 3, 0]]
+
+
 def test_a_tokenizer_that_normalizes_gets_whole_texts():
     content = Path(tokenizer_path(queries.WORD_TOKENIZER)).read_text()
     tokenizer = Tokenizer.from_str(content)
