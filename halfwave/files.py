@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.exists(location)
 
 
@@ -18,13 +18,13 @@ def require_free(spark: SparkSession, path: str) -> None:
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` names a single file."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.exists(location) and file_system.getFileStatus(location).isFile()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder, except those that Spark hides. A missing folder has none."""
-    file_system, location = _resolve(spark, folder)
+    file_system, location = resolve(spark, folder)
     if not file_system.exists(location):
         return []
     names = (entry.getPath().getName() for entry in file_system.listStatus(location))
@@ -33,18 +33,19 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, unless there is one."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     file_system.createNewFile(location)
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a folder a name that is not yet taken."""
     require_free(spark, target)
-    file_system, location = _resolve(spark, target)
-    if not file_system.rename(_resolve(spark, source)[1], location):
+    file_system, location = resolve(spark, target)
+    if not file_system.rename(resolve(spark, source)[1], location):
         raise OSError(f"could not rename {source} to {target}")
 
 
-def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system for a path, and the path as Hadoop names it."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location

@@ -8,7 +8,8 @@ streaming checkpoints, this needs a store that renames folders atomically.
 import logging
 import posixpath
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -51,14 +52,19 @@ def publish(
 def materialize(rows: DataFrame, name: str) -> DataFrame:
     """Store an intermediate result in the shared checkpoint folder and return it from there.
 
-    That cuts its lineage, survives the loss of executors, and shows Spark its true size. The
-    shuffle files that led to it are needed no more, so Spark is told to release them at once.
+    That cuts its lineage, survives the loss of executors, and shows Spark its true size.
     """
-    spark = rows.sparkSession
+    with releasing_shuffles(rows.sparkSession):
+        return publish(rows, new_run_folder(rows.sparkSession, name))
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within this block, Spark releases the shuffle files of a table as soon as it is written."""
     configured = spark.conf.get(_RELEASE_SHUFFLES)
     spark.conf.set(_RELEASE_SHUFFLES, True)
     try:
-        return publish(rows, new_run_folder(spark, name))
+        yield
     finally:
         spark.conf.set(_RELEASE_SHUFFLES, configured)
 
