@@ -5,43 +5,12 @@ from itertools import count
 
 import numpy as np
 
-from halfwave.functions.batches import count_within
+from halfwave.llm.leaders import HIGHEST_SCORE, LOWEST_SCORE, Leaders
 
-LOWEST_SCORE, _HIGHEST_SCORE = -(2**63), 2**63 - 1
 # Far more than the rounding error of a bound, so that no true result is ever pruned.
 _SLACK = 1e-9
 
 
-class Leaders:
-    """The best ``k`` candidates so far of each query, and the score that a new one must reach."""
-
-    def __init__(self, k: int, floors: np.ndarray):
-        self.floors = floors.copy()
-        self._k = k
-        self._counts = np.zeros(len(floors), np.int64)
-        self._scores = np.zeros((len(floors), k), np.int64)
-        self._ids = np.zeros((len(floors), k), np.int64)
-
-    def entries(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The query, id and score of everything held for ``queries``."""
-        rows, ranks = np.repeat(queries, self._counts[queries]), count_within(self._counts[queries])
-        return rows, self._ids[rows, ranks], self._scores[rows, ranks]
-
-    def offer(self, queries: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
-        """Take in candidates. Among equal scores, the smaller id is the better."""
-        touched = np.unique(queries)
-        both = zip(self.entries(touched), (queries, ids, scores))
-        queries, ids, scores = map(np.concatenate, both)
-        counts = np.bincount(queries)[touched]
-        ranks = count_within(counts)
-        best = np.lexsort((ids, ~scores, queries))[ranks < self._k]
-        cells = queries[best], ranks[ranks < self._k]
-        self._ids[cells], self._scores[cells] = ids[best], scores[best]
-        self._counts[touched] = np.minimum(counts, self._k)
-        full = touched[counts >= self._k]
-        self.floors[full] = self._scores[full, -1]
-
-
 class BallTree:
     """Nested balls around the rows of an integer matrix. Each node halves its rows."""
 
@@ -100,4 +69,4 @@ def _exact_products(queries: np.ndarray, vectors: np.ndarray, largest: float) ->
     if largest < 2**52:
         return (queries.astype(np.float64) @ vectors.astype(np.float64).T).astype(np.int64)
     products = queries.astype(object) @ vectors.astype(object).T
-    return products.clip(LOWEST_SCORE, _HIGHEST_SCORE).astype(np.int64)
+    return products.clip(LOWEST_SCORE, HIGHEST_SCORE).astype(np.int64)
