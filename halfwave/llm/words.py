@@ -11,7 +11,7 @@ import xxhash
 from halfwave.functions.batches import count_within, row_slices
 
 # The increment and the two multipliers of SplitMix64 (Steele, Lea and Flood, 2014).
-_GOLDEN = 0x9E3779B97F4A7C15
+GOLDEN = 0x9E3779B97F4A7C15
 _MULTIPLIERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 
 
@@ -103,7 +103,7 @@ class Words:
         spare_bits = (8 * np.maximum(8 - lengths, 0)).astype(np.uint64)
         heads = eights[self._offsets[:-1] + 8] << spare_bits
         tails = eights[self._offsets[1:] - 1] >> spare_bits
-        hashes = scramble(scramble(heads) + tails * np.uint64(_GOLDEN) + lengths.astype(np.uint64))
+        hashes = scramble(scramble(heads) + tails * np.uint64(GOLDEN) + lengths.astype(np.uint64))
         long = np.flatnonzero(lengths > 16)
         hashes[long] = np.fromiter(map(xxhash.xxh64_intdigest, self.cut(long, long + 1)), np.uint64)
         return hashes
@@ -112,6 +112,6 @@ class Words:
     def _polynomial(self) -> tuple[np.ndarray, np.ndarray]:
         powers, inverse_powers = (
             np.full(len(self._offsets), base, np.uint64).cumprod()
-            for base in (_GOLDEN, pow(_GOLDEN, -1, 2**64))
+            for base in (GOLDEN, pow(GOLDEN, -1, 2**64))
         )
         return np.cumulative_sum(self.hashes * powers[:-1], include_initial=True), inverse_powers
