@@ -15,9 +15,13 @@ from pyspark.sql import functions as F
 from halfwave.llm import bpe
 from halfwave.llm.classifier import NeighborModel, fit_neighbors, score_documents
 from halfwave.llm.columns import whole_text, words_of
+from halfwave.llm.language_model import score_with_language_model
+from halfwave.llm.lexical import write_lexical_index
 from halfwave.llm.main_text import extract_main_text
+from halfwave.llm.manifest import write_manifest
 from halfwave.llm.mixing import plan_mix, rotating_weights
 from halfwave.llm.pieces import tokenizer_path
+from halfwave.llm.postorder_log import siblings_of
 from halfwave.llm.quality_rules import apply_quality_rules
 from halfwave.llm.search import quantize, top_inner_products
 from halfwave.llm.sharding import even_tree, shard_of, write_shards
@@ -210,8 +214,88 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's log10 probability under a trigram model of six sevenths of them."""
+    documents = read_corpus_table(spark, sf_dir, "documents")
+    return score_with_language_model(documents, trains=_id_checksum() % 7 != 2).select(
+        "doc_id",
+        (~F.col("trains")).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        "train_tokens",
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
+def benchmark_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by BM25."""
+    documents = read_corpus_table(spark, sf_dir, "documents")
+    index = write_lexical_index(documents, new_run_folder(spark, "lexical-index"))
+    return index.search(read_corpus_table(spark, sf_dir, "benchmark"), k=10)
+
+
+BENCHMARK_MATCHES_SQL = r"""
+WITH texts AS (
+    SELECT true AS is_document, doc_id AS id, text FROM documents
+    UNION ALL SELECT DISTINCT false, item_id, text FROM benchmark
+), counts AS (
+    SELECT is_document, id, term, count(*) AS tf
+    FROM (SELECT is_document, id, unnest(regexp_extract_all(
+                     translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+                     '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+          FROM texts)
+    GROUP BY ALL
+), postings AS (
+    SELECT id AS doc_id, term, tf,
+           sum(tf) OVER (PARTITION BY id) AS n, count(*) OVER (PARTITION BY term) AS df,
+           count(DISTINCT id) OVER () AS n_documents, sum(tf) OVER () AS n_terms
+    FROM counts WHERE is_document
+), scores AS (
+    SELECT q.id AS item_id, doc_id,
+           sum(q.tf * floor(1000 * ln((2 * n_documents + 2) / (2 * df + 1)))::BIGINT
+               * (1000000000 * p.tf // (1000 * p.tf + 8 * (25 + 75 * n * n_documents // n_terms)))
+           )::BIGINT AS score
+    FROM counts q JOIN postings p USING (term)
+    WHERE NOT q.is_document
+    GROUP BY ALL
+)
+SELECT item_id,
+       row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INTEGER AS rank,
+       doc_id, score
+FROM scores WHERE score > 0
+QUALIFY rank <= 10
+"""
+
+
+def manifest_proofs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write a manifest of all documents, and verify each of them against it."""
+    documents = read_corpus_table(spark, sf_dir, "documents")
+    return audit_copy(documents, documents)
+
+
+def audit_copy(documents: DataFrame, copy: DataFrame) -> DataFrame:
+    """Write a manifest of ``documents``, and report how each row of ``copy`` fares against it."""
+    manifest = write_manifest(documents, new_run_folder(documents.sparkSession, "manifest"))
+    siblings = F.flatten(F.transform("proof", siblings_of))
+    return manifest.verify(copy).select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        F.sha2(F.array_join(siblings, ""), 256).alias("proof_sha256"),
+        "folded_root",
+        "verified",
+    )
+
+
 def _is_held_out() -> Column:
-    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    return _id_checksum() % 5 == 0
+
+
+def _id_checksum() -> Column:
+    return F.crc32(F.col("doc_id").cast("string"))
 
 
 def _sha256_of_words(words: Column) -> Column:

@@ -67,7 +67,8 @@ def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-def run_sql(sql, sf_dir, table):
+def run_sql(sql, sf_dir, *tables):
     with duckdb.connect() as connection:
-        connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{table_path(sf_dir, table)}'")
+        for table in tables:
+            connection.execute(f"CREATE VIEW {table} AS FROM '{table_path(sf_dir, table)}'")
         return pa.table(connection.sql(sql))
