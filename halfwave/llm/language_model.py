@@ -18,7 +18,7 @@ them.
 
 import math
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -102,10 +102,11 @@ def score_with_language_model(
     model = Franchise(settings.priors, uniform_chance, settings.seed, shared, n_branches, n_shards)
 
     answers = _average_predictions(corpus.chunks.of("tokens"), model, settings)
-    scored = deliver_rows(model.score, _SCORES, corpus.chunks.rows, answers.rows)
+    stored = [corpus.chunks, *answers]
+    scored = deliver_rows(model.score, _SCORES, *(table.rows for table in stored))
     scores = materialize(scored, "scores")
-    corpus.chunks.discard()
-    answers.discard()
+    for table in stored:
+        table.discard()
     return scores.withColumns(
         {
             "train_tokens": F.lit(corpus.n_training_tokens).cast("long"),
@@ -116,7 +117,7 @@ def score_with_language_model(
 
 def _average_predictions(
     chunks: DataFrame, model: Franchise, settings: ModelSettings
-) -> StoredParcels:
+) -> list[StoredParcels]:
     """Build and sample the model, and answer each chunk with the probabilities of its n-grams."""
     ngrams = chunks.mapInArrow(model.ask, PARCELS)
     branches = StoredParcels(deliver(model.open_branch, ngrams), "branches")
@@ -148,7 +149,10 @@ def _average_predictions(
         for number, sweep in enumerate(sweeps[-settings.n_samples :])
     )
     step = partial(model.answer, n_samples=settings.n_samples)
-    answers = StoredParcels(deliver(step, branches.of(*BRANCH), *samples), "answers")
+    # This step shuffles the whole model, so half the branches at a time keeps the disks' peak low.
+    parcels = reduce(DataFrame.union, samples, branches.of(*BRANCH))
+    halves = (parcels.where(F.col("address") % 2 == half) for half in range(model.n_branches)[:2])
+    answers = [StoredParcels(deliver(step, half), "answers") for half in halves]
     for sweep in sweeps:
         sweep.branches.discard()
         sweep.trunk.discard()
