@@ -1,15 +1,11 @@
-"""Cut a web page into its blocks of visible text, and note what the markup says about each."""
+"""Cut a web page into its blocks of visible text, and the elements that hold them."""
 
 import re
 import zlib
 from collections import defaultdict
 from dataclasses import dataclass
 from html import unescape
-from itertools import accumulate
-from typing import NamedTuple
-
-# What the markup says of a block: nothing, that it is the article, or that it is not.
-UNMARKED, ARTICLE, SURROUNDING = range(3)
+from typing import Self
 
 # Elements that begin a new block.
 _BLOCK_TAGS = frozenset(
@@ -24,17 +20,6 @@ _SILENT_TAGS = frozenset(
     "audio button canvas datalist iframe noembed noframes noscript object script select style svg"
     " template textarea title video".split()
 )
-# Elements that lie around an article, and words of a role, class or id that say the same.
-_SURROUNDING_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_SURROUNDING_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement adverts alert banner breadcrumb breadcrumbs comment"
-    " comments complementary consent contentinfo cookie cookies copyright dialog footer header"
-    " masthead menu modal nav navbar navigation newsletter notice pagination popup promo related"
-    " replies reply share sidebar social sponsor sponsored subscribe toolbar topbar widget".split()
-)
-_DECLARING_TAGS = _SURROUNDING_TAGS | {"article", "main"}
-# Words of a class or id that make a header the article's own.
-_ARTICLE_WORDS = frozenset("article entry post story".split())
 # The open elements that a start tag ends, besides a paragraph.
 _ENDED_BY = {
     "li": ("li",),
@@ -58,30 +43,22 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _SELF_CLOSING = re.compile(r"""(?:^|[\s"'])/\Z""")
-_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_FIRST_NAME = re.compile(r"\s*([^\s\d]*)")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
-class Blocks(NamedTuple):
-    """A page's blocks in order. Blocks under the same chain of tags and classes share a place."""
-
-    texts: list[str]
-    places: list[int]
-    zones: list[int]
-
-
-def split_blocks(html: str) -> Blocks:
-    """Parse any string as HTML. References are decoded and white space becomes single spaces."""
-    page = _Page()
-    page.read(html.removeprefix("\N{BYTE ORDER MARK}"))
-    return Blocks(page.texts, page.places, _zones(page))
+@dataclass(slots=True, eq=False)
+class Element:
+    """An element that holds the blocks from ``start`` up to ``stop``.
 
+    ``parent`` is the block element around it. Elements under the same chain of tags and first class
+    names share a ``place`` in their site's template.
+    """
 
-@dataclass(slots=True)
-class _Element:
     tag: str
+    attributes: dict[str, str]
+    parent: Self | None = None
     place: int = 0
-    zone: int = UNMARKED
     silent: bool = False
     #: How deep the innermost block element lies, of this one and those around it.
     block_depth: int = 0
@@ -89,21 +66,24 @@ class _Element:
     stop: int = 0
 
 
-class _Page:
-    """Collects the blocks, and the range of blocks of each element that declares a zone."""
+class Page:
+    """Any string, parsed as HTML. References are decoded and white space becomes single spaces."""
 
-    def __init__(self):
+    def __init__(self, html: str):
+        #: These have an entry per block: its text, its characters in links, and its block element.
         self.texts: list[str] = []
-        self.places: list[int] = []
-        self.is_title: list[bool] = []
-        self.is_link: list[bool] = []
-        self.declarations: list[_Element] = []
-        self._open = [_Element("")]
+        self.link_chars: list[int] = []
+        self.holders: list[Element] = []
+        self._open = [Element("", {})]
         self._n_open: dict[str, int] = defaultdict(int)
         self._pending: list[str] = []
         self._n_link_chars = 0
+        self._begun = self._open.copy()
+        self._read(html.removeprefix("\N{BYTE ORDER MARK}"))
+        #: The block elements that hold text, in the order in which they begin, from the root on.
+        self.elements = [element for element in self._begun if element.start < element.stop]
 
-    def read(self, html: str) -> None:
+    def _read(self, html: str) -> None:
         at = 0
         while markup := _MARKUP.search(html, at):
             if at < markup.start():
@@ -120,7 +100,7 @@ class _Page:
                 at = _RAW_TEXT_ENDS[tag].search(html, at).start()
         self._add_text(html[at:])
         self._end_block()
-        self._close_from(1)
+        self._close_from(0)
 
     def _start(self, tag: str, attributes: dict[str, str]) -> None:
         if tag in _BLOCK_TAGS:
@@ -132,14 +112,15 @@ class _Page:
             while self._open[depth := self._open[-1].block_depth].tag in ended:
                 self._close_from(depth)
 
-        parent = self._open[-1]
-        silent = parent.silent or tag in _SILENT_TAGS or (tag != "body" and _hides(attributes))
-        element = _Element(tag, parent.place, UNMARKED, silent, parent.block_depth, len(self.texts))
+        around = self._open[-1]
+        silent = around.silent or tag in _SILENT_TAGS or (tag != "body" and _hides(attributes))
+        depth, start = around.block_depth, len(self.texts)
+        element = Element(tag, attributes, self._open[depth], around.place, silent, depth, start)
         if tag in _BLOCK_TAGS:
-            names = _name_words(attributes) if attributes and tag not in ("html", "body") else []
-            element.place = zlib.crc32(" ".join([tag, *names]).encode(), parent.place) >> 1
-            element.zone = self._declared_zone(tag, attributes, names)
+            name = "" if tag in ("html", "body") or not attributes else _first_name(tag, attributes)
+            element.place = zlib.crc32(f"{tag} {name}".encode(), around.place) >> 1
             element.block_depth = len(self._open)
+            self._begun.append(element)
         self._open.append(element)
         self._n_open[tag] += 1
 
@@ -158,37 +139,21 @@ class _Page:
             if self._n_open["a"]:
                 self._n_link_chars += len(text.strip())
 
-    def _declared_zone(self, tag: str, attributes: dict[str, str], names: list[str]) -> int:
-        if not attributes and tag not in _DECLARING_TAGS:
-            return UNMARKED
-        signs = _SURROUNDING_WORDS.intersection(names) | (_SURROUNDING_TAGS & {tag})
-        if self._n_open["article"] or self._n_open["main"] or _ARTICLE_WORDS.intersection(names):
-            signs -= {"header"}
-        if tag == "main" or attributes.get("role") == "main":
-            return ARTICLE
-        if signs:
-            return SURROUNDING
-        is_article = tag == "article" or attributes.get("itemprop") == "articleBody"
-        return ARTICLE if is_article else UNMARKED
-
     def _close_from(self, depth: int) -> None:
         if self._open[-1].block_depth >= depth:
             self._end_block()
         while len(self._open) > depth:
             element = self._open.pop()
             self._n_open[element.tag] -= 1
-            if element.zone != UNMARKED and element.start < len(self.texts):
-                element.stop = len(self.texts)
-                self.declarations.append(element)
+            element.stop = len(self.texts)
 
     def _end_block(self) -> None:
         if not self._pending:
             return
         if text := _single_spaced("".join(self._pending)):
             self.texts.append(text)
-            self.places.append(self._open[-1].place)
-            self.is_title.append(self._n_open["h1"] > 0)
-            self.is_link.append(3 * self._n_link_chars >= 2 * len(text))
+            self.link_chars.append(self._n_link_chars)
+            self.holders.append(self._open[self._open[-1].block_depth])
         self._pending, self._n_link_chars = [], 0
 
 
@@ -207,55 +172,7 @@ def _hides(attributes: dict[str, str]) -> bool:
     )
 
 
-def _name_words(attributes: dict[str, str]) -> list[str]:
-    names = " ".join(attributes.get(name, "") for name in ("role", "class", "id"))
-    return [word.lower() for word in _NAME_WORD.findall(names)]
-
-
-def _zones(page: _Page) -> list[int]:
-    """Believe the page's declarations, except for two common kinds of misuse.
-
-    An element that holds the title and most of the text is a wrapper, whatever it calls itself.
-    An article without the title or a quarter of the remaining text is a teaser.
-    """
-    titles = [0, *accumulate(page.is_title)]
-    sizes = [0, *accumulate(map(len, page.texts))]
-
-    def held(totals: list[int], element: _Element) -> int:
-        return totals[element.stop] - totals[element.start]
-
-    def is_wrapper(element: _Element) -> bool:
-        return held(titles, element) > 0 and 3 * held(sizes, element) > 2 * sizes[-1]
-
-    surroundings = [e for e in page.declarations if e.zone == SURROUNDING and not is_wrapper(e)]
-    around = _inside(surroundings, len(page.texts))
-    rest = [0, *accumulate(0 if out else len(text) for text, out in zip(page.texts, around))]
-    articles = [
-        element
-        for element in page.declarations
-        if element.zone == ARTICLE
-        and held(rest, element) > 0
-        and (held(titles, element) > 0 or 4 * held(rest, element) >= rest[-1])
-    ]
-    narrowest = [element for element in articles if element.tag == "article"] or articles
-    within = _inside(narrowest, len(page.texts))
-    lacks_title = not any(held(titles, element) for element in narrowest)
-
-    def zone(is_around: bool, is_within: bool, is_title: bool, is_link: bool) -> int:
-        if is_around:
-            return SURROUNDING
-        if is_within:
-            return ARTICLE
-        if is_title and lacks_title:
-            return UNMARKED
-        return SURROUNDING if articles or is_link else UNMARKED
-
-    return list(map(zone, around, within, page.is_title, page.is_link))
-
-
-def _inside(elements: list[_Element], n_blocks: int) -> list[bool]:
-    steps = [0] * (n_blocks + 1)
-    for element in elements:
-        steps[element.start] += 1
-        steps[element.stop] -= 1
-    return [depth > 0 for depth in accumulate(steps[:-1])]
+def _first_name(tag: str, attributes: dict[str, str]) -> str:
+    """Later classes, numbers, and the ids of sections and headings tend to differ between pages."""
+    names = attributes.get("class") or (attributes.get("id", "") if tag == "div" else "")
+    return _FIRST_NAME.match(names)[1]

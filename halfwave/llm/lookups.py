@@ -29,7 +29,7 @@ def lookup(rows: DataFrame, name: str, key: Column, table: DataFrame, spread: Co
 def salted_lookup(
     rows: DataFrame, name: str, key: Column, table: DataFrame, spread: Column
 ) -> DataFrame:
-    """Like ``lookup``, without any broadcast.
+    """Like ``lookup``, without any broadcast, so that keys and values may be of any type.
 
     ``spread`` deals the rows of a key into cells. Each cell that has rows fetches the value once,
     and the rows then join their cell, so that no shuffle brings a hot key's rows together.

@@ -1,113 +1,107 @@
 """Extract the main text of web pages by what the pages of a host have in common.
 
-The pages of a host are joined into a stream of words and block boundaries. A suffix array finds
-the long substrings that distinct pages share, and the blocks that those cover are boilerplate.
-A large host's array is built in batches, whose intervals are then merged by their common prefix, so
-that pages are counted over the whole host. Repetition can't reveal reader comments, or anything on
-a host with a single page, so what the markup itself places outside the article is removed as well.
+The pages of a host are joined into a stream of tokens. A suffix array finds the long substrings
+that distinct pages share; the blocks that those cover are boilerplate, and the unique runs are
+kept. Repetition can't reveal reader comments, or anything on a host with a single page, so what the
+markup itself places outside the article is removed as well.
+
+A large host is dealt into batches, yet its counts are exact. A repeat needs some share of the
+host's pages, and batches in which it has under half that share hide under half of the pages it
+needs. So each batch lists what its suffix array finds above half the share, whatever adds up to
+half of the pages needed is a candidate, and the candidates are counted again in every batch.
+However large a host is, it has at most two over that share times as many candidates as its mean
+page has windows.
 """
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import xxhash
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfwave.functions.batches import count_within
-from halfwave.llm.html_blocks import ARTICLE, SURROUNDING
-from halfwave.llm.lookups import lookup
-from halfwave.llm.page_stream import PageStream, parse_and_pack
-from halfwave.llm.suffix_array import count_sharing_owners
-from halfwave.llm.words import sliding, text_slices, to_bytes
+from halfwave.llm.boilerplate import BoilerplateRules, find_boilerplate
+from halfwave.llm.lookups import lookup, salted_lookup
+from halfwave.llm.packing import LARGE_ROWS
+from halfwave.llm.page_stream import PACKETS, PageStream, flat, parse_pages
+from halfwave.llm.page_zones import SURROUNDING
+from halfwave.llm.suffix_array import shared_prefixes
 from halfwave.sinks.publish import materialize
+from halfwave.sinks.scratch import ScratchTable
 
 _HOST = r"^\s*(?:[a-zA-Z][\w+.-]*:(?=//))?(?://)?(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:]*)"
-_SUFFIXES = (
-    "host bigint, page bigint, content bigint, position int, prefix bigint, zones tinyint,"
-    " place int, is_inner boolean"
-)
+_LISTED = "host bigint, prefix bigint, n_pages bigint"
+_COUNTED = f"{_LISTED}, place bigint, n_windows bigint"
 _EXTRACTED = (
     "page_id bigint, url string, text string, n_repeated_blocks bigint, n_marked_blocks bigint"
 )
-_PACKED_CHUNK_BYTES = 1 << 20
-# By Hoeffding's bound, the share of n random pages that have a substring falls short of its share
-# in the host by this over the root of n in fewer than one in 10**13 batches.
-_SHARE_MARGIN = 4.0
-
-
-@dataclass(frozen=True)
-class BoilerplateRules:
-    """When a block counts as boilerplate.
-
-    A block is *repeated* on some pages if substrings of ``min_tokens`` that they share cover
-    ``min_covered`` of its words. Pages with the same content count as one, so a mirrored article
-    stays, and what sidebars quote of an article doesn't count against it. How many pages it takes
-    depends on where the block stands:
-
-    - two, in a place of the template where most text is repeated, such as a slot for adverts;
-    - ``common_pages`` and ``common_share`` of the pages, anywhere else outside a declared article;
-    - ``sitewide_pages`` and ``sitewide_share`` inside one, where such blocks must also be the
-      smaller part, since articles quote each other.
-    """
-
-    min_tokens: int = 8
-    min_covered: float = 0.7
-    common_pages: int = 3
-    common_share: float = 0.3
-    sitewide_pages: int = 5
-    sitewide_share: float = 0.6
+_PACKETS_PER_BATCH = 16
+# Own shares are added up in whole millionths, so that the order of the terms can't matter.
+_MILLION = 10**6
 
 
 def extract_main_text(
     pages: DataFrame,
     rules: BoilerplateRules = BoilerplateRules(),
-    batch_pages: int = 256,
-    batch_bytes: int = 1 << 23,
+    batch_pages: int = 512,
+    batch_bytes: int = 1 << 22,
 ) -> DataFrame:
     """Give each row of ``pages`` (``page_id``, ``url``, ``html``) its main ``text``.
 
     The text has a line per block. ``n_repeated_blocks`` counts the blocks removed as boilerplate
-    and ``n_marked_blocks`` those that only their markup gave away. One pass finds the repeats and a
-    second removes them; both parse before they shuffle, so no markup travels. A task sorts the
-    suffixes of about ``batch_pages`` pages, or ``batch_bytes`` of HTML, at a time.
+    and ``n_marked_blocks`` those that only their markup gave away. Each page is parsed once, and no
+    markup travels. A task takes about ``batch_pages`` pages, or ``batch_bytes`` of their text, at a
+    time; the result doesn't depend on either.
 
     Null, empty or broken HTML gives what text there is, if any, and no page is too long. Pages
-    without a URL share one host. Repeated rows each get a row. Other columns are dropped.
+    without a URL share one host. Repeated rows each get a row, and equal pages count as one. Other
+    columns are dropped.
     """
-
-    def sort_suffixes(batch: pa.Table) -> pa.Table:
-        return _list_suffixes(batch, rules)
-
-    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in text_slices(batch["blocks"], _PACKED_CHUNK_BYTES):
-                yield _remove_boilerplate(batch[rows], rules)
-
-    own = pages.select(F.col("page_id").cast("long"), "url", F.coalesce("html", F.lit("")))
-    own = own.toDF("page_id", "url", "html").withColumn("host", F.xxhash64(host_of("url")))
-    own = own.withColumn("page", F.xxhash64("page_id", "host", "html"))
-    blocks = parse_and_pack("html").alias("blocks")
-
-    n_bytes = F.sum(F.octet_length("html"))
-    n_batches = F.ceil(F.greatest(F.count("*") / batch_pages, n_bytes / batch_bytes))
-    large_hosts = own.groupBy(F.col("host").alias("key")).agg(n_batches.alias("value"))
-    suffixes = (
-        lookup(own, "n_batches", F.col("host"), large_hosts.where("value > 1"), F.col("page"))
-        .select("host", "page", F.pmod("page", "n_batches").alias("batch"), blocks)
+    own = pages.select(F.col("page_id").cast("long"), "url", F.xxhash64(host_of("url")), "html")
+    parse = partial(parse_pages, packet_pages=math.ceil(batch_pages / _PACKETS_PER_BATCH))
+    parsed = own.toDF("page_id", "url", "host", "text").mapInArrow(parse, PACKETS)
+    numbered = parsed.withColumn("packet", F.monotonically_increasing_id())
+    packets = _deal(ScratchTable(numbered, "packets", LARGE_ROWS).rows, batch_pages, batch_bytes)
+    batches = packets.groupBy("batch")
+
+    # Of equal pages, wherever they lie, only one is counted.
+    homes = materialize(
+        packets.select("host", "batch", F.explode("contents").alias("content"))
+        .groupBy("host", "content")
+        .agg(F.min_by("batch", F.xxhash64("batch", "content")).alias("batch"))
         .groupBy("host", "batch")
-        .applyInArrow(sort_suffixes, _SUFFIXES)
+        .agg(F.collect_list("content").alias("counted")),
+        "counted-pages",
     )
-    repeats = materialize(_find_repeats(materialize(suffixes, "suffixes"), rules), "repeats")
-    # These lists take far more memory than their files suggest, so they mustn't be broadcast.
-    return (
-        own.select("page", "page_id", "url", blocks)
-        .join(repeats.hint("merge"), "page", "left")
-        .mapInArrow(clean, _EXTRACTED)
+    sizes = homes.groupBy(F.col("host").alias("key")).agg(F.sum(F.size("counted")).alias("value"))
+    parts = materialize(packets.select("host", "batch").distinct(), "parts")
+
+    def in_batches(step: Callable, news: DataFrame, schema: str) -> DataFrame:
+        pairs = batches.cogroup(news.groupBy("batch"))
+        return pairs.applyInArrow(lambda left, right: step(left, right, rules), schema)
+
+    def with_host_pages(counts: DataFrame) -> DataFrame:
+        return salted_lookup(counts, "host_pages", F.col("host"), sizes, spread=F.col("prefix"))
+
+    def for_batches(by_host: DataFrame) -> DataFrame:
+        return salted_lookup(parts, "found", F.col("host"), by_host, spread=F.col("batch"))
+
+    listed = in_batches(_list_repeats, homes, _LISTED).groupBy("host", "prefix")
+    listed = materialize(listed.agg(F.sum("n_pages").alias("n_pages")), "listed")
+    candidates = (
+        with_host_pages(listed)
+        .where(F.col("n_pages") >= rules.min_share / 2 * F.col("host_pages"))
+        .groupBy(F.col("host").alias("key"))
+        .agg(F.collect_list("prefix").alias("value"))
     )
+    asked = for_batches(candidates).unionByName(homes, allowMissingColumns=True)
+    counts = in_batches(_count_candidates, asked, _COUNTED).groupBy("host", "place", "prefix")
+    sums = (F.sum(name).alias(name) for name in ("n_pages", "n_windows"))
+    repeats = _gather_repeats(with_host_pages(materialize(counts.agg(*sums), "counts")), rules)
+    return in_batches(_remove_boilerplate, for_batches(repeats), _EXTRACTED)
 
 
 def host_of(url: Column | str) -> Column:
@@ -115,108 +109,98 @@ def host_of(url: Column | str) -> Column:
     return F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), _HOST, 1))
 
 
-def _list_suffixes(batch: pa.Table, rules: BoilerplateRules) -> pa.Table:
-    """The part of a batch's suffix array that may be boilerplate, with a hash of each prefix.
+def _deal(packets: DataFrame, batch_pages: int, batch_bytes: int) -> DataFrame:
+    """Add each packet's ``batch``, and ``n_parts`` if its host needs several. Small hosts share."""
+    load = F.greatest(F.size("contents") / batch_pages, F.col("n_bytes") / batch_bytes)
+    n_batches = math.ceil(packets.agg(F.sum(load)).first()[0] or 1)
+    parts = packets.groupBy(F.col("host").alias("key")).agg(F.ceil(F.sum(load)).alias("value"))
+    split = lookup(packets, "n_parts", F.col("host"), parts.where("value > 1"), F.col("packet"))
+    part = F.pmod(F.xxhash64("packet"), F.coalesce("n_parts", F.lit(1)))
+    return split.withColumn("batch", (F.pmod("host", F.lit(n_batches)) + part) % n_batches)
 
-    That is all of it outside declared articles. Inside them, it is the intervals with enough pages
-    to be sitewide. A page's first suffix is always listed, so that the page counts for its host.
-    """
-    stream, width = PageStream(batch["blocks"].combine_chunks()), rules.min_tokens
-    n_suffixes = np.maximum(np.diff(stream.page_starts) - width + 1, 0)
-    if not n_suffixes.any():
-        return pa.table({})
-    unmarked = to_bytes(stream.joined(stream.zones != SURROUNDING))
-    contents = np.fromiter(map(xxhash.xxh64_intdigest, unmarked), np.uint64).view(np.int64)
-    pages, positions = stream.pages[stream.blocks], count_within(np.diff(stream.page_starts))
-    tokens = stream.tokens()
-    suffixes, n_owners = count_sharing_owners(
-        pa.array(tokens.hashes).dictionary_encode().indices.to_numpy(),
-        np.unique(contents, return_inverse=True)[1][pages],
-        width,
-    )
-    fits = (positions < n_suffixes[pages])[suffixes]
-    suffixes, n_owners = suffixes[fits], n_owners[fits]
-
-    n_distinct = len(np.unique(contents[n_suffixes > 0]))
-    enough = rules.sitewide_share * n_distinct - _SHARE_MARGIN * math.sqrt(n_distinct)
-    if not batch["batch"][0].is_valid:  # The batch is the whole host.
-        enough = max(rules.sitewide_share * n_distinct, rules.sitewide_pages)
-    zones = sliding(np.bitwise_or, 1 << stream.zones[stream.blocks], width)
-    is_outside = zones[suffixes] != 1 << ARTICLE
-    starts = suffixes[is_outside | (n_owners >= enough) | (positions[suffixes] == 0)]
-    first, middle, last = (
-        stream.places[stream.blocks[starts + offset]] for offset in (0, width // 2, width - 1)
-    )
-    return pa.table(
-        {
-            "host": batch["host"].take(pages[starts]),
-            "page": batch["page"].take(pages[starts]),
-            "content": contents[pages[starts]],
-            "position": positions[starts].astype(np.int32),
-            "prefix": tokens.window_hashes(width, starts).view(np.int64),
-            "zones": zones[starts],
-            "place": middle,
-            "is_inner": (first == middle) & (middle == last),
-        }
-    )
 
-
-def _find_repeats(suffixes: DataFrame, rules: BoilerplateRules) -> DataFrame:
-    """Count over whole hosts, and list each page's ``repeats`` with the rules that they meet."""
-    host, page, n_pages = F.col("host"), F.col("page"), F.col("n_pages")
-    interval, place = F.xxhash64(host, "prefix", "zones"), F.xxhash64(host, "place")
-
-    def pages_by(key: Column) -> DataFrame:
-        counts = suffixes.groupBy(key.alias("key")).agg(F.count_distinct("content").alias("value"))
-        return counts.where("value > 1")
-
-    def reaches(least: int, share: float) -> Column:
-        return (n_pages >= least) & (n_pages >= share * F.col("host_pages"))
-
-    counted = lookup(suffixes, "n_pages", interval, pages_by(interval), spread=page)
-    # A place is judged by the substrings that lie within it, unless it is too short for any.
-    is_shared = n_pages.isNotNull().cast("int")
-    shared_part = F.coalesce(F.avg(F.when(F.col("is_inner"), is_shared)), F.avg(is_shared))
-    places = counted.groupBy(place.alias("key")).agg(shared_part.alias("value"))
-
-    shared = lookup(counted.where(n_pages.isNotNull()), "host_pages", host, pages_by(host), page)
-    repeat = F.struct(
-        "position",
-        F.col("slot").isNotNull().alias("in_slot"),
-        reaches(rules.common_pages, rules.common_share).alias("common"),
-        reaches(rules.sitewide_pages, rules.sitewide_share).alias("sitewide"),
-    )
+def _gather_repeats(counts: DataFrame, rules: BoilerplateRules) -> DataFrame:
+    """For each host, the places that have repeats: their own share, and the repeats."""
+    n_pages, n_windows = F.col("n_pages"), F.col("n_windows")
+    is_repeat = (n_pages >= 2) & (n_pages >= rules.min_share * F.col("host_pages"))
+    own = F.floor(_MILLION * n_windows / F.when(is_repeat, n_pages).otherwise(1))
     return (
-        lookup(shared, "slot", place, places.where("value >= 0.5"), spread=page)
-        .groupBy(page)
-        .agg(F.collect_set(repeat).alias("repeats"))
+        counts.groupBy("host", "place", "host_pages")
+        .agg(
+            (F.sum(own) / F.sum(n_windows) / _MILLION).alias("share"),
+            F.collect_list(F.when(is_repeat, F.struct("prefix", "n_pages"))).alias("repeats"),
+        )
+        .where(F.size("repeats") > 0)
+        .groupBy(F.col("host").alias("key"))
+        .agg(F.collect_list(F.struct("place", "host_pages", "share", "repeats")).alias("value"))
     )
 
 
-def _remove_boilerplate(pages: pa.RecordBatch, rules: BoilerplateRules) -> pa.RecordBatch:
-    stream, repeats = PageStream(pages["blocks"]), pages["repeats"].flatten()
-    n_repeats = pages["repeats"].value_lengths().fill_null(0).to_numpy()
-    starts = np.repeat(stream.page_starts[:-1], n_repeats) + repeats.field("position").to_numpy()
-
-    def starts_of(rule: str) -> np.ndarray:
-        return starts[repeats.field(rule).to_numpy(zero_copy_only=False)]
-
-    def covered_from(chosen: np.ndarray) -> np.ndarray:
-        return stream.covered_share(chosen, rules.min_tokens) >= rules.min_covered
-
-    in_article, marked = stream.zones == ARTICLE, stream.zones == SURROUNDING
-    in_slot = np.zeros_like(marked)
-    in_slot[stream.blocks[starts_of("in_slot") + rules.min_tokens // 2]] = True
-    in_template = (in_slot & covered_from(starts)) | covered_from(starts_of("common"))
-    sitewide = in_article & covered_from(starts_of("sitewide"))
-    n_sitewide, n_all = (stream.per_page(stream.n_words * part) for part in (sitewide, in_article))
-    repeated = np.where(in_article, sitewide & (2 * n_sitewide < n_all)[stream.pages], in_template)
-    return pa.record_batch(
+def _list_repeats(packets: pa.Table, news: pa.Table, rules: BoilerplateRules) -> pa.Table:
+    """The intervals of the batch's suffix array that have enough pages to be candidates."""
+    stream = PageStream(packets, rules.min_tokens)
+    is_counted = _counted_pages(stream, news)
+    owners = stream.pages[stream.window_blocks]
+    windows = np.flatnonzero(is_counted[owners])
+    if not len(windows):
+        return pa.table({})
+    examples, n_pages = shared_prefixes(
+        stream.tokens, stream.windows[windows], owners[windows], rules.min_tokens
+    )
+    _, hosts = np.unique(stream.hosts, return_inverse=True)
+    is_whole = np.isin(stream.hosts, packets["host"].filter(packets["n_parts"].is_null()))
+    too_few = np.maximum(rules.min_share / 2 * np.bincount(hosts, is_counted)[hosts], is_whole)
+    enough = np.flatnonzero(n_pages > too_few[owners[windows[examples]]])
+    listed = windows[examples[enough]]
+    columns = [stream.hosts[owners[listed]], stream.window_hashes()[listed], n_pages[enough]]
+    return pa.table(columns, names=["host", "prefix", "n_pages"])
+
+
+def _count_candidates(packets: pa.Table, news: pa.Table, rules: BoilerplateRules) -> pa.Table:
+    """Each candidate's pages and windows. A place's other windows count under a null prefix."""
+    stream = PageStream(packets, rules.min_tokens)
+    is_counted, hashes = _counted_pages(stream, news)[stream.pages], stream.window_hashes()
+    is_candidate = pc.is_in(hashes, flat(news, "found")).to_numpy(zero_copy_only=False)
+    n_others = np.bincount(stream.window_blocks[~is_candidate], minlength=len(is_counted))
+    blocks = np.append(stream.window_blocks[is_candidate], np.arange(len(n_others)))
+    prefixes = [pa.array(hashes[is_candidate]), pa.nulls(len(n_others), pa.int64())]
+    occurrences = pa.table(
+        {
+            "host": stream.hosts[stream.pages[blocks]],
+            "place": stream.places[blocks],
+            "prefix": pa.concat_arrays(prefixes),
+            "page": stream.pages[blocks],
+            "n": np.append(np.ones(is_candidate.sum(), np.int64), n_others),
+        }
+    ).filter(is_counted[blocks])
+    groups = occurrences.group_by(["host", "place", "prefix"], use_threads=False)
+    counts = groups.aggregate([("n", "sum"), ("page", "count_distinct")])
+    n_pages = pc.if_else(counts["prefix"].is_null(), 0, counts["page_count_distinct"])
+    named = counts.drop_columns("page_count_distinct").rename_columns({"n_sum": "n_windows"})
+    return named.append_column("n_pages", n_pages)
+
+
+def _remove_boilerplate(packets: pa.Table, news: pa.Table, rules: BoilerplateRules) -> pa.Table:
+    stream, places = PageStream(packets, rules.min_tokens), flat(news, "found")
+    repeats = places.field("repeats").flatten()
+    of_windows = repeats.take(pc.index_in(stream.window_hashes(), repeats.field("prefix")))
+    n_sharing = stream.per_word(pc.struct_field(of_windows, "n_pages").fill_null(1).to_numpy())
+    rows = pc.index_in(stream.places, places.field("place"))
+    of_blocks = (places.field(name).take(rows).fill_null(1) for name in ("share", "host_pages"))
+    repeated = find_boilerplate(stream, n_sharing, *map(np.array, of_blocks), rules)
+    marked = (stream.zones == SURROUNDING) & ~repeated
+    return pa.table(
         {
-            "page_id": pages["page_id"],
-            "url": pages["url"],
+            "page_id": flat(packets, "page_ids"),
+            "url": flat(packets, "urls"),
             "text": stream.joined(~repeated & ~marked),
-            "n_repeated_blocks": stream.per_page(repeated),
-            "n_marked_blocks": stream.per_page(marked & ~repeated),
+            "n_repeated_blocks": stream.per_page(repeated).astype(np.int64),
+            "n_marked_blocks": stream.per_page(marked).astype(np.int64),
         }
     )
+
+
+def _counted_pages(stream: PageStream, news: pa.Table) -> np.ndarray:
+    is_counted = np.zeros(len(stream.contents), bool)
+    is_counted[pc.index_in(flat(news, "counted"), pa.array(stream.contents)).to_numpy()] = True
+    return is_counted

@@ -1,77 +1,135 @@
-"""Parsed pages as they travel between tasks, and as the stream of tokens that a task works on."""
+"""Parsed pages as they are stored, and as the stream of tokens that a task works on.
+
+A *packet* is a row with a few pages of one host, without markup and with their text compressed.
+"""
 
-import json
 from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 import zstandard
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from halfwave.functions.batches import from_ragged
-from halfwave.llm.html_blocks import Blocks, split_blocks
-from halfwave.llm.words import Words, covered, text_chunks, to_bytes
 
-_CHUNK_BYTES = 1 << 22
+from halfwave.functions.batches import count_within, from_ragged
+from halfwave.llm.page_zones import Blocks, split_blocks
+from halfwave.llm.token_codes import text_chunks_across
+from halfwave.llm.words import GOLDEN, Words, scramble, sliding, to_bytes
 
+PACKETS = (
+    "host bigint, n_bytes bigint, texts binary, page_ids array<bigint>, urls array<string>,"
+    " contents array<bigint>, n_blocks array<int>, places array<int>, zones array<tinyint>,"
+    " hints array<tinyint>"
+)
+_CHUNK_BYTES = 1 << 23
+_OPENING, _CLOSING = 1, 2
 
-def parse_and_pack(html: Column | str) -> Column:
-    """A page's blocks of text, compressed and without any markup. Null HTML has no blocks."""
 
-    @F.arrow_udf("binary")
-    def parse(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        compress = zstandard.ZstdCompressor(level=1).compress
-        for pages in text_chunks(batches, _CHUNK_BYTES):
-            parsed = (split_blocks(page.decode(errors="replace")) for page in to_bytes(pages))
-            spelled = (json.dumps(blocks, ensure_ascii=False).encode() for blocks in parsed)
-            yield pa.array(map(compress, spelled), pa.binary())
+def parse_pages(batches: Iterator[pa.RecordBatch], packet_pages: int) -> Iterator[pa.RecordBatch]:
+    """Turn rows of ``page_id``, ``url``, ``host`` and HTML ``text`` into packets.
 
-    return parse(html)
+    Two pages have equal ``contents`` if they have the same host and the same blocks.
+    """
+    for chunk in text_chunks_across(batches, _CHUNK_BYTES):
+        rows = chunk.sort_by("host")
+        pages = [split_blocks(html.decode(errors="replace")) for html in to_bytes(rows["text"])]
+        texts = ["\n".join([*page.texts, ""]).encode() for page in pages]
+        hosts = rows["host"].to_numpy()
+        within_host = count_within(np.unique(hosts, return_counts=True)[1])
+        starts = np.flatnonzero(within_host % packet_pages == 0)
+        n_pages = np.diff(starts, append=len(rows))
+        joined = [b"".join(texts[start : start + n]) for start, n in zip(starts, n_pages)]
+        n_blocks = np.array([len(page.texts) for page in pages], np.int32)
+        contents = np.fromiter(map(_content_hash, hosts.tolist(), texts, pages), np.uint64)
+
+        def of_blocks(field: str, dtype: type) -> pa.Array:
+            values = np.fromiter(chain.from_iterable(getattr(own, field) for own in pages), dtype)
+            return from_ragged(values, np.add.reduceat(n_blocks, starts))
+
+        yield pa.record_batch(
+            {
+                "host": hosts[starts],
+                "n_bytes": list(map(len, joined)),
+                "texts": list(map(zstandard.compress, joined)),
+                "page_ids": from_ragged(rows["page_id"], n_pages),
+                "urls": from_ragged(rows["url"], n_pages),
+                "contents": from_ragged(contents.view(np.int64), n_pages),
+                "n_blocks": from_ragged(n_blocks, n_pages),
+                "places": of_blocks("places", np.int32),
+                "zones": of_blocks("zones", np.int8),
+                "hints": of_blocks("hints", np.int8),
+            }
+        )
+
+
+def flat(table: pa.Table, column: str) -> pa.Array:
+    """The elements of all lists in a column."""
+    return table[column].combine_chunks().flatten()
 
 
 class PageStream:
-    """The blocks of several packed pages, one after the other.
+    """The blocks of the pages in several packets, one after the other.
 
-    In the stream of tokens, a block's words stand between a token for its place in the template
-    and one for the place of the next block. So even a short block is a substring of some length.
+    In the stream of tokens, a block's words stand between an opening token and as many closing ones
+    as make it ``width`` tokens long. A *window* is ``width`` tokens of one block. Tokens are equal
+    only on the same host and in the same place, so what a sidebar quotes of an article is no
+    repeat.
     """
 
-    def __init__(self, packed: pa.Array):
-        parsed = [Blocks(*json.loads(zstandard.decompress(page))) for page in to_bytes(packed)]
-        self._texts = list(chain.from_iterable(page.texts for page in parsed))
-        self._n_blocks = np.array([len(page.texts) for page in parsed], np.int64)
+    def __init__(self, packets: pa.Table, width: int):
+        joined = b"".join(map(zstandard.decompress, to_bytes(packets["texts"].combine_chunks())))
+        self._texts, self._width = joined.split(b"\n")[:-1], width
+        words = Words([text + b" " for text in self._texts])
+        #: These have an element per page.
+        self.contents = flat(packets, "contents").to_numpy()
+        self.hosts = packets["host"].to_numpy().repeat(pc.list_value_length(packets["contents"]))
         #: These have an element per block.
-        self.pages = np.repeat(np.arange(len(parsed)), self._n_blocks)
-        self.places = np.fromiter(chain.from_iterable(page.places for page in parsed), np.int32)
-        self.zones = np.fromiter(chain.from_iterable(page.zones for page in parsed), np.int8)
-        self.n_words = np.array([text.count(" ") + 1 for text in self._texts], np.int64)
-        #: The block of each token.
-        self.blocks = np.repeat(np.arange(len(self._texts)), self.n_words + 2)
-        self._block_starts = np.cumulative_sum(self.n_words + 2, include_initial=True)
-        #: The first token of each page, and after those the number of all tokens.
-        self.page_starts = self._block_starts[np.append(0, self._n_blocks.cumsum())]
-
-    def tokens(self) -> Words:
-        """The stream itself. Boundaries begin with white space, so that no word can equal them."""
-        following = np.where(np.diff(self.pages, append=-1) == 0, np.roll(self.places, -1), -1)
-        blocks = zip(self.places.tolist(), self._texts, following.tolist())
-        return Words([f"\n{place} {text} \t{after} ".encode() for place, text, after in blocks])
-
-    def covered_share(self, starts: np.ndarray, width: int) -> np.ndarray:
-        """The share of each block's words that lie within ``width`` tokens from any start."""
-        is_covered = covered(len(self.blocks), starts, starts + width)
-        before = np.cumulative_sum(is_covered, dtype=np.int64, include_initial=True)
-        opens, closes = self._block_starts[:-1], self._block_starts[1:] - 1
-        return (before[closes] - before[opens + 1]) / self.n_words
-
-    def per_page(self, counts: np.ndarray) -> np.ndarray:
-        """Add up a count or flag of each block."""
-        return np.bincount(self.pages, counts, len(self._n_blocks)).astype(np.int64)
+        self.pages = np.repeat(np.arange(len(self.hosts)), flat(packets, "n_blocks"))
+        self.zones, self.hints = (flat(packets, name).to_numpy() for name in ("zones", "hints"))
+        self.n_words = np.diff(words.text_starts)
+        on_host = self.hosts[self.pages] + flat(packets, "places").to_numpy()
+        self.places = scramble(on_host.view(np.uint64)).view(np.int64)
+
+        n_tokens = np.maximum(self.n_words + 2, width)
+        openings, n_windows = n_tokens.cumsum() - n_tokens, n_tokens - width + 1
+        self._word_tokens = np.repeat(openings + 1, self.n_words) + count_within(self.n_words)
+        #: A hash of each token.
+        self.tokens = np.full(n_tokens.sum(), _CLOSING, np.uint64)
+        self.tokens[openings], self.tokens[self._word_tokens] = _OPENING, words.hashes
+        self.tokens += np.repeat(self.places.view(np.uint64), n_tokens)
+        #: The first token and the block of each window.
+        self.windows = np.repeat(openings, n_windows) + count_within(n_windows)
+        self.window_blocks = np.repeat(np.arange(len(n_windows)), n_windows)
+
+    def window_hashes(self) -> np.ndarray:
+        """A hash of each window, equal in every task."""
+        return sliding(_chain, self.tokens, self._width)[self.windows].view(np.int64)
+
+    def per_word(self, of_windows: np.ndarray) -> np.ndarray:
+        """For each word, the largest number that any window over it has."""
+        padded = np.zeros(len(self.tokens) + self._width - 1, of_windows.dtype)
+        padded[self.windows + self._width - 1] = of_windows
+        return sliding(np.maximum, padded, self._width)[self._word_tokens]
+
+    def per_block(self, of_words: np.ndarray) -> np.ndarray:
+        """The mean over each block's words."""
+        starts = self.n_words.cumsum() - self.n_words
+        return np.add.reduceat(of_words, starts, dtype=np.float64) / self.n_words
+
+    def per_page(self, of_blocks: np.ndarray) -> np.ndarray:
+        """The sum over each page's blocks."""
+        return np.bincount(self.pages, of_blocks, len(self.hosts))
 
     def joined(self, chosen: np.ndarray) -> pa.Array:
         """Each page's chosen blocks, a line each."""
-        kept = pa.array(self._texts, pa.string()).filter(chosen)
-        return pc.binary_join(from_ragged(kept, self.per_page(chosen)), "\n")
+        kept = pa.array(self._texts, pa.binary()).filter(chosen).cast(pa.string())
+        return pc.binary_join(from_ragged(kept, self.per_page(chosen).astype(np.int64)), "\n")
+
+
+def _chain(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return scramble(first * np.uint64(GOLDEN) + second)
+
+
+def _content_hash(host: int, text: bytes, page: Blocks) -> int:
+    return xxhash.xxh3_64_intdigest(f"{host} {page.places}".encode() + text)

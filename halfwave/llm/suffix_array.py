@@ -1,6 +1,7 @@
 """Find the substrings of a token stream that several owners share, with a suffix array."""
 
 import numpy as np
+import pyarrow as pa
 
 
 def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -24,15 +25,21 @@ def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray
         ranks[suffixes] = intervals
 
 
-def count_sharing_owners(
-    tokens: np.ndarray, owners: np.ndarray, min_length: int
+def shared_prefixes(
+    tokens: np.ndarray, starts: np.ndarray, owners: np.ndarray, length: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The suffixes in order, and for each how many owners share its first ``min_length`` tokens.
+    """Group the suffixes at ``starts``, each with its owner, by their first ``length`` tokens.
 
-    A longer repeat consists of overlapping repeats of ``min_length``, so the suffixes need no
-    deeper order than that. A suffix belongs to the owner of its first token.
+    Returns for each group one of its members, as an index into ``starts``, and its number of
+    distinct owners. A longer repeat consists of overlapping repeats of ``length``, so the suffixes
+    need no deeper order than that.
     """
-    suffixes, intervals = suffix_array(tokens, min_length)
-    pairs = np.sort(intervals << 32 | owners[suffixes])
-    owners_per_interval = np.bincount(pairs[np.diff(pairs, prepend=-1) != 0] >> 32)
-    return suffixes, owners_per_interval[intervals]
+    codes = pa.array(tokens).dictionary_encode().indices.to_numpy()
+    suffixes, intervals = suffix_array(codes, length)
+    members = np.full(len(tokens), -1)
+    members[starts] = np.arange(len(starts))
+    chosen = np.flatnonzero(members[suffixes] >= 0)
+    members, intervals = members[suffixes[chosen]], intervals[chosen]
+    pairs = np.sort(intervals << 32 | owners[members])
+    firsts = np.flatnonzero(np.diff(intervals, prepend=-1) != 0)
+    return members[firsts], np.add.reduceat(np.diff(pairs, prepend=-1) != 0, firsts, dtype=np.int64)

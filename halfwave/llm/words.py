@@ -1,6 +1,6 @@
 """The words of a batch of texts as NumPy arrays, for use inside tasks."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cached_property
 
 import numpy as np
@@ -42,8 +42,8 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
-def sliding(combine: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
-    """The minimum or maximum of every ``width`` consecutive values."""
+def sliding(combine: Callable, values: np.ndarray, width: int) -> np.ndarray:
+    """The minimum, maximum or hash of every ``width`` consecutive values."""
     reached = 1
     while reached < width:
         step = min(reached, width - reached)

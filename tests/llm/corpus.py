@@ -63,6 +63,16 @@ def documents(spark, rows, clashing=""):
     return table.selectExpr("*", *(f"'extra' AS `{name}`" for name in clashing.split()))
 
 
+def counting(function, accumulator):
+    """A function that counts its calls, also those inside tasks."""
+
+    def counted(*arguments):
+        accumulator.add(1)
+        return function(*arguments)
+
+    return counted
+
+
 def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 

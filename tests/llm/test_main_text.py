@@ -1,19 +1,22 @@
 """The main text of pages: what repetition reveals, and what markup does. The pages are made up."""
 
 import html
+import random
 import re
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from halfwave.llm import queries
-from halfwave.llm.html_blocks import SURROUNDING, split_blocks
+from halfwave.llm import lookups, page_stream, queries
+from halfwave.llm.boilerplate import BoilerplateRules
 from halfwave.llm.main_text import extract_main_text, host_of
-from halfwave.llm.suffix_array import count_sharing_owners, suffix_array
+from halfwave.llm.page_zones import SURROUNDING, split_blocks
+from halfwave.llm.suffix_array import shared_prefixes, suffix_array
 from halfwave.llm.tables import SCHEMAS
-from tests.llm.corpus import prose
+from tests.llm.corpus import counting, prose
 from tests.support import assert_rows, frame, records
 
 
@@ -32,6 +35,58 @@ def extracted(spark, pages, **options):
     return [row.text for row in sorted(extract_main_text(table, **options).collect())]
 
 
+def marked_up(page):
+    found = split_blocks(page)
+    return [text for text, zone in zip(found.texts, found.zones) if zone != SURROUNDING]
+
+
+def article_of(page):
+    article = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
+    blocks = (" ".join(html.unescape(block).split()) for block in re.split("<.*?>", article))
+    return "\n".join(filter(None, blocks))
+
+
+def brute_force(pages, rules):
+    """The texts of one host's pages, each given as unmarked blocks of a class and a text."""
+
+    def windows(place, text):
+        tokens = ["\n", *text.split(), "\t"]
+        tokens += ["\t"] * (8 - len(tokens))
+        return [(place, *tokens[at : at + 8]) for at in range(len(tokens) - 7)]
+
+    distinct = [[own for block in page for own in windows(*block)] for page in set(pages)]
+    counts = Counter(window for page in distinct for window in set(page))
+    counts = {own: n if n >= rules.min_share * len(distinct) else 1 for own, n in counts.items()}
+    in_place = defaultdict(list)
+    for window in sum(distinct, []):
+        in_place[window[0]].append(1 / counts[window])
+    place_shares = {place: np.mean(own) for place, own in in_place.items()}
+    enough = max(rules.common_pages, rules.common_share * len(distinct))
+
+    def sharing(place, text):
+        own = [counts[window] for window in windows(place, text)]
+        return np.array([max(own[max(at - 6, 0) : at + 2]) for at in range(len(text.split()))])
+
+    def clean(page):
+        blocks, weights = [(place, text, sharing(place, text)) for place, text in page], Counter()
+        for place, _, n in blocks:
+            weights[place] += (1 / n).sum() * place_shares[place]
+        main = max(weights, key=weights.get)
+        mains = [at for at, block in enumerate(blocks) if block[0] == main]
+        level = np.mean(1 / np.concatenate([blocks[at][2] for at in mains]))
+        body = {at: blocks[at][2] for at in range(mains[0], mains[-1] + 1)}
+        gone = {at for at, n in body.items() if len(n) >= 6 and np.mean(n >= enough) >= 0.7}
+        if 2 * sum(len(body[at]) for at in gone) >= sum(map(len, body.values())):
+            gone.clear()
+        for at, (place, _, n) in enumerate(blocks):
+            is_slot = place_shares[place] <= rules.place_ratio * place_shares[main]
+            if at not in body and (is_slot or np.mean(1 / n) <= rules.block_ratio * level):
+                gone.add(at)
+        return "\n".join(text for at, (_, text, _) in enumerate(blocks) if at not in gone)
+
+    return list(map(clean, pages))
+
+
 @settings(max_examples=200, deadline=None)
 @given(
     st.lists(st.lists(st.integers(0, 2), max_size=15), min_size=1, max_size=4), st.integers(1, 6)
@@ -42,9 +97,12 @@ def test_the_suffix_array_finds_what_comparing_all_substrings_finds(pages, lengt
     prefixes = [tokens[at : at + length] for at in range(len(tokens))]
     assert [prefixes[at] for at in suffix_array(np.array(tokens), length)[0]] == sorted(prefixes)
 
-    counts = [len({o for o, other in zip(owners, prefixes) if other == own}) for own in prefixes]
-    suffixes, n_owners = count_sharing_owners(np.array(tokens), np.array(owners), length)
-    assert dict(zip(suffixes, n_owners)) == dict(enumerate(counts))
+    sharing = defaultdict(set)
+    for owner, prefix in zip(owners, prefixes):
+        sharing[tuple(prefix)].add(owner)
+    found = shared_prefixes(np.array(tokens), np.arange(len(tokens)), np.array(owners), length)
+    counts = [(tuple(prefixes[at]), n_owners) for at, n_owners in zip(*found)]
+    assert sorted(counts) == sorted((prefix, len(own)) for prefix, own in sharing.items())
 
 
 @pytest.mark.parametrize(
@@ -68,8 +126,51 @@ def test_the_suffix_array_finds_what_comparing_all_substrings_finds(pages, lengt
     ids=lambda value: str(value)[:30],
 )
 def test_markup_is_read_as_a_browser_would(page, blocks):
-    found = split_blocks(page)
-    assert [text for text, zone in zip(found.texts, found.zones) if zone != SURROUNDING] == blocks
+    assert marked_up(page) == blocks
+
+
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<nav>{other}</nav><article class='post tag-social'><h1>{title}</h1>{one}{two}</article>",
+        "<nav>{other}</nav><article class=has-comments><h1>{title}</h1>{one}{two}</article>",
+        "<p>{other}<p>{other}<article class=sponsored><h1>{title}</h1>{one}{two}</article>",
+        "<div class='layout has-sidebar'><main><article><h2>{title}</h2>{one}{two}",
+        "<div class=sidebar-left><article><h2>{title}</h2>{one}{two}</article><aside>{other}",
+        "<form><nav>{other}</nav><article><h2>{title}</h2>{one}{two}</article></form>",
+        "<form><div class=menu>{other}</div><h2>{title}</h2>{one}{two}</form>",
+        "<div class=sidebar-right><h2>{title}</h2>{one}{two}</div>",
+        "<article><h1>{title}</h1>{one}<section id=related-work>{two}</section></article>",
+        "<article><h2 id=market-share>{title}</h2>{one}<div class=notice>{two}</div></article>",
+        "<article><h1>{title}</h1>{one}{two}<div class=share-this>Tell: <a>mail</a> <a>feed</a>",
+        "<div><h1>{title}</h1>{one}</div><div class=more>{two}</div>",
+        "<div><h1>{title}</h1>{one}{two}</div><div id=disqus_thread><p>{other}</div>",
+        "<div><h1>{title}</h1>{one}{two}</div><div id=kommentare><p>{other}<p>{other}</div>",
+        "<div><h1>{title}</h1>{one}{two}</div><div id=q><h3>Views</h3><ol>{remark}{remark}</ol>",
+        "<body><h1>{title}</h1>{one}{two}<ul class=voices>{remark}{remark}{remark}</ul>",
+        "<div><h1>{title}</h1>{one}{two}</div><div id=q><div>Well said.</div><div>No!</div></div>",
+    ],
+)
+def test_no_name_deletes_an_article_and_comments_are_found_by_their_shape(layout):
+    title, one, two, other = prose("title", 5), prose(1, 25), prose(2, 15), prose("other", 60)
+    remark = f"<li><div class=who>a reader</div><p>{other}</li>"
+    parts = {"one": f"<p>{one}</p>", "two": f"<p>{two}</p>", "other": other, "remark": remark}
+    page = layout.format(title=title, **parts)
+    assert marked_up(page) == [title, one, two]
+
+
+@pytest.mark.parametrize(
+    "rest",
+    [
+        "</div><div class=text><div><h2>a</h2><p>{0}</div><div><h2>b</h2><p>{0}</div></div>",
+        "</div><div class=text><p>{0}<p>{0}</div>",
+        "</div><ul><li>{0}<li>{0}</ul>",
+        "<ol><li><div>first</div><p>{0}<li><div>second</div><p>{0}</ol></div>",
+    ],
+)
+def test_sections_and_lists_are_not_taken_for_comments(rest):
+    page = f"<div class=lead><p>{prose('lead', 60)}</p>{rest.format(prose('part', 20))}"
+    assert marked_up(page) == split_blocks(page).texts
 
 
 @settings(max_examples=300, deadline=None)
@@ -100,6 +201,51 @@ def test_repeats_are_counted_over_the_whole_host_however_it_is_split(spark, batc
     assert extracted(spark, with_advert + with_plea, batch_pages=batch_pages) == 2 * articles
 
 
+@pytest.mark.parametrize("batch_pages", [1, 256, 10**6])
+def test_mirrored_pages_hide_no_repeat_at_any_batch_size(spark, batch_pages):
+    articles = [prose(at, 20) for at in range(600)]
+    pages = [f"<article><p>{text}<p>{prose('plea', 10)}" for text in articles[:400]]
+    pages += [f"<article><p>{text}" for text in articles[400:]] * (20 if batch_pages > 1 else 2)
+    found = extracted(spark, [("//a.example", page) for page in pages], batch_pages=batch_pages)
+    assert found == (articles + articles[400:] * 19)[: len(pages)]
+
+
+def test_counting_and_removal_equal_those_of_plain_dictionaries(spark, monkeypatch):
+    chance, rules = random.Random(0), BoilerplateRules(min_share=0.1)
+
+    def page(number):
+        def pooled(name, size, n_words):
+            return prose(f"{name} {int(size * chance.random() ** 2)}", n_words)
+
+        own = [("text", prose(f"{number % 70} {at}", chance.randrange(1, 30))) for at in range(3)]
+        quote = ("text", f"{pooled('quote', 8, 12)} {prose(number, chance.randrange(8))}".strip())
+        closing = ("end", f"{pooled('end', 30, 9)} {prose(-number, chance.randrange(9))}".strip())
+        return ("top", pooled("top", 12, 3)), own[0], quote, *own[1:], closing
+
+    hosts = {host: list(map(page, range(n))) for host, n in (("a", 150), ("b", 12), ("c", 1))}
+    hosts["a"] += hosts["a"][:10] * 8
+    pages = [
+        (f"//{host}", "".join(f"<p class={place}>{text}" for place, text in blocks))
+        for host, own in hosts.items()
+        for blocks in own
+    ]
+    n_parsed = spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(page_stream, "split_blocks", counting(split_blocks, n_parsed))
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_KEYS", 0)
+    expected = [text for own in hosts.values() for text in brute_force(own, rules)]
+    assert extracted(spark, pages, rules=rules, batch_pages=50) == expected
+    assert len({text.count("\n") for text in expected}) > 2 and n_parsed.value == len(pages)
+
+
+def test_near_copies_keep_their_text_and_repetition_confirms_a_suspicion(spark):
+    story, offer = [prose(at, 30) for at in range(3)], prose("offer", 12)
+    days = ["Updated Monday", "Updated Friday"]
+    pages = [("//a", f"<div>{day}</div><div><p>{'<p>'.join(story)}</div>") for day in days]
+    pages += [("//b", f"<p>{day}<p>{'<p>'.join(story)}") for day in days]
+    pages += [("//c", f"<article><p>{text}<div class=newsletter>{offer}") for text in story[:2]]
+    assert extracted(spark, pages) == ["\n".join([day, *story]) for day in days] * 2 + story[:2]
+
+
 def test_a_headline_that_every_sidebar_quotes_stays_in_its_article(spark):
     articles = [[prose(f"headline {at}", 10), prose(at, 40)] for at in range(8)]
     pages = [
@@ -135,12 +281,15 @@ def test_hosts_are_found_in_any_form_of_url(spark):
 
 
 def test_the_query_gives_exactly_the_articles(spark, sample_dir):
-    expected = []
-    for page in records(sample_dir, "pages"):
-        article = re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1]
-        blocks = (" ".join(html.unescape(block).split()) for block in re.split("<.*?>", article))
-        text = "\n".join(filter(None, blocks))
-        expected.append((page["page_id"], page["url"], text, len(text)))
+    texts = [(page, article_of(page["html"])) for page in records(sample_dir, "pages")]
+    expected = [(page["page_id"], page["url"], text, len(text)) for page, text in texts]
     result = queries.page_texts(spark, sample_dir).collect()
     assert_rows([row[:4] for row in result], expected)
     assert any(row.n_repeated_blocks for row in result)
+
+
+def test_repetition_finds_the_stored_articles_without_any_telling_markup(spark, sample_dir):
+    pages = [page["html"] for page in records(sample_dir, "pages")]
+    neutral = [re.sub(r'(?<=[</])(article|nav|footer|div class="ad")>', "div>", p) for p in pages]
+    found = extracted(spark, [(f"//{at % 5}.example", page) for at, page in enumerate(neutral)])
+    assert np.mean([text == article_of(page) for text, page in zip(found, pages)]) >= 0.9
