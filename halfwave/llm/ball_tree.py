@@ -1,7 +1,7 @@
 """Exact inner-product search in one shard of integer vectors (Ram and Gray, 2012)."""
 
 import heapq
-from itertools import count
+from typing import NamedTuple, Self
 
 import numpy as np
 
@@ -11,51 +11,82 @@ from halfwave.llm.leaders import HIGHEST_SCORE, LOWEST_SCORE, Leaders
 _SLACK = 1e-9
 
 
-class BallTree:
-    """Nested balls around the rows of an integer matrix. Each node halves its rows."""
+class BallTree(NamedTuple):
+    """Nested balls around the rows of an integer matrix, as arrays that can be stored.
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, leaf_size: int):
-        self._center = vectors.mean(axis=0)
-        self._radius, order = _radius_and_order(vectors - self._center)
-        self._longest = np.linalg.norm(self._center) + self._radius
-        if len(ids) <= leaf_size:
-            self._children, self._ids, self._vectors = [], ids, vectors
-        else:
-            halves = np.array_split(order, 2)
-            self._children = [BallTree(ids[half], vectors[half], leaf_size) for half in halves]
+    A row of ``balls`` is a node's center and then its radius. Node i halves its range of rows
+    between the nodes 2i + 1 and 2i + 2.
+    """
 
-    def search(self, queries: np.ndarray, own_ids: np.ndarray | None, leaders: Leaders) -> int:
+    ids: np.ndarray
+    vectors: np.ndarray
+    balls: np.ndarray
+
+    @classmethod
+    def build(cls, ids: np.ndarray, vectors: np.ndarray, leaf_size: int) -> Self:
+        """Halve the rows until no leaf has more than ``leaf_size``, which is at least 2."""
+        depth = ((len(ids) - 1) // leaf_size).bit_length()
+        order, balls = np.arange(len(ids)), np.empty((2 ** (depth + 1) - 1, vectors.shape[1] + 1))
+        for node, ball in enumerate(balls):
+            rows = _rows_of(node, len(ids))
+            members = vectors[order[rows]]
+            center = members.mean(axis=0)
+            radius, along = _radius_and_order(members - center)
+            ball[:] = *center, radius + _SLACK * (np.linalg.norm(center) + radius)
+            order[rows] = order[rows][along]
+        return cls(ids[order], vectors[order], balls)
+
+    def search(
+        self,
+        queries: np.ndarray,
+        own_ids: np.ndarray | None,
+        leaders: Leaders,
+        active: np.ndarray | None = None,
+    ) -> int:
         """Offer ``leaders`` every row that can be among a query's best, except its own id.
 
-        The queries descend together, and the node with the highest bound comes first. A query
-        leaves a node out once its floor is above what any point in that ball can score. Returns
-        the number of products that were computed.
+        The ``active`` queries descend together, and the node with the highest bound comes first. A
+        query leaves a node out once its floor is above what any point in that ball can score.
+        Returns the number of products that were computed.
         """
-        rounded = queries.astype(np.float64)
-        lengths = np.linalg.norm(rounded, axis=1)
-        arrival, n_products = count(), 0
-        waiting = [(0.0, next(arrival), self, np.arange(len(queries)), np.inf)]
+        width = min(queries.shape[1], self.vectors.shape[1])
+        waiting = [(0.0, 0, np.arange(len(queries)) if active is None else active, np.inf)]
+        n_products = 0
         while waiting:
-            _, _, node, active, bounds = heapq.heappop(waiting)
+            _, node, active, bounds = heapq.heappop(waiting)
             active = active[bounds >= leaders.floors[active]]
             if not len(active):
                 continue
-            for child in node._children:
-                reach = lengths[active] * (child._radius + _SLACK * child._longest)
-                bounds = np.maximum(rounded[active] @ child._center + reach, LOWEST_SCORE)
-                heapq.heappush(waiting, (-bounds.max(), next(arrival), child, active, bounds))
-            if not node._children:
-                largest = lengths[active].max() * node._longest
-                scores = _exact_products(queries[active], node._vectors, largest)
-                wanted = scores >= leaders.floors[active, None]
-                if own_ids is not None:
-                    wanted &= own_ids[active, None] != node._ids
-                rows, columns = wanted.nonzero()
-                leaders.offer(active[rows], node._ids[columns], scores[wanted])
-                n_products += scores.size
+            if 2 * node + 1 < len(self.balls):
+                both = upper_bounds(queries[active], self.balls[2 * node + 1 : 2 * node + 3])
+                for child, bounds in enumerate(both, start=2 * node + 1):
+                    heapq.heappush(waiting, (-bounds.max(), child, active, bounds))
+                continue
+            rows = _rows_of(node, len(self.ids))
+            scores = _exact_products(queries[active, :width], self.vectors[rows, :width])
+            wanted = scores >= leaders.floors[active, None]
+            if own_ids is not None:
+                wanted &= own_ids[active, None] != self.ids[rows]
+            winners, members = wanted.nonzero()
+            leaders.offer(active[winners], self.ids[rows][members], scores[wanted])
+            n_products += scores.size
         return n_products
 
 
+def upper_bounds(queries: np.ndarray, balls: np.ndarray) -> np.ndarray:
+    """For each ball and query, a score that no point in the ball exceeds. Widths may differ."""
+    width = min(queries.shape[1], balls.shape[1] - 1)
+    rounded = queries[:, :width].astype(np.float64)
+    lengths = np.sqrt(np.einsum("ij,ij->i", rounded, rounded))
+    return np.maximum(balls[:, :width] @ rounded.T + balls[:, -1:] * lengths, LOWEST_SCORE)
+
+
+def _rows_of(node: int, n_rows: int) -> slice:
+    depth = (node + 1).bit_length() - 1
+    across = node + 1 - 2**depth
+    return slice(n_rows * across >> depth, n_rows * (across + 1) >> depth)
+
+
 def _radius_and_order(offsets: np.ndarray) -> tuple[float, np.ndarray]:
     """The longest offset, and the rows in order along a line between two that are far apart."""
     squares = np.einsum("ij,ij->i", offsets, offsets)
@@ -64,9 +95,10 @@ def _radius_and_order(offsets: np.ndarray) -> tuple[float, np.ndarray]:
     return np.sqrt(squares.max()), (offsets @ (outermost - opposite)).argsort()
 
 
-def _exact_products(queries: np.ndarray, vectors: np.ndarray, largest: float) -> np.ndarray:
+def _exact_products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     """Doubles are exact while no partial sum can pass 2**53; beyond, Python's integers are."""
-    if largest < 2**52:
-        return (queries.astype(np.float64) @ vectors.astype(np.float64).T).astype(np.int64)
+    left, right = queries.astype(np.float64), vectors.astype(np.float64)
+    if np.abs(left).max(initial=0) * np.abs(right).sum(axis=1).max() < 2**52:
+        return (left @ right.T).astype(np.int64)
     products = queries.astype(object) @ vectors.astype(object).T
     return products.clip(LOWEST_SCORE, HIGHEST_SCORE).astype(np.int64)

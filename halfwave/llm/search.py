@@ -1,31 +1,120 @@
-"""Exact top-k search by integer inner product, with a ball tree per shard."""
+"""Exact top-k search by integer inner product, with a stored ball tree per shard.
 
-import math
+One range shuffle sorts the vectors by their length and by the sides of some random planes on which
+they lie. Consecutive vectors then form a shard, so a shard covers few directions, and the ball at
+the root of its tree lets a query rule it out unread. Queries are sorted and cut into blocks alike.
+"""
+
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfwave.functions.batches import to_ragged
+from halfwave.functions.batches import count_within, from_ragged, to_ragged
 from halfwave.functions.elements import is_finite
-from halfwave.llm.ball_tree import LOWEST_SCORE, BallTree, Leaders
-from halfwave.sinks.publish import materialize
+from halfwave.llm.ball_tree import BallTree, upper_bounds
+from halfwave.llm.leaders import HITS, LOWEST_SCORE, Leaders, rank_hits
+from halfwave.llm.packing import LARGE_ROWS
+from halfwave.session import new_run_folder
+from halfwave.sinks.publish import publish
 
-_HITS = pa.schema(dict.fromkeys(("query_id", "vec_id", "score"), pa.int64()))
-_QUERIES_PER_DESCENT = 1024
-_WAVE_GROWTH = 32
+_RUNS = "ids binary, vectors binary"
+_TREES = f"{_RUNS}, balls binary, ball array<double>"
+_RANKING = "query_id bigint, rank int, vec_id bigint, score bigint"
+_N_PLANES = 40
+# Sizes count vectors of this many components. Longer ones count as several.
+_USUAL_WIDTH = 64
+# If a block can reach more shards than this, they are all read rather than named in a filter.
+_MAX_NAMED_SHARDS = 1 << 15
 
 
 @dataclass(frozen=True)
 class Tiling:
-    """A task holds one shard and one block of queries at a time, each of about this many rows."""
+    """A task holds one shard and one block of queries at a time, each of at most this many rows."""
 
     shard_size: int = 8192
-    block_size: int = 8192
+    block_size: int = 32768
     leaf_size: int = 64
 
+    def __post_init__(self) -> None:
+        if min(self.shard_size, self.block_size) < 1 or self.leaf_size < 2:
+            raise ValueError("shards and blocks need at least one row, and leaves two")
+
+
+@dataclass(frozen=True)
+class VectorIndex:
+    """Reads the trees at ``path``, a row per shard."""
+
+    spark: SparkSession
+    path: str
+
+    def search(
+        self, queries: DataFrame, k: int, skip_own_id: bool = True, tiling: Tiling = Tiling()
+    ) -> DataFrame:
+        """Like ``top_inner_products``, with the vectors of this index.
+
+        The trees stay where they are, and one block of queries at a time is broadcast to them.
+        Each query first searches its most promising shard. All tasks then start from the k-th score
+        found there, and carry it on from shard to shard.
+        """
+        if k < 1:
+            raise ValueError("k must be at least 1")
+        distinct = _usable(queries).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+
+        def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (_as_row(ids=ids, vectors=own) for ids, own in _runs(batches, tiling.block_size))
+
+        folder = new_run_folder(self.spark, "vector-search")
+        runs = _in_spatial_order(distinct).mapInArrow(cut, _RUNS)
+        numbered = runs.withColumn("block", F.monotonically_increasing_id())
+        blocks = publish(numbered, f"{folder}/queries", partition_by=["block"])
+        numbers = [row.block for row in blocks.select("block").collect()]
+        for number in numbers:
+            (block,) = blocks.where(F.col("block") == number).toArrow().to_pylist()
+            shared = self.spark.sparkContext.broadcast(_read_run(block))
+            ranking = rank_hits(self._search_block(shared, k, skip_own_id), k)
+            publish(ranking.withColumnRenamed("id", "vec_id"), f"{folder}/ranking/block={number}")
+            shared.destroy()
+        if not numbers:
+            return self.spark.createDataFrame([], _RANKING)
+        return self.spark.read.schema(_RANKING).parquet(f"{folder}/ranking").drop("block")
+
+    def _search_block(self, block: Broadcast, k: int, skip_own_id: bool) -> DataFrame:
+        shards = self.spark.read.schema(f"{_TREES}, shard bigint").parquet(self.path)
+        balls, n_queries = shards.select("shard", "ball"), len(block.value[0])
+
+        def search(chosen: DataFrame, floors: np.ndarray, homes: np.ndarray | None) -> DataFrame:
+            def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                (ids, queries), leaders = block.value, Leaders(k, floors)
+                for shard, bounds in _with_bounds(batches, queries):
+                    goes = bounds >= leaders.floors if homes is None else homes == shard["shard"]
+                    if goes.any():
+                        own_ids = ids if skip_own_id else None
+                        _read_tree(shard).search(queries, own_ids, leaders, np.flatnonzero(goes))
+                yield leaders.hits(pa.array(ids))
+
+            return chosen.mapInArrow(descend, HITS)
+
+        homes = _by_query(_most_promising(balls, block), n_queries, default=-1)
+        at_home = search(_named(shards, np.unique(homes)), np.full(n_queries, LOWEST_SCORE), homes)
+        kth = at_home.groupBy("query").agg(F.when(F.count("*") == k, F.min("score")).alias("kth"))
+        floors = _by_query(kth.dropna(), n_queries, default=LOWEST_SCORE)
+
+        def reachable(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for shard, bounds in _with_bounds(batches, block.value[1]):
+                if (bounds >= floors).any():
+                    yield pa.record_batch({"shard": [shard["shard"]]})
+
+        wanted = balls.mapInArrow(reachable, "shard bigint").take(_MAX_NAMED_SHARDS + 1)
+        if len(wanted) <= _MAX_NAMED_SHARDS:
+            shards = _named(shards, [-1, *(row.shard for row in wanted)])
+        return search(shards, floors, None)
+
 
 def quantize(vectors: DataFrame, scale: int) -> DataFrame:
     """Turn each component x of ``embedding`` into the integer ``floor(scale * x)``.
@@ -38,6 +127,20 @@ def quantize(vectors: DataFrame, scale: int) -> DataFrame:
     return usable.withColumn("embedding", integers)
 
 
+def write_vector_index(vectors: DataFrame, path: str, tiling: Tiling = Tiling()) -> VectorIndex:
+    """Shuffle each vector once, build each shard's tree once, and store the trees at ``path``."""
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, matrix in _runs(batches, tiling.shard_size):
+            tree = BallTree.build(ids, matrix, tiling.leaf_size)
+            ball = from_ragged(tree.balls[0], [tree.balls.shape[1]])
+            yield _as_row(**tree._asdict()).append_column("ball", ball)
+
+    trees = _in_spatial_order(_usable(vectors)).mapInArrow(build, _TREES)
+    publish(trees.withColumn("shard", F.monotonically_increasing_id()), path, LARGE_ROWS)
+    return VectorIndex(vectors.sparkSession, path)
+
+
 def top_inner_products(
     queries: DataFrame,
     vectors: DataFrame,
@@ -47,45 +150,18 @@ def top_inner_products(
 ) -> DataFrame:
     """Each query's ``k`` best ``vectors``: ``query_id``, ``rank`` (from 1), ``vec_id``, ``score``.
 
-    Both tables have a ``vec_id`` and an integer ``embedding``. Ties go to the smaller id. Neither
-    table is collected or broadcast: each block of queries meets each shard in a task. Shards are
-    searched in waves of growing size, and every wave starts from the k-th score that the earlier
-    ones have reached, which prunes its trees and keeps its hits few.
+    Both tables have a ``vec_id`` and an integer ``embedding``. Ties go to the smaller id. To search
+    the same vectors more than once, keep a ``write_vector_index`` of them.
 
     Rows with a null id, vector or component take no part. Missing components count as zero, so
-    lengths may differ. Repeated vectors are each a candidate; of queries that share an id, the
-    least counts. Scores beyond 64 bits become the nearest that fits. Other columns are ignored.
+    lengths may differ; a very long vector lies apart from the short ones. Repeated vectors are each
+    a candidate; of queries that share an id, the least counts. Scores beyond 64 bits become the
+    nearest that fits. Other columns are ignored, and an empty table gives no rows.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    vectors = _usable(vectors)
-    distinct = _usable(queries).groupBy(F.col("vec_id").alias("query_id"))
-    queries = materialize(distinct.agg(F.min("embedding").alias("query")), "queries")
-    n_shards = max(1, math.ceil(vectors.count() / tiling.shard_size))
-    n_blocks = max(1, math.ceil(queries.count() / tiling.block_size))
-    vectors = vectors.withColumn("shard", F.pmod(F.hash("vec_id"), F.lit(n_shards)))
-    queries = queries.withColumn("block", F.pmod(F.hash("query_id"), F.lit(n_blocks)))
-
-    def search_tile(block: pa.Table, shard: pa.Table) -> pa.Table:
-        return _search_tile(block, shard, k, skip_own_id, tiling.leaf_size)
-
-    def search_wave(floored: DataFrame, first: int, last: int) -> DataFrame:
-        blocks = floored.withColumn("shard", F.explode(F.sequence(F.lit(first), F.lit(last))))
-        shards = vectors.where(F.col("shard").between(first, last)).withColumn(
-            "block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
-        )
-        tiles = blocks.groupBy("shard", "block").cogroup(shards.groupBy("shard", "block"))
-        return tiles.applyInArrow(search_tile, "query_id bigint, vec_id bigint, score bigint")
-
-    best = _rank(search_wave(queries.withColumn("floor", F.lit(LOWEST_SCORE)), 0, 0), k)
-    n_searched = 1
-    while n_searched < n_shards:
-        best = materialize(best, "leaders")
-        floors = best.where(F.col("rank") == k).select("query_id", F.col("score").alias("floor"))
-        stop = min(n_searched * _WAVE_GROWTH, n_shards)
-        hits = search_wave(queries.join(floors, "query_id", "left"), n_searched, stop - 1)
-        best, n_searched = _rank(best.drop("rank").unionByName(hits), k), stop
-    return best
+    index = write_vector_index(vectors, new_run_folder(vectors.sparkSession, "trees"), tiling)
+    return index.search(queries, k, skip_own_id, tiling)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -94,36 +170,91 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return vectors.where(whole).select(*typed).toDF("vec_id", "embedding")
 
 
-def _rank(hits: DataFrame, k: int) -> DataFrame:
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
-
-
-def _search_tile(
-    block: pa.Table, shard: pa.Table, k: int, skip_own_id: bool, leaf_size: int
-) -> pa.Table:
-    if not (len(block) and len(shard)):
-        return _HITS.empty_table()
-    queries, vectors = _padded_alike(block["query"], shard["embedding"])
-    tree = BallTree(shard["vec_id"].to_numpy(), vectors, leaf_size)
-    query_ids = block["query_id"].to_numpy()
-    floors = block["floor"].fill_null(LOWEST_SCORE).to_numpy()
-
-    hits = []
-    for start in range(0, len(block), _QUERIES_PER_DESCENT):
-        run = slice(start, start + _QUERIES_PER_DESCENT)
-        leaders = Leaders(k, floors[run])
-        tree.search(queries[run], query_ids[run] if skip_own_id else None, leaders)
-        rows, ids, scores = leaders.entries(np.arange(len(leaders.floors)))
-        hits.append(pa.table([query_ids[run][rows], ids, scores], schema=_HITS))
-    return pa.concat_tables(hits)
-
-
-def _padded_alike(*columns: pa.ChunkedArray) -> list[np.ndarray]:
-    """A matrix for each column of vectors, filled up with zeros to the longest of all."""
-    ragged = [to_ragged(column.combine_chunks()) for column in columns]
-    width = max(lengths.max() for _, lengths in ragged)
-    matrices = [np.zeros((len(lengths), width), np.int64) for _, lengths in ragged]
-    for matrix, (values, lengths) in zip(matrices, ragged):
-        matrix[np.arange(width) < lengths[:, None]] = values
-    return matrices
+def _in_spatial_order(vectors: DataFrame) -> DataFrame:
+    """Sort by ``width``, the length rounded up to a power of two, and then by direction."""
+
+    @F.arrow_udf("bigint")
+    def sides(embeddings: pa.Array) -> pa.Array:
+        values, lengths = to_ragged(embeddings)
+        rows = np.repeat(np.arange(len(lengths)), lengths)
+        cells = rows * _USUAL_WIDTH + count_within(lengths) % _USUAL_WIDTH
+        folded = np.bincount(cells, values, len(lengths) * _USUAL_WIDTH).reshape(-1, _USUAL_WIDTH)
+        planes = np.random.default_rng(0).standard_normal((_USUAL_WIDTH, _N_PLANES))
+        return pa.array((folded @ planes > 0) @ (1 << np.arange(_N_PLANES)))
+
+    width = F.pow(2, F.ceil(F.log2(F.greatest(F.size("embedding"), F.lit(_USUAL_WIDTH)))))
+    placed = vectors.withColumns({"width": width.cast("long"), "sides": sides("embedding")})
+    return placed.orderBy("width", "sides", "vec_id")
+
+
+def _runs(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The ids and the zero-padded matrix of each run of sorted vectors with the same width."""
+
+    def pieces(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:
+        groups = np.unique(batch["width"].to_numpy(), return_index=True, return_counts=True)
+        return ((width, batch.slice(start, count)) for width, start, count in zip(*groups))
+
+    def padded(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        values, lengths = to_ragged(rows["embedding"])
+        matrix = np.zeros((len(rows), lengths.max()), np.int64)
+        matrix[np.arange(lengths.max()) < lengths[:, None]] = values
+        return rows["vec_id"].to_numpy(), matrix
+
+    for width, alike in groupby(chain.from_iterable(map(pieces, batches)), lambda own: own[0]):
+        n_rows, pending = max(1, size * _USUAL_WIDTH // width), []
+        for _, piece in alike:
+            rows = pa.concat_batches([*pending, piece])
+            n_taken = len(rows) - len(rows) % n_rows
+            yield from (padded(rows[at : at + n_rows]) for at in range(0, n_taken, n_rows))
+            pending = [rows[n_taken:]]
+        yield from map(padded, filter(len, pending))
+
+
+def _as_row(**arrays: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({name: [array.tobytes()] for name, array in arrays.items()})
+
+
+def _read_run(row: dict) -> tuple[np.ndarray, np.ndarray]:
+    ids, values = (np.frombuffer(row[name], np.int64) for name in ("ids", "vectors"))
+    return ids, values.reshape(len(ids), -1)
+
+
+def _read_tree(shard: dict) -> BallTree:
+    balls = np.frombuffer(shard["balls"]).reshape(-1, len(shard["ball"]))
+    return BallTree(*_read_run(shard), balls)
+
+
+def _with_bounds(
+    shards: Iterator[pa.RecordBatch], queries: np.ndarray
+) -> Iterator[tuple[dict, np.ndarray]]:
+    for batch in shards:
+        for at in range(len(batch)):
+            (shard,) = batch[at : at + 1].to_pylist()
+            yield shard, upper_bounds(queries, np.array([shard["ball"]]))[0]
+
+
+def _most_promising(balls: DataFrame, block: Broadcast) -> DataFrame:
+    """For each query, the shard whose center scores highest."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        queries = block.value[1]
+        scores, shards = np.full(len(queries), -np.inf), np.full(len(queries), -1)
+        for shard in chain.from_iterable(batch.to_pylist() for batch in batches):
+            (own,) = upper_bounds(queries, np.array([[*shard["ball"][:-1], 0]]))
+            shards[own > scores], scores = shard["shard"], np.maximum(scores, own)
+        yield pa.record_batch({"query": np.arange(len(queries)), "score": scores, "shard": shards})
+
+    best = balls.mapInArrow(compare, "query bigint, score double, shard bigint")
+    return best.groupBy("query").agg(F.max_by("shard", "score"))
+
+
+def _named(shards: DataFrame, numbers: Iterable[int]) -> DataFrame:
+    return shards.where(f"shard IN ({', '.join(map(str, numbers))})")
+
+
+def _by_query(pairs: DataFrame, n_queries: int, default: int) -> np.ndarray:
+    """Collect a number for each query of one block."""
+    queries, values = (column.to_numpy() for column in pairs.toArrow().columns)
+    filled = np.full(n_queries, default)
+    filled[queries] = values
+    return filled

@@ -3,10 +3,11 @@
 import numpy as np
 import pytest
 
-from halfwave.llm import queries
-from halfwave.llm.ball_tree import LOWEST_SCORE, BallTree, Leaders
-from halfwave.llm.search import Tiling, quantize, top_inner_products
-from tests.llm.corpus import run_sql
+from halfwave.llm import queries, search
+from halfwave.llm.ball_tree import BallTree
+from halfwave.llm.leaders import LOWEST_SCORE, Leaders
+from halfwave.llm.search import Tiling, quantize, top_inner_products, write_vector_index
+from tests.llm.corpus import counting, plan_of, run_sql
 from tests.support import HUGE, INF, NAN, assert_rows, frame
 
 SCHEMA = "vec_id bigint, embedding array<bigint>"
@@ -22,7 +23,7 @@ def brute_force(asked, vectors, k):
     return hits
 
 
-def test_many_shards_blocks_and_waves_with_a_third_of_the_vectors_equal(spark):
+def test_many_shards_and_blocks_with_a_third_of_the_vectors_equal(spark):
     matrix = np.random.default_rng(0).integers(-3, 4, (700, 5))
     matrix[::3] = 3
     vectors = list(enumerate(matrix.tolist()))
@@ -31,6 +32,43 @@ def test_many_shards_blocks_and_waves_with_a_third_of_the_vectors_equal(spark):
     assert_rows(found, brute_force(vectors[::20], vectors, 7))
 
 
+def test_vectors_are_shuffled_and_built_once_and_far_shards_stay_shut(spark, monkeypatch, tmp_path):
+    chance = np.random.default_rng(2)
+    centers = chance.integers(-1000, 1000, (8, 16))
+    matrix = centers.repeat(400, axis=0) + chance.integers(-9, 9, (3200, 16))
+    vectors = list(enumerate(matrix.tolist()))
+    table = spark.createDataFrame(vectors, SCHEMA).coalesce(2)
+    n_built, n_opened = (spark.sparkContext.accumulator(0) for _ in range(2))
+    monkeypatch.setattr(BallTree, "build", counting(BallTree.build, n_built))
+    monkeypatch.setattr(search, "_read_tree", counting(search._read_tree, n_opened))
+    plans, publish = [], search.publish
+
+    def publish_and_note(rows, *arguments, **options):
+        plans.append(plan_of(rows))
+        return publish(rows, *arguments, **options)
+
+    monkeypatch.setattr(search, "publish", publish_and_note)
+    tiling = Tiling(shard_size=50, block_size=4, leaf_size=8)
+    index = write_vector_index(table, f"{tmp_path}/trees", tiling)
+    found = index.search(table.where("vec_id % 200 = 0 AND vec_id < 2400"), 5, tiling=tiling)
+    assert_rows(found, brute_force(vectors[:2400:200], vectors, 5))
+
+    built, _, *searched = plans
+    assert built.count("Exchange") == 1 and n_built.value == 64
+    assert len(searched) == 3 and n_opened.value < 3 * 64 / 2
+    assert not any("Exchange" in plan[plan.index("MapInArrow") :] for plan in searched)
+
+
+def test_one_long_vector_pads_no_other(spark, tmp_path):
+    vectors = [*((at, [at, 1, -at]) for at in range(500)), (500, [1] * 8192)]
+    table = spark.createDataFrame(vectors, SCHEMA).coalesce(1)
+    index = write_vector_index(table, f"{tmp_path}/trees")
+    sizes = spark.read.parquet(index.path).selectExpr("length(vectors) DIV 8")
+    assert_rows(sizes, [(500 * 3,), (8192,)])
+    found = index.search(table.where("vec_id > 498"), 3)
+    assert_rows(found, brute_force(vectors[499:], vectors, 3))
+
+
 def test_odd_vectors_have_defined_scores(spark):
     usable = [
         (1, []),
@@ -59,7 +97,7 @@ def test_bounds_prune_clustered_vectors_and_a_shared_floor_prunes_more():
     chance = np.random.default_rng(1)
     centers = chance.integers(-1000, 1000, (32, 8))
     vectors = centers.repeat(128, axis=0) + chance.integers(-20, 20, (4096, 8))
-    tree = BallTree(np.arange(4096), vectors, leaf_size=16)
+    tree = BallTree.build(np.arange(4096), vectors, leaf_size=16)
     leaders = Leaders(5, np.full(32, LOWEST_SCORE))
     unaided = tree.search(centers, None, leaders)
     assert leaders.floors.tolist() == np.sort(centers @ vectors.T)[:, -5].tolist()
