@@ -1,12 +1,12 @@
 """Mix sources to target weights by Pareto order sampling (Rosén, 1997), with built-ins only.
 
 A source's target is first met with whole copies of all its documents, as far as they fit. For the
-rest, each document gets an inclusion probability p in proportion to its preference, and a uniform
-draw u. The documents are ranked by the odds of u divided by the odds of p, and the sample is the
-head of that order. Its size is fixed beforehand in words, since that is what a target counts.
+remainder, each document gets a chance in proportion to its preference. Documents whose chance would
+reach 1 are certain, and the others' chances are scaled up until the expected words equal the
+remainder. Their sum fixes how many of them are taken: those with the least odds of a uniform draw
+divided by the odds of their chance.
 """
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,17 +14,19 @@ from pyspark.sql import functions as F
 
 from halfwave.llm.columns import free_name, row_key, uniform_draw, whole_text, word_count
 from halfwave.llm.lookups import lookup
+from halfwave.llm.numbering import number_within, store_sorted
 from halfwave.sinks.publish import materialize
 
 # The logarithm of a rank has a density of at most 1/4, so a bin holds at most a 16,384th of a
 # source on average, whatever the preferences are.
 _BINS_PER_UNIT = 4096
+# Preferences are rounded to this many bits, which bounds the number of distinct ones.
+_PREFERENCE_BITS = 13
 
 
 def rotating_weights(weights: Sequence[float]) -> Column:
     """A ``weight`` for ``plan_mix`` that repeats ``weights`` over the sorted sources, null last."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    return F.lit([float(weight) for weight in weights])[place % len(weights)]
+    return F.lit([float(weight) for weight in weights])[F.col("source_number") % len(weights)]
 
 
 def plan_mix(
@@ -37,45 +39,51 @@ def plan_mix(
 ) -> DataFrame:
     """Add ``size`` (words), its source's ``source_size`` and ``target``, and the ``copies`` taken.
 
-    The sources share ``budget`` times all words by ``weight``, an expression over ``source`` and
-    ``source_size`` such as ``F.sqrt("source_size")``. No target exceeds ``max_copies`` times its
-    source; the excess goes to the others. A source's words come within half a document of its
-    target. ``preference`` is an expression over the documents and their ``size``.
+    The sources share ``budget`` times all words by ``weight``, an expression over ``source``,
+    ``source_size`` and ``source_number``, such as ``F.sqrt("source_size")``. No target exceeds
+    ``max_copies`` times its source; the excess goes to the others. ``preference`` is an expression
+    over the documents and their ``size``. Also adds each document's ``chance`` of one more copy
+    than all of its source get. The words taken meet the target on average, and vary only as far as
+    the sampled documents differ in size.
 
     No source is sorted as a whole, and the documents are not shuffled: a histogram of the ranks
     finds the one bin in which each sample ends, and only that bin is put in order.
 
-    Null is a source like any other. Null and negative weights and preferences count as zero. A
-    document without words is never taken. Repeated rows tie in rank and are taken together.
+    Null is a source like any other. Null and negative weights and preferences count as zero. A null
+    or empty text is never taken. A very long text is taken whole or not at all, even if it is
+    longer than the remainder. Repeated rows tie in rank and are taken together, if that comes
+    nearer to the sample's size.
     """
     if budget < 0 or max_copies < 1:
         raise ValueError("the budget must not be negative, and max_copies at least 1")
+    liking, terms = (free_name(documents, name) for name in ("liking", "terms"))
     sized = documents.withColumn("size", word_count(whole_text()))
-    liking = F.greatest(F.nanvl(preference, F.lit(0.0)), F.lit(0.0))
+    sized = sized.withColumn(liking, _rounded(F.nanvl(preference, F.lit(0.0))))
     draw, source = uniform_draw(F.lit(seed), row_key()), F.xxhash64("source")
-    tickets = materialize(
-        sized.select("source", "size", liking.alias("liking"), draw.alias("draw")), "tickets"
-    )
-
-    quotas = materialize(_quotas(tickets, weight, budget, max_copies), "quotas")
-    terms = quotas.join(_cutoffs(tickets, quotas), "key", "left")
-    table = terms.select("key", F.struct(*terms.drop("key").columns).alias("value"))
-
-    name = free_name(documents, "terms")
-    own = F.col(name)
-    rank = _log_rank(draw, liking * own["chance_per_liking"])
-    sampled = (_bin(rank) < own["last_bin"]) | (rank <= own["last_rank"])
+    tickets = sized.select("source", source, "size", liking, draw)
+    tickets = materialize(tickets.toDF("source", "key", "size", "liking", "draw"), "tickets")
+
+    targets = _targets(tickets, weight, budget, max_copies)
+    quotas = materialize(targets.join(_designs(tickets, targets, seed), "key", "left"), "quotas")
+    settled = quotas.join(_cutoffs(tickets, quotas), "key", "left")
+    table = settled.select("key", F.struct(*settled.drop("key").columns).alias("value"))
+
+    own = F.col(terms)
+    chance = F.least(F.coalesce(F.col(liking) * own["scale"], F.lit(0.0)), F.lit(1.0))
+    rank = _log_rank(draw, chance)
+    sampled = (chance == 1) | (_bin(rank) < own["last_bin"]) | (rank <= own["last_rank"])
     copies = own["whole_copies"] + F.when(sampled, 1).otherwise(0)
     return (
-        lookup(sized, name, source, table, spread=row_key())
+        lookup(sized, terms, source, table, spread=row_key())
         .withColumns(
             {
                 "source_size": own["source_size"],
                 "target": own["target"],
+                "chance": chance,
                 "copies": F.when(F.col("size") > 0, copies).otherwise(0).cast("int"),
             }
         )
-        .drop(name)
+        .drop(liking, terms)
     )
 
 
@@ -85,59 +93,80 @@ def repeat_copies(planned: DataFrame) -> DataFrame:
     return taken.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
 
 
-def _quotas(tickets: DataFrame, weight: Column, budget: float, max_copies: int) -> DataFrame:
-    """A row per source with its target, and how whole copies and the sample make that up.
+def _rounded(preference: Column) -> Column:
+    """A positive, finite preference of a document with words; otherwise null."""
+    usable = F.when((preference > 0) & (F.col("size") > 0), F.least(preference, F.lit(1e100)))
+    unit = F.pow(2, F.floor(F.log2(usable)) - _PREFERENCE_BITS)
+    return F.rint(F.try_divide(usable, unit)) * unit
 
-    Sources reach their ceiling in the order of ceiling per weight. Supposing that the first few
-    have reached it gives the words per weight of the others, and the highest such level is right.
-    """
-    sources = (
-        tickets.groupBy("source")
-        .agg(
-            F.sum("size").alias("source_size"),
-            F.sum(F.col("size") * F.col("liking")).alias("liked_size"),
-        )
-        .withColumn("weight", F.greatest(weight.cast("double"), F.lit(0.0)))
-    )
-    size, target = F.col("source_size"), F.col("target")
-    ceiling = size * float(max_copies)
-    order = Window.orderBy(F.try_divide(ceiling, "weight").desc_nulls_first(), "source")
-    others = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    everything = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    left_over = F.sum(size * budget - ceiling).over(everything) + F.sum(ceiling).over(others)
-    level = F.coalesce(F.max("level").over(everything), F.lit(0.0))
 
+def _targets(tickets: DataFrame, weight: Column, budget: float, max_copies: int) -> DataFrame:
+    """A row per source with its target, and how whole copies and a remainder make that up."""
+    sizes = tickets.groupBy("source", "key").agg(F.sum("size").alias("source_size"))
+    numbered = number_within(store_sorted(sizes, F.asc_nulls_last("source")), "source_number")
+    weighted = numbered.withColumn("weight", F.greatest(weight.cast("double"), F.lit(0.0)))
+    sources = materialize(weighted.select("key", "source_size", "weight"), "sources")
+
+    # The words per weight rise whenever sources reach their ceiling and pass on their excess.
+    size, level = F.col("source_size"), 0.0
+    ceiling = size * float(max_copies)
+    while True:
+        is_full = ceiling <= level * F.col("weight")
+        left_over = F.sum(size) * budget - F.sum(F.when(is_full, ceiling).otherwise(0))
+        others = F.sum(F.when(~is_full, F.col("weight")))
+        raised = sources.agg(F.try_divide(left_over, others)).first()[0]
+        if raised is None or not raised > level:
+            break
+        level = raised
+
+    target = F.least(ceiling, level * F.col("weight"))
     whole_copies = F.coalesce(F.floor(F.try_divide(target, size)), F.lit(0))
-    remainder = target - whole_copies * size
+    parts = {"whole_copies": whole_copies, "remainder": target - whole_copies * size}
+    return sources.withColumns({"target": target, **parts}).drop("weight")
+
+
+def _designs(tickets: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
+    """Each source's chance per preference, its ``scale``, and the size of its sample.
+
+    Supposing that the most preferred few are certain gives a scale for the others. Allocating
+    certain documents again and again ends at the highest such scale. The size is rounded by a draw,
+    since always rounding to the nearest would shift every chance of a small source.
+    """
+    liking, size = F.col("liking"), F.col("size")
+    source = Window.partitionBy("key")
+    up_to_here = source.orderBy(liking)
+    certain_words = F.sum(size).over(source) - F.sum(size).over(up_to_here)
+    supposed = (F.col("remainder") - certain_words) / F.sum(size * liking).over(up_to_here)
+    chance = liking * F.col("scale")
+    expected = F.sum(F.when(chance < 1, F.col("n") * chance))
+    n_sampled = F.floor(expected + uniform_draw(F.lit(seed), "key"))
     return (
-        sources.withColumn("level", F.try_divide(left_over, F.sum("weight").over(others)))
-        .withColumn("target", F.least(ceiling, level * F.col("weight")))
-        .select(
-            F.xxhash64("source").alias("key"),
-            size,
-            target,
-            whole_copies.alias("whole_copies"),
-            remainder.alias("remainder"),
-            F.try_divide(remainder, "liked_size").alias("chance_per_liking"),
-        )
+        tickets.where(liking.isNotNull())
+        .groupBy("key", liking)
+        .agg(F.sum(size).alias("size"), F.count("*").alias("n"))
+        .join(targets.select("key", "remainder"), "key")
+        .withColumn("supposed", supposed)
+        .withColumn("scale", F.max("supposed").over(source))
+        .groupBy("key")
+        .agg(F.max("scale").alias("scale"), n_sampled.alias("n_sampled"))
     )
 
 
 def _cutoffs(tickets: DataFrame, quotas: DataFrame) -> DataFrame:
     """Where each sample ends: all before ``last_bin`` are in, and in it those to ``last_rank``."""
     key, draw = F.col("key"), F.col("draw")
-    chances = quotas.select(key, F.struct("chance_per_liking", "remainder").alias("value"))
+    designs = quotas.select(key, F.struct("scale", "n_sampled").alias("value"))
     ranked = (
-        lookup(tickets.withColumn("key", F.xxhash64("source")), "quota", key, chances, spread=draw)
-        .withColumn("rank", _log_rank(draw, F.col("liking") * F.col("quota.chance_per_liking")))
+        lookup(tickets.drop("source", "size"), "design", key, designs, spread=draw)
+        .withColumn("rank", _log_rank(draw, F.col("liking") * F.col("design.scale")))
         .where(F.col("rank").isNotNull())
         .withColumn("bin", _bin(F.col("rank")))
     )
 
-    bins = _still_wanted(ranked, "bin", F.col("quota.remainder")).where(F.col("wanted") > 0)
+    bins = _still_wanted(ranked, "bin", F.col("design.n_sampled")).where(F.col("wanted") > 0)
     last_bins = bins.groupBy(key).agg(F.max(F.struct("bin", "wanted")).alias("value"))
     at_the_end = lookup(ranked, "end", key, last_bins, spread=draw).where("bin = end.bin")
-    comes_nearer = F.col("wanted") > F.col("size") / 2
+    comes_nearer = F.col("wanted") > F.col("n") / 2
     return (
         _still_wanted(at_the_end, "rank", F.col("end.wanted"))
         .groupBy(key)
@@ -149,16 +178,16 @@ def _cutoffs(tickets: DataFrame, quotas: DataFrame) -> DataFrame:
 
 
 def _still_wanted(ranked: DataFrame, step: str, wanted: Column) -> DataFrame:
-    """The ``size`` of each ``step`` of a source, and the words still ``wanted`` before it."""
-    steps = ranked.groupBy("key", step).agg(F.sum("size").alias("size"), F.max(wanted).alias("all"))
-    earlier = F.sum("size").over(Window.partitionBy("key").orderBy(step)) - F.col("size")
+    """The ``n`` documents of each ``step`` of a source, and how many are ``wanted`` before it."""
+    steps = ranked.groupBy("key", step).agg(F.count("*").alias("n"), F.max(wanted).alias("all"))
+    earlier = F.sum("n").over(Window.partitionBy("key").orderBy(step)) - F.col("n")
     return steps.withColumn("wanted", F.col("all") - earlier)
 
 
 def _log_rank(draw: Column, chance: Column) -> Column:
-    """The logarithm of the Pareto rank. Certainty comes first, and no chance gives null."""
+    """The logarithm of the Pareto rank; null for a document that is certain or has no chance."""
     odds_ratio = (draw / (1 - draw)) / (chance / (1 - chance))
-    return F.when(chance >= 1, -math.inf).when(chance > 0, F.log(odds_ratio))
+    return F.when((chance > 0) & (chance < 1), F.log(odds_ratio))
 
 
 def _bin(log_rank: Column) -> Column:

@@ -194,7 +194,8 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The words that the training mix takes of every document."""
     planned = plan_training_mix(read_corpus_table(spark, sf_dir, "documents"))
     taken = (F.col("copies") * F.col("size")).alias("taken")
-    return planned.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
+    details = "source", "copies", "chance"
+    return planned.select("doc_id", "size", "source_size", "target", taken, *details)
 
 
 def fit_quality_model(spark: SparkSession, sf_dir: str) -> NeighborModel:

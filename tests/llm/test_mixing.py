@@ -5,6 +5,7 @@ import random
 from collections import Counter, defaultdict
 from itertools import cycle
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -28,6 +29,15 @@ def reshared_targets(sizes):
         full |= above
 
 
+def allocated_chances(sizes, remainder):
+    certain = np.zeros(len(sizes), bool)
+    while True:
+        chances = sizes * (remainder - sizes[certain].sum()) / np.square(sizes[~certain]).sum()
+        if chances[~certain].max() < 1:
+            return np.where(certain, 1, chances)
+        certain |= chances >= 1
+
+
 def by_source(rows):
     groups = defaultdict(list)
     for row in rows:
@@ -42,8 +52,12 @@ def assert_targets_are_met(rows):
         own = groups[name]
         assert {row.source_size for row in own} == {sizes[name]}
         assert all(row.target == pytest.approx(target) and 0 <= row.copies <= 2 for row in own)
+        whole = own[0].target // max(sizes[name], 1)
+        assert sum((whole + row.chance) * row.size for row in own) == pytest.approx(target)
+        surplus = sum(row.copies - whole - row.chance for row in own if row.size)
+        assert abs(surplus) < max(Counter(own).values())
         miss = abs(sum(row.copies * row.size for row in own) - target)
-        assert miss <= max(row.size * n for row, n in Counter(own).items()) / 2
+        assert miss <= max(row.size * n for row, n in Counter(own).items()) * len(own) ** 0.5 / 2
 
 
 def test_odd_rows_and_sources(spark):
@@ -65,19 +79,37 @@ def test_the_sample_is_the_head_of_the_pareto_order(spark, monkeypatch):
     monkeypatch.setattr(mixing, "_BINS_PER_UNIT", 2)
     monkeypatch.setattr(lookups, "MAX_BROADCAST_KEYS", 0)
     chance = random.Random(0)
-    sizes = [math.ceil(chance.lognormvariate(3, 0.8)) for _ in range(900)]
+    sizes = [math.ceil(chance.lognormvariate(3, 1.4)) for _ in range(900)]
     rows = [(at, "w " * size, None, "aab-"[at % 4]) for at, size in enumerate(sizes)]
     weight = F.when(F.col("source") != "-", F.sqrt("source_size"))
     planned = plan_mix(documents(spark, rows), weight, budget=0.7, seed=5)
-    groups = by_source(planned.withColumn("u", uniform_draw(F.lit(5), row_key())).collect())
+    keys = {"u": row_key(), "rounding": F.xxhash64("source")}
+    draws = {name: uniform_draw(F.lit(5), key) for name, key in keys.items()}
+    groups = by_source(planned.withColumns(draws).collect())
 
     assert not any(row.copies for row in groups.pop("-"))
+    assert any(row.chance == 1 for row in groups["a"])
     for own in groups.values():
-        whole, wanted = divmod(own[0].target, own[0].source_size)
-        chances = {row: row.size * wanted / sum(row.size**2 for row in own) for row in own}
-        for row in sorted(own, key=lambda row: row.u / (1 - row.u) * (1 / chances[row] - 1)):
-            assert row.copies == whole + (wanted > row.size / 2)
-            wanted -= row.size
+        whole, remainder = divmod(own[0].target, own[0].source_size)
+        chances = allocated_chances(np.array([row.size for row in own]), remainder)
+        assert [row.chance for row in own] == pytest.approx(chances)
+        ranked = sorted(own, key=lambda row: row.u / (1 - row.u) * (1 / row.chance - 1))
+        taken = np.arange(len(own)) < math.floor(chances.sum() + own[0].rounding)
+        assert [row.copies for row in ranked] == list(whole + taken)
+
+
+def test_documents_are_taken_as_often_as_their_chances_say(spark):
+    """Each of many equal sources draws a sample of its own, as one source would with many seeds."""
+    sizes, n_sources = np.ceil(np.random.default_rng(0).pareto(1.1, 40) * 5).astype(int), 2000
+    text = F.repeat(F.lit("w "), F.lit(sizes.tolist())[F.col("id") % 40])
+    table = spark.range(40 * n_sources).select("id", text, F.floor(F.col("id") / 40).cast("string"))
+    planned = plan_mix(table.toDF("doc_id", "text", "source"), F.lit(1), budget=0.8)
+    taken = planned.orderBy("doc_id").select("copies").toArrow()[0].to_numpy().reshape(-1, 40)
+
+    chances = allocated_chances(sizes, 0.8 * sizes.sum())
+    assert 1 in chances and set(taken.sum(axis=1)) == {chances.sum() // 1, chances.sum() // 1 + 1}
+    np.testing.assert_allclose(taken.mean(axis=0), chances, atol=0.04)
+    assert taken.mean(axis=0) @ sizes == pytest.approx(0.8 * sizes.sum(), rel=0.02)
 
 
 def test_the_query_meets_its_targets_alike_on_every_run_without_python(spark, small_dir, configure):
