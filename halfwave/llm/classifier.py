@@ -33,9 +33,11 @@ class NeighborModel:
     def score(self, texts: pa.Array, k: int, sharpness: float) -> np.ndarray:
         """The weighted share of label 1 among each text's neighbors."""
         prior = (self.labels.sum() + 1) / (len(self.labels) + 2)
+        counts = count_terms(texts)
+        without_votes = prior * counts.any(axis=1)
         if not len(self.labels):
-            return np.full(len(texts), prior)
-        latent = _unit_rows(multiply_rows(_weigh(count_terms(texts), self.rarity), self.basis))
+            return without_votes
+        latent = _unit_rows(multiply_rows(_weigh(counts, self.rarity), self.basis))
         cosines = multiply_rows(latent, self.examples.T)
         place = max(len(self.labels) - k, 0)
         kth = np.partition(cosines, place, axis=1)[:, place, None]
@@ -43,7 +45,7 @@ class NeighborModel:
         weights = cosines[rows, neighbors] ** sharpness
         votes = np.bincount(rows, weights * self.labels[neighbors], len(texts))
         totals = np.bincount(rows, weights, len(texts))
-        return np.divide(votes, totals, out=np.full(len(texts), prior), where=totals > 0)
+        return np.divide(votes, totals, out=without_votes, where=totals > 0)
 
 
 def fit_neighbors(
@@ -57,7 +59,9 @@ def fit_neighbors(
 
     ``max_examples`` bounds the model: of more labeled documents, that many are drawn by a hash of
     their ids. Only their term counts are collected, which is 3 KB each however long the text is.
-    Labels that are null or match no document are ignored.
+    Labels that are null or match no document are ignored. Every other pair of a label and a row
+    with its id is an example, so a repeated label votes twice and conflicting ones offset each
+    other.
     """
     lottery = F.xxhash64("doc_id"), "doc_id", "label"
     drawn = (
@@ -97,8 +101,9 @@ def score_documents(
     the ``k`` neighbors are exact and nothing is shuffled. Examples that tie with the k-th vote too.
     A vote weighs its cosine to the power of ``sharpness``.
 
-    A null or empty text resembles nothing and gets the share of label 1 among the examples. A model
-    without examples gives 0.5 throughout. Repeated rows get equal scores.
+    A text without words, such as a null or empty one, scores 0. Any other that resembles nothing
+    gets the share of label 1 among the examples, or 0.5 if there are none. A very long text is
+    scored whole, and repeated rows get equal scores.
     """
     if k < 1:
         raise ValueError("k must be at least 1")

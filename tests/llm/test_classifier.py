@@ -1,5 +1,6 @@
 """The neighbor vote is accurate on held-out documents and depends on the text alone."""
 
+import math
 import zlib
 
 import numpy as np
@@ -8,7 +9,7 @@ import pytest
 
 from halfwave.llm import queries
 from halfwave.llm.classifier import NeighborModel, fit_neighbors, score_documents
-from halfwave.llm.tables import SCHEMAS
+from halfwave.llm.tables import SCHEMAS, read_corpus_table
 from halfwave.llm.terms import FAMILY_SIZES, count_terms
 from tests.llm.corpus import ODD_TEXTS, documents, odd_rows, plan_of, prose
 from tests.support import assert_rows, frame, records
@@ -52,7 +53,34 @@ def test_odd_rows_get_the_score_of_their_text(spark):
     scored = score_documents(table, model).select("doc_id", "score", "label")
     assert_rows(scored, [(row[0], alone[row[1]], "extra") for row in rows])
     assert alone[shouted("new")] < 0.1 < 0.9 < alone[prose("new", 80)]
-    assert alone[None] == alone[""] == (model.labels.sum() + 1) / 42
+    assert alone[None] == alone[""] == alone[ODD_TEXTS[2]] == 0
+
+
+def test_scores_equal_a_plain_vote_over_all_examples(spark, small_dir):
+    rows, k, sharpness = records(small_dir, "documents"), 9, 4
+    labels = {row["doc_id"]: row["quality"] for row in records(small_dir, "labels")}
+    counts = {row["doc_id"]: count_terms(pa.array([row["text"]]))[0] for row in rows}
+    n_holders = sum(counts[doc_id] > 0 for doc_id in labels)
+    rarity = 1 + np.log((1 + len(labels)) / (1 + n_holders))
+
+    def weighted(own):
+        families = np.split(np.sqrt(own) * rarity, np.cumsum(FAMILY_SIZES)[:-1])
+        return np.concatenate([family / (np.linalg.norm(family) or 1) for family in families])
+
+    basis = np.linalg.svd([weighted(counts[doc_id]) for doc_id in labels]).Vh[:12]
+    latent = {doc_id: basis @ weighted(own) for doc_id, own in counts.items()}
+
+    def vote(own):
+        unit = own / math.hypot(*own)
+        cosines = {at: unit @ latent[at] / math.hypot(*latent[at]) for at in labels}
+        kth = sorted(cosines.values())[-k]
+        weights = {at: cosine**sharpness for at, cosine in cosines.items() if cosine >= kth > 0}
+        return sum(weight * labels[at] for at, weight in weights.items()) / sum(weights.values())
+
+    tables = [read_corpus_table(spark, small_dir, name) for name in ("documents", "labels")]
+    scored = score_documents(tables[0], fit_neighbors(*tables, n_dimensions=12), k, sharpness)
+    expected = [(doc_id, float(vote(own))) for doc_id, own in latent.items()]
+    assert_rows(scored.select("doc_id", "score"), expected, tolerance=1e-6)
 
 
 def test_without_labels_every_score_is_a_half(spark):
