@@ -1,10 +1,12 @@
 """Turn raw documents into a tokenized training mix, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``docs`` is all that the stage before has kept.
-All but the last return the columns of ``documents``. Stages that hand texts to Python make the
-session's batches smaller, unless their size is configured; ``run`` undoes that when it ends.
+All but the last return the columns of ``documents``. Every stage takes texts of any length whole,
+ignores and drops other columns whatever their names, and gives no rows for an empty table.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,8 @@ from halfwave.llm.pieces import tokenizer_path
 from halfwave.llm.simhash import drop_near_duplicates
 from halfwave.llm.substrings import remove_repeated_passages
 from halfwave.llm.tables import read_corpus_table
-from halfwave.sinks.publish import materialize
+from halfwave.session import new_run_folder
+from halfwave.sinks.publish import is_published, publish, releasing_shuffles
 
 _DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 # Spark's defaults suit short rows. With whole texts, its buffers take over 100 MB a task.
@@ -28,9 +31,9 @@ _SMALL_BATCHES = {
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier, fitted on the tables in ``sf_dir``, rejects.
 
-    Null and empty texts stay unless few labeled documents are good. Repeated rows fare alike.
+    Null, empty and other texts without words go. Repeated rows fare alike.
     """
-    _use_small_batches(spark)
+    docs = _in_small_batches(docs)
     scored = score_documents(docs, queries.fit_quality_model(spark, sf_dir))
     return scored.where(F.col("score") >= queries.MIN_QUALITY_SCORE).select(*_DOCUMENT_COLUMNS)
 
@@ -40,7 +43,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Null and empty texts are one such group, and a repeated row stays once.
     """
-    _use_small_batches(spark)
+    docs = _in_small_batches(docs)
     kept = drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
     return kept.select(*_DOCUMENT_COLUMNS)
 
@@ -48,9 +51,11 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out repeated passages, recount ``n_chars``, and drop documents that lose every word.
 
-    Documents without such a passage, null and empty ones included, pass unchanged.
+    Documents without such a passage, null and empty ones included, pass unchanged. Any other
+    remainder stays too, however short: it is not judged again. Repeated rows are copies of each
+    other, so they all go if they are as long as a passage.
     """
-    _use_small_batches(spark)
+    docs = _in_small_batches(docs)
     untouched = F.col("n_removed") == 0
     return (
         remove_repeated_passages(docs, queries.WINDOW_WORDS)
@@ -63,7 +68,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document as often as the training mix takes it: never, once or twice.
 
-    Copies keep their id. Documents without words go.
+    Copies keep their id. Null, empty and other texts without words go. Repeated rows fare alike.
     """
     return repeat_copies(queries.plan_training_mix(docs)).select(*_DOCUMENT_COLUMNS)
 
@@ -73,7 +78,7 @@ def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
     A null or empty text has no ids. Every copy of a document gets its row.
     """
-    _use_small_batches(spark)
+    docs = _in_small_batches(docs)
     return bpe.round_trip(docs, tokenizer_path(queries.WORD_TOKENIZER)).select(
         "doc_id",
         "lang",
@@ -93,22 +98,35 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply all stages to the ``documents`` in ``sf_dir``.
 
-    Each stage's result is written to the shared checkpoint folder and read from there by the next.
+    Each stage's result is written to a table of its name in ``output``, and read from there by the
+    next. A rerun with the same folder skips the stages that are finished, so give new input a new
+    one. Without ``output``, the run gets a fresh folder under the shared checkpoint folder.
     """
+    output = output or new_run_folder(spark, "pipeline")
     docs = read_corpus_table(spark, sf_dir, "documents")
-    unconfigured = [key for key in _SMALL_BATCHES if spark.conf.get(key, None) is None]
+    for name, stage in STAGES:
+        path = f"{output}/{name}"
+        if not is_published(spark, path):
+            result = stage(spark, docs, sf_dir)
+            with releasing_shuffles(result.sparkSession):
+                publish(result, path)
+        docs = spark.read.parquet(path)
+    return docs
+
+
+def _in_small_batches(docs: DataFrame) -> DataFrame:
+    """The same rows in a session of their own, so that the caller's keeps its settings."""
+    spark, view = docs.sparkSession, f"documents_{uuid.uuid4().hex}"
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for key, value in (_SMALL_BATCHES | spark.conf.getAll).items():
+        if inherited.get(key) != value:
+            session.conf.set(key, value)
+    docs.createGlobalTempView(view)
     try:
-        for name, stage in STAGES:
-            docs = materialize(stage(spark, docs, sf_dir), name)
-        return docs
+        return session.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}").select("*")
     finally:
-        for key in unconfigured:
-            spark.conf.unset(key)
-
-
-def _use_small_batches(spark: SparkSession) -> None:
-    for key, value in _SMALL_BATCHES.items():
-        spark.conf.set(key, spark.conf.get(key, value))
+        spark.catalog.dropGlobalTempView(view)
