@@ -70,7 +70,11 @@ def decode(rows: DataFrame, tokenizer_file: str) -> DataFrame:
 
 
 def round_trip(documents: DataFrame, tokenizer_file: str) -> DataFrame:
-    """``encode`` and then ``decode`` in one worker, which spares the ids a trip through the JVM."""
+    """``encode`` and then ``decode`` in one worker, which spares the ids a trip through the JVM.
+
+    A null or empty text gives no ``ids`` and an empty ``decoded``. A text of any length is taken
+    whole, and repeated rows each get their row. Input columns of those two names are replaced.
+    """
     _require_supported(tokenizer_file)
     codec = once_per_worker(
         documents.sparkSession,

@@ -15,7 +15,8 @@ from pyspark import Broadcast
 
 from halfwave.llm.contexts import Trunk, preceding
 from halfwave.llm.parcels import Inbox, Route, keep
-from halfwave.llm.restaurants import Restaurants, Seating, rank_keys
+from halfwave.llm.ranks import rank_keys
+from halfwave.llm.restaurants import Restaurants, Seating
 from halfwave.llm.seating import PitmanYor
 from halfwave.llm.packing import from_steps, to_steps
 from halfwave.llm.vocabulary import read_documents, read_tokens, sum_by_document

@@ -11,7 +11,7 @@ from halfwave.llm.pieces import tokenizer_path
 from halfwave.llm.tables import read_corpus_table
 from halfwave.sinks.publish import materialize
 from tests.llm.corpus import documents, odd_rows, prose
-from tests.support import assert_rows, records
+from tests.support import Stop, assert_rows, records, stop_before_renaming
 
 COLUMNS = {
     queries.stored_token_ids: "doc_id:bigint,start:bigint,n_tokens:bigint,ids_crc32:bigint",
@@ -32,6 +32,15 @@ COLUMNS = {
     ),
     queries.source_mix: "doc_id:bigint,size:bigint,source_size:bigint,target:double,taken:bigint",
     queries.quality_scores: "doc_id:bigint,held_out:boolean,score:double,predicted:int",
+    queries.language_model_scores: (
+        "doc_id:bigint,held_out:boolean,n_tokens:bigint,n_known:bigint,train_tokens:bigint,"
+        "base_score:double,score:double"
+    ),
+    queries.benchmark_matches: "item_id:bigint,rank:int,doc_id:bigint,score:bigint",
+    queries.manifest_proofs: (
+        "doc_id:bigint,leaf:string,subroot:string,root:string,proof_sha256:string,"
+        "folded_root:string,verified:boolean"
+    ),
     corpus_pipeline.run: "doc_id:bigint,lang:string,source:string,n_tokens:bigint,ids:array<int>",
 }
 
@@ -43,12 +52,44 @@ def test_empty_tables_give_no_rows_and_the_usual_columns(spark, empty_corpus_dir
     assert result.collect() == []
 
 
-def test_a_run_leaves_the_batch_sizes_as_it_found_them(spark, empty_corpus_dir):
+def test_a_stage_uses_small_batches_without_changing_the_session(spark, small_dir):
+    keys = "spark.sql.parquet.columnarReaderBatchSize", "spark.sql.execution.arrow.maxBytesPerBatch"
     session = spark.newSession()
-    session.conf.set("spark.sql.parquet.columnarReaderBatchSize", "77")
-    corpus_pipeline.run(session, empty_corpus_dir)
-    assert session.conf.get("spark.sql.parquet.columnarReaderBatchSize") == "77"
-    assert session.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None
+    session.conf.set(keys[0], "77")
+    result = corpus_pipeline.encode_texts(session, documents(session, [(1, "text")]), small_dir)
+    assert [session.conf.get(key, None) for key in keys] == ["77", None]
+    assert [result.sparkSession.conf.get(key) for key in keys] == ["77", "4000000"]
+
+
+def test_a_rerun_skips_the_finished_stages(spark, small_dir, tmp_path, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        stop_before_renaming(patch, "/source_mixing")
+        corpus_pipeline.run(spark, small_dir, str(tmp_path))
+    stages = corpus_pipeline.STAGES
+    finished = [(name, lambda *_: pytest.fail("ran again")) for name, _ in stages[:3]]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", finished + stages[3:])
+    encoded = corpus_pipeline.run(spark, small_dir, str(tmp_path))
+    assert encoded.count() == spark.read.parquet(f"{tmp_path}/source_mixing").count() > 100
+
+
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_each_stage_treats_odd_rows_as_it_states(spark, small_dir, name):
+    rows, wordless = odd_rows(), {0, 1, 2}
+    docs = documents(spark, rows, "score key n_removed copies ids size fingerprint decoded")
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, small_dir).collect()
+    before, after = (Counter(row[0] for row in own) for own in (rows, result))
+    if name != "bpe_encoding":
+        assert set(map(tuple, result)) <= {(*row, None, None, None)[:5] for row in rows}
+    if name == "quality_classifier":
+        assert not wordless & after.keys() and after[101] in (0, 2)
+    elif name == "simhash_near_dedup":
+        assert after == before - Counter([1, 2, 101])
+    elif name == "substring_dedup":
+        assert after == before - Counter([101, 101])
+    elif name == "source_mixing":
+        assert before.keys() - after.keys() == wordless and after[101] in (2, 4)
+    else:
+        assert after == before and {row.doc_id for row in result if not row.ids} == wordless
 
 
 def test_each_stage_acts_on_what_is_planted_for_it(spark, sample_dir):

@@ -1,10 +1,12 @@
 """Shards follow the tree's weights, slots have no gaps, and changes move few documents."""
 
+import math
 import zlib
 from collections import Counter, defaultdict
 from dataclasses import replace
 
 import pytest
+import xxhash
 
 from halfwave.llm import queries
 from halfwave.llm.sharding import (
@@ -36,6 +38,25 @@ def assert_gapless(rows):
     assert all(sorted(own) == list(range(len(own))) for own in slots.values())
 
 
+def descend(key, tree):
+    def draw(level, child):
+        name = child.name.encode() if level != "shard" else child.name.to_bytes(4, "little")
+        digest = 42
+        for part in (level.encode(), name, key.to_bytes(8, "little", signed=True)):
+            digest = xxhash.xxh64_intdigest(part, digest)
+        return -math.log(((digest >> 12) + 0.5) / 2**52) / child.weight
+
+    region = min(tree, key=lambda child: draw("region", child))
+    rack = min(region.racks, key=lambda child: draw("rack", child))
+    return min(rack.shards, key=lambda child: draw("shard", child)).name
+
+
+@pytest.mark.parametrize("tree", [[EAST, WEST], even_tree(24)], ids=["weighted", "even"])
+def test_every_key_reaches_the_shard_that_a_plain_descent_does(spark, tree):
+    found = spark.range(-1000, 1000).select("id", shard_of("id", tree))
+    assert_rows(found, [(key, descend(key, tree)) for key in range(-1000, 1000)])
+
+
 def test_shares_are_the_products_of_the_weights_on_the_way_down(spark):
     counts = spark.range(N_KEYS).select(shard_of("id", [EAST, WEST]).alias("shard"))
     shares = [row[1] / N_KEYS for row in sorted(counts.groupBy("shard").count().collect())]
