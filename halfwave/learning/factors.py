@@ -3,31 +3,39 @@
 The rectified rows A are approximated by W @ H, with non-negative mixing weights W and a few
 non-negative components H. Each scan solves W for the current H inside the tasks and sums only
 W'W and W'A, from which the next H follows. So W, which grows with the data, is never shuffled.
+When scans stall above the target, a bounded sample of telling rows suggests a new start.
 """
 
 import logging
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from halfwave.functions.batches import from_matrix, map_complete_vectors, to_matrix
 from halfwave.functions.elements import is_complete
-from halfwave.learning.totals import sum_over_batches
+from halfwave.learning.factor_starts import (
+    best_mixes,
+    search_components,
+    solve_nonnegative,
+    unit_rows,
+)
+from halfwave.learning.totals import reduce_over_tasks, sum_over_batches
 
 _log = logging.getLogger(__name__)
 
 _START_UPDATES = 500
-_MAX_SWEEPS = 200
-_SWEEP_TOLERANCE = 1e-5
 _ABSOLUTE_SLACK = 0.0005
 # Each scan tries these multiples of the best update, and of the last step, at once.
 _STRIDES = ((1, 0), (2, 0), (1.5, 0.5), (2, 0.8), (3, 1), (2, 1.5))
 # The error has converged once this many scans close less than this share of its gap to the target.
 _PATIENCE = 3
 _MIN_PROGRESS = 0.01
+# The first start is given up sooner, since a new one costs only two scans.
+_MIN_FIRST_PROGRESS = 0.7
 
 
 class Factors(NamedTuple):
@@ -44,7 +52,7 @@ class Factors(NamedTuple):
         """Keep the complete vectors and add ``mix``, the weights that best rebuild each."""
 
         def solve(inputs: np.ndarray) -> pa.Array:
-            return from_matrix(_best_mixes(np.maximum(inputs, 0), self.components).T)
+            return from_matrix(best_mixes(np.maximum(inputs, 0), self.components).T)
 
         dim = self.components.shape[1]
         mix = map_complete_vectors("embedding", dim, solve, "array<double>")
@@ -76,38 +84,84 @@ class _Scan(NamedTuple):
 
 
 def fit_factors(
-    vectors: DataFrame, dim: int, n_components: int = 8, slack: float = 0.03
+    vectors: DataFrame, dim: int, n_components: int = 8, slack: float = 0.03, n_sampled: int = 512
 ) -> Factors:
     """Factorize the complete vectors, rectified. If none is above zero, there are no components.
 
     No factorization beats the truncated singular value decomposition, whose error the first scan
-    gives. Scans stop once the error is within ``slack`` of that bound, or has converged above it.
+    gives. Scans stop once the error is within ``slack`` of that bound, or a new start no longer
+    helps. New starts come from ``n_sampled`` rows, but are judged and refined on all rows.
     """
     rows = vectors.where(is_complete("embedding", dim)).select("embedding")
     gram = sum_over_batches(rows, partial(_gram, dim=dim), (dim, dim))
     if not gram.any():
         return Factors(np.zeros((0, dim)), np.array(0.0), np.array(True))
-    bound = np.linalg.eigvalsh(gram)[:-n_components].sum() / np.trace(gram)
+    bound = _unconstrained_error(gram, n_components)
     target = (1 + slack) * bound + _ABSOLUTE_SLACK
 
-    best = _best_of(rows, [_starting_components(gram, n_components)], gram)
+    first = _best_of(rows, [_starting_components(gram, n_components)], gram)
+    best, n_restarts = _descend(rows, gram, first, target, _MIN_FIRST_PROGRESS), 0
+    while (gap := best.error - target) > 0:
+        sample = _telling_rows(rows, gram, best, n_sampled, seed=n_restarts)
+        sample_bound = _unconstrained_error(sample.T @ sample, n_components)
+        found = search_components(sample, best.components, sample_bound + _ABSOLUTE_SLACK / 4)
+        start = min(best, _best_of(rows, [found], gram), key=lambda scan: scan.error)
+        best, n_restarts = _descend(rows, gram, start, target, _MIN_PROGRESS), n_restarts + 1
+        if best.error - target > (1 - _MIN_PROGRESS) * gap:
+            _log.warning("error %.4f stayed above the unconstrained %.4f", best.error, bound)
+            break
+    return Factors(best.components, np.array(best.error), np.array(best.error <= target))
+
+
+def _unconstrained_error(gram: np.ndarray, n_components: int) -> float:
+    return np.linalg.eigvalsh(gram)[:-n_components].sum() / np.trace(gram)
+
+
+def _descend(
+    rows: DataFrame, gram: np.ndarray, best: _Scan, target: float, min_progress: float
+) -> _Scan:
     gaps, last_step = [best.error - target], 0.0
-    while gaps[-1] > 0 and not _has_converged(gaps):
+    while gaps[-1] > 0 and not _has_converged(gaps, min_progress):
         # Overshooting each update saves most scans on hard data (Ang and Gillis, 2019).
         current = best.components
         update = _improved_components(best) - current
         trials = (current + own * update + carried * last_step for own, carried in _STRIDES)
-        usable = [_unit_rows(trial) for trial in trials if (trial > 0).any(axis=1).all()]
+        usable = [unit_rows(trial) for trial in trials if (trial > 0).any(axis=1).all()]
         best = min(best, _best_of(rows, usable, gram), key=lambda scan: scan.error)
         last_step = best.components - current
         gaps.append(best.error - target)
-    if gaps[-1] > 0:
-        _log.warning("error %.4f stayed above the unconstrained %.4f", best.error, bound)
-    return Factors(best.components, np.array(best.error), np.array(gaps[-1] <= 0))
+    return best
 
 
-def _has_converged(gaps: list[float]) -> bool:
-    return len(gaps) > _PATIENCE and gaps[-1] > (1 - _MIN_PROGRESS) * gaps[-1 - _PATIENCE]
+def _has_converged(gaps: list[float], min_progress: float) -> bool:
+    return len(gaps) > _PATIENCE and gaps[-1] > (1 - min_progress) * gaps[-1 - _PATIENCE]
+
+
+def _telling_rows(
+    rows: DataFrame, gram: np.ndarray, scan: _Scan, n_sampled: int, seed: int
+) -> np.ndarray:
+    """A priority sample (Duffield et al., 2007), scaled to stand for all rows.
+
+    Rows are preferred if they are long, lie in a rare direction, or are badly explained.
+    """
+    dim, total, components = len(gram), np.trace(gram), scan.components
+    values, axes = (part[..., -len(components) :] for part in np.linalg.eigh(gram))
+    leverage = axes / np.sqrt(len(components) * np.maximum(values, 1e-6 * total))
+
+    def leading(*parts: np.ndarray) -> np.ndarray:
+        entries = np.vstack([*parts, np.zeros((n_sampled + 1, dim + 2))])
+        return entries[np.argsort(-entries[:, 0])[: n_sampled + 1]]
+
+    def rate(batch: pa.RecordBatch) -> np.ndarray:
+        own = np.maximum(to_matrix(batch["embedding"], dim), 0)
+        missed = (own - best_mixes(own, components).T @ components) / np.sqrt(scan.error * total)
+        liking = np.square(np.hstack([own / np.sqrt(total), own @ leverage, missed])).sum(axis=1)
+        return leading(np.column_stack([liking / (1 - batch["draw"].to_numpy()), liking, own]))
+
+    drawn, shape = rows.withColumn("draw", F.rand(seed)), (n_sampled + 1, dim + 2)
+    top = reduce_over_tasks(drawn, lambda own: reduce(leading, map(rate, own)), shape, leading)
+    threshold, taken = top[-1, 0], top[:-1][top[:-1, 0] > 0]
+    return taken[:, 2:] * np.sqrt(np.maximum(threshold / taken[:, 1:2], 1))
 
 
 def _gram(batch: pa.RecordBatch, dim: int) -> np.ndarray:
@@ -123,7 +177,7 @@ def _starting_components(gram: np.ndarray, n_components: int) -> np.ndarray:
         pull = components @ gram
         push = pull @ components.T @ components + components @ components.T @ pull
         components = np.maximum(components * np.sqrt(2 * pull / (push + 1e-300)), 1e-9)
-    return _unit_rows(components)
+    return unit_rows(components)
 
 
 def _best_of(rows: DataFrame, candidates: list[np.ndarray], gram: np.ndarray) -> _Scan:
@@ -132,7 +186,7 @@ def _best_of(rows: DataFrame, candidates: list[np.ndarray], gram: np.ndarray) ->
 
     def measure(batch: pa.RecordBatch) -> np.ndarray:
         rectified = np.maximum(to_matrix(batch["embedding"], dim), 0)
-        all_mixes = (_best_mixes(rectified, components) for components in candidates)
+        all_mixes = (best_mixes(rectified, components) for components in candidates)
         return np.array([np.hstack([mixes @ mixes.T, mixes @ rectified]) for mixes in all_mixes])
 
     totals = sum_over_batches(rows, measure, (len(candidates), n_components, n_components + dim))
@@ -148,32 +202,7 @@ def _evaluate(gram: np.ndarray, components: np.ndarray, totals: np.ndarray) -> _
 
 def _improved_components(scan: _Scan) -> np.ndarray:
     """The best components for a scan's mixes. Unused ones move to the worst explained positions."""
-    components = _solve_nonnegative(scan.mix_products, scan.data_products)
+    components = solve_nonnegative(scan.mix_products, scan.data_products)
     unused = np.flatnonzero(~components.any(axis=1))
     components[unused, np.resize(np.argsort(-scan.error_by_position), len(unused))] = 1
-    return _unit_rows(components)
-
-
-def _best_mixes(rectified: np.ndarray, components: np.ndarray) -> np.ndarray:
-    """The non-negative weights that best rebuild each row, as one column per row."""
-    return _solve_nonnegative(components @ components.T, components @ rectified.T)
-
-
-def _solve_nonnegative(products: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """For each column b of ``targets``, minimize x'Px - 2b'x over x >= 0 by coordinate descent."""
-    used = np.flatnonzero(np.diag(products))
-    solution = np.zeros_like(targets)
-    solution[used] = np.maximum(np.linalg.pinv(products, 1e-10, hermitian=True)[used] @ targets, 0)
-    for _ in range(_MAX_SWEEPS):
-        before = solution.copy()
-        for i in used:
-            step = (targets[i] - products[i] @ solution) / products[i, i]
-            solution[i] = np.maximum(solution[i] + step, 0)
-        if (np.abs(solution - before) <= _SWEEP_TOLERANCE * solution.max(0, initial=0)).all():
-            break
-    return solution
-
-
-def _unit_rows(matrix: np.ndarray) -> np.ndarray:
-    clipped = np.maximum(matrix, 0)
-    return clipped / np.linalg.norm(clipped, axis=1, keepdims=True)
+    return unit_rows(components)

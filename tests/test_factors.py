@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from halfwave.learning import factors as factorization
+from halfwave.learning.factor_starts import search_components
 from halfwave.learning.factors import fit_factors
 from halfwave.plans import models
 from tests.support import HUGE, complete, frame, records, rows_of
@@ -43,6 +44,10 @@ def hard_matrices():
         "dense mixes": rng.random((300, 8)) @ rng.random((8, 64)),
         "clusters": rng.standard_normal((8, 64)).repeat(40, 0) + rng.normal(0, 0.1, (320, 64)),
         "one enormous row": np.vstack([rng.standard_normal((50, 64)), rng.random(64) * HUGE]),
+        "unequal copies": rng.standard_normal((8, 64)).repeat(3 ** np.arange(8), axis=0),
+        "disjoint blocks": np.eye(8).repeat(8, axis=1).repeat(rng.integers(1, 60, 8), axis=0),
+        "equal blocks": np.eye(8).repeat(8, axis=1).repeat(28, axis=0),
+        "axes": np.eye(8, 64).repeat(rng.integers(1, 300, 8), axis=0),
     }
 
 
@@ -71,6 +76,21 @@ def test_factors_and_mixes_of_hard_matrices(spark, name):
     assert mixes.min() >= 0 and left_over == pytest.approx(factors.relative_error, abs=1e-6)
 
 
+def test_eight_stored_vectors_are_their_own_components(spark, sample_dir):
+    rows = [(row["vec_id"], row["embedding"]) for row in records(sample_dir, "embeddings")]
+    factors = fit_factors(frame(spark, "embeddings", rows[24:32]).coalesce(1), 64)
+    assert factors.relative_error <= 0.001
+
+
+@pytest.mark.parametrize("density", [0.15, 0.3, 0.6, 1])
+def test_the_search_factors_exact_products_from_a_useless_start(density):
+    for rng in map(np.random.default_rng, range(5)):
+        mixes, parts = (rng.random(own) * (rng.random(own) < density) for own in ((90, 8), (8, 64)))
+        data = mixes @ parts
+        found = search_components(data, np.full((8, 64), 1 / 8), target=1e-4)
+        assert best_nonnegative_error(data, found) < 5e-4
+
+
 @pytest.mark.parametrize("rows", [[], [(1, [-1.0] * 64), (2, None)]], ids=["empty", "all cut"])
 def test_nothing_above_zero_gives_no_components(spark, rows):
     vectors = frame(spark, "embeddings", rows)
