@@ -1,6 +1,7 @@
 """Bridges between the Arrow batches that Spark hands to a task and NumPy matrices."""
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -70,6 +71,18 @@ def split_by(
             yield int(value), ordered.slice(start, count)
 
 
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Regroup rows that are sorted by a non-null integer column into a batch for each value."""
+
+    def pieces() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, *ranges = np.unique(batch[key].to_numpy(), return_index=True, return_counts=True)
+            yield from map(batch.slice, *ranges)
+
+    for _, alike in groupby(pieces(), lambda piece: piece[key][0].as_py()):
+        yield pa.concat_batches(list(alike))
+
+
 def multiply_rows(rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """``rows @ weights``, such that equal rows give equal bits in whichever batch they are.
 

@@ -1,14 +1,15 @@
 """Learn for each layer a wide dictionary of rectified features that rebuilds vectors from a few.
 
 All layers train at once. In each epoch, every shard improves its layer's dictionary, and the
-results are averaged in a tree. Dictionaries stay in DataFrames throughout, so neither a hot layer
-nor a great number of layers has to fit in one place. ``halfwave.learning.dictionary`` describes
-the model.
+results are averaged: within each lane, and then in a tree. Dictionaries stay in DataFrames
+throughout, so neither a hot layer nor a great number of layers has to fit in one place.
+``halfwave.learning.dictionary`` describes the model.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cache, partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -17,12 +18,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfwave.functions.batches import from_ragged, to_matrix
+from halfwave.learning.descent import validates
 from halfwave.learning.dictionary import FEATURE_SCHEMA, Dictionary
-from halfwave.learning.layer_shards import SHARD_KEY, LayerShards, shard_by_layer
+from halfwave.learning.layer_shards import LANE_KEY, LayerShards, shard_by_layer
 from halfwave.sinks.publish import materialize, publish_once
 
 _DICTIONARIES = f"layer_id long, {FEATURE_SCHEMA}"
-_SHARD_RESULT = f"layer_id long, shard long, say double, gain double, {FEATURE_SCHEMA}"
+_LANE_RESULT = f"layer_id long, lane long, say double, gain double, {FEATURE_SCHEMA}"
 _CODES = (
     "layer_id long, vec_id long, revision int, features array<int>, strengths array<double>,"
     " error double, center_error double"
@@ -70,23 +72,17 @@ def learn_dictionaries(
     """
     if settings.min_gain <= 0:
         raise ValueError("min_gain must be positive, or training might never end")
-    spark = vectors.sparkSession
-    shards = shard_by_layer(vectors, layers)
-    shards = shards._replace(rows=shards.rows.withColumn("held_out", _held_out(settings)).persist())
-    try:
-        dictionaries = publish_once(
-            spark, f"{output}/dictionaries", _DICTIONARIES, lambda: _train(shards, settings)
-        )
-        encoded = shards.apply(dictionaries, _encode_shard, _CODES)
-        codes = publish_once(
-            spark,
-            f"{output}/codes",
-            f"{_CODES}, held_out boolean",
-            lambda: encoded.withColumn("held_out", _held_out(settings)),
-        )
-        return Learned(dictionaries, codes)
-    finally:
-        shards.rows.unpersist()
+    spark, shards = vectors.sparkSession, cache(lambda: _shard(vectors, layers))
+    dictionaries = publish_once(
+        spark, f"{output}/dictionaries", _DICTIONARIES, lambda: _train(shards(), settings)
+    )
+
+    def encode_all() -> DataFrame:
+        encoded = shards().apply(_as_models(dictionaries), _encode_lane, _CODES)
+        return encoded.withColumn("held_out", _held_out(settings))
+
+    codes = publish_once(spark, f"{output}/codes", f"{_CODES}, held_out boolean", encode_all)
+    return Learned(dictionaries, codes)
 
 
 def encode(vectors: DataFrame, layers: DataFrame, dictionaries: DataFrame) -> DataFrame:
@@ -97,7 +93,7 @@ def encode(vectors: DataFrame, layers: DataFrame, dictionaries: DataFrame) -> Da
     is the squared distance between the two, as a share of the vector's squared length, and
     ``center_error`` is what it would be with the center alone.
     """
-    return shard_by_layer(vectors, layers).apply(dictionaries, _encode_shard, _CODES)
+    return _shard(vectors, layers).apply(_as_models(dictionaries), _encode_lane, _CODES)
 
 
 def summarize(learned: Learned) -> DataFrame:
@@ -133,67 +129,86 @@ def _held_out(settings: Settings) -> Column:
     return fraction < settings.held_out_share
 
 
+def _shard(vectors: DataFrame, layers: DataFrame) -> LayerShards:
+    return shard_by_layer(vectors, layers.where("width > 0"))
+
+
+def _as_models(dictionaries: DataFrame) -> DataFrame:
+    feature = F.struct("feature", "max_active", "atom", "bias")
+    return dictionaries.groupBy("layer_id").agg(F.collect_list(feature).alias("model"))
+
+
+def _from_model(model: pa.Scalar) -> Dictionary:
+    return Dictionary.from_table(pa.Table.from_struct_array(model.values))
+
+
 def _train(shards: LayerShards, settings: Settings) -> DataFrame:
-    def first_epoch(rows: pa.Table) -> pa.Table:
-        vectors = _training_vectors(rows)
-        width = vectors.shape[1]
-        max_active = min(max(width // 4, 1), settings.max_active)
-        drawn = Dictionary.drawn(vectors, settings.expansion * width, max_active, settings.seed)
-        return _train_shard(rows, drawn.to_table(), epoch=0)
-
-    trained = shards.rows.groupBy(*SHARD_KEY).applyInArrow(first_epoch, _SHARD_RESULT)
+    """A layer that has finished gets no model, so its vectors leave the later epochs."""
+    marks = {"held_out": _held_out(settings), "validates": validates("vec_id")}
+    marked, models = shards._replace(rows=shards.rows.withColumns(marks)), shards.widths()
     goes_on, finished = F.col("gain") > settings.min_gain, []
     while True:
-        latest = materialize(_average(trained, shards.most_per_layer), "dictionaries")
+        epoch = partial(_train_lane, epoch=len(finished), settings=settings)
+        trained = marked.apply(models, epoch, _LANE_RESULT)
+        latest = materialize(_average(trained, shards.most_lanes), "dictionaries")
         finished.append(latest.where(~goes_on).drop("gain"))
         if latest.where(goes_on).isEmpty():
             return reduce(DataFrame.union, finished)
-        next_epoch = partial(_train_shard, epoch=len(finished))
-        trained = shards.apply(latest.where(goes_on), next_epoch, _SHARD_RESULT)
+        models = _as_models(latest.where(goes_on))
 
 
-def _average(trained: DataFrame, n_shards: int) -> DataFrame:
-    """Reduce the shards' dictionaries to one per layer, a few shards and features at a time."""
+def _average(trained: DataFrame, n_lanes: int) -> DataFrame:
+    """Reduce the lanes' dictionaries to one per layer, a few lanes and features at a time."""
     block = F.floor(F.col("feature") / _MERGE_BLOCK_VALUES * F.array_size("atom"))
-    while n_shards > 1:
-        groups = trained.withColumn("shard", F.floor(F.col("shard") / _MERGE_FAN_IN))
-        trained = groups.groupBy(*SHARD_KEY, block).applyInArrow(_average_group, _SHARD_RESULT)
-        n_shards = math.ceil(n_shards / _MERGE_FAN_IN)
-    return trained.drop("shard", "say")
+    while n_lanes > 1:
+        groups = trained.withColumn("lane", F.floor(F.col("lane") / _MERGE_FAN_IN))
+        trained = groups.groupBy(*LANE_KEY, block).applyInArrow(_average_group, _LANE_RESULT)
+        n_lanes = math.ceil(n_lanes / _MERGE_FAN_IN)
+    return trained.drop("lane", "say")
 
 
 def _average_group(copies: pa.Table) -> pa.Table:
-    """One row per feature, to which each shard contributes in proportion to its ``say``."""
-    copies = copies.sort_by([("feature", "ascending"), ("shard", "ascending")])
+    """One row per feature, to which each lane contributes in proportion to its ``say``."""
+    copies = copies.sort_by([("feature", "ascending"), ("say", "ascending"), ("gain", "ascending")])
     features = copies["feature"].unique()
     stacked = Dictionary.from_table(copies)
     says = copies["say"].to_numpy().reshape(len(features), -1, 1)
     totals = (stacked.weights.reshape(*says.shape[:2], -1) * says).sum(axis=1)
     average = stacked._replace(weights=(totals / says[0].sum()).astype(np.float32))
     gain = np.average(copies["gain"].to_numpy()[: says.shape[1]], weights=says[0].ravel())
-    table = average.to_table(**_shard_key(copies), say=says[0].sum(), gain=gain)
+    table = average.to_table(**_lane_key(copies), say=says[0].sum(), gain=gain)
     return table.set_column(table.column_names.index("feature"), "feature", features)
 
 
-def _train_shard(rows: pa.Table, features: pa.Table, epoch: int) -> pa.Table:
-    if not len(rows) or not len(features):
-        return pa.table({})
-    vectors, start = _training_vectors(rows), Dictionary.from_table(features)
-    rate, rng = _FIRST_RATE * _RATE_DECAY**epoch, np.random.default_rng(epoch)
-    improved = start.improved(vectors, rate, rng)
-    return improved.to_table(
-        **_shard_key(rows),
-        say=float(len(vectors) or _SAY_WITHOUT_VECTORS),
-        gain=start.validation_error(vectors) - improved.validation_error(vectors),
-    )
+def _train_lane(
+    model: pa.Scalar, shards: Iterator[pa.RecordBatch], epoch: int, settings: Settings
+) -> Iterator[pa.RecordBatch]:
+    """Every shard starts from the same dictionary. The lane gives the mean of their results."""
+    shared = _from_model(model) if epoch else None
+    rate, weights, gain, say = _FIRST_RATE * _RATE_DECAY**epoch, 0.0, 0.0, 0.0
+    for shard in shards:
+        vectors, unseen = _training_vectors(shard)
+        start = shared or _drawn(vectors, settings)
+        improved = start.improved(vectors, unseen, rate, np.random.default_rng(epoch))
+        own_say = len(vectors) or _SAY_WITHOUT_VECTORS
+        weights += own_say * improved.weights.astype(np.float64)
+        gain += own_say * (start.mean_error(vectors[unseen]) - improved.mean_error(vectors[unseen]))
+        say += own_say
+    mean = improved._replace(weights=(weights / say).astype(np.float32))
+    yield from mean.to_table(**_lane_key(shard), say=say, gain=gain / say).to_batches()
+
+
+def _drawn(vectors: np.ndarray, settings: Settings) -> Dictionary:
+    width = vectors.shape[1]
+    max_active = min(max(width // 4, 1), settings.max_active)
+    return Dictionary.drawn(vectors, settings.expansion * width, max_active, settings.seed)
 
 
-def _encode_shard(rows: pa.Table, features: pa.Table) -> pa.Table:
-    if not len(rows) or not len(features):
-        return pa.table({})
-    dictionary = Dictionary.from_table(features)
-    blocks = rows.to_batches(max_chunksize=_ENCODE_BLOCK_ROWS)
-    return pa.Table.from_batches([_encode_block(block, dictionary) for block in blocks])
+def _encode_lane(model: pa.Scalar, shards: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    dictionary = _from_model(model)
+    for shard in shards:
+        for start in range(0, len(shard), _ENCODE_BLOCK_ROWS):
+            yield _encode_block(shard.slice(start, _ENCODE_BLOCK_ROWS), dictionary)
 
 
 def _encode_block(rows: pa.RecordBatch, dictionary: Dictionary) -> pa.RecordBatch:
@@ -212,12 +227,12 @@ def _encode_block(rows: pa.RecordBatch, dictionary: Dictionary) -> pa.RecordBatc
     )
 
 
-def _training_vectors(rows: pa.Table) -> np.ndarray:
-    """The non-zero vectors to learn from, in key order, so that a retry takes the same steps."""
-    rows = rows.sort_by([("vec_id", "ascending"), ("revision", "ascending")])
-    vectors = to_matrix(rows["embedding"].combine_chunks(), len(rows["embedding"][0]))
-    return vectors[vectors.any(axis=1) & ~rows["held_out"].to_numpy()]
+def _training_vectors(shard: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The non-zero vectors that aren't held out, and which of them only validate."""
+    vectors = to_matrix(shard["embedding"], len(shard["embedding"][0]))
+    usable = vectors.any(axis=1) & ~np.array(shard["held_out"])
+    return vectors[usable], np.array(shard["validates"])[usable]
 
 
-def _shard_key(rows: pa.Table) -> dict[str, int]:
-    return {column: rows[column][0].as_py() for column in SHARD_KEY}
+def _lane_key(rows: pa.Table | pa.RecordBatch) -> dict[str, int]:
+    return {column: rows[column][0].as_py() for column in LANE_KEY}

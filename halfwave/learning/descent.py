@@ -1,20 +1,18 @@
 """The gradient steps that one task takes on its own shard of the training rows."""
 
 from collections.abc import Iterator
-from typing import NamedTuple, Self
+from typing import NamedTuple
 
 import numpy as np
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-_MIN_BATCH_ROWS = 64
-_MAX_BATCH_ROWS = 512
-_TARGET_STEPS = 200
-_MAX_SWEEPS = 10
 _VALIDATION_STRIDE = 10
 
 
-def validation_rows(n_rows: int) -> np.ndarray:
-    """Mark every tenth row, to measure progress on rows that no step has seen."""
-    return np.arange(1, n_rows + 1) % _VALIDATION_STRIDE == 0
+def validates(id_column: str) -> Column:
+    """Marks every tenth id by its hash, to measure progress on rows that no step has seen."""
+    return F.xxhash64(F.lit("validation"), id_column) % _VALIDATION_STRIDE == 0
 
 
 class Adam:
@@ -42,26 +40,16 @@ class Adam:
 
 
 class Pace(NamedTuple):
-    """How one epoch goes through a shard."""
+    """How one epoch goes through a shard of any size.
 
-    batch_rows: int
-    n_sweeps: int
-    rate_share: float
-
-    @classmethod
-    def for_shard(cls, n_rows: int) -> Self:
-        """Let shards of any size move the weights about equally far.
+    Every shard takes the same steps, so all move the weights about equally far, which keeps their
+    average useful. A larger shard only has more rows in each step.
+    """
 
-        A small shard is swept several times, so that it is worth a Spark stage. A large one takes
-        shorter steps, or the shards would drift so far apart that their average is useless.
-        """
-        batch_rows = min(max(n_rows // _TARGET_STEPS, _MIN_BATCH_ROWS), _MAX_BATCH_ROWS)
-        wanted_sweeps = _TARGET_STEPS * batch_rows / max(n_rows, 1)
-        return cls(batch_rows, min(max(int(wanted_sweeps), 1), _MAX_SWEEPS), min(wanted_sweeps, 1))
+    n_sweeps: int
+    steps_per_sweep: int
 
     def minibatches(self, n_rows: int, rng: np.random.Generator) -> Iterator[np.ndarray]:
-        """The row numbers for each step over ``n_rows`` of the shard's rows."""
+        """The row numbers for each step that has any."""
         for _ in range(self.n_sweeps):
-            order = rng.permutation(n_rows)
-            for first in range(0, n_rows, self.batch_rows):
-                yield order[first : first + self.batch_rows]
+            yield from filter(len, np.array_split(rng.permutation(n_rows), self.steps_per_sweep))

@@ -17,11 +17,12 @@ import numpy as np
 import pyarrow as pa
 
 from halfwave.functions.batches import from_matrix, to_matrix
-from halfwave.learning.descent import Adam, Pace, validation_rows
+from halfwave.learning.descent import Adam, Pace
 
 FEATURE_SCHEMA = "feature int, max_active int, atom array<float>, bias float"
 
 _SPARE_ATOM_LENGTH = 0.5
+_PACE = Pace(n_sweeps=6, steps_per_sweep=8)
 
 
 class Dictionary(NamedTuple):
@@ -62,23 +63,23 @@ class Dictionary(NamedTuple):
             }
         )
 
-    def improved(self, vectors: np.ndarray, rate: float, rng: np.random.Generator) -> Self:
+    def improved(
+        self, vectors: np.ndarray, validates: np.ndarray, rate: float, rng: np.random.Generator
+    ) -> Self:
         """The dictionary after gradient steps on the squared error over ``vectors``.
 
-        Every tenth vector only validates. If it shows that an earlier step, or the bare axes, did
+        Some vectors only validate. If they show that an earlier step, or the bare axes, did
         clearly better than the last step, that is the result.
         """
         inputs, _, _ = self._deviations(vectors)
-        validates = validation_rows(len(inputs))
         training, validation = inputs[~validates], inputs[validates]
 
         def judged(learned: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             return learned.copy(), _errors(learned, validation, self.max_active)
 
         best = judged(_axes(len(self.weights) - 1, vectors.shape[1]))
-        pace = Pace.for_shard(len(training))
-        adam = Adam(self.weights[1:], pace.rate_share * rate / math.sqrt(vectors.shape[1]))
-        for step, picked in enumerate(pace.minibatches(len(training), rng)):
+        adam = Adam(self.weights[1:], rate / math.sqrt(vectors.shape[1]))
+        for step, picked in enumerate(_PACE.minibatches(len(training), rng)):
             if step.bit_count() <= 1:  # At the start, and whenever the steps have doubled.
                 best = min(best, judged(adam.weights), key=lambda pair: pair[1].sum())
             adam.step(_gradient(adam.weights, training[picked], self.max_active))
@@ -86,9 +87,9 @@ class Dictionary(NamedTuple):
         learned = best[0] if overfits else adam.weights
         return self._replace(weights=np.vstack([self.weights[0], learned]))
 
-    def validation_error(self, vectors: np.ndarray) -> float:
-        """The mean error on the vectors that ``improved`` takes no step on; 0 if there are none."""
-        inputs, _, _ = self._deviations(vectors[validation_rows(len(vectors))])
+    def mean_error(self, vectors: np.ndarray) -> float:
+        """The mean error, as a share of the center's; 0 if there are no vectors."""
+        inputs, _, _ = self._deviations(vectors)
         return float(_errors(self.weights[1:], inputs, self.max_active).sum()) / max(len(inputs), 1)
 
     def encode(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -1,20 +1,30 @@
-"""Deal each layer's vectors into shards of bounded size, for work that needs a model per layer."""
+"""Store each layer's vectors in shards of bounded size, for work that needs a model per layer.
+
+A layer's shards are dealt into *lanes*, of which it gets as many as its share of the cluster's
+tasks. A lane's shards stream past one copy of the model, so the copies don't grow with the data.
+The table is bucketed by lane: each pass over it shuffles only the models.
+"""
 
 from collections.abc import Callable, Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from halfwave.functions.batches import whole_groups
 from halfwave.functions.elements import all_finite
 from halfwave.operators.layers import with_layer_numbers
 from halfwave.operators.revisions import REVISION_KEY
-from halfwave.session import task_count
-from halfwave.sinks.publish import materialize
+from halfwave.session import salt_count, task_count
+from halfwave.sinks.publish import materialize, materialize_bucketed
 
-SHARD_KEY = ("layer_id", "shard")
+LANE_KEY = ["layer_id", "lane"]
+#: Turns a layer's model and the shards of one lane into rows.
+LaneWork = Callable[[pa.Scalar, Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 _MAX_VALUES_PER_SHARD = 1 << 22
 # A layer below that bound is still split a few ways, so that it doesn't hold up all others.
@@ -23,69 +33,85 @@ _MAX_SMALL_SHARDS = 8
 
 
 class LayerShards(NamedTuple):
-    """Vectors partitioned by ``SHARD_KEY``, and each layer's ``n_shards`` in ``sizes``."""
+    """Vectors in ``n_tasks`` buckets. ``sizes`` has each layer's ``n_shards`` and ``n_lanes``."""
 
     rows: DataFrame
     sizes: DataFrame
     n_tasks: int
-    most_per_layer: int
+    most_lanes: int
+
+    def widths(self) -> DataFrame:
+        """Each layer's width as its ``model``, for a first pass."""
+        return self.sizes.select("layer_id", F.col("width").alias("model"))
 
-    def apply(
-        self, models: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str
-    ) -> DataFrame:
-        """Call ``work`` with each shard and the rows of ``models`` that have its ``layer_id``.
+    def apply(self, models: DataFrame, work: LaneWork, schema: StructType | str) -> DataFrame:
+        """Call ``work`` for each lane of the layers in ``models`` (``layer_id``, ``model``).
 
-        Either table may be empty.
+        Shards, and the rows in them, come in a fixed order, so that a retry does the same.
         """
-        counted = models.join(self.sizes.select("layer_id", "n_shards"), "layer_id")
-        if self.most_per_layer > _MAX_SMALL_SHARDS:
-            # Otherwise the one task that holds a hot layer's model would write all its copies.
-            counted = counted.repartition(models.sparkSession.sparkContext.defaultParallelism)
-        copies = (
-            counted.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1)))
-            .drop("n_shards")
-            .repartition(self.n_tasks, *SHARD_KEY)
+
+        def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            first = next(batches)
+            vectors = (batch.drop_columns("model") for batch in chain([first], batches))
+            return work(first["model"][0], whole_groups(vectors, "shard"))
+
+        lane = F.explode(F.sequence(F.lit(0), F.col("n_lanes") - 1)).alias("lane")
+        copies = models.join(self.sizes, "layer_id").select("layer_id", lane, "model")
+        lanes = copies.drop("model").repartition(self.n_tasks, *LANE_KEY)
+        copies = copies.toDF("of_layer", "of_lane", "model")
+        copies = copies.repartition(self.n_tasks, "of_layer", "of_lane")
+        meets = F.expr("layer_id = of_layer AND lane = of_lane AND opens_lane")
+        return (
+            self.rows.join(lanes.hint("merge"), LANE_KEY, "left_semi")
+            .join(copies.hint("merge"), meets, "left")
+            .drop("of_layer", "of_lane", "opens_lane")
+            .sortWithinPartitions(*LANE_KEY, "shard", *REVISION_KEY)
+            .groupBy(*LANE_KEY)
+            .applyInArrow(stream, schema)
         )
-        pairs = self.rows.groupBy(*SHARD_KEY).cogroup(copies.groupBy(*SHARD_KEY))
-        return pairs.applyInArrow(work, schema)
 
 
-def shard_by_layer(vectors: DataFrame, layers: DataFrame) -> LayerShards:
-    """Shard each revision once, if it has its layer's width and only finite elements.
+def shard_by_layer(vectors: DataFrame, layers: DataFrame, *carried: str) -> LayerShards:
+    """Store each revision once, if it has its layer's width and only finite elements.
 
-    Copies share a shard, so the one shuffle that forms the shards also brings them together.
+    Copies share a shard, so the one shuffle that forms the lanes also brings them together.
+    ``carried`` names further columns to keep.
     """
-    n_values = F.col("n_rows") * F.col("width")
+    spark, n_values = vectors.sparkSession, F.col("n_rows") * F.greatest("width", F.lit(1))
     n_shards = F.greatest(
         F.ceil(n_values / _MAX_VALUES_PER_SHARD),
         F.least(F.ceil(F.col("n_rows") / _SMALL_SHARD_ROWS), F.lit(_MAX_SMALL_SHARDS)),
     )
-    length = F.array_size("embedding")
-    usable = vectors.where((length > 0) & all_finite("embedding"))
+    length, usable = F.array_size("embedding"), vectors.where(all_finite("embedding"))
     # An estimate is close enough, and leaves copies out without shuffling any vector.
-    estimates = (
+    estimates = materialize(
         usable.groupBy("layer_id", length.alias("width"))
         .agg(F.approx_count_distinct(F.xxhash64(*REVISION_KEY)).alias("n_rows"))
         .join(layers, ["layer_id", "width"], "left_semi")
-        .select("layer_id", "width", n_values.alias("n_values"), n_shards.alias("n_shards"))
+        .select("layer_id", "width", n_values.alias("n_values"), n_shards.alias("n_shards")),
+        "shard-sizes",
     )
-    sizes = materialize(estimates, "shard-sizes")
-    total_values, most_per_layer = sizes.agg(F.sum("n_values"), F.max("n_shards")).first()
-    n_tasks = task_count(vectors.sparkSession, total_values or 0)
+    total_values, most_shards = estimates.agg(F.sum("n_values"), F.max("n_shards")).first()
+    n_tasks = min(task_count(spark, total_values or 0), salt_count(spark))
+    share = F.ceil(F.col("n_values") / (total_values or 1) * n_tasks)
+    sizes = estimates.withColumn("n_lanes", F.least("n_shards", share))
 
-    revisions = usable.select(*REVISION_KEY, "layer_id", "embedding")
+    columns = [*REVISION_KEY, "layer_id", "embedding", *carried]
     shard = F.pmod(F.xxhash64(*REVISION_KEY), F.col("n_shards"))
     addressed = (
-        with_layer_numbers(revisions, sizes, "width", "n_shards")
+        with_layer_numbers(usable.select(columns), sizes, "width", "n_shards", "n_lanes")
         .where(length == F.col("width"))
-        .select("layer_id", shard.alias("shard"), *REVISION_KEY, "embedding")
+        .select(*columns, shard.alias("shard"), (shard % F.col("n_lanes")).alias("lane"))
     )
+    in_lane = Window.partitionBy(LANE_KEY).orderBy("shard", *REVISION_KEY)
     rows = (
         addressed.mapInArrow(_without_nearby_copies, addressed.schema)
-        .repartition(n_tasks, *SHARD_KEY)
-        .dropDuplicates([*SHARD_KEY, *REVISION_KEY])
+        .repartition(n_tasks, *LANE_KEY)
+        .dropDuplicates([*LANE_KEY, "shard", *REVISION_KEY])
+        .withColumn("opens_lane", F.row_number().over(in_lane) == 1)
     )
-    return LayerShards(rows, sizes, n_tasks, most_per_layer or 0)
+    stored = materialize_bucketed(rows, "lanes", n_tasks, LANE_KEY)
+    return LayerShards(stored, sizes, n_tasks, min(most_shards or 0, n_tasks))
 
 
 def _without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -16,10 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfwave.functions.batches import map_complete_vectors, multiply_rows, to_matrix
+from halfwave.functions.batches import map_complete_vectors, multiply_rows, to_matrix, whole_groups
 from halfwave.functions.elements import is_complete
 from halfwave.functions.portable import portable_weights
-from halfwave.learning.descent import Adam, Pace, validation_rows
+from halfwave.learning.descent import Adam, Pace, validates
 from halfwave.learning.examples import (
     labeled_training_rows,
     row_weights,
@@ -27,14 +27,14 @@ from halfwave.learning.examples import (
     summarize_classes,
 )
 from halfwave.learning.totals import reduce_over_tasks
+from halfwave.session import task_count
 
 _log = logging.getLogger(__name__)
 
 # Shards depend on the data alone, and not on the cluster's size or the layout of the files.
-_ROWS_PER_SHARD = 1 << 17
-_MIN_SHARDS = 8
-_MAX_SHARDS = 1 << 15
+_ROWS_PER_SHARD = 1 << 12
 
+_PACE = Pace(n_sweeps=8, steps_per_sweep=16)
 _FIRST_RATE = 0.03
 _RATE_DECAY = 0.6
 _WEIGHT_DECAY = 0.001
@@ -76,7 +76,7 @@ def fit_network(
     Every vector enters the network whole. Only its gradient is bounded, to about ``max_pull``
     times that of a vector of median length, so that enormous ones can't drown the others.
 
-    Every tenth training row first only validates. Once an epoch has raised the mean probability of
+    Every tenth id first only validates. Once an epoch has raised the mean probability of
     those rows' labels by no more than ``min_gain``, a last epoch learns from all rows.
     """
     if min_gain <= 0:
@@ -94,19 +94,21 @@ def fit_network(
         _log.warning("there are no usable training rows; the model will predict null")
         return network
 
-    n_shards = min(max(n_rows // _ROWS_PER_SHARD, _MIN_SHARDS), _MAX_SHARDS)
+    turn = F.xxhash64("example_id")
+    shard = F.pmod(turn, F.lit(math.ceil(n_rows / _ROWS_PER_SHARD)))
     shards = (
-        rows.select(F.xxhash64("example_id").alias("turn"), "embedding", "label")
-        .repartition(n_shards, "turn")
-        .sortWithinPartitions("turn")
-        .drop("turn")
+        rows.withColumns({"shard": shard, "validates": validates("example_id")})
+        .repartition(task_count(examples.sparkSession, n_rows * dim), "shard")
+        .sortWithinPartitions("shard", turn)
+        .select("shard", "validates", "embedding", "label")
         .persist()
     )
-    pace = Pace.for_shard(n_rows // n_shards)
-    train = partial(_train_shard, pace=pace, max_pull=max_pull)
 
     def run_epoch(start: ReluNetwork, epoch: int, validate: bool) -> tuple[ReluNetwork, float]:
-        work = partial(train, start=start, epoch=epoch, validate=validate)
+        def work(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+            own = whole_groups(batches, "shard")
+            return sum(_train_shard(shard, start, epoch, max_pull, validate) for shard in own)
+
         total = reduce_over_tasks(shards, work, (start.hidden.size + start.output.size + 2,))
         trained = _with_weights(start, (total[:-2] / n_rows).astype(np.float32))
         return trained, total[-2] / max(total[-1], 1)
@@ -123,12 +125,7 @@ def fit_network(
 
 
 def _train_shard(
-    batches: Iterator[pa.RecordBatch],
-    start: ReluNetwork,
-    pace: Pace,
-    epoch: int,
-    max_pull: float,
-    validate: bool,
+    shard: pa.RecordBatch, start: ReluNetwork, epoch: int, max_pull: float, validate: bool
 ) -> np.ndarray:
     """The weights after one epoch on a shard, times the shard's number of rows.
 
@@ -136,25 +133,21 @@ def _train_shard(
     summed, and the count of those rows.
     """
     dim = len(start.hidden) - 1
-    rate = pace.rate_share * _FIRST_RATE * _RATE_DECAY**epoch
-    adam = Adam(np.append(start.hidden, start.output), rate)
-    rng = np.random.default_rng(epoch)
-    n_rows, validated = 0, np.zeros(2)
-    for batch in batches:
-        n_rows += len(batch)
-        inputs = to_matrix(batch["embedding"], dim) * start.input_scale
-        weights = row_weights(inputs, max_pull * math.sqrt(dim))
-        classes = np.searchsorted(start.labels, batch["label"].to_numpy())
-        validates = validation_rows(len(batch)) & validate
-        for block in score_blocks(np.flatnonzero(validates), len(start.labels)):
-            _, probabilities = _forward(start, inputs[block])
-            validated += probabilities[np.arange(len(block)), classes[block]].sum(), len(block)
-        training = np.flatnonzero(~validates)
-        for picked in map(training.take, pace.minibatches(len(training), rng)):
-            current = _with_weights(start, adam.weights)
-            slope = _gradient(current, inputs[picked], classes[picked], weights[picked])
-            adam.step(slope + _WEIGHT_DECAY * adam.weights)
-    return np.append(n_rows * adam.weights.astype(np.float64), validated)
+    inputs = to_matrix(shard["embedding"], dim) * start.input_scale
+    weights = row_weights(inputs, max_pull * math.sqrt(dim))
+    classes = np.searchsorted(start.labels, shard["label"].to_numpy())
+    unseen, validated = shard["validates"].to_numpy(zero_copy_only=False) & validate, np.zeros(2)
+    for block in score_blocks(np.flatnonzero(unseen), len(start.labels)):
+        _, probabilities = _forward(start, inputs[block])
+        validated += probabilities[np.arange(len(block)), classes[block]].sum(), len(block)
+
+    adam = Adam(np.append(start.hidden, start.output), _FIRST_RATE * _RATE_DECAY**epoch)
+    training, rng = np.flatnonzero(~unseen), np.random.default_rng(epoch)
+    for picked in map(training.take, _PACE.minibatches(len(training), rng)):
+        current = _with_weights(start, adam.weights)
+        slope = _gradient(current, inputs[picked], classes[picked], weights[picked])
+        adam.step(slope + _WEIGHT_DECAY * adam.weights)
+    return np.append(len(shard) * adam.weights.astype(np.float64), validated)
 
 
 def _with_weights(network: ReluNetwork, weights: np.ndarray) -> ReluNetwork:

@@ -58,6 +58,21 @@ def materialize(rows: DataFrame, name: str) -> DataFrame:
         return publish(rows, new_run_folder(rows.sparkSession, name))
 
 
+def materialize_bucketed(rows: DataFrame, name: str, n_buckets: int, keys: list[str]) -> DataFrame:
+    """Like ``materialize``, and such that joins and groups by ``keys`` needn't shuffle the rows.
+
+    Spark keeps buckets only for tables of its catalog. The entry is dropped once it has been read.
+    """
+    spark, table = rows.sparkSession, f"halfwave_{uuid.uuid4().hex}"
+    writer = rows.write.format("parquet").options(**parquet_options(rows))
+    with releasing_shuffles(spark):
+        writer.bucketBy(n_buckets, keys).saveAsTable(table, path=new_run_folder(spark, name))
+    try:
+        return spark.table(table)
+    finally:
+        spark.sql(f"DROP TABLE {table}")
+
+
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Within this block, Spark releases the shuffle files of a table as soon as it is written."""

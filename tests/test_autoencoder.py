@@ -136,10 +136,10 @@ def test_the_tree_gives_the_mean_of_the_shards_weighted_by_their_rows(spark, mon
     weights = np.random.default_rng(0).standard_normal((5, 6, 4), np.float32)
     n_rows = [1.0, 20.0, 3.0, 400.0, 5.0]
     results = pa.concat_tables(
-        Dictionary(weights[shard], 1).to_table(layer_id=7, shard=shard, say=n_rows[shard], gain=0.0)
+        Dictionary(weights[shard], 1).to_table(layer_id=7, lane=shard, say=n_rows[shard], gain=0.0)
         for shard in range(5)
     )
-    averaged = autoencoder._average(spark.createDataFrame(results), n_shards=5).toArrow()
+    averaged = autoencoder._average(spark.createDataFrame(results), n_lanes=5).toArrow()
     expected = np.average(weights, axis=0, weights=n_rows)
     np.testing.assert_allclose(Dictionary.from_table(averaged).weights, expected, atol=1e-6)
 
@@ -156,16 +156,42 @@ def test_shards_without_a_usable_vector_are_left_out(spark, layers, tmp_path, mo
     rows = [(i, 1, 7, [1.0] * WIDTH if i < 8 else None) for i in range(40)]
     vectors = frame(spark, "layer_vectors", rows)
     shards = layer_shards.shard_by_layer(vectors, layers)
-    assert shards.rows.select("shard").distinct().count() < shards.most_per_layer
+    assert shards.rows.select("shard").distinct().count() < shards.sizes.first().n_shards
 
     learned = learn_dictionaries(vectors, layers, str(tmp_path), Settings(held_out_share=0))
     assert (learned.dictionaries.count(), learned.codes.count()) == (4 * WIDTH + 1, 8)
 
 
-def test_vectors_are_shuffled_once(spark, layers, capsys):
-    layer_shards.shard_by_layer(one_layer(spark, planted_vectors(5000, 1)), layers).rows.explain()
+def test_vectors_are_shuffled_once(spark, layers, capsys, monkeypatch):
+    store = layer_shards.materialize_bucketed
+    monkeypatch.setattr(layer_shards, store.__name__, lambda *a: a[0].explain() or store(*a))
+    shards = layer_shards.shard_by_layer(one_layer(spark, planted_vectors(5000, 1)), layers)
     assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
 
+    shards.apply(shards.widths(), lambda *_: iter(()), "n long").explain()
+    above_the_vectors = capsys.readouterr().out.split("FileScan")[0]
+    assert "Join" in above_the_vectors and "Exchange" not in above_the_vectors
+
+
+def test_many_shards_share_a_model_and_layers_without_one_stay_out(
+    spark, layers, configure, monkeypatch
+):
+    monkeypatch.setattr(layer_shards, "_MAX_VALUES_PER_SHARD", 50 * WIDTH)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "70")
+    vectors = one_layer(spark, planted_vectors(4000, 1))
+    two_layers = vectors.withColumn("layer_id", F.expr("IF(vec_id < 3000, 7L, 8L)"))
+    shards = layer_shards.shard_by_layer(two_layers, layers)
+
+    def count(model, own):
+        yield pa.record_batch({"model": [model.as_py()], "sizes": [list(map(len, own))]})
+
+    models = shards.widths().where("layer_id = 7")
+    lanes = shards.apply(models, count, "model long, sizes array<long>").collect()
+    sizes = [size for lane in lanes for size in lane.sizes]
+    assert len(lanes) <= shards.n_tasks <= 5 and {lane.model for lane in lanes} == {WIDTH}
+    assert len(sizes) == shards.sizes.where("layer_id = 7").first().n_shards > 50
+    assert sum(sizes) == 3000
+
 
 def test_pure_noise_is_rebuilt_no_worse_than_by_its_largest_coordinates(spark, tmp_path):
     matrix = np.random.default_rng(0).standard_normal((700, 64))

@@ -52,11 +52,11 @@ def test_adam_finds_the_bottom_of_a_lopsided_bowl():
     np.testing.assert_allclose(adam.weights, bottom, atol=0.01)
 
 
-@pytest.mark.parametrize(("n_rows", "n_sweeps"), [(1, 10), (3000, 4), (200_000, 1)])
-def test_minibatches_visit_every_row_equally_often(n_rows, n_sweeps):
-    steps = Pace.for_shard(n_rows).minibatches(n_rows, np.random.default_rng(0))
-    picked = np.concatenate(list(steps))
-    assert np.bincount(picked).tolist() == [n_sweeps] * n_rows
+@pytest.mark.parametrize("n_rows", [1, 20, 3000, 200_000])
+def test_shards_of_any_size_take_the_same_steps_and_visit_every_row_equally_often(n_rows):
+    steps = list(Pace(3, 20).minibatches(n_rows, np.random.default_rng(0)))
+    assert len(steps) == 3 * min(n_rows, 20)
+    assert np.bincount(np.concatenate(steps)).tolist() == [3] * n_rows
 
 
 def test_the_average_of_very_large_shards_is_no_worse_than_that_of_small_ones():
@@ -68,7 +68,8 @@ def test_the_average_of_very_large_shards_is_no_worse_than_that_of_small_ones():
     start, unseen = dictionary.Dictionary.drawn(draw(1000), 12, 1, seed=0), draw(5000)
 
     def error_after_epoch(shard_rows):
-        shards = [start.improved(draw(shard_rows), 0.1, rng).weights for _ in range(8)]
+        validates = np.arange(shard_rows) % 10 == 0
+        shards = [start.improved(draw(shard_rows), validates, 0.1, rng).weights for _ in range(8)]
         return start._replace(weights=np.mean(shards, axis=0)).encode(unseen)[1].mean()
 
     assert error_after_epoch(1_000_000) < 1.1 * error_after_epoch(2000)

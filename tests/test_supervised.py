@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from halfwave.learning import network
 from halfwave.learning.network import ReluNetwork, fit_network
 from halfwave.learning.random_features import fit_classifier, fit_regression
 from halfwave.learning.store import load_model, save_model
@@ -75,6 +76,14 @@ def test_the_network_is_as_confident_as_it_is_accurate(examples):
     assert held_out_mean(scored, "confidence") == pytest.approx(held_out_accuracy(scored), abs=0.05)
 
 
+def test_the_size_of_arrow_batches_changes_no_weight(configure, examples, monkeypatch):
+    monkeypatch.setattr(network, "_ROWS_PER_SHARD", 300)
+    usual = fit_network(examples, 16)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "37")
+    assert all(map(np.array_equal, fit_network(examples, 16), usual))
+    assert held_out_accuracy(usual.predict(examples)) >= 0.9
+
+
 @classifiers
 @pytest.mark.parametrize("scale", [1e-6, 1e6])
 def test_units_of_measurement_and_outliers_do_not_hurt(spark, fit, scale):
