@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from halfwave.functions.elements import all_finite
 from halfwave.functions.rectifier import relu
 from halfwave.operators.backward import pair_with_inputs
-from halfwave.operators.layers import fitting_vectors
+from halfwave.operators.layers import fitting_vectors, with_layer_arrays
 from halfwave.operators.revisions import REVISION_KEY, distinct_revisions
 from halfwave.sinks.publish import publish_once
 
@@ -21,8 +21,6 @@ _RANKING = (
 )
 _POSITIONS = "layer_id bigint, positions array<int>"
 _PRUNED = "vec_id bigint, revision int, layer_id bigint, embedding array<float>"
-# Even with a layer for each position, this keeps a broadcast below 20 MB.
-_MAX_BROADCAST_POSITIONS = 200_000
 
 
 class Pruned(NamedTuple):
@@ -87,9 +85,7 @@ def rank_units(vectors: DataFrame, gradients: DataFrame, share: float = 0.99) ->
 
 def prune(vectors: DataFrame, positions: DataFrame) -> DataFrame:
     """Rectify vectors of their layer's width, keeping only the layer's stored ``positions``."""
-    n_positions = positions.agg(F.sum(F.array_size("positions"))).first()[0] or 0
-    strategy = "broadcast" if n_positions <= _MAX_BROADCAST_POSITIONS else "merge"
     chosen = F.transform("positions", lambda pos: F.col("embedding")[pos])
-    return vectors.join(positions.hint(strategy), "layer_id", "left").select(
+    return with_layer_arrays(vectors, positions, "positions").select(
         *REVISION_KEY, "layer_id", relu(F.coalesce(chosen, "embedding")).alias("embedding")
     )

@@ -4,20 +4,24 @@ Each layer gets a range that holds 999 in 1,000 of its positive values. A byte q
 ``q * range_max / 255``, and the few larger values are clipped.
 """
 
+from collections.abc import Callable
+from functools import cache
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from halfwave.functions.batches import to_ragged
 from halfwave.jobs.load import check_vectors
 from halfwave.operators.layers import with_layer_numbers
 from halfwave.operators.revisions import REVISION_KEY, distinct_revisions
 from halfwave.sinks.publish import materialize, publish_once
 
 _RANGES = "layer_id bigint, range_max double"
-_ENCODED = (
-    f"vec_id bigint, revision int, {_RANGES}, payload binary, n_clipped int, squared_error double"
-)
+_PACKED = "payload binary, n_clipped int, squared_error double"
+_ENCODED = f"vec_id bigint, revision int, {_RANGES}, {_PACKED}"
 _KEPT_PER_THOUSAND = 999
 _TOP_BYTE = 255
 # A bin then holds under 200,000 different floats, however large its layer is.
@@ -35,17 +39,22 @@ class QuantizedStore(NamedTuple):
 def store_quantized(vectors: DataFrame, layers: DataFrame, output: str) -> QuantizedStore:
     """Calibrate and encode each complete revision once; quarantine the others with a ``status``.
 
-    A rerun keeps the tables in ``output`` that are finished.
+    A rerun keeps the tables in ``output`` that are finished, and reads no input if all are.
     """
-    spark = vectors.sparkSession
-    checked = materialize(check_vectors(distinct_revisions(vectors), layers), "checked")
-    usable, unusable = checked.where("status = 'ok'"), checked.where("status <> 'ok'")
-    ranges = publish_once(spark, f"{output}/ranges", _RANGES, lambda: calibrate(usable))
-    return QuantizedStore(
-        publish_once(spark, f"{output}/vectors", _ENCODED, lambda: encode(usable, ranges)),
-        ranges,
-        publish_once(spark, f"{output}/quarantine", checked.schema.toDDL(), lambda: unusable),
-    )
+    spark, is_ok = vectors.sparkSession, F.col("status") == "ok"
+
+    @cache
+    def checked() -> DataFrame:
+        return materialize(check_vectors(distinct_revisions(vectors), layers), "checked")
+
+    def table(name: str, schema: str, build: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        return publish_once(spark, f"{output}/{name}", schema, lambda: build(checked()))
+
+    ranges = table("ranges", _RANGES, lambda rows: calibrate(rows.where(is_ok)))
+    encoded = table("vectors", _ENCODED, lambda rows: encode(rows.where(is_ok), ranges))
+    with_status = f"{vectors.drop('status').schema.toDDL()}, status string"
+    quarantine = table("quarantine", with_status, lambda rows: rows.where(~is_ok))
+    return QuantizedStore(encoded, ranges, quarantine)
 
 
 def calibrate(vectors: DataFrame) -> DataFrame:
@@ -85,28 +94,29 @@ def calibrate(vectors: DataFrame) -> DataFrame:
 
 def encode(vectors: DataFrame, ranges: DataFrame) -> DataFrame:
     """Encode the finite vectors of the layers in ``ranges``, and measure what each one loses."""
-    top, codes = F.col("range_max"), F.col("codes")
 
-    def to_byte(x: Column) -> Column:
-        nearest = F.floor(F.try_divide(_TOP_BYTE * x.cast("double"), top) + 0.5)
-        return F.when(x <= 0, 0).otherwise(F.least(nearest, F.lit(_TOP_BYTE)))
+    @F.arrow_udf(_PACKED)
+    def to_bytes(embeddings: pa.Array, range_max: pa.Array) -> pa.Array:
+        values, lengths = to_ragged(embeddings)
+        rectified, top = np.maximum(values, 0, dtype=np.float64), np.repeat(range_max, lengths)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            nearest = np.minimum(np.floor(_TOP_BYTE * rectified / top + 0.5), _TOP_BYTE)
+        codes = np.where(rectified > 0, nearest, 0).astype(np.uint8)
+        offsets = np.cumulative_sum(lengths, dtype=np.int32, include_initial=True)
+        buffers, owners = [None, *map(pa.py_buffer, (offsets, codes))], np.arange(len(lengths))
+        n_clipped, squared_error = (
+            np.bincount(owners.repeat(lengths), amounts, len(lengths)).astype(np.float64)
+            for amounts in (rectified > top, np.square(rectified - _value(codes, top)))
+        )
+        payloads = pa.Array.from_buffers(pa.binary(), len(lengths), buffers)
+        columns = [payloads, n_clipped.astype(np.int32), squared_error]
+        return pa.StructArray.from_arrays(columns, ["payload", "n_clipped", "squared_error"])
 
-    losses = F.zip_with(
-        "embedding", codes, lambda x, q: F.greatest(x.cast("double"), F.lit(0.0)) - _value(q, top)
-    )
-    digits = F.transform(codes, lambda q: F.lpad(F.hex(q), 2, "0"))
     return (
         with_layer_numbers(vectors, ranges, "range_max")
-        .where(top.isNotNull())
-        .withColumn("codes", F.transform("embedding", to_byte))
-        .select(
-            *REVISION_KEY,
-            "layer_id",
-            top,
-            F.unhex(F.array_join(digits, "")).alias("payload"),
-            F.array_size(F.filter("embedding", lambda x: x > top)).alias("n_clipped"),
-            F.aggregate(losses, F.lit(0.0), lambda total, x: total + x * x).alias("squared_error"),
-        )
+        .where(F.col("range_max").isNotNull())
+        .withColumn("packed", to_bytes("embedding", "range_max"))
+        .select(*REVISION_KEY, "layer_id", "range_max", "packed.*")
     )
 
 
@@ -116,5 +126,5 @@ def decode(payload: Column, range_max: Column) -> Column:
     return F.transform(digits, lambda pair: _value(F.conv(pair, 16, 10).cast("int"), range_max))
 
 
-def _value(byte: Column, range_max: Column) -> Column:
+def _value(byte: Column | np.ndarray, range_max: Column | np.ndarray) -> Column | np.ndarray:
     return byte * range_max / _TOP_BYTE

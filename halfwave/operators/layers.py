@@ -1,12 +1,18 @@
 """Look up the layer of each vector, where one layer may hold a large share of all vectors."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from halfwave.operators.revisions import REVISION_KEY
+from halfwave.session import salt_count
+from halfwave.sinks.publish import materialize
+
 # At an id and a few numbers per layer, this keeps a broadcast below 20 MB.
 MAX_BROADCAST_LAYERS = 200_000
 # Any layer outside the busiest 10,000 holds at most a ten-thousandth of the vectors.
 _N_BUSY_LAYERS = 10_000
+# Even with a layer for every few values, this keeps a broadcast of arrays below 40 MB.
+_MAX_BROADCAST_VALUES = 1 << 20
 
 
 def with_layer_numbers(vectors: DataFrame, layers: DataFrame, *columns: str) -> DataFrame:
@@ -24,6 +30,37 @@ def with_layer_numbers(vectors: DataFrame, layers: DataFrame, *columns: str) ->
     return joined.select(*vectors.columns, *columns)
 
 
+def with_layer_arrays(vectors: DataFrame, layers: DataFrame, *columns: str) -> DataFrame:
+    """Add array columns of ``layers`` to each vector; null if its layer is null or unknown.
+
+    The arrays are counted, and broadcast if they are few. Otherwise only those of the busiest
+    layers are, as far as they fit. The other layers' vectors are shuffled, each layer in many
+    cells.
+    """
+    lookup = layers.select("layer_id", *columns)
+    n_values = sum((F.array_size(column) + 2 for column in columns), F.lit(0))
+    if (lookup.agg(F.sum(n_values)).first()[0] or 0) <= _MAX_BROADCAST_VALUES:
+        return vectors.join(F.broadcast(lookup), "layer_id", "left")
+
+    by_rows = F.desc("count"), "layer_id"
+    fitting = (
+        vectors.groupBy("layer_id")
+        .count()
+        .join(lookup.select("layer_id", n_values.alias("n_values")), "layer_id")
+        .orderBy(*by_rows)
+        .limit(_N_BUSY_LAYERS)
+        .select("layer_id", F.sum("n_values").over(Window.orderBy(*by_rows)).alias("_total"))
+        .where(F.col("_total") <= _MAX_BROADCAST_VALUES)
+    )
+    busiest = materialize(lookup.join(F.broadcast(fitting), "layer_id"), "busy-layers")
+    marked = vectors.join(F.broadcast(busiest), "layer_id", "left")
+    salt = F.pmod(F.xxhash64(*REVISION_KEY), F.lit(salt_count(vectors.sparkSession)))
+    others = marked.where("_total IS NULL").select(*vectors.columns, salt.alias("_salt"))
+    cells = others.select("layer_id", "_salt").distinct().join(lookup.hint("merge"), "layer_id")
+    salted = others.join(cells.hint("merge"), ["layer_id", "_salt"], "left").drop("_salt")
+    return marked.where("_total IS NOT NULL").drop("_total").unionByName(salted)
+
+
 def fitting_vectors(vectors: DataFrame, layers: DataFrame) -> DataFrame:
     """Keep the vectors that have exactly their layer's width, which is added as ``width``."""
     with_width = with_layer_numbers(vectors, layers, "width")
