@@ -10,6 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from halfwave import files
 from halfwave.jobs.draw import serve_requests
 from halfwave.jobs.load import load_checked, load_json
+from halfwave.jobs.prune import prune_units
+from halfwave.jobs.quantize import store_quantized
+from halfwave.jobs.standardize import store_standardized
+from halfwave.jobs.unusual import screen_vectors
 from halfwave.jobs.upsert import upsert_by_arrival
 from halfwave.learning import autoencoder, factors, network, random_features
 from halfwave.learning.store import load_model, save_model
@@ -32,6 +36,7 @@ _MODELS = {
 _PATH_HELP = {
     "vectors": "Parquet table of vectors",
     "layers": "Parquet table of layers",
+    "gradients": "Parquet table of gradients",
     "requests": "Parquet table of draw requests",
     "lines": "folder of UTF-8 text files with one JSON object per line",
     "model": "folder of the saved model",
@@ -73,6 +78,26 @@ def _load_json(spark: SparkSession, args: Namespace) -> None:
     load_json(spark, args.lines, args.output)
 
 
+def _quantize(spark: SparkSession, args: Namespace) -> None:
+    """Store rectified vectors at one byte per value, with each layer's range."""
+    store_quantized(*map(spark.read.parquet, (args.vectors, args.layers)), args.output)
+
+
+def _prune(spark: SparkSession, args: Namespace) -> None:
+    """Store rectified vectors without the units that hardly matter to the gradients."""
+    prune_units(*map(spark.read.parquet, (args.vectors, args.gradients, args.layers)), args.output)
+
+
+def _standardize(spark: SparkSession, args: Namespace) -> None:
+    """Store each unit's mean and variance, and the vectors standardized and rectified."""
+    store_standardized(*map(spark.read.parquet, (args.vectors, args.layers)), args.output)
+
+
+def _screen(spark: SparkSession, args: Namespace) -> None:
+    """Score how badly each rectified vector fits its layer, and set the unusual ones aside."""
+    screen_vectors(*map(spark.read.parquet, (args.vectors, args.layers)), args.output)
+
+
 def _upsert(spark: SparkSession, args: Namespace) -> None:
     """Merge new deliveries into a table of each vector's highest revision, rectified."""
     period = timedelta(hours=args.hours)
@@ -163,6 +188,10 @@ def _parser() -> ArgumentParser:
     command("serve-requests", _serve_requests, "requests", "output")
     command("load", _load, "vectors", "layers", "output")
     command("load-json", _load_json, "lines", "output")
+    command("quantize", _quantize, "vectors", "layers", "output")
+    command("prune", _prune, "vectors", "gradients", "layers", "output")
+    command("standardize", _standardize, "vectors", "layers", "output")
+    command("screen", _screen, "vectors", "layers", "output")
     upsert = command("upsert", _upsert, "vectors", "output")
     upsert.add_argument("--hours", type=float, default=24, help="length of a load (default: 24)")
     upsert.add_argument("--compact", action="store_true", help="leave the table as one folder")

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from halfwave.jobs.load import load_checked
 from halfwave.jobs.prune import prune_units
 from halfwave.jobs.quantize import store_quantized
+from halfwave.jobs.standardize import store_standardized
+from halfwave.jobs.unusual import screen_vectors
 from halfwave.jobs.upsert import upsert_by_arrival
 from halfwave.plans.sql_fragments import COMPLETE_REVISIONS_SQL, RECTIFIED_EMBEDDING_SQL
 from halfwave.session import new_run_folder
@@ -111,3 +113,29 @@ WINDOW layer AS (PARTITION BY layer_id),
        earlier AS (PARTITION BY layer_id ORDER BY importance DESC, pos
                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 """
+
+
+def relu_standardized_units(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Store ``layer_vectors`` with each unit brought to mean 0 and variance 1, and rectified."""
+    tables = (read_table(spark, sf_dir, name) for name in ("layer_vectors", "layers"))
+    return store_standardized(*tables, new_run_folder(spark, "standardized")).vectors
+
+
+RELU_STANDARDIZED_UNITS_SQL = f"""
+WITH usable AS ({COMPLETE_REVISIONS_SQL}), scaled AS (
+    SELECT vec_id, revision, pos,
+           ((x - avg(x) OVER unit) / sqrt(var_pop(x) OVER unit + 0.00001))::FLOAT AS z
+    FROM (SELECT *, unnest(xs) AS x, generate_subscripts(xs, 1) AS pos FROM usable)
+    WINDOW unit AS (PARTITION BY layer_id, pos)
+)
+SELECT vec_id, revision, layer_id,
+       coalesce(list(if(z <= 0, 0::FLOAT, z) ORDER BY pos) FILTER (pos > 0), []) AS embedding
+FROM usable LEFT JOIN scaled USING (vec_id, revision)
+GROUP BY ALL
+"""
+
+
+def unusual_activations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Score how badly each rectified vector fits its layer, and set the unusual ones aside."""
+    tables = (read_table(spark, sf_dir, name) for name in ("layer_vectors", "layers"))
+    return screen_vectors(*tables, new_run_folder(spark, "screened")).scores()

@@ -40,6 +40,10 @@ def test_draw_writes_the_matrix_of_a_seed(spark, run, tmp_path):
     [
         ("serve-requests", REQUESTS, "matrices"),
         ("load", VECTORS_AND_LAYERS, "vectors"),
+        ("quantize", VECTORS_AND_LAYERS, "quarantine"),
+        ("prune", {**VECTORS_AND_LAYERS, "gradients": "vector_gradients"}, "vectors"),
+        ("standardize", VECTORS_AND_LAYERS, "statistics"),
+        ("screen", VECTORS_AND_LAYERS, "profiles"),
         ("stream-rectify", VECTORS, "vectors"),
         ("stream-requests", REQUESTS, "matrices"),
         ("stream-sparsity", VECTORS, "hours/0*"),

@@ -31,6 +31,7 @@ EXACT = {
 SUMMED = {
     loads.relu_quantized_store: loads.RELU_QUANTIZED_STORE_SQL,
     loads.relu_unit_pruning: loads.RELU_UNIT_PRUNING_SQL,
+    loads.relu_standardized_units: loads.RELU_STANDARDIZED_UNITS_SQL,
     features.gaussian_projection: features.GAUSSIAN_PROJECTION_SQL,
     features.random_relu_features: features.RANDOM_RELU_FEATURES_SQL,
     activations.layer_sparsity: activations.LAYER_SPARSITY_SQL,
