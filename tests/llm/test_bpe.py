@@ -51,10 +51,11 @@ def test_odd_rows_and_all_scripts_are_encoded_and_decoded_as_by_the_library(spar
     codes = [*range(1, 0x3100), *range(0x3100, 0xD800, 41), *range(0xE000, 0x32000, 13)]
     rows = [*odd_rows(), (200, "".join(map(chr, codes))), (201, " a".join(map(chr, codes)))]
     path = tokenizer_path(name)
-    result = bpe.decode(bpe.encode(documents(spark, rows, "IDS decoded a.b"), path), path)
+    table = documents(spark, rows, "IDS decoded a.b both")
     tokenizer = Tokenizer.from_file(path)
     expected = [(row[0], *round_trip(tokenizer, row[1]), "extra") for row in rows]
-    assert_rows(result.select("doc_id", "ids", "decoded", "`a.b`"), expected)
+    for result in (bpe.decode(bpe.encode(table, path), path), bpe.round_trip(table, path)):
+        assert_rows(result.select("doc_id", "ids", "decoded", "`a.b`"), expected)
 
 
 def test_null_and_unknown_ids_are_skipped(spark):
