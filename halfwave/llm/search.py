@@ -26,6 +26,7 @@ from halfwave.sinks.publish import publish
 _RUNS = "ids binary, vectors binary"
 _TREES = f"{_RUNS}, balls binary, ball array<double>"
 _RANKING = "query_id bigint, rank int, vec_id bigint, score bigint"
+_ORDER = ("width", "sides", "vec_id")
 _N_PLANES = 40
 # Sizes count vectors of this many components. Longer ones count as several.
 _USUAL_WIDTH = 64
@@ -70,7 +71,10 @@ class VectorIndex:
             return (_as_row(ids=ids, vectors=own) for ids, own in _runs(batches, tiling.block_size))
 
         folder = new_run_folder(self.spark, "vector-search")
-        runs = _in_spatial_order(distinct).mapInArrow(cut, _RUNS)
+        # Each task leaves a partly filled block, and each block costs a pass over the shards.
+        n_tasks = _usable(queries).count() // tiling.block_size + 1
+        gathered = _in_spatial_order(distinct).coalesce(n_tasks).sortWithinPartitions(*_ORDER)
+        runs = gathered.mapInArrow(cut, _RUNS)
         numbered = runs.withColumn("block", F.monotonically_increasing_id())
         blocks = publish(numbered, f"{folder}/queries", partition_by=["block"])
         numbers = [row.block for row in blocks.select("block").collect()]
@@ -184,7 +188,7 @@ def _in_spatial_order(vectors: DataFrame) -> DataFrame:
 
     width = F.pow(2, F.ceil(F.log2(F.greatest(F.size("embedding"), F.lit(_USUAL_WIDTH)))))
     placed = vectors.withColumns({"width": width.cast("long"), "sides": sides("embedding")})
-    return placed.orderBy("width", "sides", "vec_id")
+    return placed.orderBy(*_ORDER)
 
 
 def _runs(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
