@@ -21,7 +21,7 @@ from halfwave.llm.ball_tree import BallTree, upper_bounds
 from halfwave.llm.leaders import HITS, LOWEST_SCORE, Leaders, rank_hits
 from halfwave.llm.packing import LARGE_ROWS
 from halfwave.session import new_run_folder
-from halfwave.sinks.publish import publish
+from halfwave.sinks.publish import materialize, publish
 
 _RUNS = "ids binary, vectors binary"
 _TREES = f"{_RUNS}, balls binary, ball array<double>"
@@ -72,9 +72,9 @@ class VectorIndex:
 
         folder = new_run_folder(self.spark, "vector-search")
         # Each task leaves a partly filled block, and each block costs a pass over the shards.
-        n_tasks = _usable(queries).count() // tiling.block_size + 1
-        gathered = _in_spatial_order(distinct).coalesce(n_tasks).sortWithinPartitions(*_ORDER)
-        runs = gathered.mapInArrow(cut, _RUNS)
+        ordered = materialize(_in_spatial_order(distinct), "queries")
+        gathered = ordered.coalesce(ordered.count() // tiling.block_size + 1)
+        runs = gathered.sortWithinPartitions(*_ORDER).mapInArrow(cut, _RUNS)
         numbered = runs.withColumn("block", F.monotonically_increasing_id())
         blocks = publish(numbered, f"{folder}/queries", partition_by=["block"])
         numbers = [row.block for row in blocks.select("block").collect()]
