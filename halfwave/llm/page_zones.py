@@ -4,7 +4,7 @@ Tags are believed more than names. A class or id counts only if all of it descri
 ``cookie-notice`` does. One that merely contains such a word, like ``has-sidebar`` or
 ``related-work``, raises a suspicion that links or repetition must confirm; so does every name
 inside an article, except those of adverts and comments. Nothing removes an element that holds the
-article.
+article, and a teaser in a sidebar doesn't displace a story that stands free.
 """
 
 import re
@@ -37,8 +37,8 @@ _FRAME_WORDS = frozenset(
 )
 # Words for adverts and for reader comments, which may also stand within an article.
 _INSERT_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement adverts comentarios comment commentaires comments"
-    " disqus kommentare replies reply sponsor sponsored".split()
+    "ad ads adsbygoogle advert advertisement adverts comentarios comment commentaires commentlist"
+    " comments disqus kommentare replies reply sponsor sponsored".split()
 )
 # Words that only say where or what kind of box an element is.
 _LAYOUT_WORDS = frozenset(
@@ -47,6 +47,7 @@ _LAYOUT_WORDS = frozenset(
     " stories text thread top unit user wrap wrapper".split()
 )
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_HEADLINES = ("h1", "h2")
 _REMARK_TAGS = frozenset("article blockquote div li".split())
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Up to this many characters make a byline or a label, and from this many on a real paragraph.
@@ -65,7 +66,7 @@ class Blocks(NamedTuple):
 def split_blocks(html: str) -> Blocks:
     """Parse any string as HTML, and give each block its zone and its hint."""
     page = Page(html)
-    signs, in_article = _read_signs(page)
+    signs, in_article, in_content = _read_signs(page)
     is_link = [3 * n >= 2 * len(text) for n, text in zip(page.link_chars, page.texts)]
     titles = _inside(page, (element for element in page.elements if element.tag == "h1"))
     prose = [
@@ -73,7 +74,7 @@ def split_blocks(html: str) -> Blocks:
         for text, holder, link in zip(page.texts, page.holders, is_link)
     ]
 
-    for element in _wrappers(page, signs, in_article, titles, prose):
+    for element in _wrappers(page, signs, in_article, in_content, titles, prose):
         signs.pop(element, None)
     around = _inside(page, (element for element, sign in signs.items() if sign > _WORD))
     prose = [0 if out else n for n, out in zip(prose, around)]
@@ -118,11 +119,21 @@ class _Sums:
 
 @dataclass(slots=True)
 class _Holding:
-    """What an element holds, without the signed elements inside it."""
+    """What an element holds, without the signed elements inside it.
+
+    *Content* is what lies in an article or a main element.
+    """
 
     prose: int = 0
     has_title: bool = False
+    has_headline: bool = False
     has_article: bool = False
+    has_content: bool = False
+    has_titled_content: bool = False
+
+    @property
+    def has_story(self) -> bool:
+        return self.has_headline and self.prose >= _PARAGRAPH_CHARS
 
 
 def _is_article(element: Element) -> bool:
@@ -133,8 +144,13 @@ def _is_main(element: Element) -> bool:
     return element.tag == "main" or element.attributes.get("role") == "main"
 
 
-def _read_signs(page: Page) -> tuple[dict[Element, int], set[Element]]:
-    """The sign of each element that has one, and the elements that are or lie in an article."""
+def _is_margin(element: Element) -> bool:
+    """Of all frames, only a form is commonly wrapped around a whole page."""
+    return element.tag in _FRAME_TAGS and element.tag != "form"
+
+
+def _read_signs(page: Page) -> tuple[dict[Element, int], set[Element], set[Element]]:
+    """The signs of elements, those that are or lie in an article, and likewise for all content."""
     signs, in_article, in_content = {}, set(), set()
     for element in page.elements:
         tag, attributes, parent = element.tag, element.attributes, element.parent
@@ -157,7 +173,7 @@ def _read_signs(page: Page) -> tuple[dict[Element, int], set[Element]]:
             sign = max(sign, _TAG)
         if sign:
             signs[element] = sign
-    return signs, in_article
+    return signs, in_article, in_content
 
 
 def _name_sign(words: frozenset[str]) -> int:
@@ -173,6 +189,7 @@ def _wrappers(
     page: Page,
     signs: dict[Element, int],
     in_article: set[Element],
+    in_content: set[Element],
     titles: list[bool],
     prose: list[int],
 ) -> set[Element]:
@@ -185,24 +202,37 @@ def _wrappers(
         holding = holdings[innermost[holder]]
         holding.prose += n_chars
         holding.has_title |= is_title
+        holding.has_headline |= is_title or holder.tag in _HEADLINES
         holding.has_article |= holder in in_article and n_chars > 0
+        holding.has_content |= holder in in_content and n_chars > 0
+        holding.has_titled_content |= is_title and holder in in_content
     rest = holdings.pop(None, _Holding())
 
     def has_a_claim(element: Element) -> bool:
         return holdings[element].has_article or holdings[element].has_title or element.tag == "form"
 
+    def is_beside_the_story(element: Element) -> bool:
+        is_outside = rest.has_article or element not in in_content
+        is_lesser = rest.has_titled_content and is_outside and not holdings[element].has_title
+        return rest.has_story and (is_lesser or _is_margin(element))
+
     def outweighs_the_rest(element: Element) -> bool:
         own, is_alone = holdings[element], not (rest.has_title or rest.has_article)
+        is_far_longer = own.prose > 10 * rest.prose + 2 * _PARAGRAPH_CHARS
         if own.has_article and own.has_title and is_alone:
             return True
+        if is_beside_the_story(element) and not is_far_longer:
+            return False
         if signs[element] == _INSERT and not own.has_title:
             return own.has_article and not rest.prose
         if has_a_claim(element):
             return own.prose > (1 if own.has_article else 2) * rest.prose
-        return signs[element] == _NAME and own.prose > 10 * rest.prose + 2 * _PARAGRAPH_CHARS
+        return signs[element] == _NAME and is_far_longer
 
     heavy = filter(outweighs_the_rest, holdings)
     likeliest = sorted(heavy, key=lambda own: (has_a_claim(own), holdings[own].prose))[-1:]
+    if not (likeliest or rest.has_story or rest.has_content):
+        likeliest = _sole_article(page, in_article, prose, rest.prose)
     wrappers = set()
     for element in (*likeliest, *filter(_is_main, page.elements)):
         while element and element not in wrappers:
@@ -211,6 +241,19 @@ def _wrappers(
     return wrappers
 
 
+def _sole_article(
+    page: Page, in_article: set[Element], prose: list[int], other_prose: int
+) -> list[Element]:
+    """The page's only article, if it has a headline, a quarter of the text, and is in no margin."""
+    articles = [own for own in page.elements if _is_article(own) and own.parent not in in_article]
+    if len(articles) != 1:
+        return []
+    blocks = slice(articles[0].start, articles[0].stop)
+    is_headed = any(holder.tag in _HEADLINES for holder in page.holders[blocks])
+    in_margin = _inside(page, filter(_is_margin, page.elements))[blocks.start]
+    return articles if is_headed and not in_margin and 3 * sum(prose[blocks]) >= other_prose else []
+
+
 def _declared_articles(page: Page, around: list[bool], titles: _Sums) -> list[Element]:
     """An article without the title or a quarter of the remaining text is only a teaser."""
     rest = _Sums(0 if out else len(text) for text, out in zip(page.texts, around))

@@ -137,6 +137,16 @@ def test_markup_is_read_as_a_browser_would(page, blocks):
         "<p>{other}<p>{other}<article class=sponsored><h1>{title}</h1>{one}{two}</article>",
         "<div class='layout has-sidebar'><main><article><h2>{title}</h2>{one}{two}",
         "<div class=sidebar-left><article><h2>{title}</h2>{one}{two}</article><aside>{other}",
+        "<p>Hello</p><article class='post sponsored'><h2>{title}</h2>{one}{two}</article>",
+        "<h1>Site</h1><main><article class=sponsored><h1>{title}</h1>{one}{two}</article></main>",
+        "<p>{other}</p><article class=social><h2>{title}</h2>{one}{two}</article>",
+        "<p>{other}</p><div class=sidebar><article><h2>{title}</h2>{one}{two}</article></div>",
+        "<main><h1>{title}</h1>{one}{two}</main><aside><article><p>{other}</article></aside>",
+        "<main><h2>{title}</h2>{one}{two}<aside><article><p>{other}</article></aside></main>",
+        "<main><h1>{title}</h1>{one}{two}</main><div class=sidebar><article><h2>b</h2>{other}",
+        "<main><article><h1>{title}</h1>{one}{two}</article><div class=related><article>{other}",
+        "<div><h1>{title}</h1>{one}{two}</div><article class=sponsored><h2>Offer</h2>{other}",
+        "<header><h1>Site</h1><p>{other} {other}</header><div><h2>{title}</h2>{one}{two}</div>",
         "<form><nav>{other}</nav><article><h2>{title}</h2>{one}{two}</article></form>",
         "<form><div class=menu>{other}</div><h2>{title}</h2>{one}{two}</form>",
         "<div class=sidebar-right><h2>{title}</h2>{one}{two}</div>",
@@ -146,6 +156,7 @@ def test_markup_is_read_as_a_browser_would(page, blocks):
         "<div><h1>{title}</h1>{one}</div><div class=more>{two}</div>",
         "<div><h1>{title}</h1>{one}{two}</div><div id=disqus_thread><p>{other}</div>",
         "<div><h1>{title}</h1>{one}{two}</div><div id=kommentare><p>{other}<p>{other}</div>",
+        "<div><h1>{title}</h1>{one}{two}</div><ol class=commentlist>{remark}</ol>",
         "<div><h1>{title}</h1>{one}{two}</div><div id=q><h3>Views</h3><ol>{remark}{remark}</ol>",
         "<body><h1>{title}</h1>{one}{two}<ul class=voices>{remark}{remark}{remark}</ul>",
         "<div><h1>{title}</h1>{one}{two}</div><div id=q><div>Well said.</div><div>No!</div></div>",
