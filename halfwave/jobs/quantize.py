@@ -10,10 +10,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfwave.functions.batches import to_ragged
+from halfwave.functions.batches import from_ragged, to_ragged
 from halfwave.jobs.load import check_vectors
 from halfwave.operators.layers import with_layer_numbers
 from halfwave.operators.revisions import REVISION_KEY, distinct_revisions
@@ -121,10 +122,17 @@ def encode(vectors: DataFrame, ranges: DataFrame) -> DataFrame:
 
 
 def decode(payload: Column, range_max: Column) -> Column:
-    """The vector of doubles that a payload stands for."""
-    digits = F.regexp_extract_all(F.hex(payload), F.lit(".."), 0)
-    return F.transform(digits, lambda pair: _value(F.conv(pair, 16, 10).cast("int"), range_max))
+    """The vector of doubles that a payload stands for; null if it or its range is null."""
 
+    @F.arrow_udf("array<double>")
+    def to_values(payloads: pa.Array, tops: pa.Array) -> pa.Array:
+        lengths = pc.binary_length(payloads).fill_null(0).to_numpy()
+        codes = np.frombuffer(b"".join(payloads.drop_null().to_pylist()), np.uint8)
+        values = _value(codes, tops.fill_null(0).to_numpy().repeat(lengths))
+        return from_ragged(values, lengths, pc.or_(payloads.is_null(), tops.is_null()))
 
-def _value(byte: Column | np.ndarray, range_max: Column | np.ndarray) -> Column | np.ndarray:
-    return byte * range_max / _TOP_BYTE
+    return to_values(payload, range_max.cast("double"))
+
+
+def _value(codes: np.ndarray, range_max: np.ndarray) -> np.ndarray:
+    return codes * range_max / _TOP_BYTE

@@ -79,6 +79,14 @@ def test_the_range_leaves_out_one_value_in_a_thousand(spark, tmp_path):
     assert decoded.first()[0][995:] == [2.0, 4.0, 510.0, 510.0, 510.0, 0.0]
 
 
+def test_every_byte_decodes_to_its_share_of_the_range(spark):
+    rows = [(1, bytes(range(256)), 510.0), (2, None, 1.0), (3, b"", 1.0), (4, b"\x07", None)]
+    stored = frame(spark, "id int, payload binary, top double", [*rows, (5, b"\xff\x00", 3.0)])
+    decoded = stored.coalesce(1).select("id", decode(F.col("payload"), F.col("top")))
+    doubled = [2.0 * byte for byte in range(256)]
+    assert_rows(decoded, [(1, doubled), (2, None), (3, []), (4, None), (5, [3.0, 0.0])])
+
+
 def test_units_are_kept_until_they_hold_nearly_all_importance(spark, tmp_path):
     vectors = [*[(1, 1, 1, [1.0, -5.0, 33.0, 0.5])] * 2, (2, 1, 1, [-1.0] * 4), (3, 1, 3, [2.0])]
     gradients = [
