@@ -3,6 +3,7 @@
 import re
 import zlib
 from collections import defaultdict
+from collections.abc import Callable
 from dataclasses import dataclass
 from html import unescape
 from typing import Self
@@ -67,13 +68,22 @@ class Element:
 
 
 class Page:
-    """Any string, parsed as HTML. References are decoded and white space becomes single spaces."""
+    """Any string, parsed as HTML. References are decoded and white space becomes single spaces.
 
-    def __init__(self, html: str):
+    An inline element is cut out of its block if ``is_advert`` says so of its attributes and it has
+    an end tag. Without one, nothing tells where the advert stops.
+    """
+
+    def __init__(self, html: str, is_advert: Callable[[dict[str, str]], bool]):
         #: These have an entry per block: its text, its characters in links, and its block element.
         self.texts: list[str] = []
         self.link_chars: list[int] = []
         self.holders: list[Element] = []
+        #: The inline adverts that could not be cut out, because they hold whole blocks.
+        self.advert_boxes: list[Element] = []
+        self._is_advert = is_advert
+        # Where each inline advert began: its block's pieces, their number and their link characters.
+        self._advert_starts: dict[Element, tuple[list[str], int, int]] = {}
         self._open = [Element("", {})]
         self._n_open: dict[str, int] = defaultdict(int)
         self._pending: list[str] = []
@@ -121,6 +131,8 @@ class Page:
             element.place = zlib.crc32(f"{tag} {name}".encode(), around.place) >> 1
             element.block_depth = len(self._open)
             self._begun.append(element)
+        elif attributes and self._is_advert(attributes):
+            self._advert_starts[element] = self._pending, len(self._pending), self._n_link_chars
         self._open.append(element)
         self._n_open[tag] += 1
 
@@ -131,8 +143,20 @@ class Page:
             depth = len(self._open) - 1
             while self._open[depth].tag != tag:
                 depth -= 1
+            if self._open[depth] in self._advert_starts:
+                self._end_advert(self._open[depth])
             self._close_from(depth)
 
+    def _end_advert(self, advert: Element) -> None:
+        pieces, n_before, n_link_chars = self._advert_starts.pop(advert)
+        if pieces is self._pending:
+            del pieces[n_before:]
+            self._n_link_chars = n_link_chars
+        else:
+            shares_its_first_block = any(map(str.strip, pieces[:n_before]))
+            advert.start += shares_its_first_block
+            self.advert_boxes.append(advert)
+
     def _add_text(self, raw: str) -> None:
         if not self._open[-1].silent:
             self._pending.append(text := unescape(raw))

@@ -36,10 +36,14 @@ _FRAME_WORDS = frozenset(
     " share sidebar social subscribe toolbar topbar widget".split()
 )
 # Words for adverts and for reader comments, which may also stand within an article.
-_INSERT_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement adverts comentarios comment commentaires commentlist"
-    " comments disqus kommentare replies reply sponsor sponsored".split()
+_ADVERT_WORDS = frozenset("ad ads adsbygoogle advert advertisement adverts".split())
+_COMMENT_WORDS = frozenset(
+    "comentarios comment commentaires commentlist comments disqus kommentare replies reply".split()
 )
+_INSERT_WORDS = _ADVERT_WORDS | _COMMENT_WORDS | {"sponsor", "sponsored"}
+# Words for the parts of a comment, and words that head a thread of them.
+_COMMENT_PARTS = frozenset("author content date entry message meta metadata".split())
+_THREAD_LABELS = _COMMENT_WORDS | {"responses"}
 # Words that only say where or what kind of box an element is.
 _LAYOUT_WORDS = frozenset(
     "area articles bar block body bottom box button buttons container form global inline inner item"
@@ -65,7 +69,7 @@ class Blocks(NamedTuple):
 
 def split_blocks(html: str) -> Blocks:
     """Parse any string as HTML, and give each block its zone and its hint."""
-    page = Page(html)
+    page = Page(html, _is_inline_advert)
     signs, in_article, in_content = _read_signs(page)
     is_link = [3 * n >= 2 * len(text) for n, text in zip(page.link_chars, page.texts)]
     titles = _inside(page, (element for element in page.elements if element.tag == "h1"))
@@ -82,6 +86,7 @@ def split_blocks(html: str) -> Blocks:
     suspects = [e for e, sign in signs.items() if sign == _WORD and 2 * own.of(e) <= own.total]
     unwanted = [element for element in suspects if 3 * links.of(element) >= sizes.of(element)]
     unwanted += _comment_threads(page, in_article, prose)
+    unwanted += [box for box in page.advert_boxes if 2 * own.of(box) < own.total]
     around = [out or also for out, also in zip(around, _inside(page, unwanted))]
 
     articles = _declared_articles(page, around, _Sums(titles))
@@ -163,7 +168,7 @@ def _read_signs(page: Page) -> tuple[dict[Element, int], set[Element], set[Eleme
 
         names = attributes.get("class", "").split()
         names += attributes.get("id", "").split() if tag not in _HEADINGS else []
-        words = [frozenset(map(str.lower, _NAME_WORD.findall(name))) for name in names]
+        words = list(map(_words_of, names))
         is_own = parent in in_content or any(own & {"article", "entry", "post"} for own in words)
         sign = max((_name_sign(own - {"header"} if is_own else own) for own in words), default=0)
         if sign == _NAME and parent in in_article:
@@ -176,11 +181,22 @@ def _read_signs(page: Page) -> tuple[dict[Element, int], set[Element], set[Eleme
     return signs, in_article, in_content
 
 
+def _words_of(name: str) -> frozenset[str]:
+    return frozenset(map(str.lower, _NAME_WORD.findall(name)))
+
+
+def _is_inline_advert(attributes: dict[str, str]) -> bool:
+    """Inline, a ``comment`` is highlighted code and a ``sponsor`` is part of its sentence."""
+    names = f"{attributes.get('class', '')} {attributes.get('id', '')}".split()
+    return any(own & _ADVERT_WORDS and _name_sign(own) == _INSERT for own in map(_words_of, names))
+
+
 def _name_sign(words: frozenset[str]) -> int:
     telling = words & _FRAME_WORDS | words & _INSERT_WORDS
     if not telling:
         return 0
-    if words - telling - _LAYOUT_WORDS:
+    others = words - telling - _LAYOUT_WORDS
+    if others and not (words & _COMMENT_WORDS and others <= _COMMENT_PARTS):
         return _WORD
     return _INSERT if words & _INSERT_WORDS else _NAME
 
@@ -270,11 +286,13 @@ def _declared_articles(page: Page, around: list[bool], titles: _Sums) -> list[El
 def _comment_threads(page: Page, in_article: set[Element], prose: list[int]) -> Iterator[Element]:
     """Runs of like siblings that follow the page's last paragraph, in a box of their own.
 
-    Either each has a byline, or all of them together are shorter than the text before them.
+    Either each has a byline, or all of them together are shorter than the text before them. A
+    declared article may end in such a run of its own, like the steps of a recipe. There, each needs
+    a byline, and either a label calls them comments, or they are short articles themselves.
     """
     runs: dict[tuple[Element, int], list[Element]] = defaultdict(list)
     for element in page.elements:
-        if element.tag in _REMARK_TAGS and element.parent not in in_article:
+        if element.tag in _REMARK_TAGS:
             runs[element.parent, element.place].append(element)
     sums = _Sums(prose)
     longest = list(accumulate(range(len(prose)), lambda a, b: b if prose[b] > prose[a] else a))
@@ -285,6 +303,12 @@ def _comment_threads(page: Page, in_article: set[Element], prose: list[int]) ->
         is_short = min(len(page.texts[first]), len(page.texts[last])) <= _SHORT_CHARS
         return first < last and is_short
 
+    def is_label(at: int) -> bool:
+        text, holder = page.texts[at], page.holders[at]
+        stands_alone = len(text) <= _SHORT_CHARS and holder.stop - holder.start == 1
+        words = _words_of(text) - _LAYOUT_WORDS if stands_alone else frozenset()
+        return bool(words) and words <= _THREAD_LABELS
+
     for (box, _), remarks in runs.items():
         start = remarks[0].start
         if len(remarks) < 2 or sums.before[start] < _PARAGRAPH_CHARS:
@@ -297,10 +321,16 @@ def _comment_threads(page: Page, in_article: set[Element], prose: list[int]) ->
             box = box.parent
         is_apart = box.parent is not paragraph.parent
         n_chars = sum(map(sums.of, remarks))
-        if all(map(has_byline, remarks)):
+        is_signed, is_short = all(map(has_byline, remarks)), n_chars < sums.before[start]
+        if is_signed and is_label(start - 1):
+            is_thread = True
+            yield page.holders[start - 1]
+        elif remarks[0].parent in in_article:
+            is_thread = is_signed and is_short and remarks[0].tag == "article"
+        elif is_signed:
             is_thread = is_apart or box.parent.tag in ("", "body", "main")
         else:
-            is_thread = is_apart and remarks[0].tag != "li" and n_chars < sums.before[start]
+            is_thread = is_apart and is_short and remarks[0].tag != "li"
         if is_thread:
             yield from [box] if sums.of(box) - n_chars <= _PARAGRAPH_CHARS else remarks
 

@@ -160,13 +160,21 @@ def test_markup_is_read_as_a_browser_would(page, blocks):
         "<div><h1>{title}</h1>{one}{two}</div><div id=q><h3>Views</h3><ol>{remark}{remark}</ol>",
         "<body><h1>{title}</h1>{one}{two}<ul class=voices>{remark}{remark}{remark}</ul>",
         "<div><h1>{title}</h1>{one}{two}</div><div id=q><div>Well said.</div><div>No!</div></div>",
+        "<div><h1>{title}</h1>{one}{two}</div><div class=comment-content><p>{other}</div>",
+        "<article><h1>{title}</h1>{one}{two}<div class=commentAuthor>a reader</div></article>",
+        "<article><h1>{title}</h1>{one}{two}<h3>2 Responses</h3><ol>{remark}{remark}</ol>",
+        "<article><h1>{title}</h1>{one}{two}<div><p>Reader comments<ul>{remark}{remark}</ul></div>",
+        "<article><h1>{title}</h1>{one}{two}<section>{nested}{nested}</section></article>",
+        "<article><h1>{title}</h1>{one}<a class=ad><h3>Offer</h3><p>Buy it</p></a>{two}</article>",
+        "<span class=ad><article><h1>{title}</h1>{one}{two}</article></span>",
     ],
 )
 def test_no_name_deletes_an_article_and_comments_are_found_by_their_shape(layout):
     title, one, two, other = prose("title", 5), prose(1, 25), prose(2, 15), prose("other", 60)
     remark = f"<li><div class=who>a reader</div><p>{other}</li>"
     parts = {"one": f"<p>{one}</p>", "two": f"<p>{two}</p>", "other": other, "remark": remark}
-    page = layout.format(title=title, **parts)
+    nested = "<article><footer>a reader</footer><p>Well said.</p></article>"
+    page = layout.format(title=title, nested=nested, **parts)
     assert marked_up(page) == [title, one, two]
 
 
@@ -184,6 +192,36 @@ def test_sections_and_lists_are_not_taken_for_comments(rest):
     assert marked_up(page) == split_blocks(page).texts
 
 
+@pytest.mark.parametrize(
+    "rest",
+    [
+        "<h3>Steps</h3><ol><li><div>first</div><p>{0}<li><div>second</div><p>{0}</ol>",
+        "<h3>Kinds of comments</h3><ol><li><div>line</div><p>{0}<li><div>block</div><p>{0}</ol>",
+        "<section><h2>Comments</h2><div>{0}</div><div>{0}</div></section>",
+        "<div>" + "<article><div>at noon</div><p>{0}</article>" * 5 + "</div>",
+    ],
+)
+def test_an_article_keeps_its_own_steps_sections_and_updates(rest):
+    page = f"<article><p>{prose('lead', 60)}</p>{rest.format(prose('part', 20))}</article>"
+    assert marked_up(page) == split_blocks(page).texts
+
+
+@pytest.mark.parametrize(
+    "page, blocks",
+    [
+        ("<p>one <span class=ad>Buy <span>this</span> now</span> tale", ["one tale"]),
+        ("<p>tale <ins id=ad-slot-1><a>a link far longer than the tale</a></ins>", ["tale"]),
+        ("<p>a tale</p><span class='big advert'>Buy</span><p>goes on", ["a tale", "goes on"]),
+        ("<div>a long tale<a class=ad><div>Buy</div></a>goes on", ["a long tale", "goes on"]),
+        ("<p>one <span class=ad>open tale<p>goes on", ["one open tale", "goes on"]),
+        ("<p>an <i class=ad-hoc>odd</i> <a class=sponsored>tale</a> ends", ["an odd tale ends"]),
+        ("<pre>x = 1 <span class=comment># one</span></pre>", ["x = 1 # one"]),
+    ],
+)
+def test_inline_adverts_leave_their_sentence_whole(page, blocks):
+    assert marked_up(page) == blocks
+
+
 @settings(max_examples=300, deadline=None)
 @given(
     st.lists(st.sampled_from([*"<>/!-[&#;= x9\"", "<p>", "<li>", "</b>", "<b>", "<nav>", "<h1>"]))
@@ -192,6 +230,16 @@ def test_no_string_breaks_the_parser(parts):
     assert all(text == " ".join(text.split()) != "" for text in split_blocks("".join(parts)).texts)
 
 
+def test_no_nesting_of_adverts_and_threads_breaks_the_zones():
+    tags = "article div li ol p h1 h3 span a".split()
+    parts = [f"<{slash}{tag}>" for tag in tags for slash in ("", "/")]
+    parts += ["<span class=ad>", "<a id=ads>", "Comments", "x", " ", prose("long", 30)] * 2
+    chance = random.Random(0)
+    for _ in range(5000):
+        found = split_blocks("".join(chance.choices(parts, k=chance.randrange(60))))
+        assert len(set(map(len, found))) == 1 and all(found.texts)
+
+
 @pytest.mark.parametrize("batch_bytes", [1 << 21, 100_000])
 def test_repetition_alone_reveals_the_template(spark, batch_bytes):
     articles = [[prose(f"{at} {part}", 30) for part in range(3)] for at in range(400)]
