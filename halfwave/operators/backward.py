@@ -4,12 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfwave.functions.rectifier import relu_gradient
+from halfwave.operators.key_filter import KeyFilter
 from halfwave.operators.revisions import REVISION_KEY, distinct_revisions
 from halfwave.session import salt_count
 
-# The Bloom filter has at most 2**20 words, which bounds its broadcast at 16 MB of values.
-_FILTER_INDEX_BITS = 20
-
 
 def pass_gradients_back(gradients: DataFrame, vectors: DataFrame) -> DataFrame:
     """Match each gradient to its input vector: ``(grad_id, status, input_gradient)``.
@@ -49,14 +47,6 @@ def pair_with_inputs(gradients: DataFrame, vectors: DataFrame, *columns: str) ->
 
 
 def _may_have_gradients(vectors: DataFrame, gradients: DataFrame) -> DataFrame:
-    """Drop most vectors without a gradient at the scan, through a blocked Bloom filter.
-
-    A key sets three bits of one 64-bit word (Putze et al., 2007). With ten million keys, about one
-    in fifteen of the other vectors passes. More keys let more pass, which changes no result.
-    """
-    digest = f"xxhash64({', '.join(f'bigint({name})' for name in REVISION_KEY)})"
-    word = F.shiftrightunsigned(F.expr(digest), 64 - _FILTER_INDEX_BITS)
-    bits = F.expr(" | ".join(f"(1L << int({digest} >> {shift} & 63))" for shift in (0, 6, 12)))
-    bloom = gradients.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"))
-    passes = (word == bloom["word"]) & (bits.bitwiseAND(bloom["bits"]) == bits)
-    return vectors.join(F.broadcast(bloom), passes, "left_semi")
+    """Drop most vectors without a gradient at the scan."""
+    digest = F.xxhash64(*(F.col(name).cast("long") for name in REVISION_KEY))
+    return KeyFilter(gradients, digest).candidates(vectors, digest)
