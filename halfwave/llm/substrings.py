@@ -12,6 +12,7 @@ from halfwave.llm import superkmers
 from halfwave.llm.columns import free_name, row_key, whole_text, word_count
 from halfwave.llm.superkmers import SPANS, Routing, count_bucket, list_superkmers, scatter
 from halfwave.llm.words import covered, to_bytes
+from halfwave.operators.key_filter import KeyFilter
 from halfwave.session import salt_count
 from halfwave.sinks.publish import materialize
 
@@ -40,6 +41,9 @@ def remove_repeated_passages(
     ``n_words`` (before), ``n_removed``, and ``removed``, the half-open ranges of words that went.
     A gap closes to a line break if it held one, and to a space otherwise.
 
+    Only texts that a Bloom filter of bounded size suspects of such windows travel to meet their
+    spans. Beyond some tens of millions of them, it suspects ever more, which changes no result.
+
     Null, empty and untouched texts stay exactly as they are. A text of any length is searched
     whole. Repeated rows are copies of each other, and ids may be null or shared.
     """
@@ -59,12 +63,17 @@ def remove_repeated_passages(
         pairs = zip(to_bytes(texts), spans.to_pylist())
         return pa.array((own and _cut(text, own) for text, own in pairs), _CUT)
 
+    keyed, digest = documents.withColumn(key, row_key()), F.xxhash64(key)
+    with_spans = KeyFilter(spans, digest)
+    searched = (
+        with_spans.candidates(keyed, digest)
+        .join(spans, key, "left")
+        .withColumn(cut, cut_spans(F.when(F.col(found).isNotNull(), F.col("text")), found))
+    )
     removed = F.coalesce(F.col(cut)["removed"], F.array().cast(_RANGES))
     n_removed = F.aggregate(removed, F.lit(0).cast("long"), lambda n, r: n + r["stop"] - r["start"])
     return (
-        documents.withColumn(key, row_key())
-        .join(spans, key, "left")
-        .withColumn(cut, cut_spans(F.when(F.col(found).isNotNull(), F.col("text")), found))
+        searched.unionByName(with_spans.strangers(keyed, digest), allowMissingColumns=True)
         .withColumns(
             {
                 "text": F.coalesce(F.col(cut)["text"], "text"),

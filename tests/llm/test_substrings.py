@@ -12,6 +12,7 @@ from halfwave.llm import queries, substrings, superkmers
 from halfwave.llm.substrings import remove_repeated_passages, repeated_spans
 from halfwave.llm.superkmers import Routing, count_bucket, list_superkmers, scatter
 from halfwave.llm.words import Words
+from halfwave.operators import key_filter
 from tests.llm.corpus import documents, odd_rows, prose, run_sql, words
 from tests.support import assert_rows
 
@@ -83,7 +84,9 @@ def test_a_passage_in_every_document_fills_no_bucket():
     assert loads.max() < 1.5 * loads.mean()
 
 
-def test_odd_rows_and_planted_passages(spark):
+@pytest.mark.parametrize("filter_bits", [20, 1], ids=["roomy filter", "full filter"])
+def test_odd_rows_and_planted_passages(spark, monkeypatch, filter_bits):
+    monkeypatch.setattr(key_filter, "_INDEX_BITS", filter_bits)
     passage, short = prose("passage", 35), prose("short", 34)
     rows = odd_rows() + [
         (200, f"before\n{passage}  after\tall"),
